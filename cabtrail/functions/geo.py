@@ -13,6 +13,8 @@ METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 PLANE_X = 95_700
 PLANE_Y = 111_200
 
+MAX_REAL_SPEED_KMH = 200
+
 
 @dataclass(frozen=True)
 class Box:
@@ -73,6 +75,24 @@ def distance_m(a: str, b: str = "") -> Column:
     return F.expr(distance_sql(f"{a}lon", f"{a}lat", f"{b}lon", f"{b}lat"))
 
 
-def turn_degrees(heading_a: Column, heading_b: Column) -> Column:
-    """The angle between two headings, 0 to 180."""
-    return F.abs(F.pmod(heading_b - heading_a + 180, F.lit(360)) - 180)
+def to_plane() -> list[Column]:
+    """``lon`` and ``lat`` as ``x`` and ``y`` on the flat map."""
+    return [F.expr(f"lon * {PLANE_X} AS x"), F.expr(f"lat * {PLANE_Y} AS y")]
+
+
+def from_plane(prefix: str = "") -> list[Column]:
+    """The prefixed ``x`` and ``y`` as ``lon`` and ``lat`` with the same prefix."""
+    return [
+        F.expr(f"{prefix}x / {PLANE_X} AS {prefix}lon"),
+        F.expr(f"{prefix}y / {PLANE_Y} AS {prefix}lat"),
+    ]
+
+
+def real_speed_mps() -> Column:
+    """The reported speed in metres per second, or null if no taxi could have it."""
+    return F.expr(f"IF(speed >= 0 AND speed <= {MAX_REAL_SPEED_KMH}, speed / 3.6D, NULL)")
+
+
+def real_heading() -> Column:
+    """The reported direction in radians clockwise from north, or null if it is faulty."""
+    return F.expr("IF(direction >= 0 AND direction <= 360, radians(direction), NULL)")

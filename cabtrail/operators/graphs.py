@@ -35,6 +35,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.selectExpr("high AS node", "low AS component")
 
 
+def chain_heads(edges: DataFrame) -> DataFrame:
+    """For edges that form chains: each ``node`` with a predecessor, and its chain's ``head``.
+
+    Every job makes each node's pointer reach four times as far back.
+    """
+    pointers = stage(edges.selectExpr("dst AS node", "src AS head", "false AS is_final"))
+    while not pointers.where("NOT is_final").isEmpty():
+        onward = pointers.selectExpr("node AS head", "head AS further")
+        for _ in range(3):
+            pointers = pointers.join(onward, "head", "left").selectExpr(
+                "node", "coalesce(further, head) AS head", "further IS NULL AS is_final"
+            )
+        pointers = stage(pointers)
+    return pointers.drop("is_final")
+
+
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The least ``total`` of edge ``cost`` from each ``source`` to each ``node`` that it reaches."""
     links = _with_stay_links(edges.where("cost IS NOT NULL"), "cost")

@@ -21,13 +21,11 @@ def blocked_join(
     ``block_rows``, and its left rows visit every block. ``right`` is read twice.
     """
     keys = list(keys)
-    crowded = stage(
-        right.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
-        .where("_blocks > 1")
-    )
+    sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    crowded = sizes.where("_blocks > 1")
     if crowded.isEmpty():
         return left.join(right, keys)
+    crowded = stage(crowded)
     n_blocks = "coalesce(_blocks, 1)"
     own_block = F.pmod(F.xxhash64(*right.columns), F.expr(n_blocks)) + 1
     dealt = right.join(crowded, keys, "left").withColumn("_block", own_block)
@@ -35,17 +33,19 @@ def blocked_join(
     return visiting.drop("_blocks").join(dealt.drop("_blocks"), [*keys, "_block"]).drop("_block")
 
 
-def join_nearby(left: DataFrame, right: DataFrame, reach: dict[str, float]) -> DataFrame:
-    """Pairs of rows that differ by at most ``reach`` in each of its columns.
+def join_nearby(
+    left: DataFrame, right: DataFrame, reach: dict[str, float], on: Sequence[str] = ()
+) -> DataFrame:
+    """Pairs of rows that are equal in ``on`` and differ by at most ``reach`` in its columns.
 
-    The right row's columns get the prefix ``other_``. Right rows lie in tiles twice as wide as the
-    reach, so a left row looks into two tiles per column.
+    The right row's other columns get the prefix ``other_``. Right rows lie in tiles twice as wide
+    as the reach, so a left row looks into two tiles per column.
     """
-    right = right.select([F.col(name).alias(f"other_{name}") for name in right.columns])
+    right = right.toDF(*[name if name in on else f"other_{name}" for name in right.columns])
     for name, most in reach.items():
         around = each_tile(f"{name} - {most!r}D", f"{name} + {most!r}D", 2 * most)
         left = left.withColumn(f"_tile_{name}", around)
         right = right.withColumn(f"_tile_{name}", tile_of(f"other_{name}", 2 * most))
     tiles = [f"_tile_{name}" for name in reach]
     is_near = " AND ".join(f"abs(other_{name} - {name}) <= {reach[name]!r}D" for name in reach)
-    return blocked_join(left, right, tiles).where(is_near).drop(*tiles)
+    return blocked_join(left, right, [*on, *tiles]).where(is_near).drop(*tiles)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtrail.functions import clock, geohash
-from cabtrail.functions.geo import distance_m
+from cabtrail.functions.geo import MAX_REAL_SPEED_KMH, distance_m
 from cabtrail.operators import graphs, tracks
+from cabtrail.operators.communities import find_communities
 from cabtrail.operators.percentiles import histogram, percentiles
 from cabtrail.scratch import stage
 
 FLOW_CELL_LENGTH = 6
-MAX_REAL_SPEED_KMH = 200
 
 
 def daily_utilisation(track: DataFrame) -> DataFrame:
@@ -131,6 +131,12 @@ def flow_rank(transitions: DataFrame) -> DataFrame:
     return graphs.page_rank(edges).withColumnRenamed("node", "cell_id")
 
 
+def flow_regions(transitions: DataFrame) -> DataFrame:
+    """Each cell's region, named by its lowest cell, such that most moves stay inside a region."""
+    edges = transitions.selectExpr("from_cell AS src", "to_cell AS dst", "n_moves AS weight")
+    return find_communities(edges).selectExpr("node AS cell_id", "strength", "community region_id")
+
+
 def travel_times(
     transitions: DataFrame, n_sources: int = 5, cell_length: int = FLOW_CELL_LENGTH
 ) -> DataFrame:

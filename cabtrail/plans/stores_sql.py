@@ -141,6 +141,8 @@ STORE_COMPACTION = """
     FROM (SELECT *, max(write_seq) OVER (PARTITION BY store, row_key, qualifier) AS kept FROM writes)
     GROUP BY ALL"""
 
+RESET_TABLE = POINT_TABLE
+
 RESET_AND_REBUILD = f"""
     SELECT table_name, table_name != 'daily' AS existed, entries_before,
         0::BIGINT AS entries_after_reset, entries_rebuilt

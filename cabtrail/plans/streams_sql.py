@@ -12,7 +12,7 @@ from cabtrail.plans.inputs_sql import (
     with_delta,
 )
 from cabtrail.plans.places_sql import in_zones
-from cabtrail.plans.stores_sql import CELL_MINUTE_TABLE
+from cabtrail.plans.stores_sql import CELL_MINUTE_TABLE, POINT_TABLE
 
 
 def _released(window_ms: int) -> str:
@@ -30,6 +30,8 @@ def _released(window_ms: int) -> str:
 
 PING_SOURCE = "SELECT seq, line FROM ping_messages"
 
+POINT_ARCHIVE_STREAM = POINT_TABLE
+
 SEGMENTS_STREAM = f"""
     WITH {FEED},
     clocked AS (

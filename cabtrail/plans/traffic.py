@@ -48,3 +48,8 @@ def cell_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def travel_time_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the shortest driving time from the five busiest cells to every cell they reach."""
     return traffic.travel_times(cell_transitions(spark, data_dir))
+
+
+def flow_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide the city into regions within which most taxi movement stays."""
+    return traffic.flow_regions(cell_transitions(spark, data_dir))

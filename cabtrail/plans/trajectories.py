@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabtrail.jobs.trajectories import clean_tracks
-from cabtrail.operators import companions, filters, simplify, stays, tracks
+from cabtrail.operators import companions, filters, shared_ids, simplify, stays, tracks
 from cabtrail.plans.inputs import city_pings, city_track
 from cabtrail.scratch import new_folder
 from cabtrail.sources.tables import read_table
@@ -37,3 +37,8 @@ def co_travelling_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_trajectories_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find daily trajectories that cover nearly the same streets: convoys or cloned terminals."""
     return companions.similar_trajectories(city_track(spark, data_dir))
+
+
+def split_shared_id_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Untangle the pings of terminals that share one taxi id into one track per vehicle."""
+    return shared_ids.vehicle_tracks(city_pings(spark, data_dir))
