@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cabtrail.functions.geo import Box, on_globe
+from cabtrail.functions.geo import Box
 
 COARSE = 4
 FINE = 8
@@ -29,25 +29,24 @@ _FINEST_BITS = 30
 def cell(length: int, lon: str = "lon", lat: str = "lat") -> Column:
     """The geohash of a position, or null if it is missing or off the globe."""
     lon_bits, lat_bits = _bits(length)
-    name = cell_name(length, _index(lon, 360, lon_bits), _index(lat, 180, lat_bits))
-    return F.when(on_globe(lon, lat), name)
+    return cell_name(length, _index(lon, 180, lon_bits), _index(lat, 90, lat_bits))
 
 
 def cell_number(length: int, lon: str = "lon", lat: str = "lat") -> Column:
     """One integer per cell on the globe: cheaper than its name to compute, compare and shuffle."""
     lon_bits, lat_bits = _bits(length)
-    column, row = _index(lon, 360, lon_bits), _index(lat, 180, lat_bits)
-    return F.expr(f"shiftleft({column}, {lat_bits}) + {row}")
+    column, row = _index(lon, 180, lon_bits), _index(lat, 90, lat_bits)
+    return F.expr(f"shiftleft(bigint({column}), {lat_bits}) | {row}")
 
 
 def grid_column(length: int, lon: str = "lon") -> Column:
     """The column, counted from the west, of a longitude on the globe."""
-    return F.expr(_index(lon, 360, _bits(length)[0]))
+    return F.expr(_index(lon, 180, _bits(length)[0]))
 
 
 def grid_row(length: int, lat: str = "lat") -> Column:
     """The row, counted from the south, of a latitude on the globe."""
-    return F.expr(_index(lat, 180, _bits(length)[1]))
+    return F.expr(_index(lat, 90, _bits(length)[1]))
 
 
 def cell_name(length: int, column: str, row: str) -> Column:
@@ -56,11 +55,8 @@ def cell_name(length: int, column: str, row: str) -> Column:
     axes = list(zip((column, row), _bits(length)))
     for _ in range(length):
         (major, major_bits), (minor, minor_bits) = axes
-        place = (
-            f"(shiftright({major}, {major_bits - 3}) & 7) * 4"
-            f" + (shiftright({minor}, {minor_bits - 2}) & 3)"
-        )
-        digits.append(f"split('{_DIGITS}', '')[CAST({place} AS INT)]")
+        place = f"(int({major}) >> {major_bits - 3} & 7) << 2 | int({minor}) >> {minor_bits - 2} & 3"
+        digits.append(f"get(split('{_DIGITS}', ''), {place})")
         axes = [(minor, minor_bits - 2), (major, major_bits - 3)]
     return F.expr(f"concat({', '.join(digits)})")
 
@@ -106,9 +102,10 @@ def _bits(length: int) -> tuple[int, int]:
     return (5 * length + 1) // 2, 5 * length // 2
 
 
-def _index(degrees: str, span: int, bits: int) -> str:
-    # The step is exact in binary, so the quotient never crosses a cell edge. Adding 180 or 90
+def _index(degrees: str, limit: int, bits: int) -> str:
+    # The step is exact in binary, so the quotient never crosses a cell edge. Adding the limit
     # first would: the sum loses the low bits of a value just below an edge.
-    step, middle = span / 2**_FINEST_BITS, 2 ** (_FINEST_BITS - 1)
-    finest = f"floor(least(({degrees}) / {step!r}D, {middle - 1}D)) + {middle}"
-    return f"shiftright({finest}, {_FINEST_BITS - bits})"
+    middle = 2 ** (_FINEST_BITS - 1)
+    steps = f"floor(least({degrees} / {limit / middle!r}D, {middle - 1}D))"
+    finest = f"IF(abs({degrees}) <= {limit}D, int({steps}) + {middle}, NULL)"
+    return f"({finest} >> {_FINEST_BITS - bits})"

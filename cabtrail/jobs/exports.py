@@ -8,6 +8,7 @@ from cabtrail.functions import geohash, text
 from cabtrail.functions.geo import CITY, Box
 from cabtrail.operators import filters, occupancy, segments, traffic
 from cabtrail.operators.winners import current_entries
+from cabtrail.parallel import side_by_side
 from cabtrail.scratch import stage
 from cabtrail.sinks import avro, stores
 from cabtrail.sinks.dataset import Dataset
@@ -33,9 +34,11 @@ def export_csv(pings: DataFrame, output: str) -> DataFrame:
     """Write pings as unquoted lines. Those with a null or a separator in a text are set aside."""
     spark = pings.sparkSession
     fits = F.expr(_IS_COMPLETE) & ~F.concat("taxi_id", "time_text").rlike("[,\r\n]")
-    Dataset(spark, f"{output}/quarantine/csv", schemas.PINGS).replace(pings.where(~fits))
     lines = Dataset(spark, f"{output}/csv", "line STRING", file_format="text")
-    lines.replace(pings.where(fits).select(text.payload().alias("line")))
+    set_aside = Dataset(spark, f"{output}/quarantine/csv", schemas.PINGS)
+    with side_by_side(spark) as start:
+        start(lines.replace, pings.where(fits).select(text.payload().alias("line")))
+        start(set_aside.replace, pings.where(~fits))
     return lines.read()
 
 
@@ -53,19 +56,21 @@ def export_avro_points(
     spark = pings.sparkSession
     usable = filters.usable(pings, box)
     set_aside = Dataset(spark, f"{output}/quarantine/avro_points", schemas.PINGS)
-    set_aside.replace(usable.where(f"NOT ({_IS_COMPLETE})"))
     complete = usable.where(_IS_COMPLETE).withColumns(
         {"cell_id": geohash.cell(geohash.COARSE), "traj_id": text.trajectory_id()}
     )
-
-    def export(dataset: Dataset, layout: avro.Layout) -> DataFrame:
-        dataset.replace(complete.select(_as_record(complete, layout)))
-        return dataset.read().toDF(*[column for _, _, column in layout])
-
-    return (
-        export(avro.pings(spark, output), avro.PING_LAYOUT),
-        export(avro.simple_points(spark, output), avro.SIMPLE_POINT_LAYOUT),
+    datasets = (
+        (avro.pings(spark, output), avro.PING_LAYOUT),
+        (avro.simple_points(spark, output), avro.SIMPLE_POINT_LAYOUT),
+    )
+    with side_by_side(spark) as start:
+        start(set_aside.replace, usable.where(f"NOT ({_IS_COMPLETE})"))
+        for dataset, layout in datasets:
+            start(dataset.replace, complete.select(_as_record(complete, layout)))
+    whole, simple = (
+        dataset.read().toDF(*[column for _, _, column in layout]) for dataset, layout in datasets
     )
+    return whole, simple
 
 
 def export_avro_segments(writes: DataFrame, output: str) -> DataFrame:

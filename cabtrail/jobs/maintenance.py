@@ -10,14 +10,16 @@ from cabtrail.functions.geo import CITY, STRIP
 from cabtrail.jobs.ingest import accept
 from cabtrail.operators import entries, filters, segments
 from cabtrail.operators.parsing import FeedRules
+from cabtrail.parallel import side_by_side
 from cabtrail.sinks import stores
 from cabtrail.sinks.stores import KEYED_STORES
 
 
 def reset_stores(spark: SparkSession, output: str, names: Iterable[str] = KEYED_STORES) -> None:
     """Create or empty stores. Their streams then start again from the earliest message."""
-    for name in names:
-        KEYED_STORES[name](spark, output).reset()
+    with side_by_side(spark) as start:
+        for name in set(names):
+            start(KEYED_STORES[name](spark, output).reset)
 
 
 def compact_stores(spark: SparkSession, output: str, names: Iterable[str] = KEYED_STORES) -> None:
@@ -52,10 +54,15 @@ def rebuild_stores(messages: DataFrame, output: str, rules: FeedRules = FeedRule
     before = count_entries(spark, output)
     reset_stores(spark, output)
     emptied = count_entries(spark, output)
-    stores.point_archive(spark, output).replace(entries.archive_entries(in_strip))
-    stores.segments(spark, output).replace(segments.build_segments(in_strip, zone=rules.zone))
-    stores.cell_minute(spark, output).replace(entries.cell_minute_entries(in_city, rules.zone))
-    stores.daily(spark, output).replace(entries.daily_entries(in_city, rules.zone))
+    contents = {
+        stores.point_archive: entries.archive_entries(in_strip),
+        stores.segments: segments.build_segments(in_strip, zone=rules.zone),
+        stores.cell_minute: entries.cell_minute_entries(in_city, rules.zone),
+        stores.daily: entries.daily_entries(in_city, rules.zone),
+    }
+    with side_by_side(spark) as start:
+        for open_store, rows in contents.items():
+            start(open_store(spark, output).replace, rows)
     rebuilt = count_entries(spark, output)
 
     return (

@@ -24,7 +24,7 @@ _CONTEXTS = (
 _CONTEXT_KEYS = [f"xxhash64({kind}, {columns})" for kind, columns in enumerate(_CONTEXTS)]
 # Unseen moves assumed to disagree with a context, so that a rare one is not trusted.
 _DOUBT = 2
-_MODEL = "context BIGINT, vote STRUCT<sureness DOUBLE, dx BIGINT, dy BIGINT>"
+_MODEL = "context BIGINT, vote STRUCT<sureness DOUBLE, dx INT, dy INT>"
 
 
 def described_moves(track: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def train(moves: DataFrame, path: str) -> None:
 def predict(moves: DataFrame, path: str) -> DataFrame:
     """Each move's actual and predicted cell, by the model saved at ``path``."""
     model = moves.sparkSession.read.schema(_MODEL).parquet(path)
-    voted = moves.withColumn("best", F.expr("struct(0D AS sureness, 0L AS dx, 1L AS dy)"))
+    voted = moves.withColumn("best", F.expr("struct(0D AS sureness, 0 AS dx, 1 AS dy)"))
     for key in _CONTEXT_KEYS:
         voted = voted.withColumn("context", F.expr(key)).join(model, "context", "left")
         voted = voted.withColumn("best", F.greatest("best", "vote")).drop("vote")

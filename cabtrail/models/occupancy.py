@@ -4,8 +4,7 @@ Occupied taxis drive faster and straighter than cruising ones. A logistic regres
 at the neighbouring points and the straight-line pace to them; ``passenger`` is only its label.
 """
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -58,12 +57,14 @@ def train(points: DataFrame, path: str) -> None:
     examples = labelled.selectExpr(
         "features", "double(actual) AS label", f"IF(actual, {1 - share}D, {share}D) AS weight"
     )
-    regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4)
+    # With so few features, Newton's method needs a tenth of the passes of a gradient method.
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", predictionCol="probability", regParam=1e-3, tol=0.01
+    )
     regression.fit(with_prior(examples, len(_FEATURES), 0.0, 1.0)).save(path)
 
 
 def predict(points: DataFrame, path: str) -> DataFrame:
     """Each point's ``probability`` of being occupied, by the model saved at ``path``."""
-    scored = LogisticRegressionModel.load(path).transform(with_vector(points))
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return scored.select("taxi_id", "utc", "actual", probability)
+    scored = GeneralizedLinearRegressionModel.load(path).transform(with_vector(points))
+    return scored.select("taxi_id", "utc", "actual", "probability")

@@ -4,13 +4,15 @@ Every step is a join and an aggregation. A few steps run as one job, and its res
 the shared folder, so a lost executor costs one job's work and plans stay short.
 """
 
-import numpy as np
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.scratch import stage
 
-_STEPS_PER_JOB = 8
+_STEPS_PER_JOB = 6
+_MAX_SHORTCUT_PATHS = 5_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,17 +54,21 @@ def chain_heads(edges: DataFrame) -> DataFrame:
 
 
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """The least ``total`` of edge ``cost`` from each ``source`` to each ``node`` that it reaches."""
-    links = _with_stay_links(edges.where("cost IS NOT NULL"), "cost")
+    """The least ``total`` of edge ``cost`` from each ``source`` to each ``node`` it reaches."""
+    # A free loop at every node lets a path stop early, and carries the node's total through a step.
+    with_loops = edges.where("cost IS NOT NULL").selectExpr(
+        "stack(3, src, dst, cost, src, src, 0D, dst, dst, 0D) AS (src, dst, value)"
+    )
+    links, _ = _shortcuts(with_loops.distinct(), "min(a.value + b.value)")
     reached = sources.selectExpr("source", "source AS node", "0D AS total", "true AS improved")
     while True:
         for _ in range(_STEPS_PER_JOB):
             reached = (
-                reached.join(links, F.expr("node = src AND (stays OR improved)"))
+                reached.join(links, F.expr("node = src AND (improved OR src = dst)"))
                 .groupBy("source", F.col("dst").alias("node"))
                 .agg(
-                    F.expr("min(total + cost) AS total"),
-                    F.expr("NOT min(total + cost) <=> min(IF(stays, total, NULL)) AS improved"),
+                    F.expr("min(total + value) AS total"),
+                    F.expr("NOT min(total + value) <=> min(IF(src = dst, total, NULL)) AS improved"),
                 )
             )
         reached = stage(reached)
@@ -70,60 +76,47 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
             return reached.drop("improved")
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """The ``score`` of each ``node``, where ``share`` splits a node's walkers among its edges.
 
     The scores are proportional to the solution of ``y = 1 + damping * inflow(y)``, which needs no
-    global sum for the nodes without a way out. Once no y moves by more than ``tolerance`` in a
-    step, that also bounds its relative error. Between jobs the last iterates are blended by reduced
-    rank extrapolation, which saves about two steps in three.
+    global sum for the nodes without a way out. The 1 flows from an extra node with the empty name.
+    Each step shrinks the total error by ``damping``, so their number is known beforehand.
     """
-    links = _with_stay_links(stage(edges), "share")
-    ranks = links.where("stays").selectExpr("src AS node", "1D AS y0")
-    steps = range(_STEPS_PER_JOB)
-    changes = [f"(y{step + 1} - y{step})" for step in steps]
-    plain_steps_reach = np.inf
-    while True:
-        for step in steps:
-            ranks = (
-                ranks.join(links, F.expr("node = src"))
-                .groupBy(F.col("dst").alias("node"))
-                .agg(
-                    *[F.expr(f"sum(IF(stays, y{i}, 0)) AS y{i}") for i in range(step + 1)],
-                    F.expr(f"1 + {damping}D * sum(share * y{step}) AS y{step + 1}"),
-                )
-            )
-        ranks = stage(ranks)
-        products = ", ".join(f"sum({a} * {b})" for a in changes for b in changes)
-        summary = ranks.selectExpr(
-            f"max(abs({changes[-1]})) AS largest_change",
-            f"sum(abs({changes[-1]})) AS total_change",
-            f"sum(y{_STEPS_PER_JOB}) AS total",
-            f"array({products}) AS products",
-        ).first()
-        if (summary.largest_change or 0) <= tolerance:
-            return ranks.select("node", (F.col(f"y{_STEPS_PER_JOB}") / summary.total).alias("score"))
-        # Plain steps always converge, so blending pauses whenever it has fallen behind them.
-        weights = np.eye(_STEPS_PER_JOB)[-1]
-        if summary.total_change <= plain_steps_reach:
-            weights = _least_change_blend(np.reshape(summary.products, (len(steps), -1)))
-        plain_steps_reach = min(plain_steps_reach, summary.total_change) * damping**_STEPS_PER_JOB
-        blend = " + ".join(f"{float(weights[step])!r}D * y{step + 1}" for step in steps)
-        ranks = ranks.selectExpr("node", f"{blend} AS y0")
-
-
-def _least_change_blend(products: np.ndarray) -> np.ndarray:
-    """Weights that sum to 1 and give the shortest blend of vectors with these inner products."""
-    ridge = 1e-14 * np.eye(len(products))
-    weights = np.linalg.solve(products / products.trace() + ridge, np.ones(len(products)))
-    return weights / weights.sum()
-
-
-def _with_stay_links(edges: DataFrame, value: str) -> DataFrame:
-    """The edges and a link from each node to itself, by which a step carries the node's state."""
-    nodes = edges.selectExpr("explode(array(src, dst)) AS src").distinct()
-    staying = nodes.selectExpr("src", "src AS dst", f"0D AS {value}", "true AS stays")
-    return stage(edges.selectExpr("src", "dst", value, "false AS stays").unionByName(staying))
+    flows = edges.selectExpr(
+        f"stack(4, src, dst, {damping}D * share, '', src, 1D, '', dst, 1D, '', '', 1D)"
+        " AS (src, dst, value)"
+    )
+    links, hops = _shortcuts(flows.distinct(), "sum(a.value * b.value)")
+    ranks = links.where("src = ''").selectExpr("dst AS node", "value AS y")
+    for step in range(1, math.ceil(math.log(tolerance, damping) / hops)):
+        if step % _STEPS_PER_JOB == 0:
+            ranks = stage(ranks)
+        inflows = ranks.join(links, F.expr("node = src")).groupBy(F.col("dst").alias("node"))
+        ranks = inflows.agg(F.expr("sum(y * value) AS y"))
+    ranks = stage(ranks.where("node != ''"))
+    total = ranks.agg(F.sum("y")).first()[0]
+    return ranks.select("node", (F.col("y") / total).alias("score"))
+
+
+def _shortcuts(edges: DataFrame, join_values: str) -> tuple[DataFrame, int]:
+    """Edges that each stand for several hops, and the number of those hops.
+
+    On a small graph a step costs far more to schedule than to compute, so the hops are doubled for
+    as long as that is little work. A large graph stays as it is.
+    """
+    edges, hops = stage(edges), 1
+    while hops < 16 and _count_two_hop_paths(edges) <= _MAX_SHORTCUT_PATHS:
+        paths = edges.alias("a").join(edges.alias("b"), F.expr("a.dst = b.src"))
+        edges = stage(paths.groupBy("a.src", "b.dst").agg(F.expr(join_values).alias("value")))
+        hops *= 2
+    return edges, hops
+
+
+def _count_two_hop_paths(edges: DataFrame) -> int:
+    ends = edges.selectExpr("stack(2, src, 1, dst, 0) AS (node, leaves)")
+    through = ends.groupBy("node").agg(F.expr("sum(leaves) * sum(1 - leaves) AS n"))
+    return through.agg(F.sum("n")).first()[0] or 0
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from cabtrail.functions.geo import distance_m
 from cabtrail.operators.tracks import time_slice
 
+_UNFINISHED = "is_first OR is_last"
+
 
 def find_runs(
     points: DataFrame,
@@ -48,30 +50,38 @@ def find_runs(
             *(["array(struct(utc, lon, lat)) AS path"] if with_path else []),
         )
     )
-    in_slices = _join_neighbours(single_points, keys, ends, breaks)
-    in_slices = in_slices.where(f"is_first OR is_last OR ({keep})")
+    in_slices = _join_neighbours(single_points, keys, ends, breaks, f"{_UNFINISHED} OR ({keep})")
     if earlier_runs is not None:
         in_slices = in_slices.unionByName(earlier_runs)
     # A finished run gets a part of its own, while a key's unfinished ones share the null part.
-    regrouped = in_slices.withColumn("_part", F.expr("IF(is_first OR is_last, NULL, first_utc)"))
-    return _join_neighbours(regrouped, keys, ends, breaks).where(keep)
+    regrouped = in_slices.withColumn("_part", F.expr(f"IF({_UNFINISHED}, NULL, first_utc)"))
+    return _join_neighbours(regrouped, keys, ends, breaks, keep)
 
 
 def _join_neighbours(
-    runs: DataFrame, keys: Sequence[str], ends: Sequence[str], breaks: str
+    runs: DataFrame, keys: Sequence[str], ends: Sequence[str], breaks: str, keep: str
 ) -> DataFrame:
     """Within each key and part, join every run to the one before unless ``breaks`` holds."""
     window = Window.partitionBy(*keys, "_part").orderBy("first_utc")
-    neighbours = {f"prev_{name}": F.lag(f"last_{name}").over(window) for name in ends}
-    neighbours["next_utc"] = F.lead("first_utc").over(window)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    neighbours = {f"prev_{name}": F.lag(f"last_{name}").over(window) for name in ends}
     numbered = (
         runs.withColumns(neighbours)
         .withColumns(
             {"gap_ms": F.expr("first_utc - prev_utc"), "step_m": distance_m("prev_", "first_")}
         )
         .withColumn("starts", F.expr(f"prev_utc IS NULL OR ({breaks})"))
-        .withColumn("run", F.count_if("starts").over(so_far))
+        .withColumns(
+            {"run": F.count_if("starts").over(so_far), "next_starts": F.lead("starts").over(window)}
+        )
+        .withColumns(
+            {
+                "is_first": F.expr("is_first AND prev_utc IS NULL"),
+                "is_last": F.expr("is_last AND next_starts IS NULL"),
+            }
+        )
+        # Most unwanted runs are lone points, which need not be aggregated to be dropped.
+        .where(f"(starts AND next_starts) IS NOT TRUE OR {keep}")
     )
     totals = [
         *[f"min_by(first_{name}, first_utc) AS first_{name}" for name in ends],
@@ -79,9 +89,10 @@ def _join_neighbours(
         "sum(n_points) AS n_points",
         "sum(distance_m + IF(starts, 0, step_m)) AS distance_m",
         "max(greatest(longest_gap_ms, IF(starts, 0, gap_ms))) AS longest_gap_ms",
-        "bool_or(is_first AND prev_utc IS NULL) AS is_first",
-        "bool_or(is_last AND next_utc IS NULL) AS is_last",
+        "bool_or(is_first) AS is_first",
+        "bool_or(is_last) AS is_last",
     ]
     if "path" in runs.columns:
         totals.append("sort_array(flatten(collect_list(path))) AS path")
-    return numbered.groupBy(*keys, "_part", "run").agg(*map(F.expr, totals)).drop("_part", "run")
+    joined = numbered.groupBy(*keys, "_part", "run").agg(*map(F.expr, totals))
+    return joined.drop("_part", "run").where(keep)

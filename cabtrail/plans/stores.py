@@ -11,6 +11,7 @@ from cabtrail.operators.segments import (
     segment_timelines,
     stitch_trajectories,
 )
+from cabtrail.parallel import side_by_side
 from cabtrail.plans.inputs import feed_pings
 from cabtrail.scratch import new_folder, stage
 from cabtrail.sources.tables import read_messages, read_table
@@ -113,7 +114,8 @@ def reset_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def reset_and_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create or reset the four stores, rebuild them from the feed, and count each step."""
     output = new_folder(spark)
-    migration.import_archive(read_table(spark, data_dir, "archived_points"), output)
-    migration.import_segments(read_table(spark, data_dir, "stored_segments"), output)
-    migration.import_index(read_table(spark, data_dir, "index_cells"), output)
+    with side_by_side(spark) as start:
+        start(migration.import_archive, read_table(spark, data_dir, "archived_points"), output)
+        start(migration.import_segments, read_table(spark, data_dir, "stored_segments"), output)
+        start(migration.import_index, read_table(spark, data_dir, "index_cells"), output)
     return maintenance.rebuild_stores(read_messages(spark, data_dir), output)

@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,12 +40,3 @@ def stage(rows: DataFrame) -> DataFrame:
     path = f"{new_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the length of a block. The lineage stays, to recompute what is lost."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

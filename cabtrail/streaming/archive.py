@@ -26,7 +26,7 @@ class PointArchiveStream(PingJob):
         return stores.point_archive(self.spark, self.output, self.cell_length)
 
     def process(self, pings: DataFrame, batch: Batch) -> None:
-        self.table.upsert(entries.archive_entries(pings, self.cell_length), batch.tag)
+        batch.upsert(self.table, entries.archive_entries(pings, self.cell_length))
         self.preview(pings)
 
 
@@ -54,8 +54,8 @@ class TrajectoryIndexStream(PingJob):
         return [self.table, self.index, self.documents]
 
     def process(self, pings: DataFrame, batch: Batch) -> None:
-        self.table.upsert(entries.daily_entries(pings, self.rules.zone), batch.tag)
-        self.index.upsert(entries.cell_minute_entries(pings, self.rules.zone), batch.tag)
+        batch.upsert(self.table, entries.daily_entries(pings, self.rules.zone))
+        batch.upsert(self.index, entries.cell_minute_entries(pings, self.rules.zone))
         batch.append(self.documents, pings.select(*text.document_fields()))
 
 

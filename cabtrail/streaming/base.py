@@ -7,6 +7,8 @@ the micro-batch's tag and state is read as it was before that tag, so a retry re
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,33 +18,47 @@ from pyspark.sql.streaming import StreamingQuery
 from cabtrail.files import glob_descending
 from cabtrail.functions.geo import Box
 from cabtrail.operators.parsing import FeedRules, invalid_lines, without_valid_text
-from cabtrail.scratch import cached
+from cabtrail.parallel import side_by_side
 from cabtrail.sinks import stores
 from cabtrail.sinks.dataset import Dataset, KeyedTable
 
 TRIGGER_INTERVAL = "10 seconds"
 _BEFORE_ALL = -(2**63)
-_MAX_STATE_FOLDERS = 30
+MAX_STATE_FOLDERS = 30
 
 
-@dataclass(frozen=True)
+@dataclass
 class Batch:
-    """One micro-batch, as its writes see it."""
+    """One micro-batch. Its writes run side by side, and it ends when they all have."""
 
     tag: str
     progress_folder: str
     starts_over: bool
+    start: Callable[..., None]
+    clean_up: ExitStack
+
+    def cache(self, rows: DataFrame) -> DataFrame:
+        """Keep rows until the batch ends. Their lineage stays, to recompute what is lost."""
+        self.clean_up.callback(rows.unpersist)
+        return rows.persist()
 
     def append(self, dataset: Dataset, rows: DataFrame) -> None:
         """Add rows once. A stream that starts over after a reset drops what it had added."""
-        write = dataset.replace if self.starts_over else dataset.append
-        write(rows, self.tag)
+        self.start(dataset.replace if self.starts_over else dataset.append, rows, self.tag)
+
+    def upsert(self, table: KeyedTable, rows: DataFrame) -> None:
+        """Upsert once into a store that other jobs write too."""
+        self.start(table.upsert, rows, self.tag)
 
     def update(self, table: KeyedTable, rows: DataFrame) -> None:
-        """Upsert into a table that every micro-batch reads, and keep that read cheap."""
-        table.upsert(rows, self.tag)
-        if len(table.folders()) > _MAX_STATE_FOLDERS:
-            table.compact()
+        """Upsert once into a table that is read all the time, and keep that read cheap."""
+
+        def upsert_and_compact() -> None:
+            table.upsert(rows, self.tag)
+            if len(table.folders()) > MAX_STATE_FOLDERS:
+                table.compact()
+
+        self.start(upsert_and_compact)
 
 
 class StreamJob(ABC):
@@ -92,7 +108,9 @@ class StreamJob(ABC):
 
         def write_batch(rows: DataFrame, number: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.write(rows, Batch(f"{query_id}-{number}", folder, was_reset and number == 0))
+            tag, starts_over = f"{query_id}-{number}", was_reset and number == 0
+            with ExitStack() as clean_up, side_by_side(self.spark) as start:
+                self.write(rows, Batch(tag, folder, starts_over, start, clean_up))
 
         trigger = {"availableNow": True} if once else {"processingTime": TRIGGER_INTERVAL}
         return (
@@ -136,9 +154,9 @@ class PingJob(StreamJob):
         return without_valid_text(self.rules.parse(feed))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows) as parsed:
-            batch.append(self.quarantine, invalid_lines(parsed))
-            self.process(self.select(parsed).drop("line"), batch)
+        parsed = batch.cache(rows)
+        batch.append(self.quarantine, invalid_lines(parsed))
+        self.process(self.select(parsed).drop("line"), batch)
 
 
 class TaxiMemory:

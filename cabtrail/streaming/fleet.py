@@ -8,7 +8,6 @@ from cabtrail.functions.geo import CITY
 from cabtrail.operators.ordered import look_back, previous
 from cabtrail.operators.winners import last_per_key
 from cabtrail.operators.zones import with_zone_ids, zone_index
-from cabtrail.scratch import cached
 from cabtrail.sinks.dataset import Dataset, KeyedTable
 from cabtrail.streaming.base import Batch, PingJob, TaxiMemory, after_remembered, without_remembered
 
@@ -35,17 +34,18 @@ class ZoneCrossingStream(PingJob):
 
     def process(self, pings: DataFrame, batch: Batch) -> None:
         memory = TaxiMemory(self.spark, batch, "zone_ids ARRAY<BIGINT>")
-        placed = with_zone_ids(pings, self.index).select("seq", "taxi_id", "utc", "zone_ids")
-        with cached(placed):
-            memory.remember(last_per_key(placed, ["taxi_id"]))
-            arrivals = after_remembered(placed, memory.rows)
-            compared = look_back(arrivals, ["taxi_id"], ["seq"], earlier=previous("zone_ids"))
-            crossings = without_remembered(compared).selectExpr(
-                "*",
-                """stack(2, 'enter', array_except(zone_ids, coalesce(earlier, array())),
-                            'exit', array_except(earlier, zone_ids)) AS (crossing, crossed)""",
-            )
-            batch.append(self.table, crossings.withColumn("zone_id", F.explode("crossed")))
+        placed = batch.cache(
+            with_zone_ids(pings, self.index).select("seq", "taxi_id", "utc", "zone_ids")
+        )
+        memory.remember(last_per_key(placed, ["taxi_id"]))
+        arrivals = after_remembered(placed, memory.rows)
+        compared = look_back(arrivals, ["taxi_id"], ["seq"], earlier=previous("zone_ids"))
+        crossings = without_remembered(compared).selectExpr(
+            "*",
+            """stack(2, 'enter', array_except(zone_ids, coalesce(earlier, array())),
+                        'exit', array_except(earlier, zone_ids)) AS (crossing, crossed)""",
+        )
+        batch.append(self.table, crossings.withColumn("zone_id", F.explode("crossed")))
 
 
 class ShiftStream(PingJob):

@@ -11,7 +11,6 @@ from cabtrail.operators.ordered import greatest_before, look_back
 from cabtrail.operators.runs import find_runs
 from cabtrail.operators.trips import AFTER_VACANT, IS_TRIP
 from cabtrail.operators.winners import last_per_key
-from cabtrail.scratch import cached
 from cabtrail.sinks import stores
 from cabtrail.sinks.dataset import Dataset, KeyedTable
 from cabtrail.streaming.base import Batch, PingJob, TaxiMemory, after_remembered, without_remembered
@@ -65,9 +64,9 @@ class ChangeStream(PingJob):
 
     def process(self, pings: DataFrame, batch: Batch) -> None:
         deltas = continued_deltas(pings.drop("time_text", "direction", "speed", "cell_id"), batch)
-        with cached(deltas.where("delta != 0")) as changes:
-            batch.append(self.table, changes.withColumn("document", text.document()))
-            batch.append(self.documents, changes.select(*text.document_fields()))
+        changes = batch.cache(deltas.where("delta != 0"))
+        batch.append(self.table, changes.withColumn("document", text.document()))
+        batch.append(self.documents, changes.select(*text.document_fields()))
 
 
 class SlidingDemandStream(PingJob):
@@ -89,11 +88,11 @@ class SlidingDemandStream(PingJob):
     def process(self, pings: DataFrame, batch: Batch) -> None:
         table, counts = self.table, ("n_pickups", "n_dropoffs")
         changes = continued_deltas(pings, batch).where("delta != 0")
-        with cached(demand.sliding_counts(changes)) as added:
-            stored = table.read_days_of(added, before=batch.tag).alias("stored")
-            totals = added.alias("added").join(stored, list(table.key), "left")
-            sums = [f"added.{n} + coalesce(stored.{n}, 0) AS {n}" for n in counts]
-            batch.update(table, totals.selectExpr(*table.key, *sums))
+        added = batch.cache(demand.sliding_counts(changes))
+        stored = table.read_days_of(added, before=batch.tag)
+        totals = added.alias("added").join(stored.alias("stored"), list(table.key), "left")
+        sums = [f"added.{n} + coalesce(stored.{n}, 0) AS {n}" for n in counts]
+        batch.update(table, totals.selectExpr(*table.key, *sums))
 
 
 class TripStream(PingJob):
@@ -124,15 +123,14 @@ class TripStream(PingJob):
             keep=f"is_last OR ({IS_TRIP})",
             carry=["passenger"],
             earlier_runs=last_runs.rows.where("last_passenger > 0"),
+        ).transform(batch.cache)
+        last_runs.remember(runs.where("is_last"))
+        trips = runs.where(IS_TRIP).withColumns(
+            {
+                "pickup_utc": F.col("first_utc"),
+                "dropoff_utc": F.col("last_utc"),
+                "pickup_cell": geohash.cell(geohash.FINE, "first_lon", "first_lat"),
+                "dropoff_cell": geohash.cell(geohash.FINE, "last_lon", "last_lat"),
+            }
         )
-        with cached(runs):
-            last_runs.remember(runs.where("is_last"))
-            trips = runs.where(IS_TRIP).withColumns(
-                {
-                    "pickup_utc": F.col("first_utc"),
-                    "dropoff_utc": F.col("last_utc"),
-                    "pickup_cell": geohash.cell(geohash.FINE, "first_lon", "first_lat"),
-                    "dropoff_cell": geohash.cell(geohash.FINE, "last_lon", "last_lat"),
-                }
-            )
-            batch.append(self.table, trips)
+        batch.append(self.table, trips)

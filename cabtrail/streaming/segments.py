@@ -11,7 +11,6 @@ from cabtrail.functions.geo import STRIP
 from cabtrail.operators.ordered import greatest_before, look_back
 from cabtrail.operators.segments import SegmentShape, build_segments
 from cabtrail.schemas import PING_COLUMNS, PINGS
-from cabtrail.scratch import cached
 from cabtrail.sinks import stores
 from cabtrail.sinks.dataset import Dataset, KeyedTable
 from cabtrail.streaming.base import Batch, PingJob
@@ -60,37 +59,39 @@ class SegmentStream(PingJob):
         old_front, new_front = self._advance_front(pings, batch)
         closes_at = clock.window_start(self.shape.window_ms) + self.shape.window_ms + self.delay_ms
         is_late = (F.greatest("front", F.lit(old_front)) >= closes_at).eqNullSafe(True)
-        arrivals = (
+        arrivals = batch.cache(
             look_back(pings, [], ["seq"], front=greatest_before("utc"))
             .where(self.rules.in_area())
             .select("seq", *PING_COLUMNS, is_late.alias("is_late"))
         )
+        late, on_time = arrivals.where("is_late"), arrivals.where("NOT is_late").drop("is_late")
+        batch.append(self.late_pings, late)
+        batch.start(self._report, late)
+
         waiting = Dataset(self.spark, f"{batch.progress_folder}/open_windows", PINGS)
-        with cached(arrivals):
-            late, on_time = arrivals.where("is_late"), arrivals.where("NOT is_late").drop("is_late")
-            batch.append(self.late_pings, late)
-            if n_late := late.count():
-                _log.warning("Dropped %d pings as late; see %s", n_late, self.late_pings.path)
-
-            open_from = self._first_open_window(new_front)
-            if open_from == self._first_open_window(old_front):
-                waiting.append(on_time, batch.tag)
-                return
-            pending = waiting.read(before=batch.tag).unionByName(on_time)
-            is_open = F.col("utc") >= open_from
-            closed = build_segments(pending.where(~is_open), self.shape, self.rules.zone)
-            with cached(closed):
-                self.table.upsert(closed, batch.tag)
-                self.preview(closed)
-            waiting.replace(pending.where(is_open), batch.tag)
+        open_from = self._first_open_window(new_front)
+        if open_from == self._first_open_window(old_front):
+            batch.append(waiting, on_time)
+            return
+        pending = waiting.read(before=batch.tag).unionByName(on_time)
+        is_open = F.col("utc") >= open_from
+        batch.start(waiting.replace, pending.where(is_open), batch.tag)
+        closed = batch.cache(build_segments(pending.where(~is_open), self.shape, self.rules.zone))
+        batch.upsert(self.table, closed)
+        self.preview(closed)
 
     def _advance_front(self, pings: DataFrame, batch: Batch) -> tuple[int | None, int | None]:
         """The newest time seen before this micro-batch and with it."""
-        saved = Dataset(self.spark, f"{batch.progress_folder}/front", "old BIGINT, new BIGINT")
-        earlier = saved.read(before=batch.tag).selectExpr("new AS old", "new")
+        saved = Dataset(self.spark, f"{batch.progress_folder}/front", "utc BIGINT")
+        earlier = saved.read(before=batch.tag).selectExpr("utc AS old", "utc AS new")
         times = earlier.union(pings.selectExpr("NULL", "utc"))
-        saved.replace(times.selectExpr("max(old) AS old", "max(new) AS new"), batch.tag)
-        return tuple(saved.read().first())
+        old, new = times.selectExpr("max(old)", "max(new)").first()
+        batch.start(saved.replace, self.spark.sql("SELECT bigint(?) AS utc", [new]), batch.tag)
+        return old, new
+
+    def _report(self, late: DataFrame) -> None:
+        if n_late := late.count():
+            _log.warning("Dropped %d pings as late; see %s", n_late, self.late_pings.path)
 
     def _first_open_window(self, front: int | None) -> int | None:
         if front is None:
