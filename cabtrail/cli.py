@@ -59,6 +59,7 @@ BATCH_JOBS = {
     "repair_segments": BatchJob(
         backfill.repair_segments, "ping_messages", ("rules", "shape"), STRIP
     ),
+    "merge_pings": BatchJob(backfill.merge_into_segments, "pings", ("rules", "shape"), STRIP),
     "cell_minute": BatchJob(backfill.backfill_cell_minute, "ping_messages", ("rules",), CITY),
     "occupancy_changes": BatchJob(backfill.backfill_changes, TEXT_FILES, ("rules",), CITY),
     "load_days": BatchJob(trajectories.load_days, "ping_messages", ("rules",), CITY),
@@ -76,6 +77,12 @@ BATCH_JOBS = {
     "migrate_index": BatchJob(migration.migrate_index, "index_cells"),
 }
 
+MAINTENANCE_JOBS = {
+    "reset": maintenance.reset_stores,
+    "compact": maintenance.compact_stores,
+    "obsolete": maintenance.print_obsolete,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and run its command."""
@@ -112,7 +119,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--output", required=True, help="folder of the output tables")
         _add_settings(sub, job.settings, job.box)
 
-    for name, job in (("reset", maintenance.reset_stores), ("compact", maintenance.compact_stores)):
+    for name, job in MAINTENANCE_JOBS.items():
         sub = commands.add_parser(name, help=_summary(job))
         sub.set_defaults(command=_maintain, job=job)
         sub.add_argument("stores", nargs="+", choices=list(KEYED_STORES))
@@ -173,7 +180,8 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_batch(spark: SparkSession, args: argparse.Namespace) -> None:
-    args.job.run(_read(spark, args.input, args.job.reads), args.output, **_read_settings(spark, args))
+    rows = _read(spark, args.input, args.job.reads)
+    args.job.run(rows, args.output, **_read_settings(spark, args))
 
 
 def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -20,6 +20,12 @@ def glob_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
         yield matches[index].getPath().toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.exists(resolved)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Make a folder that does not exist yet and have it removed when the application ends."""
     file_system, folder = _resolve(spark, path)

@@ -9,26 +9,24 @@ VARINT_PATTERN = "(?:[89A-F].){0,9}[0-7]."
 
 def read_long(digits: str) -> Column:
     """The value of a zigzag variable-length integer."""
-    groups = " | ".join(
-        f"shiftleft({_byte(digits, place)} & 127, {7 * place})" for place in range(10)
-    )
-    return F.expr(f"shiftrightunsigned({groups}, 1) ^ -({_byte(digits, 0)} & 1)")
+    group = "bigint(conv(byte, 16, 10)) & 127"
+    return F.expr(f"""aggregate(
+        {_last_byte_first(digits)}, 0L, (n, byte) -> n << 7 | {group}, n -> (n >>> 1) ^ -(n & 1))""")
 
 
 def read_double(digits: str) -> Column:
     """The value of eight little-endian bytes in IEEE 754 form."""
-    *low, middle, high = (_byte(digits, place) for place in range(8))
-    exponent = f"(({high} & 127) * 16 + shiftright({middle}, 4))"
-    fraction = " + ".join(
-        f"shiftleft({byte}, {8 * place})" for place, byte in enumerate([*low, f"{middle} & 15"])
-    )
-    return F.expr(f"""
-        IF({high} > 127, -1D, 1D) * CASE {exponent}
-            WHEN 2047 THEN IF({fraction} = 0, double('inf'), double('nan'))
-            ELSE ({fraction} + IF({exponent} = 0, 0L, {2**52}L))
-                 * pow(2, greatest({exponent}, 1) - 1075)
-        END""")
-
-
-def _byte(digits: str, place: int) -> str:
-    return f"coalesce(CAST(conv(substr({digits}, {2 * place + 1}, 2), 16, 10) AS BIGINT), 0L)"
+    exponent, fraction = "(bits >> 52 & 2047)", f"(bits & {2**52 - 1})"
+    size = f"""CASE {exponent}
+        WHEN 2047 THEN IF({fraction} = 0, double('inf'), double('nan'))
+        WHEN 0 THEN {fraction} * pow(2, -1074)
+        ELSE ({fraction} + {2**52}) * pow(2, {exponent} - 1075) END"""
+    return F.expr(f"""aggregate(
+        {_last_byte_first(digits)},
+        0L,
+        (bits, byte) -> bits << 8 | bigint(conv(byte, 16, 10)),
+        bits -> IF(bits < 0, -1D, 1D) * {size})""")
+
+
+def _last_byte_first(digits: str) -> str:
+    return f"reverse(regexp_extract_all({digits}, '..', 0))"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from cabtrail.functions import geohash, text
 from cabtrail.functions.geo import CITY, STRIP
-from cabtrail.jobs.ingest import accept
+from cabtrail.jobs.ingest import accepted
 from cabtrail.operators import entries, occupancy, segments
 from cabtrail.operators.parsing import FeedRules
 from cabtrail.operators.segments import SegmentShape
@@ -21,8 +21,8 @@ def backfill_archive(
 ) -> KeyedTable:
     """Upsert the messages into the point archive."""
     table = stores.point_archive(messages.sparkSession, output, cell_length)
-    pings = accept(messages, output, "backfill_archive", rules)
-    table.upsert(entries.archive_entries(pings, cell_length))
+    with accepted(messages, output, "backfill_archive", rules) as pings:
+        table.upsert(entries.archive_entries(pings, cell_length))
     return table
 
 
@@ -34,8 +34,8 @@ def backfill_segments(
 ) -> KeyedTable:
     """Upsert the messages' segments, each replacing the whole stored list under its key."""
     table = stores.segments(messages.sparkSession, output)
-    pings = accept(messages, output, "backfill_segments", rules)
-    table.upsert(segments.build_segments(pings, shape, rules.zone))
+    with accepted(messages, output, "backfill_segments", rules) as pings:
+        table.upsert(segments.build_segments(stage(pings.drop("line")), shape, rules.zone))
     return table
 
 
@@ -46,9 +46,21 @@ def repair_segments(
     shape: SegmentShape = SegmentShape(),
 ) -> DataFrame:
     """Merge the messages into the stored segments point by point; return the merged points."""
-    table = stores.segments(messages.sparkSession, output)
-    pings = accept(messages, output, "repair_segments", rules)
-    merged = stage(segments.merge_points(table.read(), pings, shape, rules.zone))
+    with accepted(messages, output, "repair_segments", rules) as pings:
+        return merge_into_segments(stage(pings.drop("line")), output, rules, shape)
+
+
+def merge_into_segments(
+    pings: DataFrame,
+    output: str,
+    rules: FeedRules = FeedRules(STRIP),
+    shape: SegmentShape = SegmentShape(),
+) -> DataFrame:
+    """Merge typed pings, such as those that a stream dropped as late, into the stored segments."""
+    table = stores.segments(pings.sparkSession, output)
+    in_area = pings.where(rules.in_area())
+    stored = table.read_days_of(segments.keyed_points(in_area, shape, rules.zone))
+    merged = stage(segments.merge_points(stored, in_area, shape, rules.zone))
     table.upsert(segments.paginate(merged))
     return merged
 
@@ -58,8 +70,8 @@ def backfill_cell_minute(
 ) -> KeyedTable:
     """Upsert the messages into the index of who was where, when."""
     table = stores.cell_minute(messages.sparkSession, output)
-    pings = accept(messages, output, "backfill_cell_minute", rules)
-    table.upsert(entries.cell_minute_entries(pings, rules.zone))
+    with accepted(messages, output, "backfill_cell_minute", rules) as pings:
+        table.upsert(entries.cell_minute_entries(pings, rules.zone))
     return table
 
 
@@ -72,15 +84,15 @@ def backfill_changes(
     files does not matter.
     """
     spark = lines.sparkSession
-    pings = accept(lines, output, "backfill_changes", rules, keep_lines=True)
-    # Copies of a line change nothing, and could not be told apart to share them among tasks.
-    distinct = pings.select("line", "taxi_id", "utc", "lat", "lon", "passenger").distinct()
+    with accepted(lines, output, "backfill_changes", rules) as pings:
+        # Copies of a line change nothing, and could not be told apart to share them among tasks.
+        once = stage(pings.select("line", "taxi_id", "utc", "lat", "lon", "passenger").distinct())
     table = Dataset(
         spark,
         f"{output}/line_changes",
         "line STRING, taxi_id STRING, utc BIGINT, lat DOUBLE, lon DOUBLE, delta BIGINT",
     )
-    table.replace(occupancy.changes(stage(distinct), ["utc", "line"]))
+    table.replace(occupancy.changes(once, ["utc", "line"]))
     documents = stores.documents(spark, output, "line_change_documents")
     documents.replace(table.read().select(*text.document_fields()))
     return table.read()

@@ -1,33 +1,35 @@
 """Turn raw messages into typed pings, and set aside what cannot be read."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cabtrail.operators import parsing
 from cabtrail.operators.parsing import FeedRules
+from cabtrail.parallel import side_by_side
 from cabtrail.schemas import PINGS
-from cabtrail.scratch import stage
 from cabtrail.sinks import stores
 from cabtrail.sinks.dataset import Dataset
 
 
-def accept(
-    messages: DataFrame, output: str, job: str, rules: FeedRules, keep_lines: bool = False
-) -> DataFrame:
-    """Parse the messages once, quarantine the invalid ones for ``job``, and return the kept pings.
+@contextmanager
+def accepted(messages: DataFrame, output: str, job: str, rules: FeedRules) -> Iterator[DataFrame]:
+    """Give the pings that the rules keep, and meanwhile quarantine the invalid lines for ``job``.
 
-    The text of valid lines is dropped on the way unless ``keep_lines`` is set.
+    Both read the messages: parsing them twice costs less than storing them parsed.
     """
-    parsed = rules.parse(messages).where(rules.in_area() | F.isnotnull("error"))
-    parsed = stage(parsed.drop("trailer") if keep_lines else parsing.without_valid_text(parsed))
-    stores.quarantine(messages.sparkSession, output, job).replace(parsing.invalid_lines(parsed))
-    return rules.kept(parsed)
+    spark, parsed = messages.sparkSession, rules.parse(messages)
+    with side_by_side(spark) as start:
+        start(stores.quarantine(spark, output, job).replace, parsing.invalid_lines(parsed))
+        yield rules.kept(parsed)
 
 
 def ingest_pings(messages: DataFrame, output: str, rules: FeedRules = FeedRules()) -> DataFrame:
     """Write the valid messages as a typed ping table."""
     table = _typed_pings(messages, output)
-    table.replace(accept(messages, output, "ingest", rules))
+    with accepted(messages, output, "ingest", rules) as pings:
+        table.replace(pings)
     return table.read()
 
 

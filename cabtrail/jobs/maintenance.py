@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrail.functions.geo import CITY, STRIP
-from cabtrail.jobs.ingest import accept
+from cabtrail.jobs.ingest import accepted
 from cabtrail.operators import entries, filters, segments
 from cabtrail.operators.parsing import FeedRules
 from cabtrail.parallel import side_by_side
+from cabtrail.scratch import stage
 from cabtrail.sinks import stores
 from cabtrail.sinks.stores import KEYED_STORES
 
@@ -30,6 +31,13 @@ def compact_stores(spark: SparkSession, output: str, names: Iterable[str] = KEYE
             table.compact()
 
 
+def print_obsolete(spark: SparkSession, output: str, names: Iterable[str] = KEYED_STORES) -> None:
+    """Print the folders that the stores no longer need. Removing them is left to the operator."""
+    for name in names:
+        for folder in KEYED_STORES[name](spark, output).obsolete_folders():
+            print(folder)
+
+
 def count_entries(spark: SparkSession, output: str) -> DataFrame:
     """Whether each store ``existed`` at the time of the call, and its number of ``entries``."""
     counts = []
@@ -48,7 +56,8 @@ def count_entries(spark: SparkSession, output: str) -> DataFrame:
 def rebuild_stores(messages: DataFrame, output: str, rules: FeedRules = FeedRules()) -> DataFrame:
     """Reset all stores, refill them from the messages, and report their sizes at each step."""
     spark = messages.sparkSession
-    pings = accept(messages, output, "rebuild", rules)
+    with accepted(messages, output, "rebuild", rules) as valid:
+        pings = stage(valid.drop("line"))
     in_strip, in_city = filters.within(pings, STRIP), filters.within(pings, CITY)
 
     before = count_entries(spark, output)

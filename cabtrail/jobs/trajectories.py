@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cabtrail.functions import clock
 from cabtrail.functions.geo import CITY, Box
-from cabtrail.jobs.ingest import accept
+from cabtrail.jobs.ingest import accepted
 from cabtrail.operators import entries, filters, tracks
 from cabtrail.operators.parsing import FeedRules
 from cabtrail.scratch import stage
@@ -52,8 +52,8 @@ def load_days(messages: DataFrame, output: str, rules: FeedRules = FeedRules(CIT
             f"received_at >= timestamp_millis({start})"
             f" AND received_at < timestamp_millis({start + clock.DAY_MS})"
         )
-        pings = accept(arrived.select("seq", "line"), output, f"load_{label}", rules)
-        report = _load(entries.daily_entries(pings, rules.zone), table, tag)
+        with accepted(arrived, output, f"load_{label}", rules) as pings:
+            report = _load(entries.daily_entries(pings, rules.zone), table, tag)
         log.append(report.withColumn("load_day", F.lit(label)), tag)
     return log.read()
 

@@ -38,8 +38,6 @@ def described_moves(track: DataFrame) -> DataFrame:
         "taxi_id",
         "utc",
         "next_utc",
-        "from_cell",
-        "to_cell",
         x.alias("x"),
         y.alias("y"),
         F.pmod(quarter, F.lit(4)).alias("compass"),
@@ -75,7 +73,7 @@ def predict(moves: DataFrame, path: str) -> DataFrame:
     return voted.select(
         "taxi_id",
         "utc",
-        "from_cell",
-        F.col("to_cell").alias("actual_cell"),
+        geohash.cell_name(FLOW_CELL_LENGTH, "x", "y").alias("from_cell"),
+        geohash.cell_name(FLOW_CELL_LENGTH, "x + dx", "y + dy").alias("actual_cell"),
         geohash.cell_name(FLOW_CELL_LENGTH, "x + best.dx", "y + best.dy").alias("predicted_cell"),
     )

@@ -9,50 +9,53 @@ from pyspark.sql import functions as F
 from cabtrail.functions.geo import PLANE_X, PLANE_Y, to_plane
 from cabtrail.functions.tiles import each_between
 from cabtrail.models.features import with_vector
-from cabtrail.operators.trips import TRIP_KEY
+from cabtrail.operators.trips import TRIP_KEY, passenger_trips
 from cabtrail.scratch import stage
 
 WAYPOINTS = 8
 _MAX_DEFAULT_CLUSTERS = 500
 
 
-def trip_shapes(trips: DataFrame) -> DataFrame:
-    """Each trip's ``shape``: x and y of waypoints at equal distances along its ``path``.
+def trip_shapes(track: DataFrame) -> DataFrame:
+    """Each trip's ``shape``: x and y of waypoints at equal distances along its path.
 
     Spacing them by distance makes the shape independent of speed and of the reporting interval.
     """
-    along = Window.partitionBy(*TRIP_KEY).orderBy("utc")
+    whole_trip = Window.partitionBy(*TRIP_KEY)
+    along = whole_trip.orderBy("utc")
     last = WAYPOINTS - 1
     # The added millimetre gives even a trip that never moves a length to divide.
     leg_m = F.hypot(F.col("x") - F.col("from_x"), F.col("y") - F.col("from_y")) + 0.001
     legs = (
-        trips.select(*TRIP_KEY, F.inline("path"))
+        passenger_trips(track, path=["lon", "lat"])
+        .select(*TRIP_KEY, F.inline("path"))
         .select(*TRIP_KEY, "utc", *to_plane())
         .withColumns({"from_x": F.lag("x").over(along), "from_y": F.lag("y").over(along)})
         .where("from_x IS NOT NULL")
         .withColumn("driven", F.sum(leg_m).over(along))
-        .withColumn("end", F.col("driven") / F.max("driven").over(Window.partitionBy(*TRIP_KEY)) * last)
+        .withColumn("end", F.col("driven") / F.max("driven").over(whole_trip) * last)
         .withColumn("start", F.lag("end", 1, 0.0).over(along))
     )
     share = "(waypoint - start) / (end - start)"
     place = f"array(from_x + (x - from_x) * {share}, from_y + (y - from_y) * {share})"
+    on_the_leg = each_between("IF(start = 0, 0, floor(start) + 1)", "floor(end)")
     return (
-        legs.withColumn("waypoint", each_between("IF(start = 0, 0, floor(start) + 1)", "floor(end)"))
+        legs.withColumn("waypoint", on_the_leg)
         .groupBy(*TRIP_KEY)
         .agg(F.expr(f"flatten(sort_array(collect_list((waypoint, {place} AS xy))).xy) AS shape"))
     )
 
 
-def cluster_routes(trips: DataFrame, n_clusters: int | None = None) -> DataFrame:
+def cluster_routes(track: DataFrame, n_clusters: int | None = None) -> DataFrame:
     """Each trip with its cluster and that cluster's representative ``route``, as WKT.
 
     The representative is the real trip nearest to the cluster's mean shape. ``deviation_m`` is the
     root mean square distance between a trip's waypoints and the representative's. By default the
-    number of clusters grows with the square root of the number of trips.
+    number of clusters grows with the square root of the number of different shapes.
     """
-    shapes = stage(trip_shapes(trips))
-    n_trips = shapes.count()
-    n_clusters = min(n_clusters or min(math.isqrt(n_trips), _MAX_DEFAULT_CLUSTERS), n_trips)
+    shapes = stage(trip_shapes(track))
+    n_shapes = shapes.select(F.count_distinct(F.xxhash64("shape"))).first()[0]
+    n_clusters = min(n_clusters or min(math.isqrt(n_shapes), _MAX_DEFAULT_CLUSTERS), n_shapes)
     if n_clusters > 1:
         points = with_vector(shapes.withColumn("features", F.col("shape")))
         model = KMeans(k=n_clusters, seed=0, tol=10, predictionCol="cluster_id").fit(points)
@@ -63,7 +66,8 @@ def cluster_routes(trips: DataFrame, n_clusters: int | None = None) -> DataFrame
     mean = ", ".join(f"avg(shape[{i}])" for i in range(2 * WAYPOINTS))
     means = members.groupBy("cluster_id").agg(F.expr(f"array({mean}) AS mean"))
     vertices = ", ".join(
-        f"format_string('%.6f %.6f', typical.shape[{i}] / {PLANE_X}, typical.shape[{i + 1}] / {PLANE_Y})"
+        "format_string('%.6f %.6f', "
+        f"typical.shape[{i}] / {PLANE_X}, typical.shape[{i + 1}] / {PLANE_Y})"
         for i in range(0, 2 * WAYPOINTS, 2)
     )
     clusters = (

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.functions.geo import from_plane, to_plane
+from cabtrail.functions.tiles import tile_of
 from cabtrail.models.features import with_vector
 from cabtrail.scratch import stage
 
 _STARTS = 3
 _SETTLED_M = 10
+_TILE_M = 25
+_MEAN = "array(sum(n * x) / sum(n), sum(n * y) / sum(n))"
 
 Place = tuple[float, float]
 
@@ -24,13 +27,13 @@ def place_stands(pickups: DataFrame, n_stands: int = 20) -> DataFrame:
     """
     places = stage(pickups.select(*to_plane()).groupBy("x", "y").agg(F.count("*").alias("n")))
     n_stands = min(n_stands, places.count())
-    stands = _best_start(places, n_stands) if n_stands > 1 else [(0.0, 0.0)]
+    stands = _best_start(places, n_stands)
     while True:
         stands = sorted(stands)
         assigned = _assign(places, stands)
         served = assigned.groupBy("stand").agg(
             F.sum("n").alias("n_pickups"),
-            F.expr("array(sum(n * x) / sum(n), sum(n * y) / sum(n)) AS mean"),
+            F.expr(f"{_MEAN} AS mean"),
         )
         means = served.select("stand.x", "stand.y", "mean").collect()
         is_settled = all(math.dist((x, y), mean) <= _SETTLED_M for x, y, mean in means)
@@ -43,9 +46,14 @@ def place_stands(pickups: DataFrame, n_stands: int = 20) -> DataFrame:
 
 
 def _best_start(places: DataFrame, n_stands: int) -> list[Place]:
-    points = with_vector(places.selectExpr("array(x, y) AS features", "n"))
+    """The best of a few k-means runs over small map tiles, whose number the map bounds."""
+    tiles = places.groupBy(*[tile_of(axis, _TILE_M).alias(f"tile_{axis}") for axis in "xy"])
+    points = with_vector(stage(tiles.agg(F.expr(f"{_MEAN} AS features"), F.sum("n").alias("n"))))
+    n_centres = min(n_stands, points.count())
+    if n_centres < 2:
+        return [(0.0, 0.0)]
     runs = [
-        KMeans(k=n_stands, weightCol="n", seed=seed, maxIter=50, tol=_SETTLED_M).fit(points)
+        KMeans(k=n_centres, weightCol="n", seed=seed, maxIter=50, tol=_SETTLED_M).fit(points)
         for seed in range(_STARTS)
     ]
     best = min(runs, key=lambda model: model.summary.trainingCost)

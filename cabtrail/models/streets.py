@@ -26,6 +26,7 @@ _STRAY_SHARE = 0.02
 _STRAY_BINS = 12
 # A link may pass two gates at which no ping was seen.
 _MAX_LINK_M = 3.5 * GATE_SPACING_M
+_JUNCTION_M = 20
 _SNAP_TILE_M = 100
 
 
@@ -44,12 +45,13 @@ def infer_links(track: DataFrame) -> DataFrame:
     stop = ("node", "x", "y", "is_junction")
     onward = Window.partitionBy("link").orderBy("along", "is_junction")
     return (
-        ends.unionByName(_crossings(links))
+        ends.unionByName(_merge_close(stage(_crossings(links))))
         .select(
             *[F.col(name).alias(f"from_{name}") for name in stop],
             *[F.lead(name).over(onward).alias(f"to_{name}") for name in stop],
         )
-        .where("to_node IS NOT NULL")
+        .where("to_node != from_node")
+        .distinct()
         .selectExpr("xxhash64(from_node, to_node) AS link_id", "*")
     )
 
@@ -158,6 +160,7 @@ def _join_centre_points(points: DataFrame) -> DataFrame:
         .groupBy("node", F.expr("IF(dx * sin(axis) + dy * cos(axis) > 0, 1, -1)").alias("side"))
         .agg(F.expr("min(struct(hypot(dx, dy), other_node, dx, dy)) AS next"))
     )
+    to_next_gate = f"side * {GATE_SPACING_M} / greatest(abs(sin(axis)), abs(cos(axis)))"
     sides = (
         points.selectExpr("*", "explode(array(-1, 1)) AS side")
         .join(nearest, ["node", "side"], "left")
@@ -166,8 +169,8 @@ def _join_centre_points(points: DataFrame) -> DataFrame:
             "next.other_node AS end_node",
             "x",
             "y",
-            f"coalesce(next.dx, side * sin(axis) * {GATE_SPACING_M}) AS dx",
-            f"coalesce(next.dy, side * cos(axis) * {GATE_SPACING_M}) AS dy",
+            f"coalesce(next.dx, sin(axis) * {to_next_gate}) AS dx",
+            f"coalesce(next.dy, cos(axis) * {to_next_gate}) AS dy",
             "xxhash64(sort_array(array(node, coalesce(end_node, side)))) AS link",
         )
     )
@@ -195,6 +198,17 @@ def _crossings(links: DataFrame) -> DataFrame:
             "xxhash64(least(link, other_link), greatest(link, other_link)) AS node",
             "x + along * dx AS x",
             "y + along * dy AS y",
-            "true AS is_junction",
         )
     )
+
+
+def _merge_close(crossings: DataFrame) -> DataFrame:
+    """Crossings as junctions. Those a few metres apart, from overlapping links, become one."""
+    places = crossings.groupBy("node").agg(F.min("x").alias("x"), F.min("y").alias("y"))
+    junctions = (
+        join_nearby(places, places, {"x": _JUNCTION_M, "y": _JUNCTION_M})
+        .groupBy("node")
+        .agg(F.expr("min((other_node AS node, other_x AS x, other_y AS y)) AS junction"))
+    )
+    merged = crossings.join(junctions, "node")
+    return merged.selectExpr("link", "along", "junction.*", "true AS is_junction")

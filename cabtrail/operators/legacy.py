@@ -43,12 +43,6 @@ def decode_index(writes: DataFrame) -> DataFrame:
             "CAST(substr(datum, length(head) DIV 2 + 1, text_size) AS STRING) AS traj_id",
             "hex(substr(datum, length(head) DIV 2 + 1 + text_size)) AS tail",
         )
-        .selectExpr(
-            "*",
-            "substr(tail, 1, 16) AS lon_digits",
-            "substr(tail, 17, 16) AS lat_digits",
-            "substr(tail, 33) AS utc_digits",
-        )
     )
     error = (
         F.when(F.isnull("datum"), "no_datum")
@@ -59,9 +53,9 @@ def decode_index(writes: DataFrame) -> DataFrame:
     )
     decoded = F.struct(
         "traj_id",
-        avro.read_double("lon_digits").alias("lon"),
-        avro.read_double("lat_digits").alias("lat"),
-        avro.read_long("utc_digits").alias("utc"),
+        avro.read_double("substr(tail, 1, 16)").alias("lon"),
+        avro.read_double("substr(tail, 17, 16)").alias("lat"),
+        avro.read_long("substr(tail, 33)").alias("utc"),
         error.alias("error"),
     )
     # As in parsing, the generator keeps later filters from repeating the work.

@@ -21,14 +21,14 @@ def find_runs(
     breaks: str,
     keep: str = "true",
     carry: Sequence[str] = (),
-    with_path: bool = False,
+    path: Sequence[str] = (),
     earlier_runs: DataFrame | None = None,
 ) -> DataFrame:
     """Cut each key's points, which have distinct ``utc``, into runs; return those to ``keep``.
 
     A run has ``first_<c>`` and ``last_<c>`` for ``utc``, ``lon``, ``lat`` and each column in
     ``carry``; ``n_points``, ``distance_m`` and ``longest_gap_ms``; ``is_first`` and ``is_last``
-    among its key's runs; and on request ``path``, its points in time order.
+    among its key's runs; and on request ``path``, the time and those columns of its points.
 
     ``breaks`` is an SQL condition that says whether a new run starts at a point. It sees that point
     as ``first_<c>``, the one before as ``prev_<c>``, and ``gap_ms`` and ``step_m`` between the two.
@@ -36,7 +36,7 @@ def find_runs(
     """
     ends = ["utc", "lon", "lat", *carry]
     single_points = (
-        points.select(*keys, *ends, time_slice().alias("_part"))
+        points.withColumn("_part", time_slice())
         .repartition(*keys, "_part")
         .selectExpr(
             *keys,
@@ -47,7 +47,7 @@ def find_runs(
             "0L AS longest_gap_ms",
             "true AS is_first",
             "true AS is_last",
-            *(["array(struct(utc, lon, lat)) AS path"] if with_path else []),
+            *([f"array(struct(utc, {', '.join(path)})) AS path"] if path else []),
         )
     )
     in_slices = _join_neighbours(single_points, keys, ends, breaks, f"{_UNFINISHED} OR ({keep})")

@@ -20,7 +20,7 @@ def stay_points(track: DataFrame, radius_m: float = 100, min_ms: int = 5 * MINUT
         ["taxi_id"],
         breaks=f"gap_ms > {MAX_GAP_MS} OR step_m > {2.001 * radius_m}",
         keep=f"last_utc - first_utc >= {min_ms}",
-        with_path=True,
+        path=["lon", "lat"],
     )
     anchor = "path[element_at(anchors, -1)]"
     from_anchor = distance_sql(f"{anchor}.lon", f"{anchor}.lat", "path[i].lon", "path[i].lat")

@@ -59,7 +59,7 @@ def neighbour_columns(
     window: WindowSpec, offset: int, prefix: str, names: tuple[str, ...], reach_ms: int
 ) -> dict[str, Column]:
     """``utc`` and ``names`` of the point ``offset`` places on; null if it is out of reach."""
-    is_near = F.abs(F.lead("utc", offset).over(window) - F.col("utc")) <= reach_ms
+    is_near = F.abs(F.lead("utc", offset).over(window) - F.col("utc").cast("double")) <= reach_ms
     return {
         f"{prefix}{name}": F.when(is_near, F.lead(name, offset).over(window))
         for name in ("utc", *names)

@@ -1,5 +1,7 @@
 """Passenger trips, the searches between them, and what they tell about the city."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,15 +21,18 @@ AFTER_VACANT = "prev_passenger <= 0"
 IS_TRIP = "first_passenger > 0 AND last_passenger <= 0"
 
 
-def passenger_trips(track: DataFrame, with_path: bool = False) -> DataFrame:
-    """Every finished trip without a long gap, from its pick-up to the next vacant point."""
+def passenger_trips(track: DataFrame, path: Sequence[str] = ()) -> DataFrame:
+    """Every finished trip without a long gap, from its pick-up to the next vacant point.
+
+    If ``path`` names columns, each trip lists them for all its points, in time order.
+    """
     runs = find_runs(
         track.where("passenger IS NOT NULL"),
         ["taxi_id"],
         breaks=AFTER_VACANT,
         keep=f"{IS_TRIP} AND longest_gap_ms <= {MAX_GAP_MS}",
         carry=["passenger"],
-        with_path=with_path,
+        path=path,
     )
     return runs.selectExpr(
         "taxi_id",
@@ -35,7 +40,7 @@ def passenger_trips(track: DataFrame, with_path: bool = False) -> DataFrame:
         *[f"last_{name} AS dropoff_{name}" for name in ("utc", "lon", "lat")],
         "n_points",
         "distance_m",
-        *(["path"] if with_path else []),
+        *(["path"] if path else []),
     )
 
 
@@ -132,19 +137,15 @@ def concurrency(trips: DataFrame, window_ms: int = clock.HALF_HOUR_MS) -> DataFr
 
 
 def frequent_routes(
-    trips: DataFrame,
+    track: DataFrame,
     cell_length: int = 6,
     lengths: range = range(3, 7),
     min_trips: int = 2,
     one_trip_in: int = 1_000,
 ) -> DataFrame:
-    """The sequences of cells that at least one in ``one_trip_in`` trips follows. Needs ``path``."""
-    cells = (
-        trips.select(*TRIP_KEY, F.inline("path"))
-        .select(*TRIP_KEY, F.struct("utc", geohash.cell(cell_length).alias("cell")).alias("point"))
-        .groupBy(*TRIP_KEY)
-        .agg(F.sort_array(F.collect_list("point"))["cell"].alias("cells"))
-    )
+    """The sequences of cells that at least one in ``one_trip_in`` trips follows."""
+    placed = track.withColumn("cell", geohash.cell(cell_length))
+    cells = passenger_trips(placed, path=["cell"]).selectExpr("path.cell AS cells")
     paths = stage(
         cells.selectExpr("filter(cells, (cell, i) -> NOT cell <=> get(cells, i - 1)) AS cells")
     )

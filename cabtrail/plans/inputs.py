@@ -24,6 +24,6 @@ def city_track(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.track_points(city_pings(spark, data_dir))
 
 
-def city_trips(spark: SparkSession, data_dir: str, with_path: bool = False) -> DataFrame:
+def city_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passenger trips along the city's tracks."""
-    return trips.passenger_trips(city_track(spark, data_dir), with_path)
+    return trips.passenger_trips(city_track(spark, data_dir))

@@ -56,7 +56,7 @@ def taxi_stand_placement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group trips by the shape of their paths, with a representative route for each group."""
-    return routes.cluster_routes(city_trips(spark, data_dir, with_path=True))
+    return routes.cluster_routes(city_track(spark, data_dir))
 
 
 def street_map_inference(spark: SparkSession, data_dir: str) -> DataFrame:

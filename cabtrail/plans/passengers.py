@@ -56,7 +56,7 @@ def detour_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine the corridors that many trips follow, as frequent sequences of cells."""
-    return trips.frequent_routes(city_trips(spark, data_dir, with_path=True))
+    return trips.frequent_routes(city_track(spark, data_dir))
 
 
 def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabtrail.files import glob_descending
+from cabtrail import files
 
 _MAX_LISTED_DAYS = 1_000
 
@@ -95,16 +95,25 @@ class Dataset:
                     break
         return current[::-1]
 
+    def obsolete_folders(self) -> list[str]:
+        """The failed and superseded writes, which may be removed while no job uses the output."""
+        needed = {*self.folders(), *[commit.path for commit in self._commits("*.reset.")]}
+        return sorted(attempt.path for attempt in self._attempts() if attempt.path not in needed)
+
     @property
     def _partitions(self) -> list[str]:
         return [] if self.day is None else ["day"]
 
-    def _commits(self, name: str = "*", marker: str = "/_SUCCESS") -> Iterator[_Commit]:
-        for match in glob_descending(self.spark, f"{self.path}/commit={name}{marker}"):
-            path = match.removesuffix(marker)
+    def _attempts(self, name: str = "*") -> Iterator[_Commit]:
+        for path in files.glob_descending(self.spark, f"{self.path}/commit={name}"):
             number, kind, tag = path.rpartition("/commit=")[2].split(".")
             yield _Commit(int(number), kind, tag, path)
 
+    def _commits(self, name: str = "*") -> Iterator[_Commit]:
+        for attempt in self._attempts(name):
+            if files.exists(self.spark, f"{attempt.path}/_SUCCESS"):
+                yield attempt
+
     def _number_of(self, tag: str) -> int | None:
         if not re.fullmatch(r"[\w-]*", tag, re.ASCII):
             raise ValueError(f"A tag holds only letters, digits, '_' and '-': {tag!r}")
@@ -117,7 +126,7 @@ class Dataset:
     def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
         if self.has(tag):
             return
-        number = next((commit.number for commit in self._commits(marker="")), 0) + 1
+        number = next((attempt.number for attempt in self._attempts()), 0) + 1
         day = [self.day.alias(name) for name in self._partitions]
         rows = rows.select(*self._stored_columns(rows), *day)
         if self.sort_by:

@@ -15,7 +15,21 @@ _READINGS = ("lon", "lat", "speed", "passenger")
 _READING_FIELDS = "lon DOUBLE, lat DOUBLE, speed DOUBLE, passenger INT"
 
 
-class LatestPositionStream(StreamJob):
+class AggregateJob(StreamJob):
+    """A job whose ``transform`` gives the rows of its one table."""
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        table = self.table
+        if table.has(batch.tag):
+            # The state store saves a micro-batch only if its rows are computed, even on a retry.
+            rows.write.format("noop").mode("append").save()
+        elif isinstance(table, KeyedTable):
+            batch.update(table, rows)
+        else:
+            batch.append(table, rows)
+
+
+class LatestPositionStream(AggregateJob):
     """Keep every taxi's newest position. A late ping never replaces a newer one."""
 
     name = "latest_positions"
@@ -42,11 +56,8 @@ class LatestPositionStream(StreamJob):
             .withColumn("cell_id", geohash.cell(geohash.FINE))
         )
 
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        batch.update(self.table, rows)
-
 
-class FirstMessageStream(StreamJob):
+class FirstMessageStream(AggregateJob):
     """Pass on only the first message for each taxi and time, however late a resend comes.
 
     ``dropDuplicates`` would keep any one of the copies within a micro-batch, not the first.
@@ -77,11 +88,8 @@ class FirstMessageStream(StreamJob):
             .where("is_new")
         )
 
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        batch.append(self.table, rows)
-
 
-class WindowCountStream(StreamJob):
+class WindowCountStream(AggregateJob):
     """Count pings per window, cell and taxi, and store each count when the watermark passes it.
 
     This is the light way to watch segments. Unlike the segment stream, it uses Spark's watermark,
@@ -132,6 +140,3 @@ class WindowCountStream(StreamJob):
             .withColumn("window_start", F.unix_millis("window.start"))
             .withColumn("code", F.concat(clock.second_label("window_start", self.rules.zone), "cell"))
         )
-
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        batch.append(self.table, rows)

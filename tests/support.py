@@ -7,6 +7,9 @@ from datetime import datetime, timezone
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cabtrail import schemas
 from cabtrail.functions.geohash import ALPHABET
@@ -17,6 +20,23 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def arrow_table(rows, schema: str) -> pa.Table:
+    """Tuples as an Arrow table with a schema in DDL form."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+
+def frame(rows, schema: str) -> DataFrame:
+    """Tuples as a DataFrame that needs no Python worker to be read."""
+    return SparkSession.active().createDataFrame(arrow_table(rows, schema))
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns of a DataFrame as tuples, sorted with nulls first."""
+    found = map(tuple, rows.selectExpr(*columns or "*").collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the tables in ``folder`` as views."""
     connection = duckdb.connect()
@@ -29,7 +49,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order. Doubles may differ by rounding."""
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema], (actual.schema, expected.schema)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     fields = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in fields]
