@@ -10,8 +10,8 @@ VARINT_PATTERN = "(?:[89A-F].){0,9}[0-7]."
 def read_long(digits: str) -> Column:
     """The value of a zigzag variable-length integer."""
     group = "bigint(conv(byte, 16, 10)) & 127"
-    return F.expr(f"""aggregate(
-        {_last_byte_first(digits)}, 0L, (n, byte) -> n << 7 | {group}, n -> (n >>> 1) ^ -(n & 1))""")
+    steps = f"0L, (n, byte) -> n << 7 | {group}, n -> (n >>> 1) ^ -(n & 1)"
+    return F.expr(f"aggregate({_last_byte_first(digits)}, {steps})")
 
 
 def read_double(digits: str) -> Column:

@@ -55,8 +55,9 @@ def cell_name(length: int, column: str, row: str) -> Column:
     axes = list(zip((column, row), _bits(length)))
     for _ in range(length):
         (major, major_bits), (minor, minor_bits) = axes
-        place = f"(int({major}) >> {major_bits - 3} & 7) << 2 | int({minor}) >> {minor_bits - 2} & 3"
-        digits.append(f"get(split('{_DIGITS}', ''), {place})")
+        three = f"(int({major}) >> {major_bits - 3} & 7)"
+        two = f"(int({minor}) >> {minor_bits - 2} & 3)"
+        digits.append(f"get(split('{_DIGITS}', ''), {three} << 2 | {two})")
         axes = [(minor, minor_bits - 2), (major, major_bits - 3)]
     return F.expr(f"concat({', '.join(digits)})")
 

@@ -80,7 +80,8 @@ def export_avro_segments(writes: DataFrame, output: str) -> DataFrame:
     is_complete = F.expr(f"forall(points, p -> {is_filled}) IS TRUE")
     current = stage(current_entries(writes, segments.KEY))
     schema = schemas.TABLES["stored_segments"]
-    Dataset(spark, f"{output}/quarantine/avro_segments", schema).replace(current.where(~is_complete))
+    set_aside = Dataset(spark, f"{output}/quarantine/avro_segments", schema)
+    set_aside.replace(current.where(~is_complete))
     records = F.transform("points", lambda point: F.struct(*_as_record(point, avro.PING_LAYOUT)))
     dataset = avro.segments(spark, output)
     dataset.replace(

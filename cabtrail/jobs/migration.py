@@ -75,7 +75,9 @@ def migrate_index(writes: DataFrame, output: str) -> DataFrame:
         sort_by=["row_key", "new_qualifier"],
     )
     quarantine = Dataset(
-        spark, f"{output}/quarantine/migrate_index", f"{schemas.TABLES['index_cells']}, error STRING"
+        spark,
+        f"{output}/quarantine/migrate_index",
+        f"{schemas.TABLES['index_cells']}, error STRING",
     )
     decoded = stage(legacy.decode_index(writes))
     quarantine.replace(decoded.where("error IS NOT NULL"))

@@ -6,7 +6,6 @@ at the neighbouring points and the straight-line pace to them; ``passenger`` is
 
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, WindowSpec
-from pyspark.sql import functions as F
 
 from cabtrail.functions.geo import PLANE_X, PLANE_Y, real_speed_mps
 from cabtrail.models.features import with_prior, with_vector
@@ -28,7 +27,7 @@ _FEATURES = (
 
 
 def described_points(track: DataFrame) -> DataFrame:
-    """Each track point with its ``features`` and, where the meter gave one, its ``actual`` label."""
+    """Each track point with its ``features`` and the meter's ``actual`` label, if any."""
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
         columns = {}
@@ -44,9 +43,8 @@ def described_points(track: DataFrame) -> DataFrame:
     return (
         along_track(track.withColumn("mps", real_speed_mps()), neighbours, MAX_GAP_MS, MAX_GAP_MS)
         .selectExpr("*", *paces)
-        .selectExpr(
-            "taxi_id", "utc", "passenger > 0 AS actual", f"array({', '.join(_FEATURES)}) AS features"
-        )
+        .selectExpr("*", f"array({', '.join(_FEATURES)}) AS features")
+        .selectExpr("taxi_id", "utc", "passenger > 0 AS actual", "features")
     )
 
 

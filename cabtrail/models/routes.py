@@ -70,8 +70,9 @@ def cluster_routes(track: DataFrame, n_clusters: int | None = None) -> DataFrame
         f"typical.shape[{i}] / {PLANE_X}, typical.shape[{i + 1}] / {PLANE_Y})"
         for i in range(0, 2 * WAYPOINTS, 2)
     )
+    # Both broadcasts have one row per cluster, as the model itself does.
     clusters = (
-        members.join(means, "cluster_id")
+        members.join(F.broadcast(means), "cluster_id")
         .groupBy("cluster_id")
         .agg(
             F.count("*").alias("cluster_trips"),
@@ -79,7 +80,7 @@ def cluster_routes(track: DataFrame, n_clusters: int | None = None) -> DataFrame
         )
         .withColumn("route", F.expr(f"'LINESTRING (' || concat_ws(', ', {vertices}) || ')'"))
     )
-    return members.join(clusters, "cluster_id").selectExpr(
+    return members.join(F.broadcast(clusters), "cluster_id").selectExpr(
         *TRIP_KEY,
         "cluster_id",
         "cluster_trips",

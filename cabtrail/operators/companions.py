@@ -29,9 +29,9 @@ def co_travellers(
         "taxi_id",
         clock.window_start(clock.MINUTE_MS).alias("minute"),
         geohash.cell_number(cell_length).alias("cell"),
-    ).distinct()
-    company = visits.groupBy(*spot).agg(F.count("taxi_id").alias("n_taxis")).where("n_taxis > 1")
-    shared = stage(visits.join(company, spot))
+    )
+    company = visits.groupBy(*spot).agg(F.count_distinct("taxi_id").alias("n_taxis"))
+    shared = stage(visits.join(stage(company.where("n_taxis > 1")), spot).distinct())
     most_crowded_first = Window.partitionBy("taxi_id").orderBy(F.desc("n_taxis"), *spot)
     set_aside = stage(
         shared.where(F.col("n_taxis") > crowd)

@@ -68,8 +68,9 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
                 .groupBy("source", F.col("dst").alias("node"))
                 .agg(
                     F.expr("min(total + value) AS total"),
-                    F.expr("NOT min(total + value) <=> min(IF(src = dst, total, NULL)) AS improved"),
+                    F.expr("min(IF(src = dst, total, NULL)) AS former"),
                 )
+                .selectExpr("source", "node", "total", "NOT total <=> former AS improved")
             )
         reached = stage(reached)
         if reached.where("improved").isEmpty():

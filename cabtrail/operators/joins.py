@@ -11,6 +11,15 @@ from cabtrail.scratch import stage
 BLOCK_ROWS = 1_000
 
 
+def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` occur in ``others``.
+
+    The keys are staged. If they are few, they are broadcast and ``rows`` is not shuffled at all.
+    If not, adaptive execution can split a hot key, which it cannot beside an aggregation.
+    """
+    return rows.join(stage(others.select(*keys).distinct()), list(keys), "left_semi")
+
+
 def blocked_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS
 ) -> DataFrame:

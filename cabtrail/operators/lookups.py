@@ -3,14 +3,14 @@
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cabtrail.functions.clock import MINUTE_MS
+from cabtrail.functions.clock import HALF_HOUR_MS, MINUTE_MS
 from cabtrail.functions.geo import CITY, Box, distance_m, on_globe
 from cabtrail.functions.tiles import each_between, each_tile, tile_of
 from cabtrail.operators import tracks
-from cabtrail.operators.joins import join_nearby
+from cabtrail.operators.joins import having_keys, join_nearby
 from cabtrail.operators.ordered import with_position
 from cabtrail.scratch import stage
 
@@ -64,18 +64,19 @@ def taxis_in_areas(track: DataFrame, requests: DataFrame, box: Box = CITY) -> Da
 def trajectories_of(pings: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request for a taxi and a time range, its track points, numbered in time order.
 
-    A request is matched to the slices that its taxi really has, so an endless range costs nothing.
+    A request is matched to the half hours that its taxi really has, so an endless range is free.
     """
-    wanted = pings.join(requests.select("taxi_id").distinct(), "taxi_id", "left_semi")
+    key = ["taxi_id", "period"]
     track = stage(
-        tracks.track_points(wanted).select(
-            "taxi_id", tracks.time_slice().alias("slice"), "utc", "lon", "lat", "passenger"
+        tracks.track_points(having_keys(pings, requests, ["taxi_id"])).selectExpr(
+            "taxi_id", f"utc DIV {HALF_HOUR_MS} AS period", "utc", "lon", "lat", "passenger"
         )
     )
-    in_range = F.col("slice").between(tracks.time_slice("from_utc"), tracks.time_slice("to_utc"))
-    slices = requests.join(track.select("taxi_id", "slice").distinct(), "taxi_id").where(in_range)
+    periods = requests.join(track.select(*key).distinct(), "taxi_id").where(
+        f"period >= from_utc DIV {HALF_HOUR_MS} AND period <= to_utc DIV {HALF_HOUR_MS}"
+    )
     points = stage(
-        track.join(slices, ["taxi_id", "slice"])
+        track.join(periods, key)
         .where("utc >= from_utc AND utc < to_utc")
         .select("request_id", "utc", "lon", "lat", "passenger")
     )
@@ -85,35 +86,36 @@ def trajectories_of(pings: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def positions_at(pings: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per request, where its taxi was at ``from_utc``: exact, interpolated or unknown."""
+    """Per request, where its taxi was at ``from_utc``: exact, interpolated or unknown.
+
+    The instants asked for are sorted in among the track points, where each finds its neighbours.
+    """
     gap = tracks.MAX_GAP_MS
-    key = ["taxi_id", "period"]
-    around = requests.withColumn(
-        "period", each_between(f"from_utc DIV {gap} - 1", f"from_utc DIV {gap} + 1")
-    )
-    wanted = pings.withColumn("period", F.expr(f"utc DIV {gap}")).join(
-        around.select(*key).distinct(), key, "left_semi"
+    instants = requests.where("from_utc > 0").selectExpr("taxi_id", "from_utc AS utc").distinct()
+    nearby = having_keys(
+        pings.withColumn("period", F.expr(f"utc DIV {gap}")),
+        instants.withColumn("period", each_between(f"utc DIV {gap} - 1", f"utc DIV {gap} + 1")),
+        ["taxi_id", "period"],
     )
-    ends = (
-        tracks.track_points(wanted)
-        .join(around, key)
-        .groupBy("request_id")
-        .agg(
-            F.expr("max(struct(utc, lon, lat)) FILTER (WHERE utc <= from_utc) AS earlier"),
-            F.expr("min(struct(utc, lon, lat)) FILTER (WHERE utc >= from_utc) AS later"),
+    points = tracks.track_points(nearby).selectExpr("taxi_id", "utc", "(utc, lon, lat) AS point")
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        exact_or_earlier = F.max("point").over(window)
+        return {"a": exact_or_earlier, "b": F.expr("lead(point) IGNORE NULLS").over(window)}
+
+    merged = points.unionByName(instants.dropna(), allowMissingColumns=True)
+    known = (
+        tracks.along_track(merged, neighbours, gap, gap)
+        .where(f"point IS NULL AND (a.utc = utc OR b.utc - a.utc <= {gap})")
+        .select(
+            "taxi_id",
+            F.col("utc").alias("from_utc"),
+            F.expr("IF(a.utc = utc, 'exact', 'interpolated') AS status"),
+            *[tracks.interpolate(name, "utc", "a.", "b.").alias(name) for name in ("lon", "lat")],
         )
-        .where(f"later.utc - earlier.utc <= {gap}")
-    )
-    status = (
-        F.when(F.isnull("earlier"), "unknown")
-        .when(F.expr("earlier.utc = from_utc"), "exact")
-        .otherwise("interpolated")
     )
-    return requests.join(ends, "request_id", "left").select(
-        "request_id",
-        status.alias("status"),
-        tracks.interpolate("lon", "from_utc", "earlier.", "later.").alias("lon"),
-        tracks.interpolate("lat", "from_utc", "earlier.", "later.").alias("lat"),
+    return requests.join(known, ["taxi_id", "from_utc"], "left").selectExpr(
+        "request_id", "coalesce(status, 'unknown') AS status", "lon", "lat"
     )
 
 

@@ -9,7 +9,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MIN_PIECE_SETTING = "spark.cabtrail.minPieceRows"
@@ -21,12 +21,22 @@ _SAMPLES_PER_PIECE = 20
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of ``value`` over the rows before the current one; null if there are none."""
+    """An aggregate of ``value`` over a group's rows up to ``last_row``; null if there are none.
+
+    ``fold`` is that aggregate, ``summarise`` reduces a piece to one value for it, and ``combine``
+    joins a row's result within its piece to the result over the other pieces.
+    """
 
     value: Column | str
     fold: Callable[[Column | str], Column]
     summarise: Callable[[Column | str, Column], Column]
     combine: Callable[[Column, Column], Column]
+    last_row: int = -1
+
+    def over(self, value: Column | str, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate of ``value`` as a plain window function."""
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        return self.fold(value).over(in_order.rowsBetween(Window.unboundedPreceding, self.last_row))
 
 
 def previous(value: Column | str) -> Running:
@@ -46,39 +56,48 @@ def sum_before(value: Column | str) -> Running:
     )
 
 
+def group_total(value: Column | str) -> Running:
+    """The sum of the values in all rows of the group."""
+    return Running(
+        value,
+        F.sum,
+        lambda value, _: F.sum(value),
+        lambda in_piece, in_all_pieces: F.coalesce(in_all_pieces, in_piece),
+        Window.unboundedFollowing,
+    )
+
+
 def look_back(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    piece: Column | None = None,
-    **running: Running,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **running: Running
 ) -> DataFrame:
     """Add each named running value, computed per ``keys`` (never null) in ``order``.
 
-    ``piece`` may give the cuts, as a number that never falls along the order, such as a time slice.
-    Without it, a count and a small sample of ``rows`` find the oversized groups and where to cut
-    them. ``rows`` is read more than once either way, so stage it if it is costly.
+    A count and a small sample find the oversized groups and where to cut them. They affect only
+    how the work is shared. ``rows`` is read more than once, so stage it if it is costly.
     """
-    if piece is None:
-        piece = _balanced_pieces(rows, keys, order)
-    if piece is None:
-        return rows.withColumns(_over(_earlier_rows(keys, order), running))
 
+    def within(*group: str) -> dict[str, Column]:
+        return {name: each.over(each.value, group, order) for name, each in running.items()}
+
+    split = _split_oversized(rows, keys, order)
+    if split is None:
+        return rows.withColumns(within(*keys))
+
+    is_oversized, piece = split
     piece_keys = [*keys, "_piece"]
-    rows = rows.withColumn("_piece", piece)
+    rows = rows.withColumn("_piece", F.when(is_oversized, piece).otherwise(0))
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    summaries = (
-        rows.where("_piece IS NOT NULL")
+    handed_on = (
+        rows.where(is_oversized)
         .groupBy(*piece_keys)
         .agg(*[each.summarise(each.value, position).alias(name) for name, each in running.items()])
-    )
-    earlier_pieces = _earlier_rows(keys, ["_piece"])
-    handed_on = summaries.select(
-        *piece_keys,
-        *[each.fold(name).over(earlier_pieces).alias(f"_{name}") for name, each in running.items()],
+        .withColumns(
+            {f"_{name}": each.over(name, keys, ["_piece"]) for name, each in running.items()}
+        )
+        .drop(*running)
     )
     return (
-        rows.withColumns(_over(_earlier_rows(piece_keys, order), running))
+        rows.withColumns(within(*piece_keys))
         .join(handed_on, piece_keys, "left")
         .withColumns(
             {name: each.combine(F.col(name), F.col(f"_{name}")) for name, each in running.items()}
@@ -87,24 +106,16 @@ def look_back(
     )
 
 
-def with_position(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece: Column | None = None
-) -> DataFrame:
+def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``pos``, each row's place in its group, from 1."""
-    counted = look_back(rows, keys, order, piece, pos=sum_before(F.lit(1)))
+    counted = look_back(rows, keys, order, pos=sum_before(F.lit(1)))
     return counted.withColumn("pos", F.expr("coalesce(pos, 0) + 1"))
 
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _over(window: WindowSpec, running: dict[str, Running]) -> dict[str, Column]:
-    return {name: each.fold(each.value).over(window) for name, each in running.items()}
-
-
-def _balanced_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A piece number for the rows of oversized groups and null for the rest; None if all fit."""
+def _split_oversized(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[Column, Column] | None:
+    """Whether a row's group is oversized, and the number of its piece; None if all groups fit."""
     settings = rows.sparkSession.conf
     n_rows = rows.count()
     n_pieces = min(
@@ -118,6 +129,7 @@ def _balanced_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     group = F.xxhash64(F.lit(0), *keys)
     place = F.struct(group.alias("_group"), *order)
     places = rows.select(place.alias("place"))
+    # The sample holds about a million rows at most, however large the table is.
     cuts = (
         places.sample(min(1.0, n_pieces * _SAMPLES_PER_PIECE / n_rows), seed=0)
         .withColumn("rank", F.row_number().over(Window.orderBy("place")))
@@ -133,7 +145,7 @@ def _balanced_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     bounds = [text for _, hashed, text in sorted(cuts) if hashed in oversized]
     place_type = places.schema["place"].dataType.simpleString()
     sorted_bounds = F.from_json(F.lit(f"[{','.join(bounds)}]"), f"array<{place_type}>")
-    return F.when(group.isin(sorted(oversized)), _bisect(sorted_bounds, len(bounds), place))
+    return group.isin(sorted(oversized)), _bisect(sorted_bounds, len(bounds), place)
 
 
 def _bisect(sorted_values: Column, size: int, value: Column) -> Column:

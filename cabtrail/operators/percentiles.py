@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabtrail.operators.ordered import look_back, sum_before
+from cabtrail.operators.ordered import group_total, look_back, sum_before
 from cabtrail.scratch import stage
 
 
@@ -22,8 +22,7 @@ def percentiles(
     The p-th percentile is the smallest value that at least p% of the values do not exceed, so the
     50th is the middle value, or the lower one of two.
     """
-    sizes = counts.groupBy(*keys).agg(F.sum("n").alias("n_all"))
-    ranked = look_back(counts, keys, [value], n_below=sum_before("n")).join(sizes, list(keys))
+    ranked = look_back(counts, keys, [value], n_below=sum_before("n"), n_all=group_total("n"))
     chosen = [
         f"min({value}) FILTER (WHERE 100 * (coalesce(n_below, 0) + n) >= {percent} * n_all) {name}"
         for name, percent in percents.items()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cabtrail.functions import clock, geohash, text
 from cabtrail.functions.geo import on_globe
+from cabtrail.operators.joins import having_keys
 from cabtrail.operators.ordered import with_position
 from cabtrail.operators.winners import current_entries
 from cabtrail.schemas import PING_COLUMNS
@@ -115,7 +116,7 @@ def merge_points(
     an earlier place. ``origin`` tells which kind won.
     """
     fresh = keyed_points(pings, shape, zone)
-    stored = segment_points(pages.join(fresh.select(*KEY).distinct(), KEY, "left_semi"))
+    stored = segment_points(having_keys(pages, fresh, KEY))
     rivals = fresh.selectExpr(*KEY, "point", "true AS is_fresh", "seq AS rank").unionByName(
         stored.selectExpr(*KEY, "point", "false AS is_fresh", "pos AS rank")
     )

@@ -67,8 +67,9 @@ def vehicle_tracks(pings: DataFrame) -> DataFrame:
         "seq", *_FIX, "true AS is_shared_id", "coalesce(head, node) AS track_id"
     )
     ordinary = pings.join(shared, "taxi_id", "left_anti")
-    firsts = ordinary.groupBy("taxi_id").agg(F.min("seq").alias("track_id"))
-    return untangled.union(ordinary.join(firsts, "taxi_id").selectExpr("seq", *_FIX, "false", "track_id"))
+    firsts = stage(ordinary.groupBy("taxi_id").agg(F.min("seq").alias("track_id")))
+    whole = ordinary.join(firsts, "taxi_id").selectExpr("seq", *_FIX, "false", "track_id")
+    return untangled.union(whole)
 
 
 def _link(fixes: DataFrame) -> DataFrame:
@@ -118,5 +119,6 @@ def _offers(ends: DataFrame, starts: DataFrame, gate_m: float) -> DataFrame:
         .where(f"step_s >= {_MIN_STEP_S} AND step_s <= {_MAX_STEP_S}")
         .where(f"miss_m <= {_NOISE_M} + {_DRIFT_MPS} * step_s")
         .where(f"hypot(other_x - x, other_y - y) < {0.99 * tracks.MAX_SPEED_MPS} * step_s")
-        .selectExpr("node AS src", "other_node AS dst", f"miss_m + {_WAIT_COST_MPS} * step_s AS cost")
+        .withColumn("cost", F.expr(f"miss_m + {_WAIT_COST_MPS} * step_s"))
+        .selectExpr("node AS src", "other_node AS dst", "cost")
     )

@@ -19,7 +19,7 @@ def simplify_daily(track: DataFrame, tolerance_m: float = 50) -> DataFrame:
     """The points that keep each daily trajectory within ``tolerance_m`` of all its points.
 
     ``pos`` is a point's place in the full trajectory. A trajectory has one point per timestamp of
-    one day, so its size is bounded by the clock and not by the fleet.
+    one day, 86,400 at the terminals' whole seconds, however many vehicles share its id.
     """
 
     @F.arrow_udf("array<int>")

@@ -25,9 +25,9 @@ def track_points(pings: DataFrame) -> DataFrame:
     return last_per_key(pings, ["taxi_id", "utc"])
 
 
-def time_slice(utc: str = "utc") -> Column:
-    """The number of the slice that holds a time."""
-    return F.expr(f"({utc}) DIV {SLICE_MS}")
+def time_slice() -> Column:
+    """The number of the slice that holds ``utc``."""
+    return F.expr(f"utc DIV {SLICE_MS}")
 
 
 def along_track(
@@ -39,13 +39,13 @@ def along_track(
     """Add window ``columns`` that look at most ``back_ms`` back and ``ahead_ms`` ahead.
 
     Points near the end of a slice are lent to its neighbour, so one shuffle suffices. The window
-    may or may not see points beyond the stated reach.
+    may or may not see points beyond the stated reach. Times must be positive.
     """
     slice_ms = max(SLICE_MS, 10 * (back_ms + ahead_ms))
     own, offset = f"utc DIV {slice_ms}", f"utc % {slice_ms}"
     seen_in = F.expr(f"""sequence(
         {own} - IF({offset} < {ahead_ms}, 1, 0),
-        {own} + IF({offset} >= {slice_ms - back_ms} OR utc <= 0, 1, 0))""")
+        {own} + IF({offset} >= {slice_ms - back_ms}, 1, 0))""")
     window = Window.partitionBy("taxi_id", "_slice").orderBy("utc")
     return (
         track.withColumn("_slice", F.explode(seen_in))

@@ -100,7 +100,7 @@ def detours(
         placed.withColumn("n", F.lit(1)), key, "distance_m", "sum(n) AS n_peers", usual_m=50
     )
     is_detour = (F.col("n_peers") >= min_peers) & (F.col("distance_m") > factor * F.col("usual_m"))
-    return placed.join(usual, key).select(
+    return placed.join(stage(usual), key).select(
         *TRIP_KEY, "distance_m", "n_peers", "usual_m", is_detour.alias("is_detour")
     )
 

@@ -13,7 +13,8 @@ POINT_DOCUMENTS = f'WITH {CITY} SELECT utc::VARCHAR AS "time", {LOCATION} AS loc
 
 CHANGE_DOCUMENTS = f"""
     WITH {CITY}
-    SELECT utc::VARCHAR AS "time", {LOCATION} AS location FROM {with_delta("city")} WHERE delta != 0"""
+    SELECT utc::VARCHAR AS "time", {LOCATION} AS location FROM {with_delta("city")}
+    WHERE delta != 0"""
 
 CSV_EXPORT = rf"""
     SELECT {PAYLOAD} AS line FROM pings
@@ -39,5 +40,6 @@ AVRO_EXPORT = f"""
         max(utc) AS last_utc
     FROM ({AVRO_EXPORT_POINTS}) GROUP BY ALL
     UNION ALL
-    SELECT 'segments', (SELECT count(*) FROM {_COMPLETE_SEGMENTS}) AS n, count(*), min(utc), max(utc)
+    SELECT 'segments', (SELECT count(*) FROM {_COMPLETE_SEGMENTS}) AS n, count(*), min(utc),
+        max(utc)
     FROM ({AVRO_EXPORT_SEGMENTS}) HAVING n > 0"""

@@ -22,8 +22,8 @@ MALFORMED_PINGS = f"WITH {FEED} SELECT seq, line, error FROM parsed WHERE error
 PARSE_ZERO_FILL = f"""
     WITH {FEED},
     counted AS (
-        SELECT *, coalesce(list_position(
-            ['bad_lon', 'bad_lat', 'bad_direction', 'bad_speed', 'bad_passenger'], error) - 1, 5) AS n
+        SELECT *, ['bad_lon', 'bad_lat', 'bad_direction', 'bad_speed', 'bad_passenger'] AS faults,
+            coalesce(list_position(faults, error) - 1, 5) AS n
         FROM parsed WHERE len(t) = 8)
     SELECT seq, taxi_id, time_text, IF(n >= 1, lon, 0) AS lon, IF(n >= 2, lat, 0) AS lat,
         IF(n >= 3, direction, 0) AS direction, IF(n >= 4, speed, 0) AS speed,
@@ -56,8 +56,8 @@ ASSIGN_CELLS = f"""
 
 SIMPLE_POINTS = f"""
     WITH {CITY}
-    SELECT {MINUTE_KEY} AS row_key, taxi_id || utc AS qualifier, {TRAJ_ID} AS traj_id, lon, lat, utc,
-        seq
+    SELECT {MINUTE_KEY} AS row_key, taxi_id || utc AS qualifier, {TRAJ_ID} AS traj_id, lon, lat,
+        utc, seq
     FROM city"""
 
 BBOX_STRICT = f"SELECT * FROM pings WHERE {IN_STRIP} AND isfinite(lat)"

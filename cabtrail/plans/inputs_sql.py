@@ -57,7 +57,8 @@ def decimal(value: str) -> str:
         WHEN {value}::VARCHAR LIKE '%nan' THEN 'NaN'
         WHEN {value}::VARCHAR LIKE '%inf' THEN replace({value}::VARCHAR, 'inf', 'Infinity')
         WHEN {value} = 0 OR abs({value}) >= 0.001 AND abs({value}) < 1e7 THEN {value}::VARCHAR
-        ELSE IF({value} < 0, '-', '') || {digits}[1] || '.' || coalesce(nullif({digits}[2:], ''), '0')
+        ELSE IF({value} < 0, '-', '') || {digits}[1] || '.'
+            || coalesce(nullif({digits}[2:], ''), '0')
             || 'E' || split_part(printf('%.14e', {value}), 'e', 2)::INTEGER END"""
 
 
@@ -74,14 +75,17 @@ def parsed(source: str) -> str:
     number = r" *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity) *"
     time = "[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
     doubles = ", ".join(
-        f"IF(regexp_full_match(t[{i}], '{number}'), TRY_CAST(trim(t[{i}]) AS DOUBLE), NULL) AS {name}"
+        f"IF(regexp_full_match(t[{i}], '{number}'), TRY_CAST(trim(t[{i}]) AS DOUBLE), NULL)"
+        f" AS {name}"
         for i, name in enumerate(("lon", "lat", "direction", "speed"), 3)
     )
     return f"""
     fields AS (
         SELECT *, t[1] AS taxi_id, t[2] AS time_text, {doubles},
-            IF(regexp_full_match(t[7], '[+-]?[0-9]+'), TRY_CAST(t[7] AS INTEGER), NULL) AS passenger,
-            IF(regexp_full_match(t[2], '{time}'), epoch_ms(TRY_CAST(t[2] AS TIMESTAMP)), NULL) AS utc
+            IF(regexp_full_match(t[7], '[+-]?[0-9]+'), TRY_CAST(t[7] AS INTEGER), NULL)
+                AS passenger,
+            IF(regexp_full_match(t[2], '{time}'), epoch_ms(TRY_CAST(t[2] AS TIMESTAMP)), NULL)
+                AS utc
         FROM (SELECT *, string_split(rtrim(line, ','), ',') AS t FROM {source})),
     parsed AS MATERIALIZED (
         SELECT *, CASE

@@ -41,7 +41,8 @@ ORIGIN_DESTINATION_MATRIX = f"""
 VACANT_SEARCH_TIMES = f"""
     WITH {SPELLS}
     SELECT {cell(6, "pickup_lon", "pickup_lat")} AS cell_id, count(*) AS n_searches,
-        {percentile("dropoff_utc - pickup_utc")} AS median_search_ms, avg(distance_m) AS mean_cruise_m
+        {percentile("dropoff_utc - pickup_utc")} AS median_search_ms,
+        avg(distance_m) AS mean_cruise_m
     FROM spells WHERE NOT occupied AND spell > 1 GROUP BY ALL"""
 
 CONCURRENT_TRIPS = f"""
@@ -57,7 +58,8 @@ CONCURRENT_TRIPS = f"""
         FROM (SELECT DISTINCT window_start, since AS peak_utc FROM clipped)
         JOIN clipped USING (window_start) WHERE since <= peak_utc AND peak_utc < till
         GROUP BY window_start, peak_utc
-        QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY peak_trips DESC, peak_utc) = 1)
+        QUALIFY row_number()
+            OVER (PARTITION BY window_start ORDER BY peak_trips DESC, peak_utc) = 1)
     SELECT window_start, count(*) AS n_trips, peak_trips, peak_utc,
         sum(till - since)::BIGINT AS trip_ms
     FROM clipped JOIN peaks USING (window_start) GROUP BY ALL"""
@@ -65,7 +67,8 @@ CONCURRENT_TRIPS = f"""
 DETOUR_TRIPS = f"""
     WITH {SPELLS},
     placed AS (
-        SELECT *, {cell(6, "pickup_lon", "pickup_lat")} || {cell(6, "dropoff_lon", "dropoff_lat")} AS ends
+        SELECT *, {cell(6, "pickup_lon", "pickup_lat")}
+            || {cell(6, "dropoff_lon", "dropoff_lat")} AS ends
         FROM trips),
     usual AS (
         SELECT ends, count(*) AS n_peers, {percentile("distance_m")} AS usual_m
@@ -79,7 +82,8 @@ FREQUENT_ROUTES = f"""
     visited AS (
         SELECT taxi_id, pickup_utc, utc, {cell(6)} AS cell
         FROM trips JOIN metered USING (taxi_id) WHERE utc BETWEEN pickup_utc AND dropoff_utc
-        QUALIFY cell IS DISTINCT FROM lag(cell) OVER (PARTITION BY taxi_id, pickup_utc ORDER BY utc)),
+        QUALIFY cell IS DISTINCT FROM lag(cell)
+            OVER (PARTITION BY taxi_id, pickup_utc ORDER BY utc)),
     ahead AS (
         SELECT *, list(cell) OVER (
             PARTITION BY taxi_id, pickup_utc ORDER BY utc ROWS BETWEEN CURRENT ROW AND 5 FOLLOWING
@@ -120,7 +124,8 @@ TOP_PICKUP_CELLS = f"""
             count(DISTINCT taxi_id) AS n_taxis
         FROM pickups GROUP BY ALL)
     SELECT hour_of_day,
-        (row_number() OVER (PARTITION BY hour_of_day ORDER BY n_pickups DESC, cell_id))::INTEGER AS pos,
+        (row_number() OVER (PARTITION BY hour_of_day ORDER BY n_pickups DESC, cell_id))::INTEGER
+            AS pos,
         cell_id, n_pickups, n_taxis
     FROM counts QUALIFY pos <= 10"""
 
@@ -135,7 +140,8 @@ PICKUP_HOTSPOTS = f"""
         FROM dense a JOIN dense b ON abs(a.x - b.x) <= 1 AND abs(a.y - b.y) <= 1),
     reached(origin, cell_id) AS (
         SELECT cell_id, cell_id FROM dense
-        UNION SELECT origin, neighbour FROM reached JOIN links USING (cell_id) WHERE origin < neighbour)
+        UNION SELECT origin, neighbour FROM reached JOIN links USING (cell_id)
+        WHERE origin < neighbour)
     SELECT *, count(*) OVER w AS hotspot_cells, (sum(n_pickups) OVER w)::BIGINT AS hotspot_pickups
     FROM (
         SELECT cell_id, n_pickups, min(origin) AS hotspot_id
@@ -145,7 +151,8 @@ PICKUP_HOTSPOTS = f"""
 DROPOFF_HOT_SPOT_SCORES = f"""
     WITH {SPELLS},
     counts AS (
-        SELECT {cell(6, "dropoff_lon", "dropoff_lat")} AS cell_id, {grid("dropoff_lon", 180, 15)} AS x,
+        SELECT {cell(6, "dropoff_lon", "dropoff_lat")} AS cell_id,
+            {grid("dropoff_lon", 180, 15)} AS x,
             {grid("dropoff_lat", 90, 15)} AS y, {HOUR.format("dropoff_utc")} AS h, count(*) AS k
         FROM trips GROUP BY ALL),
     slots AS (
@@ -159,5 +166,6 @@ DROPOFF_HOT_SPOT_SCORES = f"""
         FROM counts c, range(-1, 2) dxs(dx), range(-1, 2) dys(dy), range(23, 26) dhs(dh), slots s
         WHERE s.x = c.x + dx AND s.y = c.y + dy AND s.h = (c.h + dh) % 24 GROUP BY ALL)
     SELECT around.* EXCLUDE (w),
-        (neighbourhood_dropoffs - m * w) / (nullif(s, 0) * sqrt((n * w - w * w) / (n - 1))) AS z_score
+        (neighbourhood_dropoffs - m * w) / (nullif(s, 0) * sqrt((n * w - w * w) / (n - 1)))
+            AS z_score
     FROM around, (SELECT count(*) AS n, avg(k) AS m, stddev_pop(k) AS s FROM slots)"""

@@ -14,8 +14,10 @@ def in_zones(points: str) -> str:
             WHERE len(ring) >= 3 AND len(ring) = len(list_filter(
                 ring, lambda v: v.lon BETWEEN -180 AND 180 AND v.lat BETWEEN -90 AND 90)))),
     inside AS (
-        SELECT seq, zone_id FROM {points} JOIN edges ON lat >= least(y1, y2) AND lat < greatest(y1, y2)
-        GROUP BY ALL HAVING count(*) FILTER (lon < x1 + (x2 - x1) * (lat - y1) / (y2 - y1)) % 2 = 1)"""
+        SELECT seq, zone_id FROM {points}
+        JOIN edges ON lat >= least(y1, y2) AND lat < greatest(y1, y2)
+        GROUP BY ALL
+        HAVING count(*) FILTER (lon < x1 + (x2 - x1) * (lat - y1) / (y2 - y1)) % 2 = 1)"""
 
 
 AREA_TIME_SEARCH = f"""
@@ -28,7 +30,8 @@ AREA_TIME_SEARCH = f"""
 TRAJECTORY_LOOKUP = f"""
     WITH {TRACK}
     SELECT request_id, utc,
-        (row_number() OVER (PARTITION BY request_id ORDER BY utc))::INTEGER AS pos, lon, lat, passenger
+        (row_number() OVER (PARTITION BY request_id ORDER BY utc))::INTEGER AS pos, lon, lat,
+            passenger
     FROM taxi_requests JOIN track USING (taxi_id) WHERE utc >= from_utc AND utc < to_utc"""
 
 POSITION_AT_TIME = f"""
@@ -36,9 +39,11 @@ POSITION_AT_TIME = f"""
     found AS (
         SELECT *, (from_utc - utc) / (next_utc - utc) AS share
         FROM taxi_requests r LEFT JOIN steps ON r.taxi_id = steps.taxi_id
-            AND (utc = from_utc OR utc < from_utc AND from_utc < next_utc AND next_utc - utc <= 300000))
+            AND (utc = from_utc
+                OR utc < from_utc AND from_utc < next_utc AND next_utc - utc <= 300000))
     SELECT request_id,
-        CASE WHEN utc IS NULL THEN 'unknown' WHEN utc = from_utc THEN 'exact' ELSE 'interpolated' END
+        CASE WHEN utc IS NULL THEN 'unknown' WHEN utc = from_utc THEN 'exact'
+            ELSE 'interpolated' END
             AS status,
         IF(utc = from_utc, lon, lon + (next_lon - lon) * share) AS lon,
         IF(utc = from_utc, lat, lat + (next_lat - lat) * share) AS lat

@@ -46,7 +46,8 @@ SEGMENT_SIZE_STUDY = f"""
     SELECT window_minutes, cell_length, count(*) AS n_segments, avg(n) AS mean_points,
         {percentile("n", 99)} AS p99_points, max(n) AS max_points,
         max(in_window)::BIGINT AS peak_window_points
-    FROM (SELECT *, sum(n) OVER (PARTITION BY window_minutes, cell_length, slot) AS in_window FROM sizes)
+    FROM (SELECT *, sum(n) OVER (PARTITION BY window_minutes, cell_length, slot) AS in_window
+        FROM sizes)
     GROUP BY ALL"""
 
 LATENESS_STUDY = f"""
@@ -59,7 +60,8 @@ LATENESS_STUDY = f"""
         FROM (SELECT *, max(utc) OVER (ORDER BY seq {_EARLIER}) AS front FROM valid), delays
         WHERE {IN_STRIP} GROUP BY ALL)
     SELECT delay_s, coalesce(sum(n), 0)::BIGINT AS n_pings,
-        coalesce(sum(behind), 0)::BIGINT AS n_behind, coalesce(sum(dropped), 0)::BIGINT AS n_dropped,
+        coalesce(sum(behind), 0)::BIGINT AS n_behind,
+        coalesce(sum(dropped), 0)::BIGINT AS n_dropped,
         count(*) FILTER (dropped > 0) AS n_segments_hit,
         count(*) FILTER (dropped = n) AS n_segments_lost
     FROM delays LEFT JOIN per_segment USING (delay_s) GROUP BY ALL"""

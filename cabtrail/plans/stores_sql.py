@@ -25,7 +25,8 @@ _OLD_POINTS = f"""(
 POINT_TABLE = f"""
     WITH {FEED}
     SELECT {cell(8)} || utc AS row_key, taxi_id AS qualifier, seq, {PAYLOAD} AS payload
-    FROM strip_feed QUALIFY row_number() OVER (PARTITION BY row_key, taxi_id ORDER BY seq DESC) = 1"""
+    FROM strip_feed
+    QUALIFY row_number() OVER (PARTITION BY row_key, taxi_id ORDER BY seq DESC) = 1"""
 
 POINT_ARCHIVE_UPSERT = f"""
     WITH fresh AS ({POINT_TABLE})
@@ -88,8 +89,8 @@ SEGMENTS_TO_TRAJECTORIES = f"""
 
 CELL_MINUTE_TABLE = f"""
     WITH {FEED}
-    SELECT {MINUTE_KEY} AS row_key, taxi_id || utc AS qualifier, {TRAJ_ID} AS traj_id, lon, lat, utc,
-        seq
+    SELECT {MINUTE_KEY} AS row_key, taxi_id || utc AS qualifier, {TRAJ_ID} AS traj_id, lon, lat,
+        utc, seq
     FROM city_feed
     QUALIFY row_number() OVER (PARTITION BY row_key, qualifier ORDER BY seq DESC) = 1"""
 
@@ -107,13 +108,14 @@ DAILY_TRAJECTORY_TABLE = f"""
 TRAJECTORY_INCREMENTAL_LOAD = f"""
     WITH {FEED},
     loaded AS (
-        SELECT {label("epoch_ms(received_at)")} AS load_day, {label("utc")} AS event_day, taxi_id, utc,
-            count(*) AS n
+        SELECT {label("epoch_ms(received_at)")} AS load_day, {label("utc")} AS event_day, taxi_id,
+            utc, count(*) AS n
         FROM city_feed GROUP BY ALL),
     loads AS (
-        SELECT load_day, event_day, sum(n)::BIGINT AS n_pings, count(*) FILTER (is_new) AS n_inserted,
-            count(*) FILTER (NOT is_new) AS n_matched
-        FROM (SELECT *, load_day = min(load_day) OVER (PARTITION BY taxi_id, utc) AS is_new FROM loaded)
+        SELECT load_day, event_day, sum(n)::BIGINT AS n_pings,
+            count(*) FILTER (is_new) AS n_inserted, count(*) FILTER (NOT is_new) AS n_matched
+        FROM (SELECT *, load_day = min(load_day) OVER (PARTITION BY taxi_id, utc) AS is_new
+            FROM loaded)
         GROUP BY ALL)
     SELECT *, (sum(n_inserted) OVER (PARTITION BY event_day ORDER BY load_day))::BIGINT AS n_total
     FROM loads"""
@@ -130,7 +132,8 @@ ARCHIVE_MIGRATION = f"""
 
 STORE_COMPACTION = """
     WITH writes AS (
-        SELECT 'archived_points' AS store, left(row_key, 4) AS cell_id, row_key, qualifier, write_seq
+        SELECT 'archived_points' AS store, left(row_key, 4) AS cell_id, row_key, qualifier,
+            write_seq
         FROM archived_points
         UNION ALL
         SELECT 'index_cells', left(row_key, 4), row_key, qualifier, write_seq FROM index_cells
@@ -138,7 +141,8 @@ STORE_COMPACTION = """
         SELECT 'stored_segments', right(code, 4), code, taxi_id, write_seq FROM stored_segments)
     SELECT store, cell_id, count(*) AS n_rows, count(DISTINCT write_seq) AS n_writes,
         count(DISTINCT (row_key, qualifier)) AS n_entries, min(kept) AS oldest_kept
-    FROM (SELECT *, max(write_seq) OVER (PARTITION BY store, row_key, qualifier) AS kept FROM writes)
+    FROM (SELECT *, max(write_seq) OVER (PARTITION BY store, row_key, qualifier) AS kept
+        FROM writes)
     GROUP BY ALL"""
 
 RESET_TABLE = POINT_TABLE
@@ -147,8 +151,10 @@ RESET_AND_REBUILD = f"""
     SELECT table_name, table_name != 'daily' AS existed, entries_before,
         0::BIGINT AS entries_after_reset, entries_rebuilt
     FROM (VALUES
-        ('point_archive', (SELECT count(*) FROM {_OLD_ARCHIVE}), (SELECT count(*) FROM ({POINT_TABLE}))),
-        ('segments', (SELECT count(*) FROM {_OLD_SEGMENTS}), (SELECT count(*) FROM ({SEGMENT_TABLE}))),
+        ('point_archive', (SELECT count(*) FROM {_OLD_ARCHIVE}),
+            (SELECT count(*) FROM ({POINT_TABLE}))),
+        ('segments', (SELECT count(*) FROM {_OLD_SEGMENTS}),
+            (SELECT count(*) FROM ({SEGMENT_TABLE}))),
         ('cell_minute', (SELECT count(DISTINCT (row_key, qualifier)) FROM index_cells),
             (SELECT count(*) FROM ({CELL_MINUTE_TABLE}))),
         ('daily', 0, (WITH {FEED} SELECT count(DISTINCT (taxi_id, utc)) FROM city_feed))

@@ -79,7 +79,8 @@ LATEST_POSITION_STREAM = f"""
     WITH {FEED}
     SELECT taxi_id, seq, utc, lon, lat, speed, passenger, {cell(8)} AS cell_id,
         count(*) OVER (PARTITION BY taxi_id) AS n_pings
-    FROM city_feed QUALIFY row_number() OVER (PARTITION BY taxi_id ORDER BY utc DESC, seq DESC) = 1"""
+    FROM city_feed
+    QUALIFY row_number() OVER (PARTITION BY taxi_id ORDER BY utc DESC, seq DESC) = 1"""
 
 DEDUPLICATE_STREAM = f"""
     WITH {FEED}

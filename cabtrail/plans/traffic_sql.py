@@ -7,7 +7,8 @@ TAXI_DAILY_UTILISATION = f"""
     SELECT taxi_id, {label("utc")} AS day_label,
         sum(IF(passenger > 0, leg_ms, 0))::BIGINT AS occupied_ms,
         sum(IF(passenger > 0, 0, leg_ms))::BIGINT AS vacant_ms,
-        sum(IF(passenger > 0, leg_m, 0)) AS occupied_m, sum(IF(passenger > 0, 0, leg_m)) AS vacant_m,
+        sum(IF(passenger > 0, leg_m, 0)) AS occupied_m,
+        sum(IF(passenger > 0, 0, leg_m)) AS vacant_m,
         occupied_ms / sum(leg_ms) AS occupied_share
     FROM legs WHERE passenger IS NOT NULL GROUP BY 1, 2"""
 

@@ -130,6 +130,7 @@ class WindowCountStream(AggregateJob):
             .where(self.rules.in_area())
         )
         window = F.window("event_time", f"{self.shape.window_ms} milliseconds")
+        label = clock.second_label("window_start", self.rules.zone)
         return (
             pings.groupBy(window, geohash.cell(self.shape.cell_length).alias("cell"), "taxi_id")
             .agg(
@@ -138,5 +139,5 @@ class WindowCountStream(AggregateJob):
                 F.max("utc").alias("last_utc"),
             )
             .withColumn("window_start", F.unix_millis("window.start"))
-            .withColumn("code", F.concat(clock.second_label("window_start", self.rules.zone), "cell"))
+            .withColumn("code", F.concat(label, "cell"))
         )

@@ -95,10 +95,10 @@ class ShiftStream(PingJob):
                 F.max("end_utc").alias("end_utc"),
                 F.sum("n_pings").alias("n_pings"),
                 F.sum("n_occupied").alias("n_occupied"),
-                F.collect_list("stored_start").alias("stored_starts"),
+                F.collect_list("stored_start").alias("old_starts"),
                 F.count("window").alias("n_fresh"),
             )
             .where("n_fresh > 0")
-            .withColumn("start_utc", F.expr("explode(array_union(stored_starts, array(new_start)))"))
+            .withColumn("start_utc", F.explode(F.array_union("old_starts", F.array("new_start"))))
         )
         batch.update(self.table, changed.withColumn("deleted", F.expr("start_utc != new_start")))

@@ -96,7 +96,7 @@ class SlidingDemandStream(PingJob):
 
 
 class TripStream(PingJob):
-    """Store each trip when its drop-off arrives. A ping that is not its taxi's newest is ignored."""
+    """Store each trip when its drop-off arrives. Pings that come out of order are ignored."""
 
     name = "trips"
     default_box = CITY
