@@ -108,6 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--batch-size", type=int, help="files or Kafka messages per micro-batch")
         sub.add_argument("--preview-rows", type=int, default=5, help="0 prints nothing")
         sub.add_argument("--once", action="store_true", help="stop when the feed is drained")
+        sub.add_argument("--start-over", action="store_true", help="reset the job's outputs first")
         _add_settings(sub, ("rules", *settings), job.default_box)
 
     batches = commands.add_parser("batch", help="Run a batch job.")
@@ -176,6 +177,8 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
         feed = kafka_feed(spark, args.kafka, args.input, args.batch_size)
     else:
         feed = file_feed(spark, args.input, args.batch_size)
+    if args.start_over:
+        job.reset()
     job.start(feed, args.once).awaitTermination()
 
 

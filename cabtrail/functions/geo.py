@@ -47,9 +47,10 @@ class Box:
         return min(lat_reach / math.cos(math.radians(farthest)), 360), lat_reach
 
 
-# The two service areas: the whole city, and a strip through its centre that is open to the north.
+# The two service areas: the whole city, and a strip through its centre. The strip's upper latitude
+# lies beyond the pole, so it is open to the north.
 CITY = Box(113.8499, 30.3071, 114.8854, 30.8692)
-STRIP = Box(114.3509, 30.5184, 114.3757, math.inf, inclusive=False)
+STRIP = Box(114.3509, 30.5184, 114.3757, 114.3757, inclusive=False)
 
 
 def on_globe_sql(lon: str, lat: str) -> str:

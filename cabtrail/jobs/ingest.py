@@ -17,7 +17,8 @@ from cabtrail.sinks.dataset import Dataset
 def accepted(messages: DataFrame, output: str, job: str, rules: FeedRules) -> Iterator[DataFrame]:
     """Give the pings that the rules keep, and meanwhile quarantine the invalid lines for ``job``.
 
-    Both read the messages: parsing them twice costs less than storing them parsed.
+    Both read the messages: parsing them twice costs less than storing them parsed. The quarantine
+    holds the lines of the job's latest run.
     """
     spark, parsed = messages.sparkSession, rules.parse(messages)
     with side_by_side(spark) as start:

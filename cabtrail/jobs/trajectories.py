@@ -38,14 +38,14 @@ def store_history(pings: DataFrame, output: str, box: Box = CITY) -> DataFrame:
 def load_days(messages: DataFrame, output: str, rules: FeedRules = FeedRules(CITY)) -> DataFrame:
     """Load each day of arrival that is not yet in the load log, and return that log.
 
-    Pass only finished days: a day that has been loaded is not looked at again.
+    Pass only finished days: a day that has been loaded is not looked at again until a reset.
     """
-    log = Dataset(messages.sparkSession, f"{output}/daily_loads", _LOAD_LOG)
     table = stores.daily(messages.sparkSession, output)
+    log = Dataset(table.spark, f"{output}/daily_loads/generation-{table.generation()}", _LOAD_LOG)
     day_start = clock.window_start(clock.DAY_MS, "unix_millis(received_at)").alias("utc")
     days = messages.select(day_start).distinct().select("utc", clock.day_label()).collect()
     for start, label in sorted(days):
-        tag = f"load-{table.generation()}-{label}"
+        tag = f"load-{label}"
         if log.has(tag):
             continue
         arrived = messages.where(

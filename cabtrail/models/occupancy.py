@@ -27,7 +27,7 @@ _FEATURES = (
 
 
 def described_points(track: DataFrame) -> DataFrame:
-    """Each track point with its ``features`` and the meter's ``actual`` label, if any."""
+    """Each track point with the motion around it and the meter's ``actual`` label, if any."""
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
         columns = {}
@@ -40,11 +40,10 @@ def described_points(track: DataFrame) -> DataFrame:
         f" / abs({near}utc - utc) * 1000 AS {near}pace"
         for near in _NEIGHBOURS
     ]
-    return (
-        along_track(track.withColumn("mps", real_speed_mps()), neighbours, MAX_GAP_MS, MAX_GAP_MS)
-        .selectExpr("*", *paces)
-        .selectExpr("*", f"array({', '.join(_FEATURES)}) AS features")
-        .selectExpr("taxi_id", "utc", "passenger > 0 AS actual", "features")
+    speeds = [f"{near}mps" for near in ("", *_NEIGHBOURS)]
+    moving = track.withColumn("mps", real_speed_mps())
+    return along_track(moving, neighbours, MAX_GAP_MS, MAX_GAP_MS).selectExpr(
+        "taxi_id", "utc", "passenger > 0 AS actual", *speeds, *paces
     )
 
 
@@ -52,7 +51,7 @@ def train(points: DataFrame, path: str) -> None:
     """Fit the model with both classes weighing the same, and save it to a new folder."""
     labelled = points.where("actual IS NOT NULL")
     share = labelled.selectExpr("(count_if(actual) + 1) / (count(*) + 2)").first()[0]
-    examples = labelled.selectExpr(
+    examples = _with_features(labelled).selectExpr(
         "features", "double(actual) AS label", f"IF(actual, {1 - share}D, {share}D) AS weight"
     )
     # With so few features, Newton's method needs a tenth of the passes of a gradient method.
@@ -64,5 +63,10 @@ def train(points: DataFrame, path: str) -> None:
 
 def predict(points: DataFrame, path: str) -> DataFrame:
     """Each point's ``probability`` of being occupied, by the model saved at ``path``."""
-    scored = GeneralizedLinearRegressionModel.load(path).transform(with_vector(points))
+    model = GeneralizedLinearRegressionModel.load(path)
+    scored = model.transform(with_vector(_with_features(points)))
     return scored.select("taxi_id", "utc", "actual", "probability")
+
+
+def _with_features(points: DataFrame) -> DataFrame:
+    return points.selectExpr("*", f"array({', '.join(_FEATURES)}) AS features")

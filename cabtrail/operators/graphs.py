@@ -5,14 +5,15 @@ the shared folder, so a lost executor costs one job's work and plans stay short.
 """
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtrail.scratch import stage
 
 _STEPS_PER_JOB = 6
-_MAX_SHORTCUT_PATHS = 5_000_000
+_MAX_SHORTCUT_PATHS = 1_500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,6 +38,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.selectExpr("high AS node", "low AS component")
 
 
+def greedy_matching(edges: DataFrame) -> DataFrame:
+    """The edges taken cheapest ``cost`` first, such that no node has two going out or coming in.
+
+    An edge that is the cheapest at both its ends would be taken anyway, so one job takes them all.
+    """
+    rank_out = F.row_number().over(Window.partitionBy("src").orderBy("cost", "dst"))
+    rank_in = F.row_number().over(Window.partitionBy("dst").orderBy("cost", "src"))
+    matched = []
+    while not matched or not edges.isEmpty():
+        edges = stage(edges.withColumn("is_mutual", rank_out + rank_in == 2))
+        matched.append(edges.where("is_mutual").select("src", "dst"))
+        for end in ("src", "dst"):
+            edges = edges.join(matched[-1].select(end), end, "left_anti")
+    return reduce(lambda a, b: a.union(b), matched)
+
+
 def chain_heads(edges: DataFrame) -> DataFrame:
     """For edges that form chains: each ``node`` with a predecessor, and its chain's ``head``.
 

@@ -1,5 +1,6 @@
 """Joins between rows that are near each other or share a bucket."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from cabtrail.functions.tiles import each_between, each_tile, tile_of
 from cabtrail.scratch import stage
 
 BLOCK_ROWS = 1_000
+_MAX_NARROWINGS = 5
 
 
 def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,3 +60,15 @@ def join_nearby(
     tiles = [f"_tile_{name}" for name in reach]
     is_near = " AND ".join(f"abs(other_{name} - {name}) <= {reach[name]!r}D" for name in reach)
     return blocked_join(left, right, [*on, *tiles]).where(is_near).drop(*tiles)
+
+
+def widening_shares(rows: DataFrame, tile_sizes: dict[str, float], small_crowd: int) -> list[float]:
+    """Shares of a search radius, rising to 1, such that the first meets only a small crowd.
+
+    ``tile_sizes`` gives the extent of a search with the full radius in each column.
+    """
+    tiles = [tile_of(name, size) for name, size in tile_sizes.items()]
+    crowd = rows.groupBy(*tiles).count().agg(F.max("count")).first()[0] or 1
+    # Taxis keep to streets: a quarter of the radius holds between a 4th and a 16th of them.
+    narrowings = min(max(math.ceil(math.log(crowd / small_crowd, 8)), 0), _MAX_NARROWINGS)
+    return [4.0**-narrowing for narrowing in range(narrowings, -1, -1)]

@@ -1,6 +1,5 @@
 """Answers to batches of requests about the history. Every match is an equi-join on tiles."""
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -10,7 +9,7 @@ from cabtrail.functions.clock import HALF_HOUR_MS, MINUTE_MS
 from cabtrail.functions.geo import CITY, Box, distance_m, on_globe
 from cabtrail.functions.tiles import each_between, each_tile, tile_of
 from cabtrail.operators import tracks
-from cabtrail.operators.joins import having_keys, join_nearby
+from cabtrail.operators.joins import having_keys, join_nearby, widening_shares
 from cabtrail.operators.ordered import with_position
 from cabtrail.scratch import stage
 
@@ -20,7 +19,6 @@ _PERIOD_BITS = (22, 27, 32, 63)
 _MAX_PERIODS = 8
 
 _SMALL_CROWD = 500
-_MAX_NARROWINGS = 5
 
 
 def taxis_in_areas(track: DataFrame, requests: DataFrame, box: Box = CITY) -> DataFrame:
@@ -145,8 +143,9 @@ def nearest_vacant(
     by_distance = Window.partitionBy("request_id").orderBy("distance_m", "other_taxi_id")
     waiting = requests.where(F.isnotnull("utc") & on_globe())
     answers = []
-    for narrowing in reversed(range(_narrowings(sightings, radius_m, box, small_crowd) + 1)):
-        reach_m = radius_m / 4**narrowing
+    extent = dict(zip(("utc", "lon", "lat"), (MINUTE_MS, *box.reach_degrees(2 * radius_m))))
+    for share in widening_shares(sightings, extent, small_crowd):
+        reach_m = share * radius_m
         lon_reach, lat_reach = box.reach_degrees(reach_m)
         reach = {"utc": fresh_ms / 2, "lon": lon_reach, "lat": lat_reach}
         found = (
@@ -163,19 +162,10 @@ def nearest_vacant(
                 "distance_m",
             )
         )
-        if narrowing:
+        if share < 1:
             found = stage(found)
             served = found.where(F.col("pos") == k).select("request_id")
             found = found.join(served, "request_id", "left_semi")
             waiting = stage(waiting.join(served, "request_id", "left_anti"))
         answers.append(found)
     return reduce(lambda a, b: a.unionByName(b), answers)
-
-
-def _narrowings(sightings: DataFrame, radius_m: float, box: Box, small_crowd: int) -> int:
-    """How often to quarter the radius until the busiest place and minute holds few taxis."""
-    lon_size, lat_size = box.reach_degrees(2 * radius_m)
-    tiles = tile_of("utc", MINUTE_MS), tile_of("lon", lon_size), tile_of("lat", lat_size)
-    crowd = sightings.groupBy(*tiles).count().agg(F.max("count")).first()[0] or 1
-    # Taxis keep to streets: a quarter of the radius holds between a 4th and a 16th of them.
-    return min(max(math.ceil(math.log(crowd / small_crowd, 8)), 0), _MAX_NARROWINGS)

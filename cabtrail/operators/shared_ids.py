@@ -1,15 +1,13 @@
 """Telling apart the vehicles whose terminals send the same taxi id."""
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtrail.functions.geo import distance_m, real_heading, real_speed_mps, to_plane
 from cabtrail.functions.tiles import each_tile, tile_of
 from cabtrail.operators import tracks
-from cabtrail.operators.graphs import chain_heads
-from cabtrail.operators.joins import join_nearby
+from cabtrail.operators.graphs import chain_heads, greedy_matching
+from cabtrail.operators.joins import join_nearby, widening_shares
 from cabtrail.operators.winners import first_per_key
 from cabtrail.scratch import stage
 
@@ -17,28 +15,33 @@ _FIX = ["taxi_id", "utc", "lon", "lat"]
 
 # A terminal reports every 15 to 60 s, and may miss a report.
 _MIN_STEP_S = 8
+_USUAL_STEP_S = 65
 _MAX_STEP_S = 130
-_TICK_S = 20
+_TICK_S = 40
 # How far a vehicle may be from where it was heading: GPS noise, and a drift for turns and stops.
 _NOISE_M = 50
 _DRIFT_MPS = 14
-# What a second of waiting costs a link, in metres. It keeps links from skipping a fix.
-_WAIT_COST_MPS = 10
+# A link costs its miss in metres, and more for waiting (so that it skips no fix) and for turning.
+_WAIT_COST_MPS = 5
+_TURN_COST_M = 100
+# A terminal keeps its interval to within this many seconds. Breaking it costs at most this much.
+_JITTER_S = 2
+_OFFBEAT_COST_M = 300
 
 _WIDEST_GATE_M = 1_500
-_SMALL_CROWD = 100
-_MAX_NARROWINGS = 4
+_SMALL_CROWD = 40
 
 
-def shared_ids(pings: DataFrame, min_jumps: int = 10, min_share: float = 0.1) -> DataFrame:
-    """The ids whose track so often jumps faster than a taxi drives that it is not one vehicle's."""
+def shared_ids(pings: DataFrame, min_jumps: int = 10, min_share: float = 0.25) -> DataFrame:
+    """The ids whose track, in some time slice, jumps too often to be one vehicle's."""
     steps = tracks.with_next(tracks.track_points(pings), "lon", "lat")
     is_jump = distance_m("", "next_") > F.expr(f"{tracks.MAX_SPEED_MPS} * (next_utc - utc) / 1000")
     return (
-        steps.groupBy("taxi_id")
+        steps.groupBy("taxi_id", tracks.time_slice())
         .agg(F.count_if(is_jump).alias("n_jumps"), F.count("next_utc").alias("n_steps"))
         .where(f"n_jumps >= {min_jumps} AND n_jumps >= {min_share} * n_steps")
         .select("taxi_id")
+        .distinct()
     )
 
 
@@ -58,6 +61,7 @@ def vehicle_tracks(pings: DataFrame) -> DataFrame:
             *to_plane(),
             F.col("seq").alias("node"),
             F.expr("utc / 1000 AS t"),
+            heading.alias("heading"),
             F.coalesce(speed * F.sin(heading), F.lit(0.0)).alias("vx"),
             F.coalesce(speed * F.cos(heading), F.lit(0.0)).alias("vy"),
         )
@@ -73,32 +77,23 @@ def vehicle_tracks(pings: DataFrame) -> DataFrame:
 
 
 def _link(fixes: DataFrame) -> DataFrame:
-    """Edges from fixes to their successors, cheapest first, at most one in and one out per fix.
+    """Edges from fixes to their successors, at most one in and one out per fix.
 
-    Where many vehicles crowd, the search starts with a narrow gate and widens for the loose ends.
+    Where many vehicles crowd, the search starts with short steps and a narrow gate, and widens for
+    the loose ends.
     """
-    tiles = tile_of("t", _TICK_S), *[tile_of(axis, 2 * _WIDEST_GATE_M) for axis in "xy"]
-    crowd = fixes.groupBy("taxi_id", *tiles).count().agg(F.max("count")).first()[0] or 1
-    narrowings = min(max(math.ceil(math.log(crowd / _SMALL_CROWD, 8)), 0), _MAX_NARROWINGS)
+    sizes = {"t": _TICK_S, "x": 2 * _WIDEST_GATE_M, "y": 2 * _WIDEST_GATE_M}
     links = fixes.selectExpr("node AS src", "node AS dst").limit(0)
-    for narrowing in reversed(range(narrowings + 1)):
+    for share in widening_shares(fixes, sizes, _SMALL_CROWD):
         ends = fixes.join(links.selectExpr("src AS node"), "node", "left_anti")
         starts = fixes.join(links.selectExpr("dst AS node"), "node", "left_anti")
-        offers = _offers(ends, starts, _WIDEST_GATE_M / 4**narrowing)
-        while True:
-            rank_out = F.row_number().over(Window.partitionBy("src").orderBy("cost", "dst"))
-            rank_in = F.row_number().over(Window.partitionBy("dst").orderBy("cost", "src"))
-            offers = stage(offers.withColumn("is_mutual", rank_out + rank_in == 2))
-            taken = offers.where("is_mutual").select("src", "dst")
-            links = links.union(taken)
-            for end in ("src", "dst"):
-                offers = offers.join(taken.select(end), end, "left_anti")
-            if offers.isEmpty():
-                break
+        max_step_s = _MAX_STEP_S if share == 1 else _USUAL_STEP_S
+        offers = _favour_rhythm(_offers(ends, starts, share * _WIDEST_GATE_M, max_step_s))
+        links = links.union(greedy_matching(offers))
     return links
 
 
-def _offers(ends: DataFrame, starts: DataFrame, gate_m: float) -> DataFrame:
+def _offers(ends: DataFrame, starts: DataFrame, gate_m: float, max_step_s: int) -> DataFrame:
     """The possible links with their cost. Both fixes are dead-reckoned to a common tick to meet."""
 
     def at_tick(fixes: DataFrame) -> DataFrame:
@@ -106,7 +101,7 @@ def _offers(ends: DataFrame, starts: DataFrame, gate_m: float) -> DataFrame:
             "*", *[f"{axis} + v{axis} * (tick * {_TICK_S} - t) AS tick_{axis}" for axis in "xy"]
         )
 
-    ahead = each_tile(f"t + {_MIN_STEP_S}", f"t + {_MAX_STEP_S}", _TICK_S)
+    ahead = each_tile(f"t + {_MIN_STEP_S}", f"t + {max_step_s}", _TICK_S)
     pairs = join_nearby(
         at_tick(ends.withColumn("tick", ahead)),
         at_tick(starts.withColumn("tick", tile_of("t", _TICK_S))),
@@ -114,11 +109,25 @@ def _offers(ends: DataFrame, starts: DataFrame, gate_m: float) -> DataFrame:
         on=["taxi_id", "tick"],
     )
     miss = ", ".join(f"other_{a} - {a} - (v{a} + other_v{a}) / 2 * step_s" for a in "xy")
+    turn = "(1 - coalesce(cos(other_heading - heading), 0))"
     return (
         pairs.selectExpr("*", "other_t - t AS step_s", f"hypot({miss}) AS miss_m")
-        .where(f"step_s >= {_MIN_STEP_S} AND step_s <= {_MAX_STEP_S}")
+        .where(f"step_s >= {_MIN_STEP_S} AND step_s <= {max_step_s}")
         .where(f"miss_m <= {_NOISE_M} + {_DRIFT_MPS} * step_s")
         .where(f"hypot(other_x - x, other_y - y) < {0.99 * tracks.MAX_SPEED_MPS} * step_s")
-        .withColumn("cost", F.expr(f"miss_m + {_WAIT_COST_MPS} * step_s"))
-        .selectExpr("node AS src", "other_node AS dst", "cost")
+        .withColumn("cost", F.expr(f"miss_m + {_WAIT_COST_MPS} * step_s + {_TURN_COST_M} * {turn}"))
+        .selectExpr("node AS src", "other_node AS dst", "bigint(step_s) AS step_s", "cost")
+    )
+
+
+def _favour_rhythm(offers: DataFrame) -> DataFrame:
+    """Add to each offer's cost that of the best offers with the same interval before and after."""
+    in_step = Window.partitionBy("node").orderBy("step_s").rangeBetween(-_JITTER_S, _JITTER_S)
+    arriving = F.min(F.when(~F.col("leaves"), F.col("cost"))).over(in_step)
+    leaving = F.min(F.when(F.col("leaves"), F.col("cost"))).over(in_step)
+    return (
+        offers.selectExpr("*", "stack(2, src, true, dst, false) AS (node, leaves)")
+        .withColumn("adjoining", F.when(F.col("leaves"), arriving).otherwise(leaving))
+        .groupBy("src", "dst")
+        .agg(F.expr(f"avg(cost + least(adjoining, cost + {_OFFBEAT_COST_M})) AS cost"))
     )

@@ -28,28 +28,19 @@ def zone_index(zones: DataFrame, box: Box = CITY) -> DataFrame:
         """inline(zip_with(ring, concat(slice(ring, 2, size(ring)), slice(ring, 1, 1)),
             (a, b) -> (a.lon AS x1, a.lat AS y1, b.lon AS x2, b.lat AS y2)))""",
     )
-    rows = each_tile(
-        f"greatest(least(y1, y2), double('{box.min_lat}'))",
-        f"least(greatest(y1, y2), double('{box.max_lat}'))",
-        TILE_DEGREES,
-    )
-    columns = each_tile(
-        f"greatest(west, double('{box.min_lon}'))",
-        f"least(east, double('{box.max_lon}'))",
-        TILE_DEGREES,
-    )
+    south = f"greatest(least(y1, y2), {box.min_lat}D)"
+    north = f"least(greatest(y1, y2), {box.max_lat}D)"
+    west, east = f"greatest(west, {box.min_lon}D)", f"least(east, {box.max_lon}D)"
     tiles = (
-        edges.withColumn("tile_y", rows)
+        edges.withColumn("tile_y", each_tile(south, north, TILE_DEGREES))
         .groupBy("zone_id", "tile_y")
         .agg(
             F.expr("collect_list(struct(x1, y1, x2, y2)) AS edges"),
             F.expr("min(least(x1, x2)) AS west"),
             F.expr("max(greatest(x1, x2)) AS east"),
         )
-        .withColumn("tile_x", columns)
-        .withColumn(
-            "edges", F.expr(f"filter(edges, e -> greatest(e.x1, e.x2) >= {_at('tile_x')})")
-        )
+        .withColumn("tile_x", each_tile(west, east, TILE_DEGREES))
+        .withColumn("edges", F.expr(f"filter(edges, e -> greatest(e.x1, e.x2) >= {_at('tile_x')})"))
         .withColumn(
             "on_border", F.expr(f"exists(edges, e -> least(e.x1, e.x2) <= {_at('tile_x + 1')})")
         )

@@ -60,7 +60,7 @@ SIMPLE_POINTS = f"""
         utc, seq
     FROM city"""
 
-BBOX_STRICT = f"SELECT * FROM pings WHERE {IN_STRIP} AND isfinite(lat)"
+BBOX_STRICT = f"SELECT * FROM pings WHERE {IN_STRIP} AND lat < 114.3757"
 
 BBOX_INCLUSIVE = f"SELECT * FROM pings WHERE {IN_CITY}"
 

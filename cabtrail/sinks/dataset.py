@@ -1,6 +1,6 @@
 """Outputs as numbered folders of ordinary Spark writes.
 
-Each write goes to a new folder, ``commit=<number>.<kind>.<tag>``, and counts once Spark has put
+Each write goes to a new folder, ``commit=<number>.<kind>[.<tag>]``, and counts once Spark has put
 its ``_SUCCESS`` marker there. Nothing is changed in place and nothing is deleted, so an interrupted
 write is simply never read. A write whose tag is already there is skipped, which makes a retried
 micro-batch or load harmless. An output has one writer at a time.
@@ -23,7 +23,6 @@ _MAX_LISTED_DAYS = 1_000
 class _Commit(NamedTuple):
     number: int
     kind: str
-    tag: str
     path: str
 
 
@@ -82,22 +81,24 @@ class Dataset:
 
     def generation(self) -> int:
         """A number that every reset raises."""
-        return next((commit.number for commit in self._commits("*.reset.")), 0)
+        return next((commit.number for commit in self._commits("*.reset")), 0)
 
     def folders(self, before: str = "") -> list[str]:
         """The folders that hold the content, oldest first."""
         end = self._number_of(before)
         current = []
         for commit in self._commits():
-            if end is None or commit.number < end:
+            if end is not None and commit.number >= end:
+                continue
+            if commit.kind != "reset":
                 current.append(commit.path)
-                if commit.kind != "append":
-                    break
+            if commit.kind != "append":
+                break
         return current[::-1]
 
     def obsolete_folders(self) -> list[str]:
         """The failed and superseded writes, which may be removed while no job uses the output."""
-        needed = {*self.folders(), *[commit.path for commit in self._commits("*.reset.")]}
+        needed = {*self.folders(), *[commit.path for commit in self._commits("*.reset")]}
         return sorted(attempt.path for attempt in self._attempts() if attempt.path not in needed)
 
     @property
@@ -106,8 +107,8 @@ class Dataset:
 
     def _attempts(self, name: str = "*") -> Iterator[_Commit]:
         for path in files.glob_descending(self.spark, f"{self.path}/commit={name}"):
-            number, kind, tag = path.rpartition("/commit=")[2].split(".")
-            yield _Commit(int(number), kind, tag, path)
+            number, kind, *_ = path.rpartition("/commit=")[2].split(".")
+            yield _Commit(int(number), kind, path)
 
     def _commits(self, name: str = "*") -> Iterator[_Commit]:
         for attempt in self._attempts(name):
@@ -127,6 +128,7 @@ class Dataset:
         if self.has(tag):
             return
         number = next((attempt.number for attempt in self._attempts()), 0) + 1
+        folder = f"commit={number:010d}.{kind}" + (f".{tag}" if tag else "")
         day = [self.day.alias(name) for name in self._partitions]
         rows = rows.select(*self._stored_columns(rows), *day)
         if self.sort_by:
@@ -136,7 +138,7 @@ class Dataset:
             .options(**self.options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self._partitions)
-            .save(f"{self.path}/commit={number:010d}.{kind}.{tag}")
+            .save(f"{self.path}/{folder}")
         )
 
     def _scan(self, folders: list[str], schema: str) -> DataFrame:
@@ -170,29 +172,29 @@ class KeyedTable(Dataset):
 
     def read(self, before: str = "") -> DataFrame:
         """The current rows, or those just before the write tagged ``before``, if there is one."""
-        folders = self.folders(before)
-        rows = self._writes(folders)
+        return self._current(self.folders(before))
+
+    def read_with_action(self) -> DataFrame:
+        """The current rows and what the last upsert did to each: kept, inserted or replaced."""
+        folders, key = self.folders(), list(self.key)
+        earlier = self._current(folders[:-1])
+        kept = earlier.join(self._writes(folders[-1:]), key, "left_anti")
+        known = earlier.select(*key, F.lit("replaced").alias("action")).distinct()
+        written = self._current(folders[-1:]).join(known, key, "left").fillna("inserted", "action")
+        return kept.withColumn("action", F.lit("kept")).unionByName(written)
+
+    def _current(self, folders: list[str]) -> DataFrame:
+        rows = self._writes(folders[-1:])
         if len(folders) > 1:
             # Only the keys of the upserts are joined, so a small upsert shuffles no large base.
             key = [*self._partitions, *self.key]
             newest = self._writes(folders[1:]).groupBy(*key).agg(F.max("commit").alias("commit"))
             same_key = " AND ".join(f"old.{name} = new.{name}" for name in key)
             superseded = F.expr(f"{same_key} AND old.commit < new.commit")
-            rows = rows.alias("old").join(newest.alias("new"), superseded, "left_anti")
+            earlier = self._writes(folders[:-1]).alias("old")
+            rows = rows.union(earlier.join(newest.alias("new"), superseded, "left_anti"))
         return rows.where("NOT deleted").drop("deleted", "commit")
 
-    def read_with_action(self) -> DataFrame:
-        """The current rows and what the last upsert did to each: kept, inserted or replaced."""
-        folders = self.folders()
-        is_new = F.col("commit") == folders[-1].rpartition("/commit=")[2]
-        action = (
-            F.when(F.bool_and(is_new), "inserted")
-            .when(F.bool_or(is_new), "replaced")
-            .otherwise("kept")
-        )
-        actions = self._writes(folders).groupBy(*self.key).agg(action.alias("action"))
-        return self.read().join(actions, list(self.key))
-
     def _stored_columns(self, rows: DataFrame) -> list[Column | str]:
         deleted = "deleted" if "deleted" in rows.columns else F.lit(False).alias("deleted")
         return [*super()._stored_columns(rows), deleted]

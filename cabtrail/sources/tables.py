@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from cabtrail import schemas
 
+_SPREAD = 3
+
 
 def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The Parquet data at ``path``, with the schema of the named input table."""
@@ -17,8 +19,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recorded feed in ``data_dir``, as ``seq`` and ``line``."""
-    return read_table(spark, data_dir, "ping_messages").select("seq", "line")
+    """The recorded feed in ``data_dir``, as ``seq`` and ``line``.
+
+    Lines cost more to parse than to move, so a feed in too few splits is spread over the cores.
+    """
+    messages = read_table(spark, data_dir, "ping_messages").select("seq", "line")
+    n_tasks = _SPREAD * messages.rdd.getNumPartitions()
+    if 0 < n_tasks <= spark.sparkContext.defaultParallelism:
+        return messages.repartition(n_tasks, "seq")
+    return messages
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -23,8 +23,9 @@ from cabtrail.sinks import stores
 from cabtrail.sinks.dataset import Dataset, KeyedTable
 
 TRIGGER_INTERVAL = "10 seconds"
-_BEFORE_ALL = -(2**63)
 MAX_STATE_FOLDERS = 30
+_BEFORE_ALL = -(2**63)
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 @dataclass
@@ -99,6 +100,11 @@ class StreamJob(ABC):
         """The outputs whose reset makes the job start over."""
         return [self.table]
 
+    def reset(self) -> None:
+        """Empty the outputs, so that the next start reads the feed from its earliest message."""
+        for table in self.outputs():
+            table.reset()
+
     def start(self, feed: DataFrame, once: bool = False) -> StreamingQuery:
         """Start or resume the job. With ``once`` it stops when it has caught up with the feed."""
         generation = "generation-" + "-".join(str(table.generation()) for table in self.outputs())
@@ -107,6 +113,9 @@ class StreamJob(ABC):
         was_reset = any(not path.endswith(f"/{generation}") for path in former)
 
         def write_batch(rows: DataFrame, number: int) -> None:
+            # This is the stream's own copy of the session. Without the setting, a cached result
+            # would keep all its shuffle partitions and be written as that many small files.
+            rows.sparkSession.conf.set(_COALESCE_CACHED, "true")
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             tag, starts_over = f"{query_id}-{number}", was_reset and number == 0
             with ExitStack() as clean_up, side_by_side(self.spark) as start:

@@ -73,7 +73,7 @@ class SegmentStream(PingJob):
         if open_from == self._first_open_window(old_front):
             batch.append(waiting, on_time)
             return
-        pending = waiting.read(before=batch.tag).unionByName(on_time)
+        pending = on_time.unionByName(waiting.read(before=batch.tag))
         is_open = F.col("utc") >= open_from
         batch.start(waiting.replace, pending.where(is_open), batch.tag)
         closed = batch.cache(build_segments(pending.where(~is_open), self.shape, self.rules.zone))

@@ -8,6 +8,7 @@ from support import data_dir, tuples
 
 from cabtrail import cli
 from cabtrail.sinks import stores
+from cabtrail.streaming.fleet import ShiftStream
 
 
 @pytest.fixture
@@ -34,6 +35,15 @@ def test_a_stream_can_be_run_reset_and_run_again(spark, paths, tmp_path):
         assert stores.point_archive(spark, paths[-1]).read().count() == n_entries
 
 
+def test_a_counting_stream_that_starts_over_counts_nothing_twice(spark, paths, tmp_path):
+    state = f"{tmp_path}/state"
+    for options in ([], ["--start-over"]):
+        cli.main(["stream", "shifts", *paths, "--state", state, "--once", *options])
+        table = ShiftStream(spark, paths[-1], state).table
+        assert tuples(table.read(), "n_pings") == [(3,)]
+    assert table.generation() > 0
+
+
 def test_a_named_query_is_written_to_a_new_folder(spark, tmp_path):
     cli.main(["query", "first_per_key", "--data", data_dir("sf0.001"), "--output", f"{tmp_path}/r"])
     assert spark.read.parquet(f"{tmp_path}/r").columns[0] == "cell_id"

@@ -45,6 +45,18 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle():
     }
 
 
+def test_greedy_matching_equals_taking_the_edges_one_by_one():
+    rng = random.Random(0)
+    pairs = rng.sample(list(itertools.product(range(30), repeat=2)), 200)
+    edges = sorted((float(rng.randrange(9)), *pair) for pair in pairs)
+    expected = {}
+    for _, src, dst in edges:
+        if dst not in expected.values():
+            expected.setdefault(src, dst)
+    found = graphs.greedy_matching(frame(edges, "cost DOUBLE, src INT, dst INT"))
+    assert tuples(found) == sorted(expected.items())
+
+
 def test_chain_heads():
     edges = frame([*itertools.pairwise(range(99, 0, -1)), (200, 201)], "src INT, dst INT")
     assert dict(tuples(graphs.chain_heads(edges))) == {**dict.fromkeys(range(1, 99), 99), 201: 200}

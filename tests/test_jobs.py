@@ -7,6 +7,7 @@ import struct
 from datetime import datetime, timezone
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from made_up import DAY, MIDNIGHT, SECOND, Ping, avro_datum, avro_long, messages_frame, pings_frame
 from support import data_dir, frame, tuples
@@ -63,6 +64,17 @@ def test_repeating_a_backfill_or_compacting_changes_nothing(spark, output, job,
     assert tuples(stores.quarantine(spark, output, job.__name__).read(), "line") == [("garbage",)]
 
 
+def test_history_is_stored_by_day_in_taxi_and_time_order_and_can_be_rerun(spark, odd_dir, output):
+    pings = read_table(spark, odd_dir, "pings")
+    first, second = (tuples(trajectories.store_history(pings, output)) for _ in range(2))
+    assert first == second
+    files = list(Path(output).glob("daily/*/day=20240228/*.parquet"))
+    assert files
+    for path in files:
+        keys = [(row["traj_id"], row["utc"]) for row in pq.read_table(path).to_pylist()]
+        assert keys == sorted(keys) and all(key.startswith("20240228-") for key, _ in keys)
+
+
 def test_daily_loads_resume_after_a_stop_and_leave_other_days_alone(spark, output, monkeypatch):
     def message(seq: int, arrival_day: int, ping: Ping) -> tuple:
         received = datetime.fromtimestamp((MIDNIGHT + arrival_day * DAY) / SECOND, timezone.utc)
@@ -82,7 +94,7 @@ def test_daily_loads_resume_after_a_stop_and_leave_other_days_alone(spark, outpu
     append = Dataset.append
 
     def stop_before_logging_the_second_load(self, rows, tag=""):
-        if self.path.endswith("daily_loads") and tag.endswith("20240229"):
+        if "/daily_loads/" in self.path and tag.endswith("20240229"):
             raise InterruptedError
         append(self, rows, tag)
 

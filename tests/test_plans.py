@@ -32,7 +32,7 @@ def test_the_box_and_the_column_choice_reach_the_scan(spark, odd_dir, explain):
     ("name", "n_shuffles"),
     [
         ("assign_cells", 0),
-        ("local_time_buckets", 0),
+        ("time_buckets", 0),
         ("first_per_window", 1),
         ("segment_audit", 1),
         ("resample_tracks", 2),
@@ -51,6 +51,13 @@ def test_plans_stay_in_the_jvm_and_shuffle_no_more_than_needed(
     assert plan.count("Exchange hashpartitioning") == n_shuffles
 
 
+def test_a_feed_with_enough_splits_is_parsed_without_a_shuffle(spark, odd_dir, tmp_path, explain):
+    messages = spark.read.parquet(f"{odd_dir}/ping_messages.parquet")
+    in_many_files = messages.repartition(spark.sparkContext.defaultParallelism)
+    in_many_files.write.parquet(f"{tmp_path}/ping_messages.parquet")
+    assert not re.search("Exchange|Python", explain(QUERIES["local_time_buckets"](spark, tmp_path)))
+
+
 def test_a_filtered_feed_splits_each_line_once(spark, odd_dir, explain):
     assert explain(QUERIES["event_time"](spark, odd_dir)).count("split(") == 1
 
@@ -60,7 +67,7 @@ def test_reading_one_day_of_a_store_prunes_every_scan(tmp_path, explain):
         table = backfill_archive(messages_frame([Ping("T", MIDNIGHT)]), str(tmp_path))
     plan = explain(table.read().where("day = '20240228'"))
     filters = re.findall("PartitionFilters: .*", plan)
-    assert len(filters) == 2 and all("20240228" in each for each in filters)
+    assert len(filters) == 3 and all("20240228" in each for each in filters)
 
 
 @pytest.mark.parametrize(

@@ -26,10 +26,13 @@ class Stream:
         self.n_sent = 0
         self.job = job_type(spark, f"{folder}/output", f"{folder}/state", **options)
 
-    def deliver(self, *messages):
+    def send(self, *messages):
         batch = messages_frame(messages).selectExpr(f"seq + {self.n_sent} AS seq", "line")
         self.n_sent += len(messages)
         batch.coalesce(1).write.mode("append").parquet(self.landing)
+
+    def deliver(self, *messages):
+        self.send(*messages)
         return self.resume()
 
     def resume(self):
@@ -105,6 +108,24 @@ def test_changes_and_documents_appear_once_through_crashes_and_compaction(stream
     assert feed.job.documents.read().count() == 5
 
 
+def test_a_running_stream_takes_a_backlog_file_by_file_and_then_waits_for_more(
+    spark, stream, monkeypatch
+):
+    monkeypatch.setattr(base, "TRIGGER_INTERVAL", "100 milliseconds")
+    feed = stream(occupancy.DeltaStream)
+    feed.send(at(0, 1))
+    feed.send(at(1, 3))
+    query = feed.job.start(file_feed(spark, feed.landing, files_per_batch=1))
+    try:
+        query.processAllAvailable()
+        feed.send(at(2, 0))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert feed.stored("seq", "delta") == [(1, 1), (2, 2), (3, -3)]
+    assert len(feed.job.table.folders()) == 3
+
+
 def test_three_outputs_are_in_step_again_after_one_of_them_failed(stream, monkeypatch):
     feed = stream(archive.TrajectoryIndexStream)
     feed.deliver(at(0))
