@@ -38,11 +38,12 @@ def ingest_zero_filled(
     messages: DataFrame, output: str, rules: FeedRules = FeedRules()
 ) -> DataFrame:
     """Write a typed ping table that keeps half-readable lines, filled up with zeros."""
-    parsed = rules.parse(messages)
+    spark, parsed = messages.sparkSession, rules.parse(messages)
     incomplete = parsing.invalid_lines(parsed).where(f"error = '{parsing.BAD_ARITY}'")
-    stores.quarantine(messages.sparkSession, output, "ingest").replace(incomplete)
     table = _typed_pings(messages, output)
-    table.replace(parsing.zero_filled_pings(parsed).where(rules.in_area()))
+    with side_by_side(spark) as start:
+        start(stores.quarantine(spark, output, "ingest").replace, incomplete)
+        start(table.replace, parsing.zero_filled_pings(parsed).where(rules.in_area()))
     return table.read()
 
 

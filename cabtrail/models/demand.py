@@ -4,7 +4,7 @@ A cell's count in one hour is mostly noise. The model starts from the cell's sha
 the city's share of that hour, and moves towards the cell's own count only as that grows large.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.functions import clock, geohash
@@ -37,8 +37,7 @@ def train(pickups: DataFrame, path: str) -> None:
     expected = F.col("in_cell") * F.coalesce("in_hour", F.lit(0)) / n_all
     lift = (F.coalesce("in_slot", F.lit(0)) + _PRIOR_PICKUPS) / (expected + _PRIOR_PICKUPS)
     (
-        total("in_cell", "cell_id")
-        .withColumn("hour_of_day", F.expr("explode(sequence(0, 23))"))
+        _in_every_hour(total("in_cell", "cell_id"))
         .join(total("in_hour", "hour_of_day"), "hour_of_day", "left")
         .join(total("in_slot", *SLOT), SLOT, "left")
         .select(*SLOT, (expected * lift * typical_day / n_all).alias("predicted"))
@@ -46,6 +45,12 @@ def train(pickups: DataFrame, path: str) -> None:
     )
 
 
-def predict(spark: SparkSession, path: str) -> DataFrame:
-    """The ``predicted`` pick-ups per cell and hour of day, by the model saved at ``path``."""
-    return spark.read.schema("cell_id STRING, hour_of_day INT, predicted DOUBLE").parquet(path)
+def predict(cells: DataFrame, path: str) -> DataFrame:
+    """The ``predicted`` pick-ups in each hour of each cell, by the model saved at ``path``."""
+    schema = "cell_id STRING, hour_of_day INT, predicted DOUBLE"
+    rates = cells.sparkSession.read.schema(schema).parquet(path)
+    return _in_every_hour(cells).join(rates, SLOT, "left").fillna(0.0, "predicted")
+
+
+def _in_every_hour(cells: DataFrame) -> DataFrame:
+    return cells.withColumn("hour_of_day", F.expr("explode(sequence(0, 23))"))

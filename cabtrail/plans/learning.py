@@ -23,12 +23,14 @@ def trip_duration_model(spark: SparkSession, data_dir: str, cut: int = CUT_UTC)
 
 def pickup_demand_forecast(spark: SparkSession, data_dir: str, cut: int = CUT_UTC) -> DataFrame:
     """Forecast the next day's pick-ups per cell and hour, beside what happened."""
-    found = stage(pickups(city_pings(spark, data_dir)).select("utc", "lon", "lat"))
-    model = _model_path(spark)
-    demand.train(found.where(F.col("utc") < cut), model)
-    next_day = demand.with_slot(found.where(F.col("utc").between(cut, cut + DAY_MS - 1)))
+    pings, model = city_pings(spark, data_dir), _model_path(spark)
+    # Cut first: a late ping would otherwise be compared with one from the day to be forecast.
+    demand.train(pickups(pings.where(F.col("utc") < cut)), model)
+    found = stage(demand.with_slot(pickups(pings)).select("utc", *demand.SLOT))
+    cells = found.where(F.col("utc") < cut).select("cell_id").distinct()
+    next_day = found.where(F.col("utc").between(cut, cut + DAY_MS - 1))
     return (
-        demand.predict(spark, model)
+        demand.predict(cells, model)
         .join(next_day.groupBy(*demand.SLOT).count(), demand.SLOT, "left")
         .selectExpr(*demand.SLOT, "coalesce(count, 0) AS actual", "predicted")
     )

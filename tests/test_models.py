@@ -59,6 +59,17 @@ def test_the_demand_forecast_beats_repeating_the_day_before(spark, folder):
     assert np.linalg.norm(scored.actual - scored.predicted) < 0.85 * repeating_error
 
 
+def test_a_late_ping_does_not_carry_the_forecast_day_into_training(spark, tmp_path):
+    forecasts = []
+    for passenger in (0, 1):
+        ahead, late = Ping("T", CUT_UTC, passenger=passenger), Ping("T", CUT_UTC - 1, passenger=1)
+        pings = pings_frame([Ping("U", MIDNIGHT, passenger=1), ahead, late])
+        pings.write.parquet(f"{tmp_path}/{passenger}/pings.parquet")
+        forecast = learning.pickup_demand_forecast(spark, f"{tmp_path}/{passenger}")
+        forecasts.append(dict(tuples(forecast, "hour_of_day", "predicted")))
+    assert forecasts[0] == forecasts[1] == dict.fromkeys(range(24), 0) | {0: 1, 23: 1}
+
+
 def test_next_cells_beat_the_most_frequent_successor(spark, folder):
     moves = duck(folder).sql(traffic_sql.CELL_MOVES).df()
     training, later = moves[moves.next_utc < CUT_UTC], moves[moves.utc >= CUT_UTC]
