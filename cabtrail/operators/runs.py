@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cabtrail.functions.geo import distance_m
 from cabtrail.operators.tracks import time_slice
 
+_POINT = ("utc", "lon", "lat")
 _UNFINISHED = "is_first OR is_last"
 
 
@@ -27,14 +28,16 @@ def find_runs(
     """Cut each key's points, which have distinct ``utc``, into runs; return those to ``keep``.
 
     A run has ``first_<c>`` and ``last_<c>`` for ``utc``, ``lon``, ``lat`` and each column in
-    ``carry``; ``n_points``, ``distance_m`` and ``longest_gap_ms``; ``is_first`` and ``is_last``
-    among its key's runs; and on request ``path``, the time and those columns of its points.
+    ``carry``, and for the latter also ``before_<c>`` from the point before it. It has ``n_points``
+    and ``distance_m``, and ``is_first`` and ``is_last`` among its key's runs. On request it lists
+    the time and the ``path`` columns of its points; ``breaks`` should then cut at every long
+    silence, so that a list never outgrows one unbroken stretch of reports.
 
     ``breaks`` is an SQL condition that says whether a new run starts at a point. It sees that point
     as ``first_<c>``, the one before as ``prev_<c>``, and ``gap_ms`` and ``step_m`` between the two.
     ``earlier_runs`` are runs from a former call that these points may continue.
     """
-    ends = ["utc", "lon", "lat", *carry]
+    ends = [*_POINT, *carry]
     single_points = (
         points.withColumn("_part", time_slice())
         .repartition(*keys, "_part")
@@ -42,26 +45,27 @@ def find_runs(
             *keys,
             "_part",
             *[f"{name} AS {end}_{name}" for end in ("first", "last") for name in ends],
+            *[f"NULL AS before_{name}" for name in carry],
             "1L AS n_points",
             "0D AS distance_m",
-            "0L AS longest_gap_ms",
             "true AS is_first",
             "true AS is_last",
             *([f"array(struct(utc, {', '.join(path)})) AS path"] if path else []),
         )
     )
-    in_slices = _join_neighbours(single_points, keys, ends, breaks, f"{_UNFINISHED} OR ({keep})")
+    in_slices = _join_neighbours(single_points, keys, carry, breaks, f"{_UNFINISHED} OR ({keep})")
     if earlier_runs is not None:
         in_slices = in_slices.unionByName(earlier_runs)
     # A finished run gets a part of its own, while a key's unfinished ones share the null part.
     regrouped = in_slices.withColumn("_part", F.expr(f"IF({_UNFINISHED}, NULL, first_utc)"))
-    return _join_neighbours(regrouped, keys, ends, breaks, keep)
+    return _join_neighbours(regrouped, keys, carry, breaks, keep)
 
 
 def _join_neighbours(
-    runs: DataFrame, keys: Sequence[str], ends: Sequence[str], breaks: str, keep: str
+    runs: DataFrame, keys: Sequence[str], carry: Sequence[str], breaks: str, keep: str
 ) -> DataFrame:
     """Within each key and part, join every run to the one before unless ``breaks`` holds."""
+    ends = [*_POINT, *carry]
     window = Window.partitionBy(*keys, "_part").orderBy("first_utc")
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     neighbours = {f"prev_{name}": F.lag(f"last_{name}").over(window) for name in ends}
@@ -70,7 +74,9 @@ def _join_neighbours(
         .withColumns(
             {"gap_ms": F.expr("first_utc - prev_utc"), "step_m": distance_m("prev_", "first_")}
         )
-        .withColumn("starts", F.expr(f"prev_utc IS NULL OR ({breaks})"))
+        # Only a slice's first run is next to the row before it: finished runs are in other parts.
+        .withColumn("starts", F.expr(f"prev_utc IS NULL OR NOT is_first OR ({breaks})"))
+        .withColumns({f"before_{c}": F.expr(f"IF(is_first, prev_{c}, before_{c})") for c in carry})
         .withColumns(
             {"run": F.count_if("starts").over(so_far), "next_starts": F.lead("starts").over(window)}
         )
@@ -86,9 +92,9 @@ def _join_neighbours(
     totals = [
         *[f"min_by(first_{name}, first_utc) AS first_{name}" for name in ends],
         *[f"max_by(last_{name}, first_utc) AS last_{name}" for name in ends],
+        *[f"min_by(before_{name}, first_utc) AS before_{name}" for name in carry],
         "sum(n_points) AS n_points",
         "sum(distance_m + IF(starts, 0, step_m)) AS distance_m",
-        "max(greatest(longest_gap_ms, IF(starts, 0, gap_ms))) AS longest_gap_ms",
         "bool_or(is_first) AS is_first",
         "bool_or(is_last) AS is_last",
     ]

@@ -29,8 +29,8 @@ def passenger_trips(track: DataFrame, path: Sequence[str] = ()) -> DataFrame:
     runs = find_runs(
         track.where("passenger IS NOT NULL"),
         ["taxi_id"],
-        breaks=AFTER_VACANT,
-        keep=f"{IS_TRIP} AND longest_gap_ms <= {MAX_GAP_MS}",
+        breaks=f"{AFTER_VACANT} OR gap_ms > {MAX_GAP_MS}",
+        keep=f"{IS_TRIP} AND coalesce(before_passenger, 0) <= 0",
         carry=["passenger"],
         path=path,
     )
@@ -49,9 +49,8 @@ def search_times(track: DataFrame, cell_length: int = 6) -> DataFrame:
     searches = find_runs(
         track.where("passenger IS NOT NULL"),
         ["taxi_id"],
-        breaks="prev_passenger > 0",
-        keep="NOT is_first AND first_passenger <= 0 AND last_passenger > 0"
-        f" AND longest_gap_ms <= {MAX_GAP_MS}",
+        breaks=f"prev_passenger > 0 OR gap_ms > {MAX_GAP_MS}",
+        keep="before_passenger > 0 AND first_passenger <= 0 AND last_passenger > 0",
         carry=["passenger"],
     ).select(
         geohash.cell(cell_length, "first_lon", "first_lat").alias("cell_id"),

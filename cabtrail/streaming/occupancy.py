@@ -19,7 +19,7 @@ _DELTAS = "seq BIGINT, taxi_id STRING, utc BIGINT, lat DOUBLE, lon DOUBLE, delta
 _RUN = (
     "first_utc BIGINT, first_lon DOUBLE, first_lat DOUBLE, first_passenger INT, "
     "last_utc BIGINT, last_lon DOUBLE, last_lat DOUBLE, last_passenger INT, n_points BIGINT, "
-    "distance_m DOUBLE, longest_gap_ms BIGINT, is_first BOOLEAN, is_last BOOLEAN"
+    "distance_m DOUBLE, before_passenger INT, is_first BOOLEAN, is_last BOOLEAN"
 )
 
 

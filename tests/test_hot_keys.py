@@ -109,6 +109,21 @@ def test_runs_are_joined_across_many_slices():
     assert [i for i, run in enumerate(found) if run.is_first or run.is_last] == [0, len(runs) - 1]
 
 
+def test_runs_equal_a_walk_whatever_lies_between_a_slices_first_and_last_run():
+    rng, pings, expected = random.Random(0), [], []
+    for taxi in map(str, range(20)):
+        values = [rng.randint(0, 2) for _ in range(40)]
+        track = [Ping(taxi, MIDNIGHT + n * 40 * MINUTE, passenger=v) for n, v in enumerate(values)]
+        pings, before = pings + track, None
+        for value, [first, *rest] in itertools.groupby(track, lambda ping: ping.passenger):
+            expected.append((taxi, first.utc, 1 + len(rest), before))
+            before = value
+    found = find_runs(
+        pings_frame(pings), ["taxi_id"], "first_passenger != prev_passenger", carry=["passenger"]
+    )
+    assert tuples(found, "taxi_id", "first_utc", "n_points", "before_passenger") == sorted(expected)
+
+
 def test_a_blocked_join_equals_a_plain_join():
     left = frame([(n % 3 and n % 7, n) for n in range(60)], "key INT, a INT")
     right = frame([(n % 2 and n % 11, n // 2) for n in range(90)], "key INT, b INT")

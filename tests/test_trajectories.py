@@ -45,6 +45,11 @@ def test_a_stay_can_last_for_days():
     assert tuples(stays.stay_points(pings_frame(pings)), "n_points") == [(600,)]
 
 
+def test_a_spike_splits_a_stay_that_fills_its_time_slice():
+    pings = [Ping("T", MIDNIGHT + n * MINUTE, *place(900 * (n == 10), 0)) for n in range(18)]
+    assert tuples(stays.stay_points(pings_frame(pings)), "n_points") == [(7,), (10,)]
+
+
 def recursive_douglas_peucker(points: list[complex], first: int, last: int) -> set[int]:
     def away(index: int) -> float:
         span, offset = points[last] - points[first], points[index] - points[first]
