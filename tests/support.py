@@ -43,7 +43,9 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     for table in schemas.TABLES:
         path = f"{folder}/{table}.parquet"
         files = f"{path}/*.parquet" if os.path.isdir(path) else path
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+        # Parquet's statistics leave out NaN. Trusting them, DuckDB would skip a range check.
+        rows = f"read_parquet('{files}', can_have_nan = true)"
+        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM {rows}")
     return connection
 
 
