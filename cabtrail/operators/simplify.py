@@ -10,16 +10,23 @@ from pyspark.sql import functions as F
 
 from cabtrail.functions.geo import PLANE_X, PLANE_Y
 from cabtrail.functions.text import trajectory_id
+from cabtrail.operators.ordered import with_position
+from cabtrail.scratch import stage
 
 # Tasks then carry this module's code, and executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+MAX_SPAN_POINTS = 500_000
+_SPAN = ["traj_id", "first_pos"]
 
-def simplify_daily(track: DataFrame, tolerance_m: float = 50) -> DataFrame:
+
+def simplify_daily(
+    track: DataFrame, tolerance_m: float = 50, max_span_points: int = MAX_SPAN_POINTS
+) -> DataFrame:
     """The points that keep each daily trajectory within ``tolerance_m`` of all its points.
 
-    ``pos`` is a point's place in the full trajectory. A trajectory has one point per timestamp of
-    one day, 86,400 at the terminals' whole seconds, however many vehicles share its id.
+    ``pos`` is a point's place in the full trajectory. A task simplifies spans of at most
+    ``max_span_points``. For a longer trajectory, the method's first splits are made as Spark jobs.
     """
 
     @F.arrow_udf("array<int>")
@@ -32,13 +39,58 @@ def simplify_daily(track: DataFrame, tolerance_m: float = 50) -> DataFrame:
         places = kept - np.repeat(starts, np.diff(offsets))
         return pa.ListArray.from_arrays(offsets.astype("int32"), places.astype("int32"))
 
-    trajectories = track.groupBy(trajectory_id().alias("traj_id")).agg(
-        F.sort_array(F.collect_list(F.struct("utc", "lon", "lat"))).alias("points")
+    points = track.select(trajectory_id().alias("traj_id"), "utc", "lon", "lat")
+    return (
+        _short_spans(points, tolerance_m, max_span_points)
+        .groupBy(*_SPAN)
+        .agg(F.sort_array(F.collect_list(F.struct("utc", "pos", "lon", "lat"))).alias("points"))
+        .withColumn("places", kept_places("points.lon", "points.lat"))
+        .selectExpr(*_SPAN, "inline(transform(places, i -> (i AS place, points[i] AS p)))")
+        .where("place > 0 OR first_pos = 1")
+        .selectExpr("traj_id", "p.utc", "int(coalesce(p.pos, place + 1)) AS pos", "p.lon", "p.lat")
+    )
+
+
+def _short_spans(points: DataFrame, tolerance_m: float, max_points: int) -> DataFrame:
+    """The points in spans between kept points. Those of a split trajectory carry their ``pos``."""
+    points = points.withColumn("first_pos", F.lit(1))
+    too_long = stage(points.groupBy(*_SPAN).count().where(F.col("count") > max_points))
+    short = points.join(too_long, _SPAN, "left_anti").withColumn("pos", F.lit(None).cast("bigint"))
+    if too_long.isEmpty():
+        return short
+    long = stage(with_position(stage(points.join(too_long, _SPAN, "left_semi")), _SPAN, ["utc"]))
+    while not long.isEmpty():
+        halves = stage(_split_at_farthest(long, tolerance_m))
+        too_long = stage(halves.groupBy(*_SPAN).count().where(F.col("count") > max_points))
+        short = short.unionByName(halves.join(too_long, _SPAN, "left_anti"))
+        long = halves.join(too_long, _SPAN, "left_semi")
+    return short
+
+
+def _split_at_farthest(spans: DataFrame, tolerance_m: float) -> DataFrame:
+    """One step of the method: two spans that share the farthest point, or only the span's ends."""
+    x, y = f"({PLANE_X} * lon)", f"({PLANE_Y} * lat)"
+    chords = spans.groupBy(*_SPAN).agg(
+        F.max("pos").alias("last_pos"),
+        F.expr(f"min_by({x}, pos) AS x_a"),
+        F.expr(f"min_by({y}, pos) AS y_a"),
+        F.expr(f"max_by({x}, pos) - min_by({x}, pos) AS dx"),
+        F.expr(f"max_by({y}, pos) - min_by({y}, pos) AS dy"),
+    )
+    along = f"try_divide(({x} - x_a) * dx + ({y} - y_a) * dy, dx * dx + dy * dy)"
+    measured = spans.join(stage(chords), _SPAN).selectExpr(
+        "*",
+        f"least(greatest({along}, 0), 1) AS along",
+        f"hypot({x} - (x_a + along * dx), {y} - (y_a + along * dy)) AS away",
     )
+    farthest = f"IF(max(away) > {tolerance_m}, max_by(pos, struct(away, -pos)), NULL) AS split"
+    own_spans = """CASE WHEN pos = split THEN array(first_pos, split)
+        WHEN pos > split THEN array(split) ELSE array(first_pos) END"""
     return (
-        trajectories.withColumn("places", kept_places("points.lon", "points.lat"))
-        .selectExpr("traj_id", "inline(transform(places, i -> (i + 1 AS pos, points[i] AS point)))")
-        .select("traj_id", "point.utc", "pos", "point.lon", "point.lat")
+        measured.join(stage(measured.groupBy(*_SPAN).agg(F.expr(farthest))), _SPAN)
+        .where("split IS NOT NULL OR pos IN (first_pos, last_pos)")
+        .withColumn("first_pos", F.explode(F.expr(own_spans)))
+        .select(spans.columns)
     )
 
 

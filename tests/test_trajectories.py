@@ -71,6 +71,15 @@ def test_simplification_equals_the_recursive_method(spark, odd_dir):
     assert tuples(trajectories.simplify_trajectories(spark, odd_dir)) == sorted(expected)
 
 
+def test_splitting_long_trajectories_across_tasks_keeps_the_same_points():
+    rng = random.Random(0)
+    straight = [Ping("line", MIDNIGHT + n, *place(n, n % 2)) for n in range(70)]
+    loop = [Ping("loop", MIDNIGHT + n, *place(200 * (20 <= n < 45), 0)) for n in range(60)]
+    pings = pings_frame([*straight, *loop, *grid_drive("T", rng, MIDNIGHT), Ping("", MIDNIGHT)])
+    split = simplify.simplify_daily(pings, max_span_points=30)
+    assert tuples(split) == tuples(simplify.simplify_daily(pings))
+
+
 def test_simplification_of_a_lone_point_a_loop_and_a_tie():
     loop = [Ping("L", MIDNIGHT + n, *place(east, 0)) for n, east in enumerate([0, 200, 200, 0])]
     kept = simplify.simplify_daily(pings_frame([Ping("A", MIDNIGHT), *loop]))
