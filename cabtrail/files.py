@@ -26,6 +26,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all that it holds. Callers pass only folders that this run made."""
+    file_system, folder = _resolve(spark, path)
+    file_system.delete(folder, True)
+    file_system.cancelDeleteOnExit(folder)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Make a folder that does not exist yet and have it removed when the application ends."""
     file_system, folder = _resolve(spark, path)

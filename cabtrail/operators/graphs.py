@@ -1,7 +1,8 @@
 """Iterative algorithms over tables of edges from ``src`` to ``dst``.
 
 Every step is a join and an aggregation. A few steps run as one job, and its result is staged in
-the shared folder, so a lost executor costs one job's work and plans stay short.
+the shared folder, so a lost executor costs one job's work and plans stay short. Each result is
+deleted as soon as the next one is complete.
 """
 
 import math
@@ -10,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabtrail.scratch import stage
+from cabtrail.scratch import release, restage, stage
 
 _STEPS_PER_JOB = 6
 _MAX_SHORTCUT_PATHS = 1_500_000
@@ -28,13 +29,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not _are_stars(links):
         # Large star: each node hands its higher neighbours over to its lowest one.
         lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-        links = links.join(lowest, "low", "left").selectExpr("high", "least(low, lowest) AS low")
+        moved = links.join(lowest, "low", "left").selectExpr("high", "least(low, lowest) AS low")
         # Small star: each node hands itself and its other lower neighbours over to its lowest.
-        links = stage(
-            links.join(_lowest_neighbours(links), "high")
-            .selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
-            .distinct()
+        moved = moved.join(_lowest_neighbours(moved), "high").selectExpr(
+            "IF(low = lowest, high, low) AS high", "lowest AS low"
         )
+        links = restage(moved.distinct(), links)
     return links.selectExpr("high AS node", "low AS component")
 
 
@@ -61,12 +61,12 @@ def chain_heads(edges: DataFrame) -> DataFrame:
     """
     pointers = stage(edges.selectExpr("dst AS node", "src AS head", "false AS is_final"))
     while not pointers.where("NOT is_final").isEmpty():
-        onward = pointers.selectExpr("node AS head", "head AS further")
+        moved, onward = pointers, pointers.selectExpr("node AS head", "head AS further")
         for _ in range(3):
-            pointers = pointers.join(onward, "head", "left").selectExpr(
+            moved = moved.join(onward, "head", "left").selectExpr(
                 "node", "coalesce(further, head) AS head", "further IS NULL AS is_final"
             )
-        pointers = stage(pointers)
+        pointers = restage(moved, pointers)
     return pointers.drop("is_final")
 
 
@@ -79,6 +79,7 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     links, _ = _shortcuts(with_loops.distinct(), "min(a.value + b.value)")
     reached = sources.selectExpr("source", "source AS node", "0D AS total", "true AS improved")
     while True:
+        before = reached
         for _ in range(_STEPS_PER_JOB):
             reached = (
                 reached.join(links, F.expr("node = src AND (improved OR src = dst)"))
@@ -89,8 +90,9 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
                 )
                 .selectExpr("source", "node", "total", "NOT total <=> former AS improved")
             )
-        reached = stage(reached)
+        reached = restage(reached, before)
         if reached.where("improved").isEmpty():
+            release(links)
             return reached.drop("improved")
 
 
@@ -106,13 +108,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
         " AS (src, dst, value)"
     )
     links, hops = _shortcuts(flows.distinct(), "sum(a.value * b.value)")
-    ranks = links.where("src = ''").selectExpr("dst AS node", "value AS y")
+    ranks = staged = links.where("src = ''").selectExpr("dst AS node", "value AS y")
     for step in range(1, math.ceil(math.log(tolerance, damping) / hops)):
         if step % _STEPS_PER_JOB == 0:
-            ranks = stage(ranks)
+            ranks = staged = restage(ranks, staged)
         inflows = ranks.join(links, F.expr("node = src")).groupBy(F.col("dst").alias("node"))
         ranks = inflows.agg(F.expr("sum(y * value) AS y"))
-    ranks = stage(ranks.where("node != ''"))
+    ranks = restage(ranks.where("node != ''"), staged, links)
     total = ranks.agg(F.sum("y")).first()[0]
     return ranks.select("node", (F.col("y") / total).alias("score"))
 
@@ -126,8 +128,8 @@ def _shortcuts(edges: DataFrame, join_values: str) -> tuple[DataFrame, int]:
     edges, hops = stage(edges), 1
     while hops < 16 and _count_two_hop_paths(edges) <= _MAX_SHORTCUT_PATHS:
         paths = edges.alias("a").join(edges.alias("b"), F.expr("a.dst = b.src"))
-        edges = stage(paths.groupBy("a.src", "b.dst").agg(F.expr(join_values).alias("value")))
-        hops *= 2
+        longer = paths.groupBy("a.src", "b.dst").agg(F.expr(join_values).alias("value"))
+        edges, hops = restage(longer, edges), 2 * hops
     return edges, hops
 
 

@@ -10,9 +10,19 @@ from cabtrail.functions.tiles import each_between, each_tile, tile_of
 from cabtrail.scratch import stage
 
 BLOCK_ROWS = 1_000
+MAX_BROADCAST_ROWS = 500_000
 _MAX_NARROWINGS = 5
 
 
+def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a staged table of narrow rows as the side of a join that is hashed.
+
+    It is broadcast if it has at most ``max_rows``. If not, both sides are shuffled, but the other,
+    wide one is spared the sort.
+    """
+    return rows.hint("broadcast" if rows.count() <= max_rows else "shuffle_hash")
+
+
 def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` occur in ``others``.
 

@@ -2,13 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabtrail.files import make_temporary_folder
+from cabtrail.files import make_temporary_folder, remove_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_staged_in_block: ContextVar[list[DataFrame]] = ContextVar("staged_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -37,6 +44,35 @@ def stage(rows: DataFrame) -> DataFrame:
     size, so it broadcasts the table only when it is below the session's threshold.
     """
     spark = rows.sparkSession
-    path = f"{new_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = new_folder(spark)
+    rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folder_of[table] = folder
+    _staged_in_block.get([]).append(table)
+    return table
+
+
+def restage(rows: DataFrame, *spent: DataFrame) -> DataFrame:
+    """Stage ``rows``, then release the tables that were needed only to compute them."""
+    table = stage(rows)
+    release(*spent)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``stage`` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if table in _folder_of:
+            remove_folder(table.sparkSession, _folder_of.pop(table))
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Release every table that the block stages when it ends."""
+    tables = []
+    outer = _staged_in_block.set(tables)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(outer)
+        release(*tables)
