@@ -1,0 +1,159 @@
+"""Finding credentials in texts by linking their parts.
+
+Some patterns are strong enough to be reported wherever they match. A short password, a user name
+or a host means little alone, so these weak candidates are reported only beside a complementary
+part: a secret beside an identifier or an endpoint, and the other way round. "Beside" is an interval
+join within a scope, which is a paragraph or a ``[section]``. Only offsets are shuffled, never the
+secrets, and no Python runs on executors.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from cabtrail.functions.tiles import each_tile
+from cabtrail.llm.documents import document_key, let, with_results
+from cabtrail.scratch import restage, stage
+
+SPANS = "array<struct<kind: string, start: bigint, end: bigint, linked_with: array<string>>>"
+
+
+class Kind(NamedTuple):
+    """What to look for. The span is the pattern's only group, which must end the match."""
+
+    name: str
+    role: str
+    is_strong: bool
+    pattern: str
+    min_length: int = 1
+
+
+_IS = r"""["']?\x20*[:=]\x20*["']?"""
+_VALUE = r"""([^\s"',;&]+)"""
+_SECRET_WORDS = "password|passwd|secret|token|api_?key"
+_URL_USER, _URL_PASSWORD = r"[^\s:/@]{1,128}", r"[^\s/@]{1,256}"
+_BEFORE_HOST = (
+    f"://(?:{_URL_USER}(?::{_URL_PASSWORD})?@)?"
+    f"|(?:host(?:name)?|server|endpoint){_IS}(?![a-z]{{1,16}}://)"
+)
+# Exactly 40 characters of base 64, with both cases and something that is no letter.
+_BARE_KEY = (
+    "(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=]))"
+    "(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])(?=[A-Za-z]*[0-9+/])(.{40})"
+)
+
+# Spans that start at the same place are listed in this order.
+KINDS = (
+    Kind("assign", "secret", True, f"(?i)(?:{_SECRET_WORDS}){_IS}([A-Za-z0-9+/_.=-]+)", 12),
+    Kind("access", "identifier", True, "(AKIA[A-Z0-9]{14,})"),
+    Kind("hex", "unknown", True, "([0-9a-f]{16,})"),
+    Kind("password", "secret", False, f"(?i)(?:{_SECRET_WORDS}|pwd|_key){_IS}{_VALUE}", 4),
+    Kind("password", "secret", False, f"://{_URL_USER}:({_URL_PASSWORD})(?=@)"),
+    Kind("key", "secret", False, _BARE_KEY),
+    Kind("user", "identifier", False, f"(?i)(?:user_?(?:name|id)?|login|client_?id){_IS}{_VALUE}"),
+    Kind("user", "identifier", False, f"://({_URL_USER})(?=:{_URL_PASSWORD}@)"),
+    Kind("endpoint", "endpoint", False, rf"(?i)(?:{_BEFORE_HOST})(\w[\w.-]*\w(?::\d{{1,5}})?)"),
+    Kind("scope", "scope", False, r"(\n[\x20\t\r]*\n|\n(?=\[))"),
+)
+STRONG_KINDS = tuple(kind.name for kind in KINDS if kind.is_strong)
+
+
+def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
+    """Every row of ``docs`` with ``spans``, the credentials in its whole text, by start.
+
+    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and the kinds of the
+    complementary parts that it is ``linked_with``: those in its scope with at most ``reach``
+    characters between. Matches of one pattern never overlap; those of different patterns may, but
+    a weak one is left out where an earlier kind starts too. Null and empty texts have no spans.
+    Null and repeated ids make no difference, and an empty table gives an empty one.
+    """
+    parts = stage(_parts(docs))
+    span = F.struct("start", "index", "kind", "end", "linked_with")
+    reported = _with_partners(parts, reach).where("is_strong OR size(linked_with) > 0")
+    found = reported.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    found = found.selectExpr(
+        "key", "transform(spans, s -> struct(s.kind, s.start, s.end, s.linked_with)) AS spans"
+    )
+    return with_results(
+        docs,
+        restage(found, parts),
+        lambda result: {"spans": F.coalesce(result["spans"], F.array().cast(SPANS))},
+    )
+
+
+def _parts(docs: DataFrame) -> DataFrame:
+    """All candidates, each with its offsets and the number of its scope."""
+
+    def of_kind(field: str) -> Column:
+        return F.lit([getattr(kind, field) for kind in KINDS])[F.col("index")]
+
+    # The other kinds matter only beside one of these, so most texts need not be searched for them.
+    leading = [kind for kind in KINDS if kind.is_strong or kind.role == "secret"]
+    others = [_matches(kind) for kind in KINDS if kind not in leading]
+    matches = let(
+        F.concat(*map(_matches, leading)),
+        lambda found: F.when(F.size(found) > 0, F.concat(found, *others)),
+    )
+    along_text = Window.partitionBy("key").orderBy("start", "index")
+    return (
+        docs.select(document_key().alias("key"), "text")
+        .select("key", F.inline(matches))
+        .distinct()
+        .repartition("key")
+        .withColumn("end", F.sum("step").over(Window.partitionBy("key", "index").orderBy("number")))
+        .where(F.col("length") >= of_kind("min_length"))
+        .selectExpr("key", "index", "end - length AS start", "end")
+        .select(
+            "*",
+            of_kind("name").alias("kind"),
+            of_kind("role").alias("role"),
+            of_kind("is_strong").alias("is_strong"),
+            F.count_if(of_kind("role") == "scope").over(along_text).alias("scope"),
+            F.lag("start").over(along_text).alias("previous_start"),
+        )
+        .where("role != 'scope' AND (is_strong OR NOT start <=> previous_start)")
+        .drop("previous_start")
+    )
+
+
+def _matches(kind: Kind) -> Column:
+    """For each match, its group's ``length`` and the ``step`` from the last match's end to its own.
+
+    Spark has no function for the offsets of all matches, but splitting gives the gaps between them.
+    """
+    pattern = F.lit(kind.pattern)
+    pieces = F.arrays_zip(
+        F.split("text", pattern).alias("gap"),
+        F.regexp_extract_all("text", pattern, 0).alias("match"),
+        F.regexp_extract_all("text", pattern, 1).alias("group"),
+    )
+
+    def measure(piece: Column, number: Column) -> Column:
+        return F.struct(
+            F.lit(KINDS.index(kind)).alias("index"),
+            number.alias("number"),
+            (F.length(piece["gap"]) + F.length(piece["match"])).alias("step"),
+            F.length(piece["group"]).alias("length"),
+        )
+
+    return F.when(F.rlike("text", pattern), F.transform(pieces, measure)).otherwise(F.array())
+
+
+def _with_partners(parts: DataFrame, reach: int) -> DataFrame:
+    """Add ``linked_with``. Parts meet in tiles of text, which can hold only a few of each kind."""
+    tile_chars = 2 * reach + 1
+    around = parts.withColumn("tile", each_tile(f"start - {reach}", f"end + {reach}", tile_chars))
+    others = parts.where("role != 'unknown'")
+    others = others.withColumn("tile", each_tile("start", "end", tile_chars))
+    others = others.toDF(*[f"other_{name}" for name in others.columns])
+    completes = F.expr(
+        "key = other_key AND scope = other_scope AND tile = other_tile"
+        f" AND other_start <= end + {reach} AND start <= other_end + {reach}"
+        " AND role != 'unknown' AND (role = 'secret') != (other_role = 'secret')"
+    )
+    return (
+        around.join(others, completes, "left")
+        .groupBy(*parts.columns)
+        .agg(F.sort_array(F.collect_set("other_kind")).alias("linked_with"))
+    )
