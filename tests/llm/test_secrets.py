@@ -1,0 +1,91 @@
+"""Secret scans. Every credential, name and host in here is made up for the tests."""
+
+import hashlib
+import random
+import re
+
+from corpus_support import ODD_TEXTS, assert_clashes_kept, assert_no_python, documents, sample_rows
+from support import data_dir
+
+from cabtrail.llm import queries
+from cabtrail.llm.secrets import STRONG_KINDS, find_secrets
+
+ACCESS = "AKIA" + "MADEUP0123456789"
+KEY = "madeUp/Key+" + "Z9" * 14 + "z"
+ASSIGN = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+PLAIN_RULES = [
+    (re.compile(ASSIGN, re.IGNORECASE | re.ASCII), 2, 12),
+    (re.compile("AKIA[A-Z0-9]+"), 0, 18),
+    (re.compile("[0-9a-f]+"), 0, 16),
+]
+
+
+def strong_spans(text: str | None) -> list[tuple]:
+    found = [
+        (match.start(group), index, match.end(group))
+        for index, (pattern, group, least) in enumerate(PLAIN_RULES)
+        for match in pattern.finditer(text or "")
+        if len(match[group]) >= least
+    ]
+    return [(STRONG_KINDS[index], start, end) for start, index, end in sorted(found)]
+
+
+def test_strong_spans_equal_plain_matching():
+    rng = random.Random(2)
+    bits = ["Token", "API_KEY", "passwd", "ſecret", "=", ": ", '"', " ", "\n", "\n\n", "\U0001f600"]
+    bits += ["é", "AKIA", "ABCDEFG", "0123abcd", "0123456789ab", "x", "token=", "user=", "://"]
+    texts = ["".join(rng.choices(bits, k=rng.randint(1, 80))) for _ in range(300)]
+    texts += [*ODD_TEXTS, "token=token: abcdefghijklm", "f" * 15, "f" * 16, "f" * 300_000]
+    texts.append("filler " * 100_000 + f"{ACCESS} " * 3_000)
+    rows = [*enumerate(texts), (None, ACCESS), (None, ACCESS), (0, f" {ACCESS}")]
+    result = find_secrets(documents(rows))
+    found = result.select("text", "spans").collect()
+    assert len(found) == len(rows)
+    for text, spans in found:
+        assert [span[:3] for span in spans if span.kind in STRONG_KINDS] == strong_spans(text)
+    assert_clashes_kept(result)
+    assert_no_python(result)
+
+
+def test_weak_parts_are_reported_only_beside_a_complementary_part():
+    both = [("user", "ann"), ("password", "tulip7")]
+    expected = {
+        "password = tulip7": [],
+        "user: ann, see https://db.example.org": [],
+        KEY: [],
+        "pwd=tulip7 secret=daisy8": [],
+        "user: ann\npassword = tulip7": both,
+        "user: ann\n \npassword = tulip7": [],
+        "[one]\nuser=ann\n[two]\npassword=tulip7": [],
+        f"user=ann{' ' * 296}pwd=tulip7": both,
+        f"user=ann{' ' * 297}pwd=tulip7": [],
+        f"\U0001f600 {ACCESS} {KEY}": [("access", ACCESS), ("key", KEY)],
+        "db://ann:tulip7@db.example.org:5432/x": [*both, ("endpoint", "db.example.org:5432")],
+        "host=a.test token=madeUpTokenValue": [
+            ("endpoint", "a.test"),
+            ("assign", "madeUpTokenValue"),
+        ],
+        "https://a.test/commit/0123456789abcdef": [("hex", "0123456789abcdef")],
+    }
+    found = dict(find_secrets(documents(enumerate(expected))).select("text", "spans").collect())
+    assert {
+        text: [(span.kind, text[span.start : span.end]) for span in spans]
+        for text, spans in found.items()
+    } == expected
+    links = [span.linked_with for span in found["db://ann:tulip7@db.example.org:5432/x"]]
+    assert links == [["password"], ["endpoint", "user"], ["password"]]
+
+
+def test_an_empty_table_gives_nothing():
+    assert find_secrets(documents([])).collect() == []
+
+
+def test_digests_of_the_sample(spark):
+    found = {row.doc_id: row for row in queries.secret_spans(spark, data_dir("sf0.01")).collect()}
+    for doc in sample_rows("sf0.01", "documents"):
+        spans, row = strong_spans(doc["text"]), found[doc["doc_id"]]
+        listed = ",".join(":".join(map(str, span)) for span in spans)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert all(row[f"n_{kind}"] == listed.count(kind) for kind in STRONG_KINDS)
+        assert set(listed.split(",")) <= {"", *row.spans.split(",")}
+    assert sum(row.n_assign for row in found.values()) > 0
