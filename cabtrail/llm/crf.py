@@ -41,7 +41,7 @@ class Crf:
 
 
 def fit_crf(
-    tagged: Iterable[tuple[Chain, np.ndarray]], epochs: int, l1: float = 0.5, l2: float = 0.1
+    tagged: Iterable[tuple[Chain, np.ndarray]], epochs: int, l1: float = 0.1, l2: float = 1.0
 ) -> Crf:
     """Maximise the conditional likelihood of the chains' tags, taking one step for each chain."""
     batches = []

@@ -1,14 +1,15 @@
 """Toxic spans and document scores from a conditional random field over a text's tokens.
 
-Labels say only which documents are toxic, so the tokens are labelled first: a noisy-or model finds
-the words and stems that explain those labels, and their occurrences in toxic documents are tagged.
+Labels say only which documents are toxic, so the tokens are labelled first: a significance test
+finds the words and stems that mark those documents, and their occurrences in them are tagged.
 The field learns these tags from each token's spelling and neighbours. Its forward-backward
-marginals give the offending offsets, and a logistic curve over their peak, sum and density gives
-the score. The model has a fixed size. Applying it is one pass over whole texts, without a shuffle.
+marginals give the offending offsets, and a logistic curve over their sum and density gives the
+score. The model has a fixed size. Applying it is one pass over whole texts, without a shuffle.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,10 @@ RESULT = "score DOUBLE, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT, peak: DOU
 
 _CHUNK_BYTES = 1 << 18
 _BATCH_BYTES = 1 << 17
-_STEM_CHARS = 5
+_STEM_CHARS = (3, 5, 7)
 _BASE, _ODD_MIXER = 0x100000001B3, np.uint64(0x9E3779B97F4A7C15)
-# A cue is tagged if its presence alone makes a document toxic with this probability.
-_MIN_CUE_STRENGTH = 0.3
-_CUE_ROUNDS = 30
+_MIN_ODDS_RATIO, _MIN_LOG_LIKELIHOOD_RATIO = 5, 6
+_SKETCH_SIZE = 16
 
 
 class _Tokens:
@@ -48,15 +48,21 @@ class _Tokens:
         self._words = self._hashes(self._starts, self._ends)
 
     def cues(self) -> np.ndarray:
-        """Two hashes for each token: of the whole word and of its stem."""
-        return np.stack([self._words, self._prefixes(_STEM_CHARS) * _ODD_MIXER])
+        """For each token, the hashes of the whole word and of its stems."""
+        return np.stack([self._words, *(self._prefixes(chars) + chars for chars in _STEM_CHARS)])
+
+    def phrases(self) -> np.ndarray:
+        """For each token, a hash of it and the three before."""
+        hashes = self._words
+        for _ in range(3):
+            hashes = (np.roll(hashes, 1) + self._words) * _ODD_MIXER
+        return hashes
 
     def chain(self) -> Chain:
-        """Each token's features: itself, three prefixes, a suffix, and the words beside it."""
+        """Each token's features: itself, its stems, its ending, and the words beside it."""
         follows = np.diff(self.owner, prepend=-1) == 0
         features = [
-            self._words,
-            *map(self._prefixes, (_STEM_CHARS - 2, _STEM_CHARS, _STEM_CHARS + 2)),
+            *self.cues(),
             self._hashes(np.maximum(self._ends - 4, self._starts), self._ends),
             np.roll(self._words, 1) * follows,
             np.roll(self._words * follows, -1),
@@ -79,15 +85,13 @@ class _Tokens:
         return as_lists(spans, np.bincount(self.owner[first], minlength=len(self.sizes)))
 
     def evidence(self, marginals: np.ndarray) -> np.ndarray:
-        """For each text: 1, its highest marginal, and how many and how dense its toxic tokens are.
+        """For each text: a constant, and how many and how dense its toxic tokens are.
 
         The marginals are squared, so that the faint ones of a very long text do not add up.
         """
-        peak = np.zeros(len(self.sizes))
-        np.maximum.at(peak, self.owner, marginals)
         mass = np.bincount(self.owner, marginals**2, len(self.sizes))
         density = 100 * mass / (self.sizes + 50)
-        return np.column_stack([np.ones(len(peak)), peak, np.log1p(mass), np.log1p(density)])
+        return np.column_stack([np.ones(len(mass)), np.log1p(mass), np.log1p(density)])
 
     def _prefixes(self, n_chars: int) -> np.ndarray:
         return self._hashes(self._starts, np.minimum(self._starts + n_chars, self._ends))
@@ -142,7 +146,7 @@ def fit_toxicity_model(
     field = fit_crf((tagged(*batch) for batch in batches()), epochs)
     evidence = [tokens.evidence(field.marginals(tokens.chain())) for tokens, _ in batches()]
     weights = (sample.counts / np.bincount(sample.targets))[sample.targets]
-    curve = _fit_curve(np.concatenate([np.empty((0, 4)), *evidence]), is_toxic, weights)
+    curve = _fit_curve(np.concatenate([np.empty((0, 3)), *evidence]), is_toxic, weights)
     return ToxicityModel(alphabet, field, curve)
 
 
@@ -158,32 +162,32 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _telling_cues(batches: Iterator[tuple[_Tokens, np.ndarray]]) -> np.ndarray:
-    """The words and stems that explain the toxic marks, by expectation maximisation of a noisy-or.
+    """The words and stems that toxic texts hold far more often than clean ones, and not by chance.
 
-    The cues of a toxic text share the blame for it, so those that merely accompany a strong cue, as
-    all words of a much-copied text do, stay weak.
+    Near copies count once, or every rare word of a much-copied toxic text would seem telling.
     """
     of_texts = {False: [np.empty(0, np.uint64)], True: [np.empty(0, np.uint64)]}
+    seen_phrases = set()
     for tokens, is_toxic in batches:
-        for own, mark in zip(np.split(tokens.cues(), np.cumsum(tokens.sizes), axis=1), is_toxic):
-            own = np.sort(own, axis=None)
-            of_texts[mark].append(own[run_starts(own)])
-    in_clean = np.sort(np.concatenate(of_texts.pop(False)))
-    in_toxic = np.concatenate(of_texts[True])
+        cues, phrases = tokens.cues(), tokens.phrases()
+        for mark, (start, end) in zip(is_toxic, pairwise(offsets(tokens.sizes))):
+            sketch = set(_distinct(phrases[start:end])[:_SKETCH_SIZE].tolist())
+            if len(sketch & seen_phrases) <= len(sketch) / 2:
+                of_texts[mark].append(_distinct(cues[:, start:end]))
+            seen_phrases |= sketch
+    in_clean, in_toxic = (np.sort(np.concatenate(of_texts.pop(mark))) for mark in (False, True))
     cues, n_toxic = np.unique(in_toxic, return_counts=True)
     n_clean = np.searchsorted(in_clean, cues, "right") - np.searchsorted(in_clean, cues, "left")
-    # Two imagined clean texts keep a cue that was seen once or twice from looking certain.
-    n_texts = n_toxic + n_clean + 2
-    is_candidate = (n_toxic > 1) & (n_toxic >= _MIN_CUE_STRENGTH * n_texts)
-    cue = np.searchsorted(cues, in_toxic)
-    text = owners(np.array([len(own) for own in of_texts[True]]))[is_candidate[cue]]
-    cue = cue[is_candidate[cue]]
-    # Starting the purest cues far ahead keeps common words from taking the blame early on.
-    strength = 0.1 * (n_toxic / n_texts) ** 8
-    for _ in range(_CUE_ROUNDS):
-        explained = 1 - 0.99 * np.exp(np.bincount(text, np.log1p(-strength)[cue]))
-        strength = np.bincount(cue, strength[cue] / explained[text], len(cues)) / n_texts
-    return cues[strength >= _MIN_CUE_STRENGTH]
+    usual = (len(in_toxic) + 1) / (len(in_toxic) + len(in_clean) + 2)
+    share = (n_toxic + usual) / (n_toxic + n_clean + 1)
+    if_toxic, if_clean = np.log(share / usual), np.log((1 - share) / (1 - usual))
+    is_significant = n_toxic * if_toxic + n_clean * if_clean >= _MIN_LOG_LIKELIHOOD_RATIO
+    return cues[is_significant & (if_toxic - if_clean >= np.log(_MIN_ODDS_RATIO))]
+
+
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    hashes = np.sort(hashes, axis=None)
+    return hashes[run_starts(hashes)]
 
 
 def _fit_curve(evidence: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
