@@ -45,12 +45,13 @@ def greedy_matching(edges: DataFrame) -> DataFrame:
     """
     rank_out = F.row_number().over(Window.partitionBy("src").orderBy("cost", "dst"))
     rank_in = F.row_number().over(Window.partitionBy("dst").orderBy("cost", "src"))
-    matched = []
+    matched, ranked = [], edges.select("*")
     while not matched or not edges.isEmpty():
-        edges = stage(edges.withColumn("is_mutual", rank_out + rank_in == 2))
-        matched.append(edges.where("is_mutual").select("src", "dst"))
+        edges = ranked = restage(edges.withColumn("is_mutual", rank_out + rank_in == 2), ranked)
+        matched.append(stage(ranked.where("is_mutual").select("src", "dst")))
         for end in ("src", "dst"):
             edges = edges.join(matched[-1].select(end), end, "left_anti")
+    release(ranked)
     return reduce(lambda a, b: a.union(b), matched)
 
 

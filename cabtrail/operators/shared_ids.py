@@ -7,7 +7,7 @@ from cabtrail.functions.geo import distance_m, real_heading, real_speed_mps, to_
 from cabtrail.functions.tiles import each_tile, tile_of
 from cabtrail.operators import tracks
 from cabtrail.operators.graphs import chain_heads, greedy_matching
-from cabtrail.operators.joins import join_nearby, widening_shares
+from cabtrail.operators.joins import join_nearby
 from cabtrail.operators.winners import first_per_key
 from cabtrail.scratch import stage
 
@@ -28,8 +28,8 @@ _TURN_COST_M = 100
 _JITTER_S = 2
 _OFFBEAT_COST_M = 300
 
-_WIDEST_GATE_M = 1_500
-_SMALL_CROWD = 40
+# The gate and the longest step of each pass.
+_PASSES = ((100, _USUAL_STEP_S), (400, _USUAL_STEP_S), (1_500, _MAX_STEP_S))
 
 
 def shared_ids(pings: DataFrame, min_jumps: int = 10, min_share: float = 0.25) -> DataFrame:
@@ -79,16 +79,14 @@ def vehicle_tracks(pings: DataFrame) -> DataFrame:
 def _link(fixes: DataFrame) -> DataFrame:
     """Edges from fixes to their successors, at most one in and one out per fix.
 
-    Where many vehicles crowd, the search starts with short steps and a narrow gate, and widens for
-    the loose ends.
+    The search starts with short steps and a narrow gate, which meets few fixes even in a crowd, and
+    widens for the loose ends. The passes are fixed, so links depend only on the fixes around them.
     """
-    sizes = {"t": _TICK_S, "x": 2 * _WIDEST_GATE_M, "y": 2 * _WIDEST_GATE_M}
     links = fixes.selectExpr("node AS src", "node AS dst").limit(0)
-    for share in widening_shares(fixes, sizes, _SMALL_CROWD):
+    for gate_m, max_step_s in _PASSES:
         ends = fixes.join(links.selectExpr("src AS node"), "node", "left_anti")
         starts = fixes.join(links.selectExpr("dst AS node"), "node", "left_anti")
-        max_step_s = _MAX_STEP_S if share == 1 else _USUAL_STEP_S
-        offers = _favour_rhythm(_offers(ends, starts, share * _WIDEST_GATE_M, max_step_s))
+        offers = _favour_rhythm(_offers(ends, starts, gate_m, max_step_s))
         links = links.union(greedy_matching(offers))
     return links
 

@@ -160,3 +160,14 @@ def test_vehicles_under_one_id_get_pure_and_drivable_tracks():
     n_right = sum(owner[a] == owner[b] for a, b in steps)
     assert n_right >= 0.98 * len(steps)
     assert n_right >= 0.97 * sum(len(drive) - 1 for drive in vehicles)
+
+
+def test_a_crowd_under_another_id_and_day_changes_no_track():
+    rng = random.Random(1)
+    starts = [MIDNIGHT + rng.randrange(30) * SECOND for _ in range(12)]
+    pings = [ping for start in starts for ping in grid_drive("0000000", rng, start, 30, n_blocks=6)]
+    spots = [place(rng.uniform(0, 900), rng.uniform(0, 900)) for _ in range(400)]
+    crowd = [Ping("other", MIDNIGHT + 99 * DAY + 100 * n, *spot) for n, spot in enumerate(spots)]
+    alone = tuples(shared_ids.vehicle_tracks(pings_frame(pings)))
+    beside_crowd = tuples(shared_ids.vehicle_tracks(pings_frame(pings + crowd)))
+    assert beside_crowd[: len(pings)] == alone and all(row[-2] for row in beside_crowd)
