@@ -1,95 +1,150 @@
-"""Groups of trips that follow a similar path, by k-means on evenly spaced waypoints."""
+"""Groups of trips that follow a similar path, each within a stated distance of one real trip.
 
+Trips are never compared with each other in pairs. In each round, the trips that have no group yet
+put up a candidate for every coarse tile of shapes. A candidate with no better-backed one within the
+radius becomes a representative, and takes the trips around it.
+"""
+
+import itertools
 import math
+from functools import reduce
 
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabtrail.functions.geo import PLANE_X, PLANE_Y, to_plane
-from cabtrail.functions.tiles import each_between
-from cabtrail.models.features import with_vector
+from cabtrail.functions.geo import PLANE_X, PLANE_Y, distance_m, to_plane
+from cabtrail.functions.tiles import each_between, tile_of
+from cabtrail.operators import tracks
+from cabtrail.operators.joins import join_nearby
 from cabtrail.operators.trips import TRIP_KEY, passenger_trips
-from cabtrail.scratch import stage
+from cabtrail.scratch import release, restage, stage
 
 WAYPOINTS = 8
-_MAX_DEFAULT_CLUSTERS = 500
+# The mean x and y of a shape's first and second half, by their places in it.
+_CENTRES = {
+    f"{half}_{axis}": range(first + shift, first + WAYPOINTS, 2)
+    for half, first in (("early", 0), ("late", WAYPOINTS))
+    for shift, axis in enumerate("xy")
+}
+
+
+def cluster_routes(track: DataFrame, radius_m: float = 500) -> DataFrame:
+    """Each trip with its cluster and that cluster's representative ``route``, as WKT.
+
+    ``deviation_m`` is the root mean square distance between a trip's waypoints and those of the
+    representative, and never exceeds ``radius_m``. There are as many clusters as that takes.
+    Position spikes are left out of the paths. A trip that is still too fast somewhere, as under a
+    shared id, or that has only one point left, has a false ``is_drivable`` and no cluster.
+    """
+    trips = passenger_trips(tracks.flag_spikes(track), path=["lon", "lat", "is_spike"])
+    trips = stage(trips.select(*TRIP_KEY, "path"))
+    members = _around_leaders(trip_shapes(trips), radius_m)
+    vertices = ", ".join(
+        f"format_string('%.6f %.6f', shape[{i}] / {PLANE_X}, shape[{i + 1}] / {PLANE_Y})"
+        for i in range(0, 2 * WAYPOINTS, 2)
+    )
+    route = f"'LINESTRING (' || concat_ws(', ', {vertices}) || ')'"
+    clusters = members.groupBy("cluster_id").agg(
+        F.count("*").alias("cluster_trips"),
+        F.expr(f"max(IF(is_representative, {route}, NULL)) AS route"),
+    )
+    clustered = members.join(stage(clusters), "cluster_id")
+    return trips.join(clustered, TRIP_KEY, "left").selectExpr(
+        *TRIP_KEY,
+        "cluster_id IS NOT NULL AS is_drivable",
+        "cluster_id",
+        "cluster_trips",
+        "is_representative IS TRUE AS is_representative",
+        "deviation_m",
+        "route",
+    )
 
 
-def trip_shapes(track: DataFrame) -> DataFrame:
-    """Each trip's ``shape``: x and y of waypoints at equal distances along its path.
+def trip_shapes(trips: DataFrame) -> DataFrame:
+    """Each drivable trip's ``shape``: x and y of waypoints at equal distances along its ``path``.
 
     Spacing them by distance makes the shape independent of speed and of the reporting interval.
     """
     whole_trip = Window.partitionBy(*TRIP_KEY)
     along = whole_trip.orderBy("utc")
     last = WAYPOINTS - 1
+    before = {f"from_{name}": F.lag(name).over(along) for name in ("utc", "lon", "lat", "x", "y")}
+    speed = distance_m("from_") / F.expr("(utc - from_utc) / 1000")
     # The added millimetre gives even a trip that never moves a length to divide.
     leg_m = F.hypot(F.col("x") - F.col("from_x"), F.col("y") - F.col("from_y")) + 0.001
     legs = (
-        passenger_trips(track, path=["lon", "lat"])
-        .select(*TRIP_KEY, F.inline("path"))
-        .select(*TRIP_KEY, "utc", *to_plane())
-        .withColumns({"from_x": F.lag("x").over(along), "from_y": F.lag("y").over(along)})
+        trips.withColumn("had_spikes", F.array_contains("path.is_spike", True))
+        .select(*TRIP_KEY, "had_spikes", F.inline("path"))
+        .where("NOT is_spike")
+        .select("*", *to_plane())
+        .withColumns(before)
         .where("from_x IS NOT NULL")
         .withColumn("driven", F.sum(leg_m).over(along))
+        .withColumn("top_speed", F.max(speed).over(whole_trip))
         .withColumn("end", F.col("driven") / F.max("driven").over(whole_trip) * last)
         .withColumn("start", F.lag("end", 1, 0.0).over(along))
+        .where(F.col("top_speed") <= tracks.MAX_SPEED_MPS)
     )
     share = "(waypoint - start) / (end - start)"
     place = f"array(from_x + (x - from_x) * {share}, from_y + (y - from_y) * {share})"
     on_the_leg = each_between("IF(start = 0, 0, floor(start) + 1)", "floor(end)")
     return (
         legs.withColumn("waypoint", on_the_leg)
-        .groupBy(*TRIP_KEY)
+        .groupBy(*TRIP_KEY, "had_spikes")
         .agg(F.expr(f"flatten(sort_array(collect_list((waypoint, {place} AS xy))).xy) AS shape"))
     )
 
 
-def cluster_routes(track: DataFrame, n_clusters: int | None = None) -> DataFrame:
-    """Each trip with its cluster and that cluster's representative ``route``, as WKT.
-
-    The representative is the real trip nearest to the cluster's mean shape. ``deviation_m`` is the
-    root mean square distance between a trip's waypoints and the representative's. By default the
-    number of clusters grows with the square root of the number of different shapes.
-    """
-    shapes = stage(trip_shapes(track))
-    n_shapes = shapes.select(F.count_distinct(F.xxhash64("shape"))).first()[0]
-    n_clusters = min(n_clusters or min(math.isqrt(n_shapes), _MAX_DEFAULT_CLUSTERS), n_shapes)
-    if n_clusters > 1:
-        points = with_vector(shapes.withColumn("features", F.col("shape")))
-        model = KMeans(k=n_clusters, seed=0, tol=10, predictionCol="cluster_id").fit(points)
-        members = stage(model.transform(points).drop("features"))
-    else:
-        members = shapes.withColumn("cluster_id", F.lit(0))
-
-    mean = ", ".join(f"avg(shape[{i}])" for i in range(2 * WAYPOINTS))
-    means = members.groupBy("cluster_id").agg(F.expr(f"array({mean}) AS mean"))
-    vertices = ", ".join(
-        "format_string('%.6f %.6f', "
-        f"typical.shape[{i}] / {PLANE_X}, typical.shape[{i + 1}] / {PLANE_Y})"
-        for i in range(0, 2 * WAYPOINTS, 2)
-    )
-    # Both broadcasts have one row per cluster, as the model itself does.
-    clusters = (
-        members.join(F.broadcast(means), "cluster_id")
-        .groupBy("cluster_id")
-        .agg(
-            F.count("*").alias("cluster_trips"),
-            F.expr(f"min(struct({_apart('mean')}, taxi_id, pickup_utc, shape)) AS typical"),
+def _around_leaders(shapes: DataFrame, radius_m: float) -> DataFrame:
+    """Every trip with the ``cluster_id`` of a representative within the radius."""
+    centres = {
+        name: F.expr(f"({' + '.join(f'shape[{i}]' for i in places)}) / {len(places)}")
+        for name, places in _CENTRES.items()
+    }
+    waiting = stage(shapes.withColumns(centres | {"trip": F.xxhash64(*TRIP_KEY)}))
+    taken = []
+    for round_number in itertools.count():
+        # Doubling the candidates of a tile keeps the rounds few, however many routes it holds.
+        candidates = _candidates(waiting, radius_m, 2**round_number)
+        beaten = _within(candidates, candidates, radius_m).where(
+            "other_backers > backers OR (other_backers = backers AND other_trip > trip)"
         )
-        .withColumn("route", F.expr(f"'LINESTRING (' || concat_ws(', ', {vertices}) || ')'"))
-    )
-    return members.join(F.broadcast(clusters), "cluster_id").selectExpr(
-        *TRIP_KEY,
-        "cluster_id",
-        "cluster_trips",
-        "taxi_id = typical.taxi_id AND pickup_utc = typical.pickup_utc AS is_representative",
-        f"{_apart('typical.shape')} AS deviation_m",
-        "route",
+        leaders = restage(candidates.join(beaten.select("trip"), "trip", "left_anti"), candidates)
+        nearest = (
+            _within(leaders, waiting, radius_m)
+            .groupBy(*[F.col(f"other_{name}").alias(name) for name in (*TRIP_KEY, "shape")])
+            .agg(F.min(F.struct("deviation_m", F.col("trip").alias("cluster_id"))).alias("nearest"))
+            .select(*TRIP_KEY, "shape", "nearest.*")
+            .withColumn("is_representative", F.col("cluster_id") == F.xxhash64(*TRIP_KEY))
+        )
+        taken.append(restage(nearest, leaders))
+        waiting = restage(waiting.join(taken[-1], TRIP_KEY, "left_anti"), waiting)
+        if waiting.isEmpty():
+            release(waiting)
+            return reduce(lambda a, b: a.union(b), taken)
+
+
+def _candidates(trips: DataFrame, radius_m: float, per_tile: int) -> DataFrame:
+    """Of each lot of a tile's trips, the one nearest to their mean shape, and their number."""
+    tiles = [tile_of(name, radius_m) for name in _CENTRES]
+    lots = trips.withColumn("lot", F.xxhash64(*tiles, F.pmod("trip", F.lit(per_tile))))
+    mean = ", ".join(f"round(avg(shape[{i}]))" for i in range(2 * WAYPOINTS))
+    means = stage(
+        lots.groupBy("lot").agg(F.expr(f"array({mean}) AS mean"), F.count("*").alias("backers"))
     )
+    rank = F.struct("had_spikes", F.expr(_apart("mean")), "trip")
+    best = F.min_by(F.struct("trip", "shape", *_CENTRES), rank).alias("best")
+    chosen = lots.join(means, "lot").groupBy("lot", "backers").agg(best)
+    return restage(chosen.select("backers", "best.*"), means)
+
+
+def _within(trips: DataFrame, others: DataFrame, radius_m: float) -> DataFrame:
+    # All of the deviation may lie in one half, which moves that half's centre by this much.
+    pairs = join_nearby(trips, others, dict.fromkeys(_CENTRES, math.sqrt(2) * radius_m))
+    pairs = pairs.withColumn("deviation_m", F.expr(_apart("other_shape")))
+    return pairs.where(F.col("deviation_m") <= radius_m)
 
 
 def _apart(other: str) -> str:
-    squares = f"zip_with(shape, {other}, (a, b) -> pow(a - b, 2))"
-    return f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square) / {WAYPOINTS})"
+    squares = " + ".join(f"pow(shape[{i}] - {other}[{i}], 2)" for i in range(2 * WAYPOINTS))
+    return f"sqrt(({squares}) / {WAYPOINTS})"

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from made_up import BLOCK_M, DAY, MIDNIGHT, SECOND, Ping, grid_drive, pings_frame, place
 from pyspark.sql import functions as F
-from support import data_dir, duck, tuples
+from support import data_dir, duck, haversine, tuples
 
 from cabtrail.models import routes, stands, streets
 from cabtrail.plans import learning, passengers_sql, traffic_sql
@@ -146,16 +146,50 @@ def test_routes_are_told_apart_by_shape_and_direction_not_by_ends_or_pace():
         for n_steps in (2, 5, 11):
             path = [*np.linspace(start, turn, n_steps, endpoint=False), *np.linspace(turn, end, 4)]
             for step, spot in enumerate(map(complex, path), 1):
-                utc, occupied = MIDNIGHT + 30 * SECOND * step, int(step < len(path))
+                utc, occupied = MIDNIGHT + 60 * SECOND * step, int(step < len(path))
                 pings.append(Ping(f"{name}-{n_steps}", utc, *place(spot.real, spot.imag), occupied))
-    found = routes.cluster_routes(pings_frame(pings), n_clusters=4).collect()
+    found = routes.cluster_routes(pings_frame(pings)).collect()
     assert len({(row.cluster_id, row.taxi_id.split("-")[0], row.route) for row in found}) == 4
-    assert sorted(row.cluster_id for row in found if row.is_representative) == [0, 1, 2, 3]
+    representatives = sorted(row.cluster_id for row in found if row.is_representative)
+    assert representatives == sorted({row.cluster_id for row in found})
     assert all(row.cluster_trips == 3 and row.deviation_m < 1 for row in found)
     east = next(row.route for row in found if row.taxi_id == "east-2")
     assert east.startswith("LINESTRING (114.360000 30.550000, ") and east.count(",") == 7
 
 
+def test_spikes_do_not_bend_a_route_and_jumps_under_a_shared_id_get_no_cluster():
+    def trip(taxi: str, spots: list[tuple]) -> list[Ping]:
+        return [
+            Ping(taxi, MIDNIGHT + 30 * SECOND * step, *place(*spot), int(step < len(spots)))
+            for step, spot in enumerate(spots, 1)
+        ]
+
+    straight = [(300 * step, 0) for step in range(7)]
+    pings = trip("clean", straight) + trip("spiked", [*straight[:3], (900, 9000), *straight[4:]])
+    pings += trip("0000000", [(0, 0), (100, 0), (9000, 0), (9100, 0)])
+    found = routes.cluster_routes(pings_frame(pings))
+    columns = "taxi_id", "is_drivable", "cluster_trips", "is_representative", "round(deviation_m)"
+    assert tuples(found, *columns) == [
+        ("0000000", False, None, False, None),
+        ("clean", True, 2, True, 0),
+        ("spiked", True, 2, False, 0),
+    ]
+
+
+def test_every_trip_of_the_sample_is_near_a_drivable_representative_or_flagged(spark):
+    folder = data_dir("sf0.1")
+    found = learning.route_clusters(spark, folder).toPandas()
+    trips = duck(folder).sql(passengers_sql.PASSENGER_TRIPS).df()
+    assert len(found) == len(trips) == len(found := found.merge(trips))
+    assert found.is_drivable.mean() > 0.9 and found.deviation_m.max() <= 500
+    leaders = found[found.is_representative]
+    assert len(leaders) == found.cluster_id.nunique() > 500
+    for leader in leaders.itertuples():
+        spots = [tuple(map(float, pair.split())) for pair in leader.route[12:-1].split(",")]
+        length_m = sum(haversine(*a, *b) for a, b in zip(spots, spots[1:]))
+        assert length_m <= 50.1 * (leader.dropoff_utc - leader.pickup_utc) / SECOND
+
+
 @pytest.mark.parametrize("degrees", [0, 40])
 def test_a_street_grid_is_recovered_at_any_angle(degrees):
     turn, origin = cmath.rect(1, math.radians(degrees)), complex(on_plane(*place(0, 0)))
