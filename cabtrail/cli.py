@@ -46,6 +46,7 @@ STREAM_JOBS = {
     fleet.ShiftStream: (),
     aggregates.LatestPositionStream: (),
     aggregates.FirstMessageStream: (),
+    aggregates.FirstPointStream: (),
     aggregates.WindowCountStream: ("shape", "delay_s"),
 }
 
@@ -64,11 +65,11 @@ BATCH_JOBS = {
     "occupancy_changes": BatchJob(backfill.backfill_changes, TEXT_FILES, ("rules",), CITY),
     "load_days": BatchJob(trajectories.load_days, "ping_messages", ("rules",), CITY),
     "rebuild": BatchJob(maintenance.rebuild_stores, "ping_messages", ("rules",)),
-    "store_history": BatchJob(trajectories.store_history, "pings"),
-    "clean_tracks": BatchJob(trajectories.clean_tracks, "pings"),
-    "export_documents": BatchJob(exports.export_documents, "pings"),
+    "store_history": BatchJob(trajectories.store_history, "pings", ("box", "zone"), CITY),
+    "clean_tracks": BatchJob(trajectories.clean_tracks, "pings", ("box",), CITY),
+    "export_documents": BatchJob(exports.export_documents, "pings", ("box",), CITY),
     "export_csv": BatchJob(exports.export_csv, "pings"),
-    "export_avro_points": BatchJob(exports.export_avro_points, "pings"),
+    "export_avro_points": BatchJob(exports.export_avro_points, "pings", ("box", "zone"), CITY),
     "export_avro_segments": BatchJob(exports.export_avro_segments, "stored_segments"),
     "import_archive": BatchJob(migration.import_archive, "archived_points"),
     "import_segments": BatchJob(migration.import_segments, "stored_segments"),
@@ -143,11 +144,14 @@ def parse_box(text: str) -> Box | None:
 
 def _add_settings(parser: argparse.ArgumentParser, names: Sequence[str], box: Box | None) -> None:
     parser.set_defaults(settings=names)
-    if "rules" in names:
+    if "rules" in names or "box" in names:
         forms = "city, strip, all, or min_lon,min_lat,max_lon,max_lat"
         parser.add_argument("--box", type=parse_box, default=box, help=forms)
+    if "rules" in names or "zone" in names:
         parser.add_argument("--zone", default=clock.UTC, help="the terminals' time zone")
+    if "rules" in names:
         parser.add_argument("--strict", action="store_true", help="fail on any invalid line")
+        parser.add_argument("--zero-fill", action="store_true", help="keep half-readable lines")
     if "cell_length" in names:
         parser.add_argument("--cell-length", type=int, default=geohash.FINE)
     if "shape" in names:
@@ -161,7 +165,9 @@ def _add_settings(parser: argparse.ArgumentParser, names: Sequence[str], box: Bo
 
 def _read_settings(spark: SparkSession, args: argparse.Namespace) -> dict:
     readers = {
-        "rules": lambda: FeedRules(args.box, args.zone, args.strict),
+        "rules": lambda: FeedRules(args.box, args.zone, args.strict, args.zero_fill),
+        "box": lambda: args.box or Box(-180.0, -90.0, 180.0, 90.0),
+        "zone": lambda: args.zone,
         "cell_length": lambda: args.cell_length,
         "shape": lambda: SegmentShape(args.cell_length, args.window_minutes * clock.MINUTE_MS),
         "delay_s": lambda: args.delay_seconds,

@@ -22,7 +22,7 @@ def backfill_archive(
     """Upsert the messages into the point archive."""
     table = stores.point_archive(messages.sparkSession, output, cell_length)
     with accepted(messages, output, "backfill_archive", rules) as pings:
-        table.upsert(entries.archive_entries(pings, cell_length))
+        table.upsert(table.last_arrivals(entries.archive_entries(pings, cell_length)))
     return table
 
 
@@ -71,7 +71,7 @@ def backfill_cell_minute(
     """Upsert the messages into the index of who was where, when."""
     table = stores.cell_minute(messages.sparkSession, output)
     with accepted(messages, output, "backfill_cell_minute", rules) as pings:
-        table.upsert(entries.cell_minute_entries(pings, rules.zone))
+        table.upsert(table.last_arrivals(entries.simple_points(pings, rules.zone)))
     return table
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail import schemas
-from cabtrail.functions import geohash, text
+from cabtrail.functions import clock, geohash, text
 from cabtrail.functions.geo import CITY, Box
 from cabtrail.operators import filters, occupancy, segments, traffic
 from cabtrail.operators.winners import current_entries
@@ -37,7 +37,7 @@ def export_csv(pings: DataFrame, output: str) -> DataFrame:
     lines = Dataset(spark, f"{output}/csv", "line STRING", file_format="text")
     set_aside = Dataset(spark, f"{output}/quarantine/csv", schemas.PINGS)
     with side_by_side(spark) as start:
-        start(lines.replace, pings.where(fits).select(text.payload().alias("line")))
+        start(lines.replace, _as_file_lines(pings.where(fits).withColumn("line", text.payload())))
         start(set_aside.replace, pings.where(~fits))
     return lines.read()
 
@@ -45,19 +45,19 @@ def export_csv(pings: DataFrame, output: str) -> DataFrame:
 def export_raw_lines(messages: DataFrame, output: str) -> str:
     """Write the messages that are one line of text as plain files; return the files' folder."""
     lines = Dataset(messages.sparkSession, f"{output}/raw_lines", "line STRING", file_format="text")
-    lines.replace(messages.where(~F.col("line").rlike("[\r\n]")))
+    lines.replace(_as_file_lines(messages.where(~F.col("line").rlike("[\r\n]"))))
     return lines.folders()[0]
 
 
 def export_avro_points(
-    pings: DataFrame, output: str, box: Box = CITY
+    pings: DataFrame, output: str, box: Box = CITY, zone: str = clock.UTC
 ) -> tuple[DataFrame, DataFrame]:
     """Write whole pings and simple points as Avro; return both under our column names."""
     spark = pings.sparkSession
     usable = filters.usable(pings, box)
     set_aside = Dataset(spark, f"{output}/quarantine/avro_points", schemas.PINGS)
     complete = usable.where(_IS_COMPLETE).withColumns(
-        {"cell_id": geohash.cell(geohash.COARSE), "traj_id": text.trajectory_id()}
+        {"cell_id": geohash.cell(geohash.COARSE), "traj_id": text.trajectory_id(zone)}
     )
     datasets = (
         (avro.pings(spark, output), avro.PING_LAYOUT),
@@ -103,5 +103,12 @@ def export_taxi_sketches(pings: DataFrame, output: str, box: Box = CITY) -> Data
     return table.read()
 
 
+def _as_file_lines(rows: DataFrame) -> DataFrame:
+    """Readers drop a byte order mark that opens a file, so a line that would lose one gets two."""
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    spare = F.when(F.col("opens_file") & F.col("line").startswith("\ufeff"), "\ufeff").otherwise("")
+    return rows.withColumn("opens_file", opens_file).select(F.concat(spare, "line").alias("line"))
+
+
 def _as_record(source: DataFrame | Column, layout: avro.Layout) -> list[Column]:
     return [source[column].alias(field) for field, _, column in layout]

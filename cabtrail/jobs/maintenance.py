@@ -65,13 +65,15 @@ def rebuild_stores(messages: DataFrame, output: str, rules: FeedRules = FeedRule
     emptied = count_entries(spark, output)
     contents = {
         stores.point_archive: entries.archive_entries(in_strip),
-        stores.segments: segments.build_segments(in_strip, zone=rules.zone),
-        stores.cell_minute: entries.cell_minute_entries(in_city, rules.zone),
+        stores.cell_minute: entries.simple_points(in_city, rules.zone),
         stores.daily: entries.daily_entries(in_city, rules.zone),
     }
     with side_by_side(spark) as start:
         for open_store, rows in contents.items():
-            start(open_store(spark, output).replace, rows)
+            table = open_store(spark, output)
+            start(table.replace, table.last_arrivals(rows))
+        pages = segments.build_segments(in_strip, zone=rules.zone)
+        start(stores.segments(spark, output).replace, pages)
     rebuilt = count_entries(spark, output)
 
     return (

@@ -19,10 +19,12 @@ _LOAD_LOG = (
 _TRACK_POINT = "taxi_id STRING, utc BIGINT, lon DOUBLE, lat DOUBLE"
 
 
-def store_history(pings: DataFrame, output: str, box: Box = CITY) -> DataFrame:
+def store_history(
+    pings: DataFrame, output: str, box: Box = CITY, zone: str = clock.UTC
+) -> DataFrame:
     """Write the history as daily trajectories; return one summary row for each, as stored."""
     table = stores.daily(pings.sparkSession, output)
-    table.upsert(entries.daily_entries(filters.usable(pings, box)))
+    table.upsert(table.last_arrivals(entries.daily_entries(filters.usable(pings, box), zone)))
     ends = [
         choose(name, "utc").alias(f"{end}_{name}")
         for end, choose in (("first", F.min_by), ("last", F.max_by))
@@ -38,14 +40,16 @@ def store_history(pings: DataFrame, output: str, box: Box = CITY) -> DataFrame:
 def load_days(messages: DataFrame, output: str, rules: FeedRules = FeedRules(CITY)) -> DataFrame:
     """Load each day of arrival that is not yet in the load log, and return that log.
 
-    Pass only finished days: a day that has been loaded is not looked at again until a reset.
+    A load is recorded with its number of messages. If a day has gained messages since, it is loaded
+    again, and its rows in the log then tell of that load.
     """
     table = stores.daily(messages.sparkSession, output)
-    log = Dataset(table.spark, f"{output}/daily_loads/generation-{table.generation()}", _LOAD_LOG)
+    log_folder = f"{output}/daily_load_log/generation-{table.generation()}"
+    log = KeyedTable(table.spark, log_folder, _LOAD_LOG, key=["load_day"])
     day_start = clock.window_start(clock.DAY_MS, "unix_millis(received_at)").alias("utc")
-    days = messages.select(day_start).distinct().select("utc", clock.day_label()).collect()
-    for start, label in sorted(days):
-        tag = f"load-{label}"
+    days = messages.groupBy(day_start).count().select("utc", clock.day_label(), "count").collect()
+    for start, label, n_messages in sorted(days):
+        tag = f"load-{label}-{n_messages}"
         if log.has(tag):
             continue
         arrived = messages.where(
@@ -71,12 +75,13 @@ def clean_tracks(pings: DataFrame, output: str, box: Box = CITY) -> DataFrame:
 
 def _load(fresh: DataFrame, table: KeyedTable, tag: str) -> DataFrame:
     """Upsert the entries that beat the stored ones, and count what happened per day."""
-    fresh = stage(fresh)
+    fresh = stage(table.last_arrivals(fresh))
     stored = table.read_days_of(fresh, before=tag)
     compared = fresh.join(
         stored.selectExpr(*table.key, "seq AS stored_seq"), list(table.key), "left"
     )
-    table.upsert(compared.where("stored_seq IS NULL OR stored_seq < seq"), tag)
+    newer = compared.where("stored_seq IS NULL OR stored_seq < seq")
+    table.upsert(newer.repartitionByRange(*table.key), tag)
     counts = compared.groupBy(table.day.alias("day")).agg(
         F.expr("sum(n_replaced + 1) AS n_pings"),
         F.expr("count_if(stored_seq IS NULL) AS n_inserted"),

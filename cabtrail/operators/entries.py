@@ -4,26 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.functions import clock, geohash, text
-from cabtrail.operators.winners import first_per_key, last_per_key
+from cabtrail.operators.winners import first_per_key
 from cabtrail.schemas import PING_COLUMNS
 
 _POINT = ("lon", "lat", "utc")
 
 
 def archive_entries(pings: DataFrame, cell_length: int = geohash.FINE) -> DataFrame:
-    """The last ping per fine cell, time and taxi, with its payload line."""
-    keyed = pings.select(text.archive_key(cell_length).alias("row_key"), "seq", *PING_COLUMNS)
-    return last_per_key(keyed, ["row_key", "taxi_id"]).select(
-        "row_key", F.col("taxi_id").alias("qualifier"), "seq", text.payload().alias("payload")
+    """Each ping as a payload line, under its fine cell, time and taxi."""
+    return pings.select(
+        text.archive_key(cell_length).alias("row_key"),
+        F.col("taxi_id").alias("qualifier"),
+        "seq",
+        text.payload().alias("payload"),
     )
 
 
 def daily_entries(pings: DataFrame, zone: str = clock.UTC) -> DataFrame:
-    """The last ping per taxi and time; ``n_replaced`` counts those of ``pings`` that it beat."""
-    winners = last_per_key(
-        pings.select("seq", *PING_COLUMNS), ["taxi_id", "utc"], n_replaced=F.count("*") - 1
-    )
-    return winners.withColumns(
+    """Each whole ping with its coarse cell, under its day and taxi."""
+    return pings.select("seq", *PING_COLUMNS).withColumns(
         {"traj_id": text.trajectory_id(zone), "cell_id": geohash.cell(geohash.COARSE)}
     )
 
@@ -41,14 +40,6 @@ def simple_points(
     )
 
 
-def cell_minute_entries(
-    pings: DataFrame, zone: str = clock.UTC, cell_length: int = geohash.COARSE
-) -> DataFrame:
-    """The last simple point per cell, taxi and time."""
-    keyed = pings.select(geohash.cell(cell_length).alias("cell_id"), "taxi_id", "seq", *_POINT)
-    return simple_points(last_per_key(keyed, ["cell_id", "taxi_id", "utc"]), zone, cell_length)
-
-
 def first_per_cell(pings: DataFrame, cell_length: int = geohash.COARSE) -> DataFrame:
     """The first simple point that arrived for each cell."""
     keyed = pings.select(geohash.cell(cell_length).alias("cell_id"), "taxi_id", "seq", *_POINT)
@@ -58,7 +49,10 @@ def first_per_cell(pings: DataFrame, cell_length: int = geohash.COARSE) -> DataF
 
 
 def first_per_cell_and_window(
-    pings: DataFrame, cell_length: int = geohash.COARSE, window_minutes: int = 1
+    pings: DataFrame,
+    cell_length: int = geohash.COARSE,
+    window_minutes: int = 1,
+    zone: str = clock.UTC,
 ) -> DataFrame:
     """The first simple point that arrived for each cell and window, keyed by both."""
     keyed = pings.select(
@@ -69,7 +63,7 @@ def first_per_cell_and_window(
         *_POINT,
     )
     return first_per_key(keyed, ["cell_id", "window_start"]).select(
-        F.concat("cell_id", clock.minute_label("window_start")).alias("row_key"),
+        F.concat("cell_id", clock.minute_label("window_start", zone)).alias("row_key"),
         "seq",
         text.trajectory_id().alias("traj_id"),
         *_POINT,

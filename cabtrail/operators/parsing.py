@@ -80,26 +80,31 @@ def complete_lines(parsed: DataFrame) -> DataFrame:
 
 def zero_filled_pings(parsed: DataFrame) -> DataFrame:
     """Lenient pings: from the first unreadable number on, fields are 0 and there is no cell."""
-    filled, readable = {}, F.lit(True)
-    for name in _NUMBERS:
-        readable &= F.isnotnull(name)
-        filled[name] = F.when(readable, F.col(name)).otherwise(0)
-    filled["utc"] = F.coalesce(F.when(readable, F.col("utc")), F.lit(0))
+    filled, readable = _zero_filled_fields()
     filled["cell_id"] = F.when(readable, geohash.cell(geohash.COARSE))
     return complete_lines(parsed).withColumns(filled).drop("error", "trailer")
 
 
 @dataclass(frozen=True)
 class FeedRules:
-    """How a job reads the feed: the area it keeps, the terminals' zone and how strict it is."""
+    """How a job reads the feed: the area it keeps, the terminals' zone and how strict it is.
+
+    With ``zero_fill``, a line with an unreadable number or time is kept, with zeros from there on.
+    Only the wrong number of tokens or a position off the globe then makes it invalid.
+    """
 
     box: Box | None = None
     zone: str = clock.UTC
     strict: bool = False
+    zero_fill: bool = False
 
     def parse(self, messages: DataFrame) -> DataFrame:
         """Every message with its fields and ``error``."""
-        return parse_lines(messages, self.zone)
+        parsed = parse_lines(messages, self.zone)
+        if not self.zero_fill:
+            return parsed
+        error = F.when(F.col("error") == BAD_ARITY, BAD_ARITY).when(~on_globe(), "bad_coordinate")
+        return parsed.withColumns(_zero_filled_fields()[0]).withColumn("error", error)
 
     def in_area(self) -> Column:
         """Whether a ping lies in the area."""
@@ -113,6 +118,16 @@ class FeedRules:
         return valid_pings(parsed).where(self.in_area())
 
 
+def _zero_filled_fields() -> tuple[dict[str, Column], Column]:
+    """The numbers and the time, 0 from the first unreadable number on; and whether none is."""
+    filled, readable = {}, F.lit(True)
+    for name in _NUMBERS:
+        readable &= F.isnotnull(name)
+        filled[name] = F.when(readable, F.col(name)).otherwise(0)
+    filled["utc"] = F.coalesce(F.when(readable, F.col("utc")), F.lit(0))
+    return filled, readable
+
+
 def _number(index: int, pattern: str, sql_type: str) -> Column:
     token = F.get("tokens", index)
     return F.when(token.rlike(pattern), token.try_cast(sql_type))

@@ -80,7 +80,7 @@ def latest_position_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on only the first message for each taxi and time."""
-    return _replayed(aggregates.FirstMessageStream, spark, data_dir).table.read()
+    return _replayed(aggregates.FirstMessageStream, spark, data_dir).table.read().drop("day")
 
 
 def trips_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def zone_crossings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shifts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live table of working shifts, split by half an hour of silence."""
-    return _replayed(fleet.ShiftStream, spark, data_dir).table.read()
+    return _replayed(fleet.ShiftStream, spark, data_dir).table.read().drop("day")
 
 
 def _replayed(

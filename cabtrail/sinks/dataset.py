@@ -1,30 +1,52 @@
 """Outputs as numbered folders of ordinary Spark writes.
 
 Each write goes to a new folder, ``commit=<number>.<kind>[.<tag>]``, and counts once Spark has put
-its ``_SUCCESS`` marker there. Nothing is changed in place and nothing is deleted, so an interrupted
-write is simply never read. A write whose tag is already there is skipped, which makes a retried
-micro-batch or load harmless. An output has one writer at a time.
+its ``_SUCCESS`` marker there. Nothing is changed in place, so an interrupted write is simply never
+read. A write whose tag is already there is skipped, which makes a retried micro-batch or load
+harmless. An output has one writer at a time.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabtrail import files
 
+# A stream merges this many folders into one, three times over: 8,000 micro-batches, about a day.
+MERGED_FOLDERS = 20
+_MERGE_TIERS = ("append", "merge1", "merge2", "merge3")
+# A folder stays for this many writes after it was superseded, for readers that are under way.
+RETAINED_WRITES = 60
 _MAX_LISTED_DAYS = 1_000
 
+# For each output, the names of the folders that this process's streams wrote there.
+_streamed: dict[str, set[str]] = defaultdict(set)
+
 
 class _Commit(NamedTuple):
     number: int
     kind: str
+    tag: str
     path: str
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def first(self) -> int:
+        """The lowest number of the writes that this one stands for. A merge has it as its tag."""
+        if self.kind == "append":
+            return self.number
+        return int(self.tag.removeprefix("from-")) if self.kind in _MERGE_TIERS else 0
+
 
 @dataclass
 class Dataset:
@@ -56,8 +78,30 @@ class Dataset:
 
     def compact(self) -> None:
         """Rewrite the content as one folder whose files cover separate ranges of the sort order."""
-        rows, order = self.read(), [*self._partitions, *self.sort_by]
-        self.replace(rows.repartitionByRange(*order) if order else rows.hint("rebalance"))
+        self.replace(self._in_ranges(self.read()))
+
+    def write_batch(self, rows: DataFrame, tag: str, replace: bool = False) -> None:
+        """Add a stream's micro-batch, tagged ``<stream>-<number>``, and keep the folders few.
+
+        The stream's latest folders are merged, so only the days that they touch are rewritten.
+        Superseded folders are then removed, but only those that this method made in this process.
+        """
+        own = _streamed[self.path]
+        own.update(self._write(rows, "replace" if replace else "append", tag))
+        stream = tag.rpartition("-")[0]
+        for kind, next_kind in zip(_MERGE_TIERS, _MERGE_TIERS[1:]):
+            latest = list(islice(self._live(), MERGED_FOLDERS))[::-1]
+            alike = [c for c in latest if c.kind == kind and c.tag.startswith((stream, "from-"))]
+            if len(alike) == MERGED_FOLDERS:
+                merged = self._in_ranges(self._merged([commit.path for commit in alike]))
+                own.update(self._write(merged, next_kind, f"from-{alike[0].first}"))
+        if len(own) > RETAINED_WRITES:
+            # A retry reads the content as it was before its tag, so that must stay as well.
+            end = self._number_of(tag) - RETAINED_WRITES
+            needed = {commit.name for commit in self._live(end)}
+            for name in [name for name in own - needed if name < _folder_name(end)]:
+                files.remove_folder(self.spark, f"{self.path}/{name}")
+                own.remove(name)
 
     def read(self, before: str = "") -> DataFrame:
         """The content, or what it was just before the write tagged ``before``, if there is one."""
@@ -85,16 +129,7 @@ class Dataset:
 
     def folders(self, before: str = "") -> list[str]:
         """The folders that hold the content, oldest first."""
-        end = self._number_of(before)
-        current = []
-        for commit in self._commits():
-            if end is not None and commit.number >= end:
-                continue
-            if commit.kind != "reset":
-                current.append(commit.path)
-            if commit.kind != "append":
-                break
-        return current[::-1]
+        return [commit.path for commit in self._live(self._number_of(before))][::-1]
 
     def obsolete_folders(self) -> list[str]:
         """The failed and superseded writes, which may be removed while no job uses the output."""
@@ -107,13 +142,30 @@ class Dataset:
 
     def _attempts(self, name: str = "*") -> Iterator[_Commit]:
         for path in files.glob_descending(self.spark, f"{self.path}/commit={name}"):
-            number, kind, *_ = path.rpartition("/commit=")[2].split(".")
-            yield _Commit(int(number), kind, path)
+            number, kind, *tag = path.rpartition("/commit=")[2].split(".")
+            yield _Commit(int(number), kind, "".join(tag), path)
 
     def _commits(self, name: str = "*") -> Iterator[_Commit]:
-        for attempt in self._attempts(name):
-            if files.exists(self.spark, f"{attempt.path}/_SUCCESS"):
-                yield attempt
+        return filter(self._has_finished, self._attempts(name))
+
+    def _has_finished(self, attempt: _Commit) -> bool:
+        return files.exists(self.spark, f"{attempt.path}/_SUCCESS")
+
+    def _live(self, end: int | None = None) -> Iterator[_Commit]:
+        """The writes that hold the content, or did before number ``end``; newest first."""
+        for attempt in self._attempts():
+            if (end is None or attempt.number < end) and self._has_finished(attempt):
+                if attempt.kind != "reset":
+                    yield attempt
+                if not (end := attempt.first):
+                    return
+
+    def _merged(self, folders: list[str]) -> DataFrame:
+        return self._scan(folders, self.schema)
+
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        order = [*self._partitions, *self.sort_by]
+        return rows.repartitionByRange(*order) if order else rows.hint("rebalance")
 
     def _number_of(self, tag: str) -> int | None:
         if not re.fullmatch(r"[\w-]*", tag, re.ASCII):
@@ -124,12 +176,14 @@ class Dataset:
     def _stored_columns(self, rows: DataFrame) -> list[Column | str]:
         return StructType.fromDDL(self.schema).names
 
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
-        if self.has(tag):
-            return
+    def _write(self, rows: DataFrame, kind: str, tag: str) -> list[str]:
+        """Write a folder unless its tag is taken, and list the name of any that was written."""
+        if kind in ("append", "replace") and self.has(tag):
+            return []
         number = next((attempt.number for attempt in self._attempts()), 0) + 1
-        folder = f"commit={number:010d}.{kind}" + (f".{tag}" if tag else "")
-        day = [self.day.alias(name) for name in self._partitions]
+        folder = _folder_name(number, kind, tag)
+        known_day = F.col("_day") if "_day" in rows.columns else self.day
+        day = [known_day.alias(name) for name in self._partitions]
         rows = rows.select(*self._stored_columns(rows), *day)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self._partitions, *self.sort_by)
@@ -140,6 +194,7 @@ class Dataset:
             .partitionBy(*self._partitions)
             .save(f"{self.path}/{folder}")
         )
+        return [folder]
 
     def _scan(self, folders: list[str], schema: str) -> DataFrame:
         schema += "".join(f", {name} STRING" for name in self._partitions)
@@ -170,6 +225,23 @@ class KeyedTable(Dataset):
         """Insert or replace the keys of ``rows``. A row with a true ``deleted`` removes its key."""
         self.append(rows, tag)
 
+    def last_arrivals(self, rows: DataFrame) -> DataFrame:
+        """Of each key's rows, that with the highest ``seq``; ``n_replaced`` counts the others.
+
+        One range shuffle and one sort serve both this choice and the write that follows. The files
+        of a day then cover separate ranges of the key, and a hot id spans as many as it needs.
+        """
+        order = ["_day", *self.key]
+        by_arrival = Window.partitionBy(*order).orderBy("seq")
+        return (
+            rows.withColumn("_day", self.day)
+            .repartitionByRange(*order)
+            .withColumn("n_replaced", F.row_number().over(by_arrival).cast("bigint") - 1)
+            .withColumn("_is_last", F.lead(F.lit(False), 1, True).over(by_arrival))
+            .where("_is_last")
+            .drop("_is_last")
+        )
+
     def read(self, before: str = "") -> DataFrame:
         """The current rows, or those just before the write tagged ``before``, if there is one."""
         return self._current(self.folders(before))
@@ -184,6 +256,9 @@ class KeyedTable(Dataset):
         return kept.withColumn("action", F.lit("kept")).unionByName(written)
 
     def _current(self, folders: list[str]) -> DataFrame:
+        return self._merged(folders).where("NOT deleted").drop("deleted")
+
+    def _merged(self, folders: list[str]) -> DataFrame:
         rows = self._writes(folders[-1:])
         if len(folders) > 1:
             # Only the keys of the upserts are joined, so a small upsert shuffles no large base.
@@ -193,7 +268,7 @@ class KeyedTable(Dataset):
             superseded = F.expr(f"{same_key} AND old.commit < new.commit")
             earlier = self._writes(folders[:-1]).alias("old")
             rows = rows.union(earlier.join(newest.alias("new"), superseded, "left_anti"))
-        return rows.where("NOT deleted").drop("deleted", "commit")
+        return rows.drop("commit")
 
     def _stored_columns(self, rows: DataFrame) -> list[Column | str]:
         deleted = "deleted" if "deleted" in rows.columns else F.lit(False).alias("deleted")
@@ -201,3 +276,7 @@ class KeyedTable(Dataset):
 
     def _writes(self, folders: list[str]) -> DataFrame:
         return self._scan(folders, f"{self.schema}, deleted BOOLEAN, commit STRING")
+
+
+def _folder_name(number: int, *parts: str) -> str:
+    return ".".join([f"commit={number:010d}", *filter(None, parts)])

@@ -37,8 +37,9 @@ def kafka_options(servers: str, topic: str, messages_per_batch: int | None = Non
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. ``seq`` is unique and rises within each partition."""
+    """Kafka records as messages. ``seq`` is unique and rises within each ``partition``."""
     return records.select(
         (F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition")).alias("seq"),
         F.col("value").cast("string").alias("line"),
+        "partition",
     )

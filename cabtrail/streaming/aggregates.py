@@ -1,40 +1,31 @@
-"""Streams that are plain aggregations. Spark's state store holds them, combined on the map side."""
+"""Streams that keep one row per key: the newest, the first, or a count."""
+
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.functions import clock, geohash
-from cabtrail.functions.geo import CITY, STRIP
-from cabtrail.operators.parsing import valid_pings
-from cabtrail.operators.segments import SegmentShape
+from cabtrail.functions.geo import CITY
+from cabtrail.operators.entries import first_per_cell_and_window
+from cabtrail.operators.joins import broadcast_if_few
+from cabtrail.operators.parsing import invalid_lines, valid_pings, without_valid_text
+from cabtrail.operators.winners import first_per_key
+from cabtrail.schemas import SIMPLE_POINT_FIELDS
+from cabtrail.scratch import stage
 from cabtrail.sinks.dataset import Dataset, KeyedTable
-from cabtrail.streaming.base import Batch, StreamJob
-from cabtrail.streaming.segments import TOLERATED_DISORDER_S
+from cabtrail.streaming.base import Batch, PingJob
+from cabtrail.streaming.segments import WindowJob
 
 _READINGS = ("lon", "lat", "speed", "passenger")
 _READING_FIELDS = "lon DOUBLE, lat DOUBLE, speed DOUBLE, passenger INT"
 
 
-class AggregateJob(StreamJob):
-    """A job whose ``transform`` gives the rows of its one table."""
-
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        table = self.table
-        if table.has(batch.tag):
-            # The state store saves a micro-batch only if its rows are computed, even on a retry.
-            rows.write.format("noop").mode("append").save()
-        elif isinstance(table, KeyedTable):
-            batch.update(table, rows)
-        else:
-            batch.append(table, rows)
-
-
-class LatestPositionStream(AggregateJob):
+class LatestPositionStream(PingJob):
     """Keep every taxi's newest position. A late ping never replaces a newer one."""
 
     name = "latest_positions"
     default_box = CITY
-    output_mode = "update"
 
     @property
     def table(self) -> KeyedTable:
@@ -46,25 +37,44 @@ class LatestPositionStream(AggregateJob):
             key=["taxi_id"],
         )
 
-    def transform(self, feed: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("utc", "seq", *_READINGS))
-        return (
-            self.rules.kept(self.rules.parse(feed))
+    def process(self, pings: DataFrame, batch: Batch) -> None:
+        stored = self.table.read(before=batch.tag)
+        newest = F.max(F.struct("utc", "seq", *_READINGS)).alias("newest")
+        changed = (
+            pings.unionByName(stored, allowMissingColumns=True)
             .groupBy("taxi_id")
-            .agg(newest.alias("newest"), F.count("*").alias("n_pings"))
-            .select("taxi_id", "newest.*", "n_pings")
-            .withColumn("cell_id", geohash.cell(geohash.FINE))
+            .agg(newest, F.expr("count_if(n_pings IS NULL) n_new"), F.expr("max(n_pings) n_old"))
+            .where("n_new > 0")
+            .selectExpr("taxi_id", "newest.*", "n_new + coalesce(n_old, 0) AS n_pings")
         )
+        batch.update(self.table, changed.withColumn("cell_id", geohash.cell(geohash.FINE)))
 
 
-class FirstMessageStream(AggregateJob):
-    """Pass on only the first message for each taxi and time, however late a resend comes.
+class FirstArrivalJob(PingJob):
+    """A job that stores the first row of each ``key``, however late another comes.
 
-    ``dropDuplicates`` would keep any one of the copies within a micro-batch, not the first.
+    Its table is its only memory, so no key expires. A micro-batch reads the keys of just the days
+    that it touches, and only those that it brings again are shuffled.
     """
 
+    key: tuple[str, ...]
+
+    @abstractmethod
+    def firsts(self, pings: DataFrame) -> DataFrame:
+        """The first row of each key within one micro-batch."""
+
+    def process(self, pings: DataFrame, batch: Batch) -> None:
+        table, key, firsts = self.table, list(self.key), stage(self.firsts(pings))
+        stored = table.read_days_of(firsts, before=batch.tag).select(key)
+        known = stored.join(broadcast_if_few(firsts.select(key)), key, "left_semi")
+        batch.append(table, firsts.join(known, key, "left_anti"))
+
+
+class FirstMessageStream(FirstArrivalJob):
+    """Pass on only the first message for each taxi and time, however late a resend comes."""
+
     name = "first_messages"
-    output_mode = "update"
+    key = ("taxi_id", "utc")
 
     @property
     def table(self) -> Dataset:
@@ -72,43 +82,44 @@ class FirstMessageStream(AggregateJob):
             self.spark,
             f"{self.output}/first_messages",
             f"taxi_id STRING, utc BIGINT, seq BIGINT, {_READING_FIELDS}",
+            day=clock.day_label(),
+            sort_by=self.key,
         )
 
-    def transform(self, feed: DataFrame) -> DataFrame:
-        # In a stream the current time is that of the micro-batch, also when it is retried. So a
-        # key is new exactly if all its messages were seen at the same time.
-        return (
-            self.rules.kept(self.rules.parse(feed))
-            .withColumn("seen_at", F.current_timestamp())
-            .groupBy("taxi_id", "utc")
-            .agg(
-                *[F.min_by(name, "seq").alias(name) for name in ("seq", *_READINGS)],
-                F.expr("min(seen_at) = max(seen_at) AS is_new"),
-            )
-            .where("is_new")
+    def firsts(self, pings: DataFrame) -> DataFrame:
+        return first_per_key(pings.select(*self.key, "seq", *_READINGS), self.key)
+
+
+class FirstPointStream(FirstArrivalJob):
+    """Down-sample the feed to the first point that arrives for each coarse cell and minute."""
+
+    name = "first_points"
+    default_box = CITY
+    key = ("row_key",)
+
+    @property
+    def table(self) -> Dataset:
+        return Dataset(
+            self.spark,
+            f"{self.output}/first_points",
+            f"row_key STRING, seq BIGINT, {SIMPLE_POINT_FIELDS}",
+            day=clock.day_label(zone=self.rules.zone),
+            sort_by=self.key,
         )
 
+    def firsts(self, pings: DataFrame) -> DataFrame:
+        return first_per_cell_and_window(pings, zone=self.rules.zone)
 
-class WindowCountStream(AggregateJob):
+
+class WindowCountStream(WindowJob):
     """Count pings per window, cell and taxi, and store each count when the watermark passes it.
 
     This is the light way to watch segments. Unlike the segment stream, it uses Spark's watermark,
-    so which late pings it drops depends on where the micro-batches were cut.
+    so which pings are late depends on where the micro-batches were cut. They are kept aside.
     """
 
     name = "window_counts"
-    default_box = STRIP
-
-    def __init__(
-        self,
-        *args,
-        shape: SegmentShape = SegmentShape(),
-        delay_s: int = TOLERATED_DISORDER_S,
-        **kwargs,
-    ) -> None:
-        super().__init__(*args, **kwargs)
-        self.shape = shape
-        self.delay_s = delay_s
+    late_folder = "uncounted_pings"
 
     @property
     def table(self) -> Dataset:
@@ -120,12 +131,14 @@ class WindowCountStream(AggregateJob):
         )
 
     def transform(self, feed: DataFrame) -> DataFrame:
+        """The counts of the windows that close, and beside them the parsed lines themselves."""
+        parsed = without_valid_text(self.rules.parse(feed))
         # Observing the stream also keeps the area filter above the watermark, so that pings
         # outside the area still move the clock.
         pings = (
-            valid_pings(self.rules.parse(feed), self.rules.strict)
+            valid_pings(parsed, self.rules.strict)
             .withColumn("event_time", F.timestamp_millis("utc"))
-            .withWatermark("event_time", f"{self.delay_s} seconds")
+            .withWatermark("event_time", f"{self.delay_ms} milliseconds")
             .observe("feed", F.count("*").alias("n_valid"))
             .where(self.rules.in_area())
         )
@@ -140,4 +153,19 @@ class WindowCountStream(AggregateJob):
             )
             .withColumn("window_start", F.unix_millis("window.start"))
             .withColumn("code", F.concat(label, "cell"))
+            .drop("window")
+            .unionByName(parsed, allowMissingColumns=True)
         )
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        # The state store saves a micro-batch only if all its rows are computed, even on a retry.
+        rows = stage(rows)
+        pings = rows.where("code IS NULL AND error IS NULL")
+        batch.append(self.table, rows.where("code IS NOT NULL"))
+        batch.append(self.quarantine, invalid_lines(rows))
+        # Spark drops by the watermark of the batch before, which followed from those before that.
+        saved = Dataset(self.spark, f"{batch.progress_folder}/fronts", "older BIGINT, newer BIGINT")
+        older, newer = saved.read(before=batch.tag).first() or (self.delay_ms, self.delay_ms)
+        self.set_aside(pings.where(self.rules.in_area() & self.is_closed_at(F.lit(older))), batch)
+        moved = pings.selectExpr(f"{newer}L AS older", f"greatest(max(utc), {newer}L) AS newer")
+        batch.replace(saved, moved)

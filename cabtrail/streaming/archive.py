@@ -26,7 +26,8 @@ class PointArchiveStream(PingJob):
         return stores.point_archive(self.spark, self.output, self.cell_length)
 
     def process(self, pings: DataFrame, batch: Batch) -> None:
-        batch.upsert(self.table, entries.archive_entries(pings, self.cell_length))
+        table = self.table
+        batch.upsert(table, table.last_arrivals(entries.archive_entries(pings, self.cell_length)))
         self.preview(pings)
 
 
@@ -54,8 +55,9 @@ class TrajectoryIndexStream(PingJob):
         return [self.table, self.index, self.documents]
 
     def process(self, pings: DataFrame, batch: Batch) -> None:
-        batch.upsert(self.table, entries.daily_entries(pings, self.rules.zone))
-        batch.upsert(self.index, entries.cell_minute_entries(pings, self.rules.zone))
+        daily, index, zone = self.table, self.index, self.rules.zone
+        batch.upsert(daily, daily.last_arrivals(entries.daily_entries(pings, zone)))
+        batch.upsert(index, index.last_arrivals(entries.simple_points(pings, zone)))
         batch.append(self.documents, pings.select(*text.document_fields()))
 
 

@@ -19,11 +19,12 @@ from cabtrail.files import glob_descending
 from cabtrail.functions.geo import Box
 from cabtrail.operators.parsing import FeedRules, invalid_lines, without_valid_text
 from cabtrail.parallel import side_by_side
+from cabtrail.scratch import short_lived
 from cabtrail.sinks import stores
 from cabtrail.sinks.dataset import Dataset, KeyedTable
 
 TRIGGER_INTERVAL = "10 seconds"
-MAX_STATE_FOLDERS = 30
+MAX_STATE_FOLDERS = 15
 _BEFORE_ALL = -(2**63)
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
@@ -45,21 +46,24 @@ class Batch:
 
     def append(self, dataset: Dataset, rows: DataFrame) -> None:
         """Add rows once. A stream that starts over after a reset drops what it had added."""
-        self.start(dataset.replace if self.starts_over else dataset.append, rows, self.tag)
+        self.start(dataset.write_batch, rows, self.tag, self.starts_over)
+
+    def replace(self, dataset: Dataset, rows: DataFrame) -> None:
+        """Make these rows the whole content, once."""
+        self.start(dataset.write_batch, rows, self.tag, True)
 
     def upsert(self, table: KeyedTable, rows: DataFrame) -> None:
-        """Upsert once into a store that other jobs write too."""
-        self.start(table.upsert, rows, self.tag)
+        """Upsert once into a table that grows with time."""
+        self.start(table.write_batch, rows, self.tag)
 
     def update(self, table: KeyedTable, rows: DataFrame) -> None:
-        """Upsert once into a table that is read all the time, and keep that read cheap."""
-
-        def upsert_and_compact() -> None:
-            table.upsert(rows, self.tag)
-            if len(table.folders()) > MAX_STATE_FOLDERS:
-                table.compact()
-
-        self.start(upsert_and_compact)
+        """Upsert once into a table of one row per taxi. Now and then it is written anew."""
+        if len(table.folders(before=self.tag)) < MAX_STATE_FOLDERS:
+            self.upsert(table, rows)
+            return
+        rows = self.cache(rows)
+        others = table.read(before=self.tag).join(rows, list(table.key), "left_anti")
+        self.replace(table, others.unionByName(rows.select(others.columns)).hint("rebalance"))
 
 
 class StreamJob(ABC):
@@ -67,7 +71,6 @@ class StreamJob(ABC):
 
     name: str
     default_box: Box | None = None
-    output_mode = "append"
 
     def __init__(
         self,
@@ -88,6 +91,11 @@ class StreamJob(ABC):
     def table(self) -> Dataset:
         """The job's main output."""
 
+    @property
+    def quarantine(self) -> Dataset:
+        """The lines that this job could not read."""
+        return stores.quarantine(self.spark, self.output, self.name)
+
     @abstractmethod
     def transform(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -118,14 +126,13 @@ class StreamJob(ABC):
             rows.sparkSession.conf.set(_COALESCE_CACHED, "true")
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             tag, starts_over = f"{query_id}-{number}", was_reset and number == 0
-            with ExitStack() as clean_up, side_by_side(self.spark) as start:
+            with short_lived(), ExitStack() as clean_up, side_by_side(self.spark) as start:
                 self.write(rows, Batch(tag, folder, starts_over, start, clean_up))
 
         trigger = {"availableNow": True} if once else {"processingTime": TRIGGER_INTERVAL}
         return (
             self.transform(feed)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(write_batch)
+            .writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", f"{folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -146,11 +153,6 @@ class StreamJob(ABC):
 class PingJob(StreamJob):
     """A job that quarantines each micro-batch's invalid lines and processes its pings."""
 
-    @property
-    def quarantine(self) -> Dataset:
-        """The lines that this job could not read."""
-        return stores.quarantine(self.spark, self.output, self.name)
-
     @abstractmethod
     def process(self, pings: DataFrame, batch: Batch) -> None:
         """Store what follows from one micro-batch of pings."""

@@ -1,5 +1,7 @@
 """Streams that follow where each taxi is and when it works: zone crossings and shifts."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +55,9 @@ class ShiftStream(PingJob):
 
     A ping may come at any time and extend a shift or join two. A session window could allow that
     only by emitting the whole table again for every micro-batch.
+
+    Shifts are stored by the day on which they start, and a micro-batch reads only the days around
+    its pings. The few shifts of over a day are also listed apart, to tell where they started.
     """
 
     name = "shifts"
@@ -64,6 +69,7 @@ class ShiftStream(PingJob):
             self.spark,
             f"{self.output}/shifts",
             "taxi_id STRING, start_utc BIGINT, end_utc BIGINT, n_pings BIGINT, n_occupied BIGINT",
+            day=clock.day_label("start_utc"),
             key=("taxi_id", "start_utc"),
         )
 
@@ -76,9 +82,12 @@ class ShiftStream(PingJob):
             F.count("*").alias("n_pings"),
             F.expr("count_if(passenger > 0) AS n_occupied"),
         )
+        fresh, table = batch.cache(fresh), self.table
+        long_shifts = replace(table, path=f"{batch.progress_folder}/long_shifts", day=None)
+        starts = self._possible_starts(fresh, long_shifts.read(before=batch.tag))
         earliest = fresh.groupBy("taxi_id").agg(F.min("start_utc").alias("earliest"))
         within_reach = (
-            self.table.read(before=batch.tag)
+            table.read_days_of(starts, before=batch.tag)
             .join(earliest, "taxi_id")
             .where(f"earliest - end_utc < {self.break_ms}")
             .withColumn("stored_start", F.col("start_utc"))
@@ -100,5 +109,17 @@ class ShiftStream(PingJob):
             )
             .where("n_fresh > 0")
             .withColumn("start_utc", F.explode(F.array_union("old_starts", F.array("new_start"))))
+            .withColumn("deleted", F.expr("start_utc != new_start"))
+            .transform(batch.cache)
+        )
+        batch.upsert(table, changed)
+        batch.upsert(long_shifts, changed.where(f"end_utc - new_start > {clock.DAY_MS}"))
+
+    def _possible_starts(self, fresh: DataFrame, long_shifts: DataFrame) -> DataFrame:
+        """A time in each day on which a shift within reach of the fresh stretches can start."""
+        reach = fresh.selectExpr(
+            "taxi_id", f"start_utc - {self.break_ms} AS low", f"end_utc + {self.break_ms} AS high"
         )
-        batch.update(self.table, changed.withColumn("deleted", F.expr("start_utc != new_start")))
+        of_long = long_shifts.join(reach, "taxi_id").where("start_utc < high AND end_utc > low")
+        of_others = reach.selectExpr(f"explode(array(low - {clock.DAY_MS}, low, high))")
+        return of_long.select("start_utc").union(of_others)

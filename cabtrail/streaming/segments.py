@@ -3,7 +3,8 @@
 import logging
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.functions import clock
@@ -13,24 +14,22 @@ from cabtrail.operators.segments import SegmentShape, build_segments
 from cabtrail.schemas import PING_COLUMNS, PINGS
 from cabtrail.sinks import stores
 from cabtrail.sinks.dataset import Dataset, KeyedTable
-from cabtrail.streaming.base import Batch, PingJob
+from cabtrail.streaming.base import Batch, PingJob, StreamJob
 
 TOLERATED_DISORDER_S = 120
+IDLE_BATCHES = 6
+
+# One row per partition: the common front, its own newest time, and the batches since it last spoke.
+_FRONTS = "utc BIGINT, partition INT, newest BIGINT, silence INT"
 
 _log = logging.getLogger(__name__)
 
 
-class SegmentStream(PingJob):
-    """Store each window's segments once a ping is ``delay_s`` past the window's end.
+class WindowJob(StreamJob):
+    """A job that closes windows of event time, and keeps aside the pings that come after that."""
 
-    Spark's watermark moves between micro-batches, so what it drops depends on where they were
-    cut. Here the clock, or front, moves with every valid ping, in the area or not, and the same
-    feed always gives the same segments. The pings of open windows wait in a table, not in memory,
-    so no window is too long. Those that come too late are kept aside for a later repair.
-    """
-
-    name = "segments"
     default_box = STRIP
+    late_folder: str
 
     def __init__(
         self,
@@ -43,30 +42,62 @@ class SegmentStream(PingJob):
         self.shape = shape
         self.delay_ms = delay_s * clock.SECOND_MS
 
-    @property
-    def table(self) -> KeyedTable:
-        return stores.segments(self.spark, self.output)
-
     @property
     def late_pings(self) -> Dataset:
         """The pings that arrived after their window had closed."""
-        return Dataset(self.spark, f"{self.output}/late_pings", PINGS)
+        return Dataset(self.spark, f"{self.output}/{self.late_folder}", PINGS)
+
+    def is_closed_at(self, front: Column) -> Column:
+        """Whether a ping's window has closed once the clock shows ``front``, which may be null."""
+        window_end = clock.window_start(self.shape.window_ms) + self.shape.window_ms
+        return (front >= window_end + self.delay_ms).eqNullSafe(True)
+
+    def set_aside(self, late: DataFrame, batch: Batch) -> None:
+        """Store the late pings of a micro-batch, and log how many they are."""
+
+        def report() -> None:
+            if n_late := late.count():
+                _log.warning("Dropped %d pings as late; see %s", n_late, self.late_pings.path)
+
+        batch.append(self.late_pings, late)
+        batch.start(report)
+
+
+class SegmentStream(WindowJob, PingJob):
+    """Store each window's segments once a ping is ``delay_s`` past the window's end.
+
+    Spark's watermark moves between micro-batches, so what it drops depends on where they were
+    cut. Here the clock, or front, moves with every valid ping, in the area or not, and the same
+    ordered feed always gives the same segments. The pings of open windows wait in a table, not in
+    memory, so no window is too long. Those that come too late are kept aside for a later repair.
+
+    A feed with a ``partition`` column is ordered only within each. Every partition then has its own
+    front, and windows close by the slowest. One that has been silent for ``IDLE_BATCHES``
+    micro-batches holds nothing open until it speaks again.
+    """
+
+    name = "segments"
+    late_folder = "late_pings"
+
+    @property
+    def table(self) -> KeyedTable:
+        return stores.segments(self.spark, self.output)
 
     def select(self, parsed: DataFrame) -> DataFrame:
-        return replace(self.rules, box=None).kept(parsed)
+        pings = replace(self.rules, box=None).kept(parsed)
+        return pings if "partition" in pings.columns else pings.withColumn("partition", F.lit(0))
 
     def process(self, pings: DataFrame, batch: Batch) -> None:
         old_front, new_front = self._advance_front(pings, batch)
-        closes_at = clock.window_start(self.shape.window_ms) + self.shape.window_ms + self.delay_ms
-        is_late = (F.greatest("front", F.lit(old_front)) >= closes_at).eqNullSafe(True)
+        own_front = F.when(F.isnotnull("front"), F.least("front", F.lit(new_front)))
+        is_late = self.is_closed_at(F.greatest(own_front, F.lit(old_front)))
         arrivals = batch.cache(
-            look_back(pings, [], ["seq"], front=greatest_before("utc"))
+            look_back(pings, ["partition"], ["seq"], front=greatest_before("utc"))
             .where(self.rules.in_area())
             .select("seq", *PING_COLUMNS, is_late.alias("is_late"))
         )
-        late, on_time = arrivals.where("is_late"), arrivals.where("NOT is_late").drop("is_late")
-        batch.append(self.late_pings, late)
-        batch.start(self._report, late)
+        self.set_aside(arrivals.where("is_late"), batch)
+        on_time = arrivals.where("NOT is_late").drop("is_late")
 
         waiting = Dataset(self.spark, f"{batch.progress_folder}/open_windows", PINGS)
         open_from = self._first_open_window(new_front)
@@ -75,24 +106,29 @@ class SegmentStream(PingJob):
             return
         pending = on_time.unionByName(waiting.read(before=batch.tag))
         is_open = F.col("utc") >= open_from
-        batch.start(waiting.replace, pending.where(is_open), batch.tag)
+        batch.replace(waiting, pending.where(is_open))
         closed = batch.cache(build_segments(pending.where(~is_open), self.shape, self.rules.zone))
         batch.upsert(self.table, closed)
         self.preview(closed)
 
     def _advance_front(self, pings: DataFrame, batch: Batch) -> tuple[int | None, int | None]:
-        """The newest time seen before this micro-batch and with it."""
-        saved = Dataset(self.spark, f"{batch.progress_folder}/front", "utc BIGINT")
-        earlier = saved.read(before=batch.tag).selectExpr("utc AS old", "utc AS new")
-        times = earlier.union(pings.selectExpr("NULL", "utc"))
-        old, new = times.selectExpr("max(old)", "max(new)").first()
-        batch.start(saved.replace, self.spark.sql("SELECT bigint(?) AS utc", [new]), batch.tag)
+        """The front of the slowest partition, before this micro-batch and with it."""
+        saved = Dataset(self.spark, f"{batch.progress_folder}/front", _FRONTS)
+        fronts = (
+            saved.read(before=batch.tag)
+            .selectExpr("utc", "partition", "newest", "silence + 1 AS silence")
+            .union(pings.selectExpr("NULL", "partition", "utc", "0"))
+            .groupBy("partition")
+            .agg(*map(F.expr, ["max(utc) utc", "max(newest) newest", "min(silence) silence"]))
+            .toArrow()
+        )
+        old = pc.max(fronts["utc"]).as_py()
+        slowest = pc.min(fronts["newest"].filter(pc.less(fronts["silence"], IDLE_BATCHES))).as_py()
+        new = max((front for front in (old, slowest) if front is not None), default=None)
+        rows = self.spark.createDataFrame(fronts).withColumn("utc", F.lit(new).cast("bigint"))
+        batch.replace(saved, rows.coalesce(1))
         return old, new
 
-    def _report(self, late: DataFrame) -> None:
-        if n_late := late.count():
-            _log.warning("Dropped %d pings as late; see %s", n_late, self.late_pings.path)
-
     def _first_open_window(self, front: int | None) -> int | None:
         if front is None:
             return None

@@ -3,11 +3,11 @@
 import inspect
 
 import pytest
-from made_up import HOUR, MIDNIGHT, MINUTE, Ping, messages_frame
+from made_up import HOUR, MIDNIGHT, MINUTE, Ping, messages_frame, pings_frame
 from support import data_dir, tuples
 
 from cabtrail import cli
-from cabtrail.sinks import stores
+from cabtrail.sinks import avro, stores
 from cabtrail.streaming.fleet import ShiftStream
 
 
@@ -27,6 +27,16 @@ def test_a_segment_backfill_takes_box_cell_window_and_zone(spark, paths):
     ]
 
 
+def test_the_history_jobs_take_a_box_and_label_days_in_the_given_zone(spark, tmp_path):
+    pings = [Ping("T", MIDNIGHT - HOUR, 10.40744, 57.64911), Ping("city", MIDNIGHT)]
+    pings_frame(pings).write.parquet(f"{tmp_path}/input")
+    options = f"--input {tmp_path}/input --output {tmp_path} --box 10,57,11,58 --zone Asia/Shanghai"
+    for job in ("store_history", "export_avro_points"):
+        cli.main(["batch", job, *options.split()])
+    for table in (stores.daily, avro.simple_points):
+        assert [row[0] for row in table(spark, str(tmp_path)).read().collect()] == ["20240228-T"]
+
+
 def test_a_stream_can_be_run_reset_and_run_again(spark, paths, tmp_path):
     run = ["stream", "point_archive", *paths, "--state", f"{tmp_path}/state", "--box=all", "--once"]
     reset = ["reset", "point_archive", *paths[2:]]

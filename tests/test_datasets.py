@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 from support import frame, tuples
 
-from cabtrail import scratch
+from cabtrail import files, scratch
 from cabtrail.parallel import side_by_side
+from cabtrail.sinks import dataset as datasets
 from cabtrail.sinks.dataset import Dataset, KeyedTable
 
 SCHEMA = "key STRING, value INT"
@@ -72,6 +73,45 @@ def test_a_reset_creates_or_empties_the_table_and_forgets_its_tags(table):
     assert table.read().dtypes == [("key", "string"), ("value", "int"), ("day", "string")]
 
 
+def test_a_stream_merges_and_removes_only_its_own_folders_through_a_crash(
+    table, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(datasets, "MERGED_FOLDERS", 3)
+    monkeypatch.setattr(datasets, "RETAINED_WRITES", 1)
+    table.upsert(frame([("01a", -1), ("01b", -1)], SCHEMA))
+    [backfill] = tmp_path.iterdir()
+    expected = {"01b": -1}
+
+    def crash_while_writing(_, rows):
+        return rows.where("raise_error('lost') IS NULL")
+
+    for number in range(20):
+        key, tag, before = f"02{number % 7}", f"stream-{number}", content(table)
+        rows = frame([(key, number, False), ("01a", 0, True)], f"{SCHEMA}, deleted BOOLEAN")
+        rows = rows.where("NOT deleted") if number else rows
+        if number == 5:
+            with monkeypatch.context() as patched, pytest.raises(Exception, match="lost"):
+                patched.setattr(Dataset, "_in_ranges", crash_while_writing)
+                table.write_batch(rows, tag)
+        table.write_batch(rows, tag)
+        expected[key] = number
+        assert content(table, before=tag) == before
+        assert len(list(tmp_path.iterdir())) <= 11
+    assert content(table) == sorted(expected.items())
+    assert len(table.folders()) == 5 and backfill.exists()
+
+
+def test_released_tables_are_deleted_and_no_others(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given, kept = spark.read.parquet(f"{tmp_path}/given"), scratch.stage(spark.range(2))
+    with scratch.short_lived():
+        first = scratch.stage(given)
+        second = scratch.restage(first, first, given, kept.select("id"))
+        assert not files.exists(spark, first.inputFiles()[0]) and second.count() == 3
+    assert not files.exists(spark, second.inputFiles()[0])
+    assert (given.count(), kept.count()) == (3, 2)
+
+
 def test_staged_rows_lie_in_the_shared_folder(spark):
     staged = scratch.stage(spark.range(3))
     shared = scratch.shared_folder(spark).removeprefix("file:")

@@ -94,7 +94,7 @@ def test_daily_loads_resume_after_a_stop_and_leave_other_days_alone(spark, outpu
     append = Dataset.append
 
     def stop_before_logging_the_second_load(self, rows, tag=""):
-        if "/daily_loads/" in self.path and tag.endswith("20240229"):
+        if "/daily_load_log/" in self.path and "20240229" in tag:
             raise InterruptedError
         append(self, rows, tag)
 
@@ -110,6 +110,48 @@ def test_daily_loads_resume_after_a_stop_and_leave_other_days_alone(spark, outpu
     assert tuples(stores.daily(spark, output).read(), "seq") == [(1,), (4,), (6,), (9,)]
     assert len(list(Path(output).glob("daily/*/day=20240227"))) == 1
 
+    straggler = frame([message(10, 1, Ping("W", MIDNIGHT))], schemas.TABLES["ping_messages"])
+    log = tuples(trajectories.load_days(messages.union(straggler), output))
+    assert log[2:] == [("20240229", "20240228", 4, 1, 3, 4)]
+
+
+def test_the_files_of_a_day_cover_separate_keys_and_split_a_hot_id(spark, output):
+    taxis = ["hot" if n % 2 else f"T{n % 50}" for n in range(4_000)]
+    pings = pings_frame([Ping(taxi, MIDNIGHT + n * SECOND) for n, taxi in enumerate(taxis)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        trajectories.store_history(pings, output)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    paths = Path(output).glob("daily/*/day=20240228/*.parquet")
+    keys = [pq.read_table(path, columns=["traj_id", "utc"]).to_pylist() for path in paths]
+    keys = sorted([tuple(row.values()) for row in rows] for rows in keys)
+    assert sum(keys, []) == tuples(pings, "'20240228-' || taxi_id", "utc")
+    assert sum(rows[-1][0].endswith("hot") for rows in keys) >= 3
+
+
+def test_a_byte_order_mark_in_the_first_taxi_id_survives_the_export(output):
+    pings = pings_frame([Ping("\ufeffT", MIDNIGHT)] * 2).coalesce(1)
+    assert tuples(exports.export_csv(pings, output), "left(line, 2)") == [("\ufeffT",)] * 2
+
+
+def test_unreadable_payloads_are_quarantined_with_their_reason(spark, output):
+    writes = frame([(1, "key", "T", "T,cut off")], schemas.TABLES["archived_points"])
+    migration.migrate_archive(writes, output)
+    quarantined = spark.read.parquet(f"{output}/quarantine/migrate_archive")
+    assert tuples(quarantined, "row_key", "payload", "error") == [("key", "T,cut off", "bad_arity")]
+
+
+def test_an_interrupted_compaction_loses_no_current_entry(spark, output):
+    schema = schemas.TABLES["archived_points"]
+    writes = frame([(1, "a", "T", "old"), (2, "a", "T", None), (3, "b", "T", "kept")], schema)
+    migration.compact_exports({"archived_points": writes}, output)
+    failing = writes.repartition(2).where("write_seq < 3 OR raise_error('lost') IS NULL")
+    with pytest.raises(Exception, match="lost"):
+        migration.compact_exports({"archived_points": failing}, output)
+    compacted = Dataset(spark, f"{output}/compacted/archived_points", schema)
+    assert tuples(compacted.read()) == [(2, "a", "T", None), (3, "b", "T", "kept")]
+
 
 def test_changes_from_files_do_not_depend_on_how_the_lines_are_spread(spark, tmp_path, output):
     lines = [Ping("T", MIDNIGHT + t * SECOND, passenger=p).line() for t, p in enumerate([1, 1, 0])]

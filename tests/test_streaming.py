@@ -1,20 +1,23 @@
 """The streaming jobs under other batch cuts, crashes, resets and late pings."""
 
 import logging
+from collections import Counter
+from pathlib import Path
 
 import pytest
-from made_up import HOUR, MIDNIGHT, MINUTE, SECOND, Ping, messages_frame, place
+from made_up import DAY, HOUR, MIDNIGHT, MINUTE, SECOND, Ping, messages_frame, place
 from pyspark.errors import StreamingQueryException
 from support import frame, tuples
 
-from cabtrail import schemas
+from cabtrail import schemas, scratch
 from cabtrail.functions.geo import CITY
 from cabtrail.jobs.backfill import merge_into_segments
 from cabtrail.jobs.maintenance import reset_stores
 from cabtrail.operators.parsing import FeedRules
 from cabtrail.operators.segments import flat_points
+from cabtrail.sinks import dataset
 from cabtrail.sinks.dataset import Dataset
-from cabtrail.sources.feed import file_feed
+from cabtrail.sources.feed import file_feed, kafka_messages
 from cabtrail.streaming import aggregates, archive, base, fleet, occupancy, segments
 
 
@@ -93,9 +96,101 @@ def test_the_watermark_follows_pings_outside_the_area_and_spares_open_windows(st
     feed.deliver(at(0), at(31))
     feed.deliver_with_crash(at(10), at(32, lon=0.0))
     assert feed.stored("code", "n_points") == [("20240228000000wt3m", 2)]
-    query = feed.deliver(at(15))
+    query = feed.deliver(at(15), "garbage")
     assert query.recentProgress[0].stateOperators[0].numRowsDroppedByWatermark == 1
     assert feed.stored("code", "n_points") == [("20240228000000wt3m", 2)]
+    assert tuples(feed.job.late_pings.read(), "seq") == [(5,)]
+    assert tuples(feed.job.quarantine.read()) == [(6, "garbage", "bad_arity")]
+
+
+def test_in_a_backlog_every_ping_is_either_counted_or_set_aside(spark, stream):
+    feed = stream(aggregates.WindowCountStream)
+    for minutes in [(0, 32), (1,), (2, 31), (3, 500)]:
+        feed.send(*map(at, minutes))
+    feed.job.catch_up(file_feed(spark, feed.landing, files_per_batch=1))
+    assert feed.stored("first_utc", "n_points") == [(at(0).utc, 2), (at(31).utc, 2)]
+    assert tuples(feed.job.late_pings.read(), "utc") == [(at(2).utc,), (at(3).utc,)]
+
+
+def test_windows_close_by_the_slowest_partition_that_is_not_idle(spark, stream, monkeypatch):
+    monkeypatch.setattr(segments, "IDLE_BATCHES", 2)
+    feed, offsets = stream(segments.SegmentStream), Counter()
+    schema = "partition INT, offset BIGINT, value BINARY"
+
+    def deliver(*records: tuple[int, float]) -> tuple[int, int]:
+        rows = []
+        for partition, minute in records:
+            offsets[partition] += 1
+            line = at(minute, taxi=str(partition)).line()
+            rows.append((partition, offsets[partition], line.encode()))
+        frame(rows, schema).write.mode("append").parquet(feed.landing)
+        feed.job.catch_up(kafka_messages(spark.readStream.schema(schema).parquet(feed.landing)))
+        return flat_points(feed.job.table.read()).count(), feed.job.late_pings.read().count()
+
+    # Two hours in eight partitions, the busiest with 60 times the pings of the quietest.
+    intervals = [1, 2, 3, 5, 10, 20, 30, 60]
+    backlog = [(p, minute) for p, step in enumerate(intervals) for minute in range(0, 121, step)]
+    in_three_windows = sum(minute < 90 for _, minute in backlog)
+    assert deliver(*backlog, (0, 5), (0, 150), (0, 100)) == (in_three_windows, 1)
+    assert deliver((0, 200)) == (in_three_windows, 1)
+    assert deliver((0, 201)) == (len(backlog) + 2, 1)
+    assert deliver((7, 121), (7, 181), (0, 900)) == (len(backlog) + 2, 2)
+
+
+def test_a_long_running_stream_keeps_few_folders(spark, stream, monkeypatch, tmp_path):
+    monkeypatch.setattr(dataset, "MERGED_FOLDERS", 3)
+    monkeypatch.setattr(dataset, "RETAINED_WRITES", 0)
+    monkeypatch.setattr(base, "MAX_STATE_FOLDERS", 2)
+    feed = stream(occupancy.DeltaStream)
+    for minute in range(11):
+        feed.send(at(minute, minute + 1))
+    feed.job.catch_up(file_feed(spark, feed.landing, files_per_batch=1))
+    assert feed.stored("seq", "delta") == [(seq, 1) for seq in range(1, 12)]
+    folders = Counter(path.parent.name for path in tmp_path.rglob("commit=*"))
+    assert folders["taxis"] <= 3 and folders.total() <= 9
+
+
+@pytest.mark.parametrize("job", [fleet.ShiftStream, aggregates.FirstMessageStream])
+def test_a_batch_reads_only_the_days_around_it_and_leaves_nothing_staged(
+    stream, job, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: f"{tmp_path}/shared")
+    feed = stream(job)
+    feed.deliver(at(0), Ping("T", MIDNIGHT + 9 * DAY))
+    # The file is damaged on purpose, so that reading it would fail the batch.
+    [old_day] = Path(feed.job.table.path).glob("*/day=20240228/*.parquet")
+    old_day.write_text("damaged")
+    feed.deliver(Ping("T", MIDNIGHT + 9 * DAY))
+    assert feed.job.table.read().where("day = '20240308'").count() == 1
+    assert list(tmp_path.glob("shared/*")) == []
+
+
+def test_a_shift_of_many_days_is_found_again_and_can_be_extended_backwards(stream):
+    feed = stream(fleet.ShiftStream)
+    feed.deliver(*map(at, range(0, 5_001, 25)))
+    feed.deliver(at(5_010), at(-20))
+    feed.deliver_with_crash(at(5_020))
+    expected = [(at(-20).utc, at(5_020).utc, 204)]
+    assert feed.stored("start_utc", "end_utc", "n_pings") == expected
+
+
+def test_a_stream_is_down_sampled_to_the_first_arrival_per_cell_and_minute(stream):
+    feed = stream(aggregates.FirstPointStream)
+    feed.deliver(at(0.5), at(0, taxi="U"), at(1))
+    feed.deliver_with_crash(at(0.2), at(0.2, lat=30.6))
+    assert feed.stored("seq", "row_key") == [
+        (1, "wt3m202402280000"),
+        (3, "wt3m202402280001"),
+        (5, "wt3q202402280000"),
+    ]
+
+
+def test_a_lenient_stream_archives_half_readable_lines(stream):
+    feed = stream(archive.PointArchiveStream, rules=FeedRules(CITY, zero_fill=True))
+    feed.deliver("T,2019-05-31 08:00:00,114.36,30.52,90,fast,1,x", "garbage")
+    expected = [("wt3md7fr0", "T,2019-05-31 08:00:00,114.36,30.52,90.0,0.0,0,0")]
+    assert feed.stored("row_key", "payload") == expected
+    assert tuples(feed.job.quarantine.read(), "seq") == [(2,)]
 
 
 def test_changes_and_documents_appear_once_through_crashes_and_compaction(stream, monkeypatch):
@@ -129,15 +224,15 @@ def test_a_running_stream_takes_a_backlog_file_by_file_and_then_waits_for_more(
 def test_three_outputs_are_in_step_again_after_one_of_them_failed(stream, monkeypatch):
     feed = stream(archive.TrajectoryIndexStream)
     feed.deliver(at(0))
-    append = Dataset.append
+    write_batch = Dataset.write_batch
 
-    def fail_on_the_index(self, rows, tag=""):
+    def fail_on_the_index(self, *args):
         if self.path == feed.job.index.path:
             raise InterruptedError("made-up crash")
-        append(self, rows, tag)
+        write_batch(self, *args)
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(Dataset, "append", fail_on_the_index)
+        patched.setattr(Dataset, "write_batch", fail_on_the_index)
         feed.deliver(at(0, lat=30.6))
     feed.resume()
     assert feed.stored("traj_id", "lat") == [("20240228-T", 30.6)]
