@@ -26,7 +26,7 @@ def feed_health(
             box.contains().alias("in_city"),
             F.expr("unix_millis(received_at) - utc AS delay_ms"),
             "seq",
-            "line",
+            F.unhex(F.sha2("line", 256)).alias("digest"),
             "taxi_id",
         )
     )
@@ -39,7 +39,7 @@ def feed_health(
     )
     valid = messages.where("is_valid")
     first_sendings = (
-        valid.groupBy("line")
+        valid.groupBy("digest")
         .agg(F.min_by("window_start", "seq").alias("window_start"))
         .groupBy(*key)
         .agg(F.count("*").alias("n_new"))
@@ -64,10 +64,11 @@ def feed_health(
 def terminal_health(pings: DataFrame) -> DataFrame:
     """Per taxi: missing fixes and times, repeats, disorder, reporting interval and silences."""
     key = ["taxi_id"]
-    pings = pings.where("taxi_id IS NOT NULL")
+    no_fix = (~on_globe() | F.expr("lon = 0 AND lat = 0")).alias("no_fix")
+    pings = stage(pings.where("taxi_id IS NOT NULL").select("taxi_id", "seq", "utc", no_fix))
     faults = pings.groupBy(*key).agg(
         F.count("*").alias("n_pings"),
-        F.count_if(~on_globe() | F.expr("lon = 0 AND lat = 0")).alias("n_no_fix"),
+        F.count_if("no_fix").alias("n_no_fix"),
         F.expr("count_if((utc > 0) IS NOT TRUE) AS n_no_time"),
     )
     timed = pings.where("utc > 0").select("taxi_id", "seq", "utc")

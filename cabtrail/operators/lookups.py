@@ -1,6 +1,8 @@
 """Answers to batches of requests about the history. Every match is an equi-join on tiles."""
 
+import heapq
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,15 +19,18 @@ _AREA_TILE_DEGREES = 2.0**-5
 # Periods of 2**n ms: about an hour, a day and a half, seven weeks, and all time.
 _PERIOD_BITS = (22, 27, 32, 63)
 _MAX_PERIODS = 8
+_MAX_LISTED_PERIODS = 100_000
+_MAX_SKIPPED_GAPS = 32
 
 _SMALL_CROWD = 500
 
 
-def taxis_in_areas(track: DataFrame, requests: DataFrame, box: Box = CITY) -> DataFrame:
-    """Per request for a box and a time range, the taxis that were there. ``track`` lies in ``box``.
+def taxis_in_areas(pings: DataFrame, requests: DataFrame, box: Box = CITY) -> DataFrame:
+    """Per request for a box and a time range, the taxis that were there. ``pings`` lie in ``box``.
 
     A request is filed under its map tiles and under a few periods, as short as its range allows.
-    Even one for the whole globe and all time thus gives a bounded number of rows.
+    Even one for the whole globe and all time thus gives a bounded number of rows. Only the pings
+    of those periods are read. Places cannot narrow the read, because a correction can move a ping.
     """
     periods = {
         bits: f"shiftright(to_utc - 1, {bits}) - shiftright(from_utc, {bits})"
@@ -40,7 +45,9 @@ def taxis_in_areas(track: DataFrame, requests: DataFrame, box: Box = CITY) -> Da
             "period", each_between("shiftright(from_utc, bits)", "shiftright(to_utc - 1, bits)")
         )
     )
-    points = track.withColumn("bits", F.explode(F.lit(list(_PERIOD_BITS))))
+    widths, is_asked_for = _times_asked_for(filed)
+    points = tracks.track_points(pings.where(is_asked_for))
+    points = points.withColumn("bits", F.explode(F.lit(widths).cast("array<int>")))
     points = points.withColumn("period", F.expr("shiftright(utc, bits)"))
     for axis, low, high in (("lon", box.min_lon, box.max_lon), ("lat", box.min_lat, box.max_lat)):
         clipped = f"greatest(min_{axis}, {low}D)", f"least(max_{axis}, {high}D)"
@@ -59,6 +66,19 @@ def taxis_in_areas(track: DataFrame, requests: DataFrame, box: Box = CITY) -> Da
     )
 
 
+def _times_asked_for(filed: DataFrame) -> tuple[list[int], Column]:
+    """The widths of the periods in use, and a filter for the scan that covers all of them."""
+    periods = filed.select("bits", "period").distinct().limit(_MAX_LISTED_PERIODS + 1).collect()
+    if len(periods) > _MAX_LISTED_PERIODS:
+        return list(_PERIOD_BITS), F.lit(True)
+    ranges = sorted((period << bits, ((period + 1) << bits) - 1) for bits, period in periods)
+    starts, ends = [start for start, _ in ranges], list(accumulate((end for _, end in ranges), max))
+    gaps = [(end, start) for end, start in zip([-1, *ends], [*starts, 2**63]) if start > end + 1]
+    widest = heapq.nlargest(_MAX_SKIPPED_GAPS, gaps, key=lambda gap: gap[1] - gap[0])
+    outside = (f"(utc <= {end}L OR utc > {start - 1}L)" for end, start in widest)
+    return sorted({bits for bits, _ in periods}), F.expr(" AND ".join(outside) or "true")
+
+
 def trajectories_of(pings: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request for a taxi and a time range, its track points, numbered in time order.
 

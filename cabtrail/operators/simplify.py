@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cabtrail.functions.geo import PLANE_X, PLANE_Y
 from cabtrail.functions.text import trajectory_id
 from cabtrail.operators.ordered import with_position
-from cabtrail.scratch import stage
+from cabtrail.scratch import release, restage, stage
 
 # Tasks then carry this module's code, and executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,32 +53,41 @@ def simplify_daily(
 
 def _short_spans(points: DataFrame, tolerance_m: float, max_points: int) -> DataFrame:
     """The points in spans between kept points. Those of a split trajectory carry their ``pos``."""
-    points = points.withColumn("first_pos", F.lit(1))
-    too_long = stage(points.groupBy(*_SPAN).count().where(F.col("count") > max_points))
-    short = points.join(too_long, _SPAN, "left_anti").withColumn("pos", F.lit(None).cast("bigint"))
-    if too_long.isEmpty():
+
+    def too_long(spans: DataFrame) -> DataFrame:
+        return stage(spans.groupBy(*_SPAN).count().where(F.col("count") > max_points))
+
+    points = stage(points.withColumn("first_pos", F.lit(1)))
+    oversized = too_long(points)
+    short = points.join(oversized, _SPAN, "left_anti").withColumn("pos", F.lit(None).cast("bigint"))
+    if oversized.isEmpty():
         return short
-    long = stage(with_position(stage(points.join(too_long, _SPAN, "left_semi")), _SPAN, ["utc"]))
-    while not long.isEmpty():
-        halves = stage(_split_at_farthest(long, tolerance_m))
-        too_long = stage(halves.groupBy(*_SPAN).count().where(F.col("count") > max_points))
-        short = short.unionByName(halves.join(too_long, _SPAN, "left_anti"))
-        long = halves.join(too_long, _SPAN, "left_semi")
+    long = stage(points.join(oversized, _SPAN, "left_semi"))
+    long = restage(with_position(long, _SPAN, ["utc"]), long)
+    spent = [long]
+    while not oversized.isEmpty():
+        halves = _split_at_farthest(long, tolerance_m)
+        release(*spent)
+        oversized = too_long(halves)
+        short = short.unionByName(stage(halves.join(oversized, _SPAN, "left_anti")))
+        long, spent = halves.join(oversized, _SPAN, "left_semi"), [halves, oversized]
+    release(*spent)
     return short
 
 
 def _split_at_farthest(spans: DataFrame, tolerance_m: float) -> DataFrame:
     """One step of the method: two spans that share the farthest point, or only the span's ends."""
     x, y = f"({PLANE_X} * lon)", f"({PLANE_Y} * lat)"
-    chords = spans.groupBy(*_SPAN).agg(
+    ends = spans.groupBy(*_SPAN).agg(
         F.max("pos").alias("last_pos"),
         F.expr(f"min_by({x}, pos) AS x_a"),
         F.expr(f"min_by({y}, pos) AS y_a"),
         F.expr(f"max_by({x}, pos) - min_by({x}, pos) AS dx"),
         F.expr(f"max_by({y}, pos) - min_by({y}, pos) AS dy"),
     )
+    chords = stage(ends)
     along = f"try_divide(({x} - x_a) * dx + ({y} - y_a) * dy, dx * dx + dy * dy)"
-    measured = spans.join(stage(chords), _SPAN).selectExpr(
+    measured = spans.join(chords, _SPAN).selectExpr(
         "*",
         f"least(greatest({along}, 0), 1) AS along",
         f"hypot({x} - (x_a + along * dx), {y} - (y_a + along * dy)) AS away",
@@ -86,12 +95,14 @@ def _split_at_farthest(spans: DataFrame, tolerance_m: float) -> DataFrame:
     farthest = f"IF(max(away) > {tolerance_m}, max_by(pos, struct(away, -pos)), NULL) AS split"
     own_spans = """CASE WHEN pos = split THEN array(first_pos, split)
         WHEN pos > split THEN array(split) ELSE array(first_pos) END"""
-    return (
-        measured.join(stage(measured.groupBy(*_SPAN).agg(F.expr(farthest))), _SPAN)
+    splits = stage(measured.groupBy(*_SPAN).agg(F.expr(farthest)))
+    halves = (
+        measured.join(splits, _SPAN)
         .where("split IS NOT NULL OR pos IN (first_pos, last_pos)")
         .withColumn("first_pos", F.explode(F.expr(own_spans)))
         .select(spans.columns)
     )
+    return restage(halves, chords, splits)
 
 
 def douglas_peucker(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, tolerance: float):

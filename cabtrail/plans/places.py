@@ -10,7 +10,7 @@ from cabtrail.sources.tables import read_table
 def area_time_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request: which taxis were in this box during this time?"""
     requests = read_table(spark, data_dir, "area_requests")
-    return lookups.taxis_in_areas(city_track(spark, data_dir), requests)
+    return lookups.taxis_in_areas(city_pings(spark, data_dir), requests)
 
 
 def trajectory_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

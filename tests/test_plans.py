@@ -3,10 +3,15 @@
 import re
 
 import pytest
-from made_up import MIDNIGHT, Ping, messages_frame
+from made_up import DAY, MIDNIGHT, Ping, messages_frame
+from support import frame
 
+from cabtrail import schemas
 from cabtrail.jobs.backfill import backfill_archive
+from cabtrail.operators import entries, lookups
 from cabtrail.plans.catalog import named_queries
+from cabtrail.plans.inputs import city_pings
+from cabtrail.sinks import stores
 
 QUERIES = named_queries()
 
@@ -70,6 +75,43 @@ def test_reading_one_day_of_a_store_prunes_every_scan(tmp_path, explain):
     assert len(filters) == 3 and all("20240228" in each for each in filters)
 
 
+def test_choosing_the_last_arrivals_and_writing_them_share_a_shuffle_and_a_sort(
+    spark, odd_dir, tmp_path, explain
+):
+    table = stores.daily(spark, str(tmp_path))
+    winners = table.last_arrivals(entries.daily_entries(city_pings(spark, odd_dir)))
+    plan = explain(winners.sortWithinPartitions("_day", *table.key), "simple")
+    assert re.findall(r"Exchange \w+|Sort\w*", plan) == ["Sort", "Exchange rangepartitioning"]
+
+
+def test_an_area_search_reads_only_the_periods_asked_for(spark, odd_dir, explain):
+    asked = [(n, 114.0, 30.0, 115.0, 31.0, n, n + 1) for n in (MIDNIGHT, MIDNIGHT + DAY)]
+    requests = frame(asked, schemas.TABLES["area_requests"])
+    plan = explain(lookups.taxis_in_areas(city_pings(spark, odd_dir), requests))
+    pushed = re.search("PushedFilters: .*", plan).group()
+    assert f"LessThanOrEqual(utc,{MIDNIGHT | 2**22 - 1})" in pushed and "explode([22])" in plan
+
+
+@pytest.mark.parametrize("name", ["terminal_health", "simplify_trajectories"])
+def test_the_history_is_scanned_once_even_with_hot_keys(
+    spark, odd_dir, tiny_pieces, monkeypatch, name
+):
+    frame_type, scans = type(spark.range(0)), []
+
+    def counting(action):
+        def counted(rows):
+            scans.extend(path for path in rows.inputFiles() if path.endswith("/pings.parquet"))
+            return action(rows)
+
+        return counted
+
+    for action in ("count", "collect", "isEmpty"):
+        monkeypatch.setattr(frame_type, action, counting(getattr(frame_type, action)))
+    monkeypatch.setattr(frame_type, "write", property(counting(frame_type.write.fget)))
+    QUERIES[name](spark, odd_dir).collect()
+    assert len(scans) == 1
+
+
 @pytest.mark.parametrize(
     "name",
     [
