@@ -50,7 +50,8 @@ class _Vectors(NamedTuple):
         return np.column_stack([self.summed(w.take(self.slots) * self.values) for w in weights.T])
 
     def tf_idf(self, idf: np.ndarray) -> "_Vectors":
-        values = (1 + np.log(self.values)) * idf.take(self.slots)
+        # Plain counts, not their logarithms, let a foreign passage weigh only by its length.
+        values = self.values * idf.take(self.slots)
         lengths = np.sqrt(self.summed(values * values))
         return self._replace(values=values / np.repeat(lengths, self.sizes))
 
