@@ -105,7 +105,8 @@ def test_a_single_example_gives_its_own_label(text, toxic):
 
 def test_the_sample_keeps_its_bounds_and_its_rare_labels():
     rows = [(i, f"text {i:05}", "rare" if i < 3 else "common") for i in range(5_000)]
-    labelled = frame(rows + [(7, "copy", "common")] * 3_000, "doc_id INT, text STRING, label STRING")
+    rows += [(7, "copy", "common")] * 3_000
+    labelled = frame(rows, "doc_id INT, text STRING, label STRING")
     sample = labelled_sample(labelled, max_docs=400, max_chars=1_000)
     assert sample.labels == ["common", "rare"] and sample.counts.tolist() == [7_997, 3]
     assert np.bincount(sample.targets).tolist() == [50, 3]

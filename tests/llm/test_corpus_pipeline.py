@@ -14,7 +14,8 @@ from cabtrail.scratch import stage
 def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     # The two languages are made up for the test.
     rng, letters = random.Random(16), {"aa": "aeiklmnst", "bb": "oubdgrvwz"}
-    clean = [(i, prose(rng, 80, letters[lang]), lang, lang) for i, lang in enumerate([*letters] * 20)]
+    languages = enumerate([*letters] * 20)
+    clean = [(i, prose(rng, 80, letters[lang]), lang, lang) for i, lang in languages]
     own, long = prose(rng, 30, letters["aa"]), prose(rng, 5_000, letters["aa"])
     clean += [(40, long, None, None), (None, prose(rng, 30, letters["bb"]), "bb", "bb")]
     planted = [(50, clean[0][1]), (51, f"{clean[2][1]} mist"), (52, f"{own}\n{clean[4][1]}")]

@@ -67,7 +67,8 @@ def test_a_factor_of_one_finds_exactly_the_largest_products():
     vectors = clusters(9, [(500, 0.0), *[(100, 0.2)] * 10])
     vectors[::7] *= 2
     rows = [(i, vector, None) for i, vector in enumerate(vectors.tolist())]
-    rows += [rows[0], (None, [9.0] * 16, 1), *((2_000 + 10 * i, v, 1) for i, v in enumerate(UNUSABLE))]
+    rows += [rows[0], (None, [9.0] * 16, 1)]
+    rows += [(2_000 + 10 * i, vector, 1) for i, vector in enumerate(UNUSABLE)]
     table = embeddings([*rows, (3_000, [1.0, 2.0], 1), (3_001, [-3.0, 0.5], 1)])
     index = build_index(table, shard_rows=600)
     found = search(index, table.where("vec_id % 10 = 0"), k=5, relaxation=1, block_rows=60)

@@ -66,7 +66,8 @@ def test_scores_equal_plain_ones_however_many_counts_are_shipped(shipped_bytes):
     bases = plain_base(training, [text for _, text in rows])
     assert len(found) == len(rows)
     for row, (doc_id, text), base in zip(found, rows, bases):
-        assert row == pytest.approx((doc_id, *base, plain_score(text, model.subwords.probabilities)))
+        score = plain_score(text, model.subwords.probabilities)
+        assert row == pytest.approx((doc_id, *base, score))
 
 
 def test_very_long_texts_and_words_do_not_underflow():
@@ -89,7 +90,7 @@ def test_the_sample_has_its_base_scores_and_learning_helps_on_held_out_texts(spa
     assert {row.train_tokens for row in rows} == {sum(len(words_of(t)) + 1 for t in training)}
     for row, base in zip(rows, plain_base(training, [doc["text"] for doc in docs])):
         assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(base)
-    unseen = [word for doc, row in zip(docs, rows) if row.held_out for word in words_of(doc["text"])]
+    unseen = [w for doc, row in zip(docs, rows) if row.held_out for w in words_of(doc["text"])]
     vocabulary = read_vocabulary(queries.tokenizer_file("piece_bpe_32k.model"))
     unadapted = vocabulary.log_probabilities(pa.array(unseen)).sum() / math.log(10)
     assert 0.8 * unadapted < sum(row.score for row in rows if row.held_out) < 0

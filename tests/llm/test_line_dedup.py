@@ -52,8 +52,8 @@ def test_exactly_the_later_copies_of_maximal_runs_go(min_chars, min_lines):
     common = ["", "}", "é.", "a short one", "a line that is long enough alone", "x\r"]
     texts = []
     for _ in range(60):
-        n_lines = rng.randint(1, 14)
-        lines = [rng.choice(common) if rng.random() < 0.8 else prose(rng, 3) for _ in range(n_lines)]
+        size = rng.randint(1, 14)
+        lines = [rng.choice(common) if rng.random() < 0.8 else prose(rng, 3) for _ in range(size)]
         if texts and rng.random() < 0.3:
             lines += rng.choice(texts).split("\n")[rng.randint(0, 2) :]
         texts.append("\n".join(lines))

@@ -48,7 +48,8 @@ def test_components_equal_those_of_all_pairs(block_rows):
     chain = [prose(rng, 100)]
     for _ in range(40):
         chain.append(edited(rng, chain[-1], rng.randint(1, 3)))
-    texts = [base, base.upper(), *[edited(rng, base, rng.randint(0, 4)) for _ in range(150)], *chain]
+    texts = [base, base.upper(), *chain]
+    texts += [edited(rng, base, rng.randint(0, 4)) for _ in range(150)]
     texts += [edited(rng, hidden, rng.randint(1, 3)) for _ in range(60)]
     texts += [f"{passage}\n{prose(rng, rng.randint(3, 30))}" for _ in range(60)]
     texts += [long, edited(rng, long, 500), "a b", "A\tb", "a b c", "É", "é", "x " * 50, "x x x x"]
