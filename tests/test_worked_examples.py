@@ -91,7 +91,7 @@ DRIVE_RESULTS = {
     ],
     "top_pickup_cells": [
         (0, 1, cell(0, 7), 3, 3),
-        *[(0, pos, tied, 1, 1) for pos, tied in enumerate(sorted(cell(n, 7) for n in (1, 2, 3)), 2)],
+        *[(0, pos, tie, 1, 1) for pos, tie in enumerate(sorted(cell(n, 7) for n in (1, 2, 3)), 2)],
     ],
     "pickup_hotspots": [(cell(0, 7), 3, cell(0, 7), 1, 3)],
     # With all drop-offs in one slot, the score reduces to the root of (n - w) / w.
