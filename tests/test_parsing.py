@@ -73,7 +73,7 @@ def test_kafka_records_keep_their_order_within_a_partition():
     records = frame(
         [(b"b", 1, 7), (b"a", 1, 6), (None, 0, 7)], "value BINARY, partition INT, offset BIGINT"
     )
-    assert [line for _, line in tuples(feed.kafka_messages(records))] == ["a", None, "b"]
+    assert [line for _, line, _ in tuples(feed.kafka_messages(records))] == ["a", None, "b"]
     # The broker's address is made up for the test.
     assert feed.kafka_options("broker.example:9092", "taxi", 500) == {
         "kafka.bootstrap.servers": "broker.example:9092",
