@@ -14,7 +14,7 @@ from cabtrail.llm import (
     mixing,
     nearest,
     packing,
-    secrets,
+    secret_scan,
     tokens,
     toxicity,
 )
@@ -117,12 +117,12 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in every text, with counts and a digest of those that need no second part."""
-    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
-    strong = secrets.STRONG_KINDS
+    strong = secret_scan.STRONG_KINDS
     return found.select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in strong],

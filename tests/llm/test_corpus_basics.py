@@ -5,7 +5,7 @@ from corpus_support import EMBEDDINGS, ODD_TEXTS, documents, with_clashes
 from pyspark.sql import functions as F
 from support import data_dir, frame, tuples
 
-from cabtrail.llm import language_id, likelihood, minhash_dedup, queries, secrets, toxicity
+from cabtrail.llm import language_id, likelihood, minhash_dedup, queries, secret_scan, toxicity
 from cabtrail.llm.__main__ import QUERIES, main
 from cabtrail.llm.lattice import model_of_pieces
 from cabtrail.llm.numbering import numbered
@@ -68,7 +68,7 @@ def test_invalid_utf8_crashes_nothing():
         toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, labels)),
         likelihood.score_documents(docs, language_model),
         minhash_dedup.near_duplicates(docs),
-        secrets.find_secrets(docs),
+        secret_scan.find_secrets(docs),
         queries.training_pieces(docs),
     ):
         assert len(result.drop("text").collect()) == 1

@@ -8,7 +8,7 @@ from corpus_support import ODD_TEXTS, assert_clashes_kept, assert_no_python, doc
 from support import data_dir
 
 from cabtrail.llm import queries
-from cabtrail.llm.secrets import STRONG_KINDS, find_secrets
+from cabtrail.llm.secret_scan import STRONG_KINDS, find_secrets
 
 ACCESS = "AKIA" + "MADEUP0123456789"
 KEY = "madeUp/Key+" + "Z9" * 14 + "z"
