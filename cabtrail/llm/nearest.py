@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by inner product, from one vantage-point tree per shard.
+"""Approximate nearest neighbours by inner product, from vantage-point trees in shards.
 
 Vectors are dealt into shards by a hash of their id, and queries into blocks likewise, so even a
 vector that fills a third of the table is spread evenly. A task searches one shard for one block,
@@ -6,7 +6,9 @@ and only its best few per query go on to be merged.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,21 +16,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtrail.functions.tiles import each_between
-from cabtrail.llm.vantage_tree import Tree, TreeSearch, tree_order
+from cabtrail.llm.arrays import run_starts
+from cabtrail.llm.vantage_tree import Tree, TreeSearch, norm_bands, tree_order
 from cabtrail.llm.vectors import as_matrix, one_per_id
-from cabtrail.scratch import stage
+from cabtrail.scratch import short_lived, stage
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """All usable vectors, each with its ``shard``, its ``slot`` in that tree and its ``radius``."""
+    """All usable vectors, each with its ``shard``, ``tree``, ``slot`` there and ``radius``."""
 
     rows: DataFrame
     n_shards: int
 
 
 def build_index(embeddings: DataFrame, shard_rows: int = 8_192) -> VectorIndex:
-    """Index every ``embedding`` under its ``vec_id``, in trees of about ``shard_rows``.
+    """Index every ``embedding`` under its ``vec_id``, in shards of about ``shard_rows``.
 
     Rows take no part if the id is null, or if the vector is null, zero or has a null or non-finite
     component. A repeated id counts once, with its greatest vector.
@@ -37,12 +40,16 @@ def build_index(embeddings: DataFrame, shard_rows: int = 8_192) -> VectorIndex:
     vectors = _usable(embeddings).withColumn("shard", _dealt(n_shards))
 
     def plant(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("vec_id")
-        order, radii = tree_order(as_matrix(shard["vector"]))
-        columns = dict(zip(shard.column_names, shard.take(order).columns))
-        return pa.table(columns | {"slot": np.arange(len(order)), "radius": radii})
-
-    schema = vectors.schema.toNullable().add("slot", "long").add("radius", "double")
+        shard, trees = shard.sort_by("vec_id"), []
+        matrix = as_matrix(shard["vector"])
+        for number, rows in enumerate(norm_bands(matrix)):
+            order, radii = tree_order(matrix[rows])
+            columns = dict(zip(shard.column_names, shard.take(rows[order]).columns))
+            places = {"tree": np.full(len(rows), number), "slot": np.arange(len(rows))}
+            trees.append(pa.table(columns | places | {"radius": radii}))
+        return pa.concat_tables(trees)
+
+    schema = f"{vectors.schema.toNullable().toDDL()}, tree BIGINT, slot BIGINT, radius DOUBLE"
     trees = vectors.groupBy("dims", "shard").applyInArrow(plant, schema)
     return VectorIndex(stage(trees), n_shards)
 
@@ -71,10 +78,12 @@ def search(
         if not (len(shard) and len(block)):
             no_ids = np.empty(0, np.int64)
             return pa.table({"query_id": no_ids, "vec_id": no_ids, "score": np.empty(0)})
-        shard, query_ids = shard.sort_by("slot"), block["vec_id"].to_numpy()
-        vectors = as_matrix(shard["vector"])
-        tree = Tree(shard["vec_id"].to_numpy(), vectors, shard["radius"].to_numpy())
-        best = TreeSearch(tree, query_ids, as_matrix(block["vector"]), k, relaxation).run()
+        query_ids = block["vec_id"].to_numpy()
+        best = TreeSearch(query_ids, as_matrix(block["vector"]), k, relaxation)
+        shard = shard.sort_by([("tree", "ascending"), ("slot", "ascending")])
+        rows = shard["vec_id"].to_numpy(), as_matrix(shard["vector"]), shard["radius"].to_numpy()
+        for start, end in pairwise([*run_starts(shard["tree"].to_numpy()), len(shard)]):
+            best.visit(Tree(*(column[start:end] for column in rows)))
         hits = np.nonzero(best.scores > -np.inf)
         return pa.table(
             {"query_id": query_ids[hits[0]], "vec_id": best.found[hits], "score": best.scores[hits]}
@@ -91,6 +100,29 @@ def search(
     )
 
 
+def tuned_relaxation(
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int,
+    factors: Sequence[float] = (2.0, 1.5, 1.2),
+    min_recall: float = 0.97,
+    max_queries: int = 200,
+) -> float:
+    """The first of the ``factors`` that finds ``min_recall`` of the exact neighbours, or else 1.
+
+    What a factor costs in recall depends on the data, so it is measured on about ``max_queries``
+    of the queries, chosen by hash.
+    """
+    sample = queries.where(_dealt(max(math.ceil(queries.count() / max_queries), 1)) == 0)
+
+    def neighbours(factor: float) -> set[tuple]:
+        with short_lived():
+            return set(search(index, sample, k, factor).select("query_id", "vec_id").collect())
+
+    exact = neighbours(1.0)
+    return next((f for f in factors if len(neighbours(f) & exact) >= min_recall * len(exact)), 1.0)
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     return one_per_id(embeddings).where("vector IS NOT NULL")
 

@@ -57,8 +57,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 20th id, the 20 other vectors with the largest inner product."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    index = nearest.build_index(embeddings)
-    return nearest.search(index, embeddings.where("vec_id % 20 = 0"), k=20)
+    index, queries, k = nearest.build_index(embeddings), embeddings.where("vec_id % 20 = 0"), 20
+    return nearest.search(index, queries, k, nearest.tuned_relaxation(index, queries, k))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""A vantage-point tree (Yianilos, 1993) over one shard, searched for many queries at once.
+"""Vantage-point trees (Yianilos, 1993) over one shard, searched for many queries at once.
 
 The inner product is no metric, so every vector gets one more component that makes all of them
 equally long (Bachrach et al., 2014). Queries get a zero there. A larger product then means a
-smaller Euclidean distance, for which the triangle inequality holds.
+smaller Euclidean distance, for which the triangle inequality holds. Beside one long vector all
+others would then look alike, so a shard has a tree for each narrow band of norms.
 
-The tree is only an order of the rows. A subtree is a range of them: its vantage point, the half
+A tree is only an order of the rows. A subtree is a range of them: its vantage point, the half
 that lies within that point's radius, and the half beyond.
 """
 
@@ -12,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cabtrail.llm.arrays import ranges
+from cabtrail.llm.arrays import ranges, run_starts
 from cabtrail.llm.vectors import directions
 
 LEAF_ROWS = 128
@@ -22,13 +23,20 @@ _PAIRS_AT_ONCE = 4_096
 
 
 class Tree(NamedTuple):
-    """The rows of a shard in the tree's order. A vantage point has a radius."""
+    """The rows of one band in their tree's order. A vantage point has a radius."""
 
     ids: np.ndarray
     vectors: np.ndarray
     radii: np.ndarray
 
 
+def norm_bands(vectors: np.ndarray) -> list[np.ndarray]:
+    """The rows of each band, from the longest vectors to the shortest. Four bands halve a norm."""
+    bands = -np.round(4 * np.log2(np.linalg.norm(vectors, axis=1)))
+    order = np.argsort(bands, kind="stable")
+    return np.split(order, run_starts(bands[order])[1:])
+
+
 def tree_order(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of the rows in their tree, and the radii in that order."""
     points = _on_sphere(vectors)
@@ -48,27 +56,26 @@ def tree_order(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class TreeSearch:
-    """Finds the ``k`` rows of a tree with the largest inner product for each query.
+    """Finds for each query the ``k`` rows with the largest inner product in the trees it visits.
 
-    After ``run``, ``scores`` and ``found`` hold their products and ids, best first and ties by id,
-    with a score of minus infinity where there are fewer. ``n_compared`` counts the pairs tried.
+    ``scores`` and ``found`` hold their products and ids, best first and ties by id, with a score of
+    minus infinity where there are fewer. ``n_compared`` counts the pairs tried.
     """
 
-    def __init__(
-        self, tree: Tree, query_ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float
-    ) -> None:
-        self._ids, self._vectors, self._radii = tree
-        self._query_ids, self._queries, self._relaxation = query_ids, queries, relaxation
-        self._bound = np.linalg.norm(tree.vectors, axis=1).max() * np.linalg.norm(queries, axis=1)
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float) -> None:
+        self._query_ids, self._queries, self._relaxation = ids, queries, relaxation
+        self._query_norms = np.linalg.norm(queries, axis=1)
         self.scores = np.full((len(queries), k), -np.inf)
         self.found = np.zeros((len(queries), k), np.int64)
         self.n_compared = 0
 
-    def run(self) -> "TreeSearch":
+    def visit(self, tree: Tree) -> "TreeSearch":
         """Search each query's own leaf first, and then all subtrees that could still matter."""
-        everyone = np.arange(len(self._queries))
+        self._ids, self._vectors, self._radii = tree
+        self._bound = np.linalg.norm(tree.vectors, axis=1).max() * self._query_norms
+        active = np.flatnonzero(self.scores[:, -1] <= self._bound * (1 + _PRODUCT_ERROR))
         for own_leaf in (True, False):
-            self._descend(0, len(self._ids), everyone, np.zeros(len(everyone)), own_leaf)
+            self._descend(0, len(self._ids), active, np.zeros(len(active)), own_leaf)
         return self
 
     def _descend(self, start: int, end: int, active: np.ndarray, gap: np.ndarray, own_leaf: bool):

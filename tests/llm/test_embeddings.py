@@ -9,7 +9,7 @@ from support import data_dir, frame, tuples
 
 from cabtrail.llm import queries
 from cabtrail.llm.embedding_dedup import near_duplicate_vectors, plan_passes
-from cabtrail.llm.nearest import build_index, search
+from cabtrail.llm.nearest import build_index, search, tuned_relaxation
 from cabtrail.llm.vantage_tree import Tree, TreeSearch, tree_order
 
 UNUSABLE = [None, [], [0.0] * 16, *([odd] + [1.0] * 15 for odd in (None, math.nan, -math.inf))]
@@ -81,11 +81,28 @@ def test_a_larger_factor_prunes_more():
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     order, radii = tree_order(vectors)
     tree = Tree(order, vectors[order], radii)
-    exact, relaxed = (TreeSearch(tree, np.arange(200), vectors[:200], 10, f).run() for f in (1, 2))
+    ids = np.arange(200)
+    exact, relaxed = (TreeSearch(ids, vectors[ids], 10, factor).visit(tree) for factor in (1, 2))
     assert relaxed.n_compared < 0.7 * exact.n_compared < 0.6 * 200 * len(vectors)
     assert (relaxed.found == exact.found).mean() > 0.95
 
 
+def test_one_very_long_vector_does_not_spoil_the_recall():
+    vectors = clusters(11, [(3_000, 9.0)])
+    vectors[1] *= 1_024
+    table = embeddings((i, vector, None) for i, vector in enumerate(vectors.tolist()))
+    found = search(build_index(table), table.where("vec_id % 50 = 0"), k=20, relaxation=2)
+    true = {row[::2] for i in range(0, 3_000, 50) for row in true_neighbours(vectors, i, 20)}
+    assert len(true.intersection(tuples(found, "query_id", "vec_id"))) >= 0.97 * len(true)
+
+
+def test_tuning_backs_off_where_all_candidates_are_about_equally_far():
+    crowd, afar = (clusters(seed, [(n, 0.05)]).tolist() for seed, n in ((12, 2_000), (13, 20)))
+    index = build_index(embeddings((i, vector, None) for i, vector in enumerate(crowd)))
+    strangers = embeddings((-1 - i, vector, None) for i, vector in enumerate(afar))
+    assert tuned_relaxation(index, strangers, k=20, factors=(2.0, 1.001)) == 1.001
+
+
 def test_empty_tables_give_nothing():
     nothing, one = embeddings([]), embeddings([(0, [1.0], 1)])
     assert near_duplicate_vectors(nothing).collect() == []
