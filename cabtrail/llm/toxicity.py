@@ -22,7 +22,7 @@ from cabtrail.llm.documents import with_fields
 from cabtrail.llm.samples import labelled_sample
 from cabtrail.llm.texts import chunks, folded, folding_table, map_texts
 
-RESULT = "score DOUBLE, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT, peak: DOUBLE>>"
+RESULT = "score DOUBLE, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT, peak: FLOAT>>"
 
 _CHUNK_BYTES = 1 << 18
 _BATCH_BYTES = 1 << 17
