@@ -21,7 +21,7 @@ from cabtrail import files
 
 # A stream merges this many folders into one, three times over: 8,000 micro-batches, about a day.
 MERGED_FOLDERS = 20
-_MERGE_TIERS = ("append", "merge1", "merge2", "merge3")
+_MERGED_KIND = {"append": "merge1", "merge1": "merge2", "merge2": "merge3"}
 # A folder stays for this many writes after it was superseded, for readers that are under way.
 RETAINED_WRITES = 60
 _MAX_LISTED_DAYS = 1_000
@@ -45,7 +45,7 @@ class _Commit(NamedTuple):
         """The lowest number of the writes that this one stands for. A merge has it as its tag."""
         if self.kind == "append":
             return self.number
-        return int(self.tag.removeprefix("from-")) if self.kind in _MERGE_TIERS else 0
+        return int(self.tag.removeprefix("from-")) if self.kind.startswith("merge") else 0
 
 
 @dataclass
@@ -88,13 +88,9 @@ class Dataset:
         """
         own = _streamed[self.path]
         own.update(self._write(rows, "replace" if replace else "append", tag))
-        stream = tag.rpartition("-")[0]
-        for kind, next_kind in zip(_MERGE_TIERS, _MERGE_TIERS[1:]):
-            latest = list(islice(self._live(), MERGED_FOLDERS))[::-1]
-            alike = [c for c in latest if c.kind == kind and c.tag.startswith((stream, "from-"))]
-            if len(alike) == MERGED_FOLDERS:
-                merged = self._in_ranges(self._merged([commit.path for commit in alike]))
-                own.update(self._write(merged, next_kind, f"from-{alike[0].first}"))
+        while alike := self._due_for_merging(stream=tag.rpartition("-")[0]):
+            merged = self._in_ranges(self._merged([commit.path for commit in alike]))
+            own.update(self._write(merged, _MERGED_KIND[alike[0].kind], f"from-{alike[0].first}"))
         if len(own) > RETAINED_WRITES:
             # A retry reads the content as it was before its tag, so that must stay as well.
             end = self._number_of(tag) - RETAINED_WRITES
@@ -160,6 +156,12 @@ class Dataset:
                 if not (end := attempt.first):
                     return
 
+    def _due_for_merging(self, stream: str) -> list[_Commit]:
+        """The latest writes, oldest first, if enough of them are the stream's and of one kind."""
+        latest = list(islice(self._live(), MERGED_FOLDERS))[::-1]
+        kinds = [commit.kind for commit in latest if commit.tag.startswith((stream, "from-"))]
+        return latest if any(kinds.count(kind) == MERGED_FOLDERS for kind in _MERGED_KIND) else []
+
     def _merged(self, folders: list[str]) -> DataFrame:
         return self._scan(folders, self.schema)
 
