@@ -5,18 +5,21 @@ text's is the sum over all segmentations. No piece crosses white space, so that
 over the words. The lattices of many words are swept together, one byte position at a time.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from cabtrail.llm.arrays import offsets, owners, ranges, run_starts
-from cabtrail.llm.texts import as_bytes, chunks
+from cabtrail.llm.texts import as_bytes
 
 _WORD_START = "▁"
-_CHUNK_BYTES = 1 << 19
+_CHUNK_BYTES = 1 << 17
+_PART_BYTES = 256
 _NOWHERE, _ROOT = 0, 1
 
 
@@ -25,30 +28,51 @@ class SubwordModel:
     """A probability for every piece, and last for the end of a text.
 
     The pieces are byte strings, held in a ``trie`` that branches on half a byte at a time.
-    ``piece_at`` gives the piece that ends at each of its nodes, or -1.
+    ``piece_at`` gives the piece that ends at each of its nodes, or -1. ``may_join`` tells for two
+    bytes whether any piece holds one right after the other.
     """
 
     trie: np.ndarray
     piece_at: np.ndarray
+    may_join: np.ndarray
     probabilities: np.ndarray
 
     def log_probabilities(self, words: pa.Array) -> np.ndarray:
         """The natural logarithm of each word's probability, over all of its segmentations."""
-        lattices = (_Lattices(self, chunk) for chunk in chunks(words, _CHUNK_BYTES))
-        return np.concatenate([[], *(each.forward()[each.last_nodes] for each in lattices)])
+        totals = np.zeros(len(words))
+        for word, each in self._lattices(words):
+            np.add.at(totals, word, each.forward()[each.last_nodes])
+        return totals
 
     def expected_counts(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to occur in ``counts`` occurrences of the words."""
         expected = np.zeros(len(self.probabilities))
-        for chunk in chunks(words, _CHUNK_BYTES):
-            each = _Lattices(self, chunk)
+        for word, each in self._lattices(words):
             before, after = each.forward(), each.backward()
-            after += (np.log(counts[: len(chunk)]) - before[each.last_nodes])[owners(each.sizes)]
+            after += (np.log(counts[word]) - before[each.last_nodes])[owners(each.sizes)]
             uses = np.exp(before[each.starts] + each.weights + after[each.ends])
             expected += np.bincount(each.pieces, uses, len(expected))
-            counts = counts[len(chunk) :]
         return expected
 
+    def _lattices(self, words: pa.Array) -> Iterator[tuple[np.ndarray, "_Lattices"]]:
+        """The lattices of the words' parts, a chunk at a time, and the word that each is from."""
+        parts, word = [b" " + raw for raw in as_bytes(words)], [np.arange(len(words))]
+        for number in np.flatnonzero(pc.binary_length(words).to_numpy() > _PART_BYTES):
+            parts[number], *others = self._independent_parts(parts[number])
+            parts += others
+            word.append(np.full(len(others), number))
+        word = np.concatenate(word)
+        starts = offsets(np.fromiter(map(len, parts), np.int64))[:-1]
+        for first, end in pairwise([*run_starts(starts // _CHUNK_BYTES), len(parts)]):
+            yield word[first:end], _Lattices(self, parts[first:end])
+
+    def _independent_parts(self, word: bytes) -> list[bytes]:
+        """Cut a long word, but only where no piece can lie across, so its probability factors."""
+        data = np.frombuffer(word, np.uint8)
+        safe = np.flatnonzero(~self.may_join[data[:-1], data[1:]]) + 1
+        cuts = safe[run_starts(safe // _PART_BYTES)]
+        return [word[start:end] for start, end in pairwise([0, *cuts, len(word)])]
+
 
 def model_of_pieces(weights: dict[bytes, float], end_weight: float) -> SubwordModel:
     """A model of these pieces, in which a space starts a word. Missing single bytes are added."""
@@ -63,8 +87,11 @@ def model_of_pieces(weights: dict[bytes, float], end_weight: float) -> SubwordMo
     piece_at[last_nodes] = np.arange(len(weights))
     trie = np.full(16 * len(piece_at), _NOWHERE, np.int32)
     trie[list(children)] = list(children.values())
+    may_join = np.zeros((256, 256), bool)
+    for pair in {pair for piece in weights for pair in pairwise(piece)}:
+        may_join[pair] = True
     shares = np.array([*weights.values(), end_weight])
-    return SubwordModel(trie, piece_at, shares / shares.sum())
+    return SubwordModel(trie, piece_at, may_join, shares / shares.sum())
 
 
 def read_vocabulary(model_file: str) -> SubwordModel:
@@ -88,13 +115,12 @@ def read_vocabulary(model_file: str) -> SubwordModel:
 
 
 class _Lattices:
-    """A node before and after each byte of the words, and an edge for each piece that matches."""
+    """A node before and after each byte of the parts, and an edge for each piece that matches."""
 
-    def __init__(self, model: SubwordModel, words: pa.Array) -> None:
-        raw = as_bytes(words)
-        # A space starts each word. Another stands at its last node, and no piece runs into it.
-        data = np.frombuffer(b" " + b"  ".join(raw) + b" ", np.uint8)
-        self.sizes = np.fromiter(map(len, raw), np.int64) + 2
+    def __init__(self, model: SubwordModel, parts: list[bytes]) -> None:
+        # A space stands at each part's last node, because no piece runs into one.
+        data = np.frombuffer(b" ".join(parts) + b" ", np.uint8)
+        self.sizes = np.fromiter(map(len, parts), np.int64) + 1
         self.last_nodes = offsets(self.sizes)[1:] - 1
         self._depth = ranges(0, self.sizes).astype(np.min_scalar_type(self.sizes.max()))
         by_depth = np.argsort(self._depth, kind="stable")

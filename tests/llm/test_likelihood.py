@@ -70,6 +70,17 @@ def test_scores_equal_plain_ones_however_many_counts_are_shipped(shipped_bytes):
         assert row == pytest.approx((doc_id, *base, score))
 
 
+def test_cutting_long_words_changes_no_probability():
+    rng, logs = random.Random(8), dict(zip(PIECES, np.log(VOCABULARY.probabilities)))
+    words = ["".join(rng.choices("aaabbbé", k=3_000)), "ab", "ab" * 1_000]
+    for word, found in zip(words, VOCABULARY.log_probabilities(pa.array(words))):
+        data, forward = f" {word}".encode(), [0.0]
+        for end in range(1, len(data) + 1):
+            starts = [start for start in range(max(end - 4, 0), end) if data[start:end] in logs]
+            forward.append(np.logaddexp.reduce([forward[i] + logs[data[i:end]] for i in starts]))
+        assert found == pytest.approx(forward[-1], rel=1e-12)
+
+
 def test_very_long_texts_and_words_do_not_underflow():
     model = fit_language_model(documents([]), VOCABULARY)
     docs = documents([(1, "x " * 300_000), (2, "x" * 70_000)])
