@@ -151,8 +151,12 @@ def _link(members: DataFrame, similarity: Similarity, block_rows: int) -> DataFr
 
     def in_blocks(nodes: DataFrame, *order: str) -> DataFrame:
         rows = f"greatest(shiftright({block_rows}, 2 * size_class), 1)"
-        block = F.expr(f"shiftleft(place DIV {rows}, 5) + size_class")
-        return numbered(nodes, ["size_class", *order, "node"], "place").withColumn("block", block)
+        return numbered(nodes, ["size_class", *order, "node"], "place").selectExpr(
+            "*",
+            f"shiftleft(place DIV {rows}, 5) + size_class AS block",
+            "place DIV 64 AS word",
+            "shiftleft(1L, int(place % 64)) AS bit",
+        )
 
     prefix = f"explode(slice(lists, 1, size(lists) - {similarity.min_collisions - 1})) AS list"
     postings = members.selectExpr("node", "centrality", "size_class", prefix)
@@ -166,9 +170,10 @@ def _link(members: DataFrame, similarity: Similarity, block_rows: int) -> DataFr
     nodes = nodes.join(roots, "node", "left").selectExpr(
         "node", "size_class", "anchor", "root", "coalesce(root, node) AS group"
     )
-    nodes = in_blocks(nodes, "anchor", "root").select("node", "group", "block")
-    postings = members.join(nodes, "node").selectExpr("node", "group", "block", prefix)
-    return stars.union(join_tiles(_remaining_visits(postings)))
+    nodes = in_blocks(nodes, "anchor", "root").select("node", "group", "block", "word", "bit")
+    visitors = _remaining_visitors(members.join(nodes, "node").selectExpr(*nodes.columns, prefix))
+    visits = nodes.join(visitors, ["block", "word"]).where("bits & bit != 0")
+    return stars.union(join_tiles(visits.select("node", "group", "probing", "posted", "is_probe")))
 
 
 def _with_anchors(postings: DataFrame) -> DataFrame:
@@ -186,11 +191,12 @@ def _with_anchors(postings: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_visits(postings: DataFrame) -> DataFrame:
-    """The tiles that each node must visit so that all unconnected pairs on a list meet in one.
+def _remaining_visitors(postings: DataFrame) -> DataFrame:
+    """The nodes that must visit each tile so that all unconnected pairs on a list meet in one.
 
     Such a pair has a stray: a node outside the list's largest group. Strays probe all blocks of the
-    list, and of two strays that in the earlier block does.
+    list, and of two strays that in the earlier block does. Similar nodes have adjacent places, so a
+    list is first folded into the ``bits`` of one ``word`` for every 64 places.
     """
     mixed = stage(
         postings.groupBy("list", "group")
@@ -199,19 +205,23 @@ def _remaining_visits(postings: DataFrame) -> DataFrame:
         .agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("n_groups"))
         .where("n_groups > 1")
     )
-    postings = postings.join(mixed, "list").withColumn("is_stray", F.expr("group != largest"))
-    postings = restage(postings.drop("largest", "n_groups"), mixed)
-    blocks = postings.selectExpr("list", "block AS other", "is_stray AS has_strays")
-    blocks = stage(blocks.distinct())
+    words = restage(
+        postings.join(mixed, "list")
+        .groupBy("list", "block", "word", F.expr("group != largest AS is_stray"))
+        .agg(F.bit_or("bit").alias("bits")),
+        mixed,
+    )
+    blocks = stage(words.selectExpr("list", "block AS other", "is_stray AS has_strays").distinct())
     probes = (
-        postings.where("is_stray")
+        words.where("is_stray")
         .join(blocks, "list")
         .where("NOT has_strays OR block <= other")
-        .selectExpr("node", "group", "block AS probing", "other AS posted", "true AS is_probe")
+        .selectExpr("*", "block AS probing", "other AS posted", "true AS is_probe")
     )
     probed = (
-        postings.join(blocks.where("has_strays"), "list")
+        words.join(blocks.where("has_strays"), "list")
         .where("NOT is_stray OR other <= block")
-        .selectExpr("node", "group", "other AS probing", "block AS posted", "false AS is_probe")
+        .selectExpr("*", "other AS probing", "block AS posted", "false AS is_probe")
     )
-    return probes.union(probed).distinct()
+    visits = probes.union(probed).groupBy("probing", "posted", "is_probe", "block", "word")
+    return visits.agg(F.bit_or("bits").alias("bits"))
