@@ -1,6 +1,6 @@
 """Scoring documents by their marginal probability under a subword unigram model.
 
-The pieces and their first scores come from an existing vocabulary. Rounds of expectation
+The pieces and their first scores come from an existing vocabulary. Steps of expectation
 maximisation over the training words then adapt the scores, never the pieces. The counts of those
 words also give a word-level baseline.
 
@@ -45,13 +45,13 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, vocabulary: SubwordModel, rounds: int = 2, prior_pieces: float = 1_000.0
+    docs: DataFrame, vocabulary: SubwordModel, steps: int = 2, prior_pieces: float = 1_000.0
 ) -> LanguageModel:
-    """Count all tokens of ``docs``, and adapt the vocabulary's scores to them in ``rounds``.
+    """Count all tokens of ``docs``, and adapt the vocabulary's scores to them in ``steps``.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end per row.
     The vocabulary's own scores weigh as much as ``prior_pieces`` observed pieces, so no text is
-    ever impossible. With no rounds or no rows they stay as they are.
+    ever impossible. With no steps or no rows they stay as they are.
     """
     partial = docs.selectExpr("string(text) AS text").mapInArrow(_count, "word STRING, n BIGINT")
     counts = stage(partial.groupBy("word").agg(F.sum("n").alias("count")))
@@ -59,7 +59,7 @@ def fit_language_model(
     totals = counts.agg(F.sum("count"), F.count("*"), F.sum(ends)).first()
     n_tokens, n_distinct, n_texts = (total or 0 for total in totals)
     subwords = vocabulary
-    for _ in range(rounds):
+    for _ in range(steps):
         uses = _expected_counts(counts.where(F.col("word") != _END), subwords)
         uses[-1] = n_texts
         uses += prior_pieces * vocabulary.probabilities

@@ -42,7 +42,7 @@ def labelled_sample(
         raise ValueError(f"A classifier can learn at most {MAX_LABELS} labels")
     share = 1 / max(len(counts), 1)
     rates = {label: share * max_docs / count for label, count in counts.items()}
-    chosen = labelled.where(hash_fraction("doc_id") < _by_label(rates))
+    chosen = labelled.where(hash_fraction(*labelled.columns) < _by_label(rates))
     with short_lived():
         if docs is not None:
             chosen = docs.select("doc_id", "text").join(broadcast_if_few(stage(chosen)), "doc_id")

@@ -1,7 +1,7 @@
 """A suffix array over many sequences of symbols, by prefix doubling (Manber and Myers, 1993).
 
 A suffix's rank by its first 2w symbols follows from two ranks by w symbols: its own, and that of
-the suffix w places on. Each round sorts only the distinct pairs of ranks, so a prefix that a third
+the suffix w places on. Each step sorts only the distinct pairs of ranks, so a prefix that a third
 of all suffixes share is one row of the sort. Rows keep their width however long the prefixes get.
 """
 

@@ -60,7 +60,7 @@ def test_scores_equal_plain_ones_however_many_counts_are_shipped(shipped_bytes):
     rng = random.Random(7)
     texts = [prose(rng, rng.randint(1, 4), "aAbbé") for _ in range(120)] + ODD_TEXTS
     training = texts[::2]
-    model = fit_language_model(documents(enumerate(training)), VOCABULARY, rounds=1)
+    model = fit_language_model(documents(enumerate(training)), VOCABULARY, steps=1)
     rows = [(None, "Ab ba"), (-1, "ab"), (-1, "ab"), *enumerate(texts)]
     found = tuples(score_documents(documents(rows), model, shipped_bytes))
     bases = plain_base(training, [text for _, text in rows])
