@@ -1,6 +1,6 @@
 """Groups of trips that follow a similar path, each within a stated distance of one real trip.
 
-Trips are never compared with each other in pairs. In each round, the trips that have no group yet
+Trips are never compared with each other in pairs. In each pass, the trips that have no group yet
 put up a candidate for every coarse tile of shapes. A candidate with no better-backed one within the
 radius becomes a representative, and takes the trips around it.
 """
@@ -103,9 +103,9 @@ def _around_leaders(shapes: DataFrame, radius_m: float) -> DataFrame:
     }
     waiting = stage(shapes.withColumns(centres | {"trip": F.xxhash64(*TRIP_KEY)}))
     taken = []
-    for round_number in itertools.count():
-        # Doubling the candidates of a tile keeps the rounds few, however many routes it holds.
-        candidates = _candidates(waiting, radius_m, 2**round_number)
+    for n_passes in itertools.count():
+        # Doubling the candidates of a tile keeps the passes few, however many routes it holds.
+        candidates = _candidates(waiting, radius_m, 2**n_passes)
         beaten = _within(candidates, candidates, radius_m).where(
             "other_backers > backers OR (other_backers = backers AND other_trip > trip)"
         )

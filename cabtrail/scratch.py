@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -59,6 +59,15 @@ def restage(rows: DataFrame, *spent: DataFrame) -> DataFrame:
     return table
 
 
+def stage_alone(compute: Callable[..., DataFrame], *args) -> DataFrame:
+    """Stage the result of ``compute(*args)``, and release every table staged on the way to it."""
+    with short_lived():
+        stage(compute(*args))
+        table = _staged_in_block.get().pop()
+    _staged_in_block.get([]).append(table)
+    return table
+
+
 def release(*tables: DataFrame) -> None:
     """Delete tables that ``stage`` returned. Any other DataFrame is left alone."""
     for table in tables:

@@ -112,6 +112,12 @@ def test_released_tables_are_deleted_and_no_others(spark, tmp_path):
     assert (given.count(), kept.count()) == (3, 2)
 
 
+def test_staging_a_result_alone_frees_the_tables_behind_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path))
+    result = scratch.stage_alone(lambda n: scratch.stage(spark.range(n)).where("id > 0"), 3)
+    assert result.count() == 2 and len(list(tmp_path.iterdir())) == 1
+
+
 def test_staged_rows_lie_in_the_shared_folder(spark):
     staged = scratch.stage(spark.range(3))
     shared = scratch.shared_folder(spark).removeprefix("file:")
