@@ -13,7 +13,7 @@ from cabtrail.llm import language_id, line_dedup, minhash_dedup, mixing, packing
 from cabtrail.llm.collisions import Similarity
 from cabtrail.llm.documents import WORD, unused_name
 from cabtrail.llm.queries import MIXTURE, SEQUENCE_TOKENS, read_table, training_pieces
-from cabtrail.scratch import restage
+from cabtrail.scratch import release, stage_alone
 
 MIN_LANGUAGE_SCORE = 0.65
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -74,7 +74,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the table ``documents`` in ``sf_dir`` through all stages."""
     docs = read_table(spark, sf_dir, "documents")
     for _, apply_stage in STAGES:
-        docs = restage(apply_stage(spark, docs, sf_dir), docs)
+        spent, docs = docs, stage_alone(apply_stage, spark, docs, sf_dir)
+        release(spent)
     return docs
 
 
