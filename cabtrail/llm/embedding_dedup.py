@@ -1,9 +1,11 @@
-"""Near-duplicate embeddings, by passes over the vectors sorted by random hashes (Charikar, 2002).
+"""Near-duplicate embeddings, by passes over the vectors sorted by random hashes.
 
-In each pass a vector's key is the sides on which it lies of many random hyperplanes. The vectors
-are sorted by key, and each is compared with a window of those after it. The verified pairs of all
-passes are the links. A pair counts in the first pass in which it meets, so tasks hand on only
-counts and a spanning forest, never the pairs.
+In each pass a vector's key is a concatenation of random one-bit hashes from its sketch. The vectors
+are sorted by key, and each is compared with a window of those after it: first by sketch, and only
+if that is close by cosine. So the passes move sketches, and a vector travels just to be verified.
+
+The verified pairs of all passes are the links. A pair counts in the first pass that puts it into
+one run, which its sketches tell, so tasks hand on counts and a spanning forest instead of pairs.
 
 Two things keep this whole and affordable where vectors crowd:
 
@@ -14,6 +16,7 @@ Two things keep this whole and affordable where vectors crowd:
 """
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +27,18 @@ from pyspark.sql import functions as F
 from cabtrail.functions.tiles import each_between
 from cabtrail.llm.arrays import as_lists, as_structs
 from cabtrail.llm.numbering import in_order, without_gaps
+from cabtrail.llm.sketches import KEY_BITS, SKETCH_BITS, Passes, plan_passes
 from cabtrail.llm.vectors import as_matrix, directions, one_per_id, rescaled
 from cabtrail.operators.graphs import connected_components
 from cabtrail.scratch import restage, stage
 
-_KEY_BITS = 48
+_PASSES_PER_SORT = 24
 _WINDOWS_PER_BLOCK = 4
 _SAMPLE_ROWS = 2_000
 _MIN_SAMPLED_CROWD = 4
 _ROUNDING = 1e-9
-_LINKS = "node BIGINT, n_links BIGINT, root BIGINT"
+_LINKS = "node BIGINT, n_links BIGINT, root BIGINT, may_recur BOOLEAN"
+_TILE = ("pass", "block", "lane", "dims")
 
 
 def near_duplicate_vectors(
@@ -54,8 +59,8 @@ def near_duplicate_vectors(
     null, zero or has a null or non-finite component. A repeated id, null too, counts once, with its
     greatest vector. An empty table gives an empty one.
     """
-    if not 0 < min_cosine < 1:
-        raise ValueError(f"The cosine must lie between 0 and 1: {min_cosine}")
+    if not (0 < min_cosine < 1 and 0 < miss_rate < 1):
+        raise ValueError("Both the cosine and the miss rate must lie between 0 and 1")
     rows = stage(one_per_id(embeddings, "label"))
     distinct = stage(
         rows.dropna(subset=["vector", "label"])
@@ -64,13 +69,15 @@ def near_duplicate_vectors(
     )
     sizes = distinct.groupBy("label", "dims").count().agg(F.max("count"), F.sum("count")).first()
     largest, total = (size or 1 for size in sizes)
-    run_bits, n_passes = plan_passes(largest, min_cosine, window, miss_rate)
-    keys = _keys_and_crowd(_crowd_centres(distinct, total, min_cosine), min_cosine, n_passes, seed)
-    nodes = distinct.withColumn("hashed", keys).select(*distinct.columns, "hashed.*")
+    passes = plan_passes(largest, min_cosine, window, miss_rate, seed)
+    hashed = _hashed(passes, _crowd_centres(distinct, total, min_cosine), min_cosine)
+    nodes = distinct.withColumn("hashed", hashed).select(*distinct.columns, "hashed.*")
     nodes = restage(nodes, distinct)
 
-    windows = _windows(nodes, run_bits, window)
-    links = restage(_compare(nodes, windows, _WINDOWS_PER_BLOCK * window, min_cosine), windows)
+    numbers = range(len(passes.orders))
+    sorts = (numbers[first:][:_PASSES_PER_SORT] for first in numbers[::_PASSES_PER_SORT])
+    found = [_links(nodes, passes, each, window, min_cosine) for each in sorts]
+    links = reduce(lambda a, b: a.union(b), found)
     crowd = ["label", "dims", "crowd"]
     crowds = nodes.dropna(subset="crowd").groupBy(*crowd)
     crowds = stage(crowds.agg(F.sum("copies").alias("crowd_size"), F.min("node").alias("root")))
@@ -86,13 +93,6 @@ def near_duplicate_vectors(
     )
 
 
-def plan_passes(n_rows: int, min_cosine: float, window: int, miss_rate: float) -> tuple[int, int]:
-    """The leading bits that half a window of evenly spread rows shares, and the passes needed."""
-    run_bits = max(math.ceil(math.log2(2 * n_rows / window)), 1)
-    same_run = (1 - math.acos(min_cosine) / math.pi) ** run_bits
-    return run_bits, math.ceil(math.log(miss_rate) / math.log1p(-same_run))
-
-
 def _crowd_centres(nodes: DataFrame, n_nodes: int, min_cosine: float) -> dict[int, np.ndarray]:
     """For each length, the centres of a sample's crowds, largest first. They only save work."""
     is_sampled = F.pmod(F.xxhash64("node"), F.lit(math.ceil(n_nodes / _SAMPLE_ROWS))) == 0
@@ -112,108 +112,131 @@ def _crowd_centres(nodes: DataFrame, n_nodes: int, min_cosine: float) -> dict[in
     return centres
 
 
-def _keys_and_crowd(
-    centres: dict[int, np.ndarray], min_cosine: float, n_passes: int, seed: int
-) -> Column:
-    """A vector's ``keys``, one per pass, and the number of the first ``crowd`` it is in, if any."""
+def _hashed(passes: Passes, centres: dict[int, np.ndarray], min_cosine: float) -> Column:
+    """A vector's ``sketch``, and the number of the first ``crowd`` that it is in, if any."""
     half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + _ROUNDING
 
-    @F.arrow_udf("keys ARRAY<BIGINT>, crowd INT")
+    @F.arrow_udf("sketch BINARY, crowd INT")
     def hashed(vectors: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(vectors).to_numpy()
-        keys = np.zeros((len(vectors), n_passes), np.int64)
+        sides = np.zeros((len(vectors), SKETCH_BITS), bool)
         crowd = np.full(len(vectors), -1, np.int32)
         for dims in np.unique(lengths).tolist():
             rows = np.flatnonzero(lengths == dims)
             points = directions(as_matrix(vectors.take(rows)))
-            for number in range(n_passes):
-                planes = np.random.default_rng([seed, number]).normal(size=(dims, _KEY_BITS))
-                keys[rows, number] = (points @ planes > 0) @ 2.0 ** np.arange(_KEY_BITS)
+            sides[rows] = passes.sides(points)
             if dims in centres:
                 is_within = points @ centres[dims].T >= half_angle_cosine
                 crowd[rows] = np.where(is_within.any(axis=1), is_within.argmax(axis=1), -1)
-        return as_structs(
-            keys=as_lists(keys.ravel(), np.full(len(vectors), n_passes)),
-            crowd=pa.array(crowd, mask=crowd < 0),
-        )
+        sketches = pa.array([row.tobytes() for row in np.packbits(sides, axis=1)])
+        return as_structs(sketch=sketches, crowd=pa.array(crowd, mask=crowd < 0))
 
     return hashed("vector")
 
 
-def _windows(nodes: DataFrame, run_bits: int, window: int) -> DataFrame:
-    """For each node and pass, its place in the sorted order and the last place of its window.
+def _links(
+    nodes: DataFrame, passes: Passes, numbers: range, window: int, min_cosine: float
+) -> DataFrame:
+    """Rows of a ``node``, some of its ``n_links``, and a ``root`` that it is connected with.
 
-    All passes are one sort. Within a run the largest crowd comes last, so that its members, who
-    need not meet each other, keep the ordinary window.
+    The passes with these ``numbers`` are one sort. Within a run the largest crowd comes last, so
+    that its members, who need not meet each other, keep the ordinary window.
     """
+
+    @F.arrow_udf("array<bigint>")
+    def keys(sketches: pa.Array) -> pa.Array:
+        values = passes.keys(_packed(sketches), numbers)
+        return as_lists(values.ravel(), np.full(len(sketches), len(numbers)))
+
     run = ["pass", "dims", "label", "run"]
-    entries = nodes.selectExpr("dims", "label", "crowd", "node", "posexplode(keys) AS (pass, key)")
-    entries = entries.withColumn("run", F.shiftright("key", _KEY_BITS - run_bits))
+    entries = (
+        nodes.select("dims", "label", "crowd", "node", "sketch")
+        .select("*", F.posexplode_outer(keys("sketch")).alias("pass", "key"))
+        .withColumn("pass", F.col("pass") + numbers.start)
+        .withColumn("run", F.shiftright("key", KEY_BITS - passes.run_bits))
+    )
     ordered = in_order(entries, [*run, F.desc_nulls_first("crowd"), "key", "node"], "place")
     entries = without_gaps(ordered, "place")
     extent = ["count(*) AS size", "max(place) AS run_end", "min(crowd) AS last_crowd"]
     long_runs = stage(entries.groupBy(*run).agg(*map(F.expr, extent)).where(f"size > {window}"))
     end = f"greatest(place + {window}, IF(crowd = last_crowd, NULL, run_end)) AS end"
-    windows = (
-        entries.join(long_runs, run, "left")
-        .groupBy("node")
-        .agg(F.expr(f"sort_array(collect_list(struct(place, {end}))) AS windows"))
-        .selectExpr("node", "windows.place AS places", "windows.end AS ends")
+    entries = entries.join(long_runs, run, "left").selectExpr(
+        "pass", "dims", "label", "crowd", "node", "sketch", "place", end
     )
-    return restage(windows, ordered, long_runs)
 
+    def screen(tile: pa.Table) -> pa.Table:
+        pairs, _ = _candidates(tile, passes)
+        return tile.filter(np.bincount(pairs.ravel(), minlength=len(tile)) > 0)
+
+    visits = _in_tiles(entries, _WINDOWS_PER_BLOCK * window)
+    found = restage(
+        visits.groupBy(*_TILE)
+        .applyInArrow(screen, visits.schema.toNullable())
+        .join(nodes.select("node", "vector", "copies"), "node")
+        .groupBy(*_TILE)
+        .applyInArrow(lambda tile: _verify(tile, passes, min_cosine), _LINKS),
+        ordered,
+        long_runs,
+    )
+    return found.where("NOT may_recur").union(found.where("may_recur").distinct())
 
-def _compare(nodes: DataFrame, windows: DataFrame, block_rows: int, min_cosine: float) -> DataFrame:
-    """Bring each block of places together with the nodes whose windows reach into it.
+
+def _in_tiles(entries: DataFrame, block_rows: int) -> DataFrame:
+    """Bring each block of places together with the entries whose windows reach into it.
 
     Lane 0 takes the block itself and the one before. Each earlier block has a lane of its own,
     which gets another copy of the block, so a task never holds more than two blocks at a time.
     """
-    entries = windows.selectExpr("node", "posexplode(arrays_zip(places, ends)) AS (pass, span)")
-    entries = entries.withColumn("home", F.expr(f"span.places DIV {block_rows}"))
-    visits = entries.withColumn("block", each_between("home", f"span.ends DIV {block_rows}"))
-    visits = visits.withColumn("lane", F.expr("greatest(block - home - 1, 0)"))
-    far_lanes = visits.where("lane > 0").select("pass", "block", "lane").distinct()
-    hosts = entries.withColumn("block", F.col("home")).join(far_lanes, ["pass", "block"])
-    return (
-        visits.unionByName(hosts)
-        .selectExpr("node", "pass", "block", "lane", "block = home AS is_host")
-        .join(nodes.drop("keys").join(windows, "node"), "node")
-        .groupBy("pass", "block", "lane", "dims")
-        .applyInArrow(lambda tile: _link_tile(tile, min_cosine), _LINKS)
-    )
-
-
-def _link_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Verify the pairs that meet here for the first time; give each node its links and its root."""
-    number, lane = tile["pass"][0].as_py(), tile["lane"][0].as_py()
-    is_host = tile["is_host"].to_numpy()
-    guests, hosts = np.flatnonzero(~is_host | (lane == 0)), np.flatnonzero(is_host)
-    vectors = rescaled(as_matrix(tile["vector"]))
-    norms = np.linalg.norm(vectors, axis=1)
-    cosines = vectors[guests] @ vectors[hosts].T
-    cosines /= np.outer(norms[guests], norms[hosts])
-    left, right = np.divmod(np.flatnonzero(cosines >= min_cosine), max(len(hosts), 1))
-    pairs = np.stack([guests[left], hosts[right]])
-
-    places, ends = (pc.list_flatten(tile[name]).to_numpy() for name in ("places", "ends"))
-    places, ends = places.reshape(len(tile), -1).T, ends.reshape(len(tile), -1).T
+    home = f"place DIV {block_rows}"
+    visits = entries.withColumn("block", each_between(home, f"end DIV {block_rows}"))
+    visits = visits.withColumn("lane", F.expr(f"greatest(block - {home} - 1, 0)"))
+    far_lanes = stage(visits.where("lane > 0").select("pass", "block", "lane").distinct())
+    hosts = entries.withColumn("block", F.expr(home)).join(far_lanes, ["pass", "block"])
+    return visits.unionByName(hosts).withColumn("is_host", F.expr(f"block = {home}"))
+
+
+def _candidates(tile: pa.Table, passes: Passes) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows to verify in this tile, and which of them share a run in no pass."""
+    is_host, places, ends = (tile[name].to_numpy() for name in ("is_host", "place", "end"))
+    is_guest = ~is_host | (tile["lane"][0].as_py() == 0)
     labels = pc.rank(tile["label"], tiebreaker="dense").to_numpy()
     crowds = tile["crowd"].fill_null(-1).to_numpy()
+    sketches = _packed(tile["sketch"])
 
-    def in_window(of_pass: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return (places[of_pass][a] < places[of_pass][b]) & (places[of_pass][b] <= ends[of_pass][a])
+    a, b = pairs = passes.close_pairs(sketches, np.flatnonzero(is_guest), np.flatnonzero(is_host))
+    is_in_window = (places[a] < places[b]) & (places[b] <= ends[a]) & (labels[a] == labels[b])
+    pairs = pairs[:, is_in_window & ((crowds[a] != crowds[b]) | (crowds[a] < 0))]
+    first_pass = passes.first_common_run(sketches, pairs)
+    is_due = (first_pass == tile["pass"][0].as_py()) | (first_pass < 0)
+    return pairs[:, is_due], first_pass[is_due] < 0
 
-    a, b = pairs
-    is_counted = (crowds[a] == crowds[b]) & (crowds[a] >= 0)
-    pairs = pairs[:, in_window(number, a, b) & (labels[a] == labels[b]) & ~is_counted]
-    for earlier in range(number):
-        pairs = pairs[:, ~(in_window(earlier, *pairs) | in_window(earlier, *pairs[::-1]))]
 
+def _verify(tile: pa.Table, passes: Passes, min_cosine: float) -> pa.Table:
+    """Count each node's links and give it a root.
+
+    The rare link that shares no run may be found in other passes too, so it gets rows of its own.
+    """
+    pairs, may_recur = _candidates(tile, passes)
+    vectors = rescaled(as_matrix(tile["vector"]))
+    norms, (a, b) = np.linalg.norm(vectors, axis=1), pairs
+    is_link = (vectors @ vectors.T)[a, b] / (norms[a] * norms[b]) >= min_cosine
+    counted, listed = pairs[:, is_link & ~may_recur], pairs[:, is_link & may_recur]
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    n_links = np.bincount(pairs.ravel(), copies[pairs[::-1]].ravel(), len(tile)).astype(np.int64)
-    roots = nodes[_roots(pairs, len(tile))]
-    return pa.table({"node": nodes, "n_links": n_links, "root": roots}).filter(n_links > 0)
+    n_links = np.bincount(counted.ravel(), copies[counted[::-1]].ravel(), len(tile))
+    linked = np.flatnonzero(n_links)
+    return pa.table(
+        {
+            "node": nodes[np.append(linked, listed)],
+            "n_links": np.append(n_links[linked], copies[listed[::-1]]).astype(np.int64),
+            "root": nodes[np.append(_roots(counted, len(tile))[linked], listed[::-1])],
+            "may_recur": np.arange(len(linked) + listed.size) >= len(linked),
+        }
+    )
+
+
+def _packed(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    joined = b"".join(sketches.to_numpy(zero_copy_only=False))
+    return np.frombuffer(joined, np.uint8).reshape(len(sketches), -1)
 
 
 def _roots(pairs: np.ndarray, n_rows: int) -> np.ndarray:

@@ -8,8 +8,9 @@ from corpus_support import EMBEDDINGS, sample_rows, smallest_reachable, with_cla
 from support import data_dir, frame, tuples
 
 from cabtrail.llm import queries
-from cabtrail.llm.embedding_dedup import near_duplicate_vectors, plan_passes
+from cabtrail.llm.embedding_dedup import near_duplicate_vectors
 from cabtrail.llm.nearest import build_index, search, tuned_relaxation
+from cabtrail.llm.sketches import KEY_BITS, plan_passes
 from cabtrail.llm.vantage_tree import Tree, TreeSearch, tree_order
 
 UNUSABLE = [None, [], [0.0] * 16, *([odd] + [1.0] * 15 for odd in (None, math.nan, -math.inf))]
@@ -32,8 +33,9 @@ def true_neighbours(vectors: np.ndarray, query: int, k: int) -> list[tuple]:
     return [(query, rank, i, scores[i]) for rank, i in enumerate(best, 1)]
 
 
-@pytest.mark.parametrize("window", [4, 256])
-def test_links_and_components_equal_those_of_all_pairs(window):
+# The last window spans the table, so it must also find, once, the pairs that few passes would miss.
+@pytest.mark.parametrize("window, miss_rate", [(4, 1e-6), (256, 1e-6), (1024, 0.1)])
+def test_links_and_components_equal_those_of_all_pairs(window, miss_rate):
     shapes = [(250, 0.03), (120, 0.25), (60, 0.17), (30, 0.0), *[(3, 0.25)] * 60, (150, 5.0)]
     vectors = clusters(8, shapes)
     labels = np.arange(len(vectors)) % 5 // 4
@@ -41,7 +43,7 @@ def test_links_and_components_equal_those_of_all_pairs(window):
     is_linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
     first = smallest_reachable(range(len(vectors)), np.argwhere(is_linked).tolist())
     rows = zip(range(len(vectors)), vectors.tolist(), labels.tolist())
-    found = near_duplicate_vectors(embeddings(rows), window=window, miss_rate=1e-6)
+    found = near_duplicate_vectors(embeddings(rows), window=window, miss_rate=miss_rate)
     assert tuples(found) == [(i, is_linked[i].sum() - 1, first[i], first[i] == i) for i in first]
 
 
@@ -56,11 +58,17 @@ def test_odd_vectors_link_with_nothing():
     ]
 
 
-def test_passes_keep_the_miss_rate_at_any_size():
-    for n_rows in (1, 10**4, 10**9):
-        bits, n_passes = plan_passes(n_rows, 0.93, 256, 1e-4)
-        assert n_rows / 2**bits <= 128
-        assert (1 - (1 - math.acos(0.93) / math.pi) ** bits) ** n_passes <= 1e-4
+@pytest.mark.parametrize("n_rows", [1, 10**4, 10**9])
+def test_passes_keep_the_miss_rate_at_any_size(n_rows):
+    axes = np.linalg.qr(np.random.default_rng(0).normal(size=(20_000, 64, 2))).Q
+    passes = plan_passes(n_rows, 0.93, window=256, miss_rate=0.01, seed=0)
+    sides = passes.sides(np.concatenate([axes[:, :, 0], axes @ [0.93, math.sqrt(1 - 0.93**2)]]))
+    sketches = np.packbits(sides, axis=1)
+    runs = passes.keys(sketches, range(len(passes.orders))) >> (KEY_BITS - passes.run_bits)
+    is_shared = runs[: len(axes)] == runs[len(axes) :]
+    first = passes.first_common_run(sketches, np.arange(40_000).reshape(2, -1))
+    assert (first == np.where(is_shared.any(axis=1), is_shared.argmax(axis=1), -1)).all()
+    assert (first < 0).mean() < 0.013 and n_rows / 2**passes.run_bits <= 128
 
 
 def test_a_factor_of_one_finds_exactly_the_largest_products():
