@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from cabtrail.llm.arrays import as_lists, as_structs, owners
 from cabtrail.llm.lattice import SubwordModel
-from cabtrail.llm.texts import chunks, map_texts, split_words
+from cabtrail.llm.texts import chunks, map_batches, map_texts, split_words
 from cabtrail.scratch import stage
 
 SMOOTHING = 0.5
 # No word is empty, so this can stand for the end of a text among them.
 _END = ""
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 5 << 20
 _BYTES_PER_ENTRY = 20
 _PARTIAL_SCORES = (
     "n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE, rare ARRAY<STRING>"
@@ -53,7 +53,7 @@ def fit_language_model(
     The vocabulary's own scores weigh as much as ``prior_pieces`` observed pieces, so no text is
     ever impossible. With no steps or no rows they stay as they are.
     """
-    partial = docs.selectExpr("string(text) AS text").mapInArrow(_count, "word STRING, n BIGINT")
+    partial = map_batches(docs.selectExpr("string(text) AS text"), _count, "word STRING, n BIGINT")
     counts = stage(partial.groupBy("word").agg(F.sum("n").alias("count")))
     ends = F.when(F.col("word") == _END, F.col("count"))
     totals = counts.agg(F.sum("count"), F.count("*"), F.sum(ends)).first()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from cabtrail.llm.arrays import as_lists, run_starts
+from cabtrail.llm.texts import map_batches
 
 _MIN_PIECES_PER_TASK = 8_000
 _BIN_BITS = 36
@@ -90,12 +91,9 @@ def pack_pieces(
                 yield _sequences(rows.filter(pc.invert(is_open)))
         yield from map(_sequences, waiting)
 
-    return (
-        pieces.repartition(n_tasks)
-        .sortWithinPartitions(F.xxhash64(*pieces.columns))
-        .mapInArrow(pack, schema)
-        .selectExpr(f"(bigint(spark_partition_id()) << {_BIN_BITS}) + bin AS sequence_id", "pieces")
-    )
+    dealt = pieces.repartition(n_tasks).sortWithinPartitions(F.xxhash64(*pieces.columns))
+    sequence_id = f"(bigint(spark_partition_id()) << {_BIN_BITS}) + bin AS sequence_id"
+    return map_batches(dealt, pack, schema).selectExpr(sequence_id, "pieces")
 
 
 def _place(pieces: pa.RecordBatch, bins: OpenBins) -> pa.RecordBatch:

@@ -11,11 +11,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabtrail.llm.arrays import run_starts
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 # Every text counts for this much more than its bytes, which bounds the texts in a chunk too.
 ROW_BYTES = 64
 # Unicode has no letters or digits above its fourth plane.
@@ -40,6 +43,7 @@ def chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[pa.Array]:
 
 def map_texts(compute: Callable[[pa.Array], pa.Array], returns: str, chunk_bytes: int) -> Column:
     """``compute`` over the column ``text``, a chunk at a time."""
+    _prefer_small_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def by_chunks(texts: pa.Array) -> pa.Array:
@@ -48,6 +52,12 @@ def map_texts(compute: Callable[[pa.Array], pa.Array], returns: str, chunk_bytes
     return by_chunks(F.col("text").cast("string"))
 
 
+def map_batches(rows: DataFrame, compute: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows as large as whole texts."""
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(compute, schema)
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The texts in UTF-8."""
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
@@ -82,3 +92,9 @@ def folded(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     strings = as_strings(texts)
     codes = np.frombuffer(f" {'  '.join(strings)} ".encode("utf-32-le"), "<u4")
     return table.take(codes, mode="clip"), np.fromiter(map(len, strings), np.int64) + 2
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise. Spark's 64 MB would be held several times off the heap."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(_BATCH_BYTES))

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Tokenizer
 
 from cabtrail.llm.arrays import as_lists, offsets, owners, ranges
-from cabtrail.llm.texts import as_bytes, as_strings, chunks, split_words
+from cabtrail.llm.texts import as_bytes, as_strings, chunks, map_batches, split_words
 
 PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 5 << 20
 _MAX_KNOWN_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 
@@ -47,7 +47,7 @@ def document_pieces(
                 doc_ids = doc_ids[len(texts) :]
 
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    return rows.mapInArrow(cut, PIECES)
+    return map_batches(rows, cut, PIECES)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, limit: int) -> pa.RecordBatch:
