@@ -5,26 +5,31 @@ in enough lists are confirmed on their full sets of shingles. Pairs are never ro
 documents are cut into blocks, and a task joins those of two blocks that share a short list.
 
 Equal sets are one node from the start. Then each node meets only the most central one on its lists,
-which connects a crowd of near copies in linear time. A second round joins all pairs that are left
+which connects a crowd of near copies in linear time. A second pass joins all pairs that are left
 unconnected on any list, so no link is lost that could change a component.
 """
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabtrail.llm.arrays import as_structs
+from cabtrail.llm.arrays import as_structs, owners
 from cabtrail.llm.collisions import Similarity, link_tile
 from cabtrail.llm.documents import document_key, id_of, unused_name
 from cabtrail.llm.numbering import numbered
 from cabtrail.llm.shingles import ShingleSets
-from cabtrail.llm.texts import map_texts
+from cabtrail.llm.texts import map_batches, map_texts
 from cabtrail.operators.graphs import connected_components
 from cabtrail.operators.joins import broadcast_if_few
 from cabtrail.scratch import release, restage, stage
 
 BLOCK_ROWS = 512
 _CHUNK_BYTES = 1 << 20
+_CROWDED_PER_TASK = 4_096
 # Each fourfold of this many shingles quarters the rows of a block, which bounds its bytes.
 _USUAL_SHINGLES = 1_024
 
@@ -112,7 +117,8 @@ def _signed(similarity: Similarity) -> Column:
 def _members(docs: DataFrame, signed: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """The nodes that share enough ``lists`` with others to have a link, each with its ``text``.
 
-    A node's lists go from the shortest to the longest.
+    A node's lists go from the shortest to the longest. One that holds only its own exact copies is
+    not shared.
     """
     postings = signed.selectExpr("node", "explode(signature) AS list")
     lengths = stage(postings.groupBy("list").agg(F.count("*").alias("length")).where("length > 1"))
@@ -127,6 +133,7 @@ def _members(docs: DataFrame, signed: DataFrame, sets: DataFrame, threshold: int
         .selectExpr(
             "node",
             "key",
+            "n_shingles",
             "lists.list AS lists",
             "aggregate(lists.length, 0D, (total, length) -> total + ln(length)) AS centrality",
             f"int(ceil(log(4, greatest(n_shingles / {_USUAL_SHINGLES}, 1)))) AS size_class",
@@ -149,7 +156,7 @@ def _link(members: DataFrame, similarity: Similarity, block_rows: int) -> DataFr
             .applyInArrow(lambda tile: link_tile(tile, similarity), "src BIGINT, dst BIGINT")
         )
 
-    def in_blocks(nodes: DataFrame, *order: str) -> DataFrame:
+    def in_blocks(nodes: DataFrame, *order: Column | str) -> DataFrame:
         rows = f"greatest(shiftright({block_rows}, 2 * size_class), 1)"
         return numbered(nodes, ["size_class", *order, "node"], "place").selectExpr(
             "*",
@@ -167,11 +174,13 @@ def _link(members: DataFrame, similarity: Similarity, block_rows: int) -> DataFr
         .distinct()
     )
     roots = stars.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("root"))
-    nodes = nodes.join(roots, "node", "left").selectExpr(
-        "node", "size_class", "anchor", "root", "coalesce(root, node) AS group"
-    )
-    nodes = in_blocks(nodes, "anchor", "root").select("node", "group", "block", "word", "bit")
-    visitors = _remaining_visitors(members.join(nodes, "node").selectExpr(*nodes.columns, prefix))
+    grouped = members.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
+    postings = grouped.selectExpr("node", "group", "n_shingles", "size_class", prefix)
+    postings = _without_hopeless(_in_mixed_lists(postings), members, similarity, block_rows // 4)
+    # A crowd visits every block that holds any of its strays, so those go into few blocks.
+    nodes = postings.groupBy("node", "group", "size_class").agg(F.max("largest").alias("crowd"))
+    nodes = in_blocks(nodes, "crowd", F.expr("group = crowd.group"), "group")
+    visitors = _remaining_visitors(postings.select("node", "list", "is_stray").join(nodes, "node"))
     visits = nodes.join(visitors, ["block", "word"]).where("bits & bit != 0")
     return stars.union(join_tiles(visits.select("node", "group", "probing", "posted", "is_probe")))
 
@@ -191,26 +200,70 @@ def _with_anchors(postings: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_visitors(postings: DataFrame) -> DataFrame:
-    """The nodes that must visit each tile so that all unconnected pairs on a list meet in one.
-
-    Such a pair has a stray: a node outside the list's largest group. Strays probe all blocks of the
-    list, and of two strays that in the earlier block does. Similar nodes have adjacent places, so a
-    list is first folded into the ``bits`` of one ``word`` for every 64 places.
-    """
+def _in_mixed_lists(postings: DataFrame) -> DataFrame:
+    """The postings of the lists with several groups. A stray is outside its list's ``largest``."""
     mixed = stage(
         postings.groupBy("list", "group")
-        .count()
+        .agg(F.count("*").alias("size"), F.min("n_shingles").alias("least_shingles"))
         .groupBy("list")
-        .agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("n_groups"))
-        .where("n_groups > 1")
+        .agg(
+            F.max(F.struct("size", "group")).alias("largest"),
+            F.sum("size").alias("length"),
+            F.min("least_shingles").alias("least_shingles"),
+        )
+        .where("largest.size < length")
     )
-    words = restage(
-        postings.join(mixed, "list")
-        .groupBy("list", "block", "word", F.expr("group != largest AS is_stray"))
-        .agg(F.bit_or("bit").alias("bits")),
-        mixed,
+    is_stray = F.expr("group != largest.group")
+    return restage(postings.join(mixed, "list").withColumn("is_stray", is_stray), mixed)
+
+
+def _without_hopeless(
+    postings: DataFrame, members: DataFrame, similarity: Similarity, short_length: int
+) -> DataFrame:
+    """Clear the long lists of the nodes that have too much of their own to link with any other.
+
+    Those are most of the documents that merely share a passage, and the near misses around a crowd.
+    At best such a node's partner has all its other shingles, and is the smallest of the list.
+    """
+    is_long = F.col("length") > short_length
+    crowded = stage(postings.where(is_long).select("node").distinct())
+    if not (n_crowded := crowded.count()):
+        return postings
+
+    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = ShingleSets(batch["text"], similarity.shingle_words)
+            hashes, first, holders = np.unique(sets.hashes, return_index=True, return_counts=True)
+            node = batch["node"].take(owners(sets.sizes)[first])
+            yield pa.record_batch({"shingle": hashes.view(np.int64), "n": holders, "node": node})
+
+    # These texts are much alike, so the more of them a task has, the fewer shingles it hands on.
+    texts = members.join(crowded, "node").select("node", "text")
+    texts = texts.repartition(math.ceil(n_crowded / _CROWDED_PER_TASK))
+    own = (
+        map_batches(texts, count_holders, "shingle BIGINT, n BIGINT, node BIGINT")
+        .groupBy("shingle")
+        .agg(F.sum("n").alias("holders"), F.min("node").alias("node"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("n_own"))
     )
+    n_own = F.coalesce("n_own", F.lit(0))
+    common = F.col("n_shingles") - n_own
+    union = F.greatest("least_shingles", common) + n_own
+    may_link = 100 * common >= similarity.min_percent * union
+    return restage(postings.join(own, "node", "left").where(~is_long | may_link), postings, crowded)
+
+
+def _remaining_visitors(postings: DataFrame) -> DataFrame:
+    """The nodes that must visit each tile so that all unconnected pairs on a list meet in one.
+
+    Such a pair has a stray. Strays probe all blocks of the list, and of two strays that in the
+    earlier block does. Similar nodes have adjacent places, so a list is first folded into the
+    ``bits`` of one ``word`` for every 64 places.
+    """
+    words = postings.groupBy("list", "block", "word", "is_stray").agg(F.bit_or("bit").alias("bits"))
+    words = stage(words)
     blocks = stage(words.selectExpr("list", "block AS other", "is_stray AS has_strays").distinct())
     probes = (
         words.where("is_stray")

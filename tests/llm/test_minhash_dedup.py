@@ -17,7 +17,7 @@ from corpus_support import (
 )
 from support import data_dir, tuples
 
-from cabtrail.llm import queries
+from cabtrail.llm import minhash_dedup, queries
 from cabtrail.llm.collisions import Similarity
 from cabtrail.llm.minhash_dedup import drop_near_duplicates, near_duplicates
 from cabtrail.llm.shingles import ShingleSets
@@ -59,6 +59,22 @@ def test_components_equal_those_of_all_pairs(block_rows):
     assert tuples(found) == by_all_pairs(dict(enumerate(texts)), 4)
 
 
+def test_neither_a_crowd_nor_a_shared_passage_is_compared_in_all_pairs(monkeypatch):
+    rng, plan_visits, visitors = random.Random(13), minhash_dedup._remaining_visitors, []
+    base, passage = prose(rng, 150), prose(rng, 100)
+    texts = [base, *[edited(rng, base, rng.choice([1, 2, 6])) for _ in range(1_500)]]
+    texts += [f"{passage} {prose(rng, rng.randint(16, 30))}" for _ in range(1_500)]
+
+    def recorded(postings):
+        visitors.append(plan_visits(postings))
+        return visitors[-1]
+
+    monkeypatch.setattr(minhash_dedup, "_remaining_visitors", recorded)
+    found = near_duplicates(documents(enumerate(texts)), block_rows=32)
+    assert 950 < found.where("component_id = 0").count() == found.where("NOT kept").count() + 1
+    assert visitors[0].selectExpr("coalesce(sum(bit_count(bits)), 0)").first()[0] < len(texts)
+
+
 def test_signatures_collide_like_independent_coins():
     rng = random.Random(12)
     texts = [prose(rng, 104) for _ in range(2_000)]
