@@ -42,9 +42,13 @@ class Crf:
 
 
 def fit_crf(
-    tagged: Iterable[tuple[Chain, np.ndarray]], epochs: int, l1: float = 0.1, l2: float = 1.0
+    tagged: Iterable[tuple[Chain, np.ndarray]], epochs: int, l1: float = 0.5, l2: float = 1.0
 ) -> Crf:
-    """Maximise the conditional likelihood of the chains' tags, taking one step for each chain."""
+    """Maximise the conditional likelihood of the chains' tags, taking one step for each chain.
+
+    ``l1`` holds back the features of single tokens, so the weight goes to those that many share.
+    It counts once per pass over the chains, or the many passes over few would drown it.
+    """
     batches = []
     for chain, tags in tagged:
         rows, slots = np.unique(chain.slots, return_inverse=True)
@@ -53,8 +57,9 @@ def fit_crf(
     n_in, n_tokens = (sum(count(tags) for *_, tags in batches) for count in (np.sum, len))
     prior = math.log((n_in + 0.01) / (n_tokens - n_in + 1))
 
-    leader = Ftrl(_BONUS + 1, rate=1.0, l1=l1, l2=l2)
-    for rows, slots, follows, tags in schedule(batches, epochs):
+    steps = list(schedule(batches, epochs))
+    leader = Ftrl(_BONUS + 1, rate=1.0, l1=l1 * len(steps) / max(len(batches), 1), l2=l2)
+    for rows, slots, follows, tags in steps:
         weights = leader.weights(rows)
         scores = weights.take(slots).sum(axis=0) + weights[-2] + prior
         single, paired = forward_backward(scores, weights[-1] * follows)

@@ -28,7 +28,7 @@ _CHUNK_BYTES = 1 << 18
 _BATCH_BYTES = 1 << 17
 _STEM_CHARS = (3, 5, 7)
 _BASE, _ODD_MIXER = 0x100000001B3, np.uint64(0x9E3779B97F4A7C15)
-_MIN_ODDS_RATIO, _MIN_LOG_LIKELIHOOD_RATIO = 5, 6
+_MIN_ODDS_RATIO, _MIN_LOG_LIKELIHOOD_RATIO = 10, 8
 _SKETCH_SIZE = 16
 
 
@@ -164,16 +164,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _telling_cues(batches: Iterator[tuple[_Tokens, np.ndarray]]) -> np.ndarray:
     """The words and stems that toxic texts hold far more often than clean ones, and not by chance.
 
-    Near copies count once, or every rare word of a much-copied toxic text would seem telling.
+    A text counts a stem once for each of its forms there, so a few texts can reveal a whole family
+    of words. Near copies count once, or every rare word of a much-copied one would seem telling.
     """
     of_texts = {False: [np.empty(0, np.uint64)], True: [np.empty(0, np.uint64)]}
     seen_phrases = set()
     for tokens, is_toxic in batches:
         cues, phrases = tokens.cues(), tokens.phrases()
         for mark, (start, end) in zip(is_toxic, pairwise(offsets(tokens.sizes))):
-            sketch = set(_distinct(phrases[start:end])[:_SKETCH_SIZE].tolist())
+            sketch = set(np.unique(phrases[start:end])[:_SKETCH_SIZE].tolist())
             if len(sketch & seen_phrases) <= len(sketch) / 2:
-                of_texts[mark].append(_distinct(cues[:, start:end]))
+                _, forms = np.unique(cues[0, start:end], return_index=True)
+                of_texts[mark].append(cues[:, start + forms].ravel())
             seen_phrases |= sketch
     in_clean, in_toxic = (np.sort(np.concatenate(of_texts.pop(mark))) for mark in (False, True))
     cues, n_toxic = np.unique(in_toxic, return_counts=True)
@@ -185,11 +187,6 @@ def _telling_cues(batches: Iterator[tuple[_Tokens, np.ndarray]]) -> np.ndarray:
     return cues[is_significant & (if_toxic - if_clean >= np.log(_MIN_ODDS_RATIO))]
 
 
-def _distinct(hashes: np.ndarray) -> np.ndarray:
-    hashes = np.sort(hashes, axis=None)
-    return hashes[run_starts(hashes)]
-
-
 def _fit_curve(evidence: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Weighted logistic regression with a slight ridge, by Newton's method."""
     weights = weights * len(weights) / max(weights.sum(), 1)

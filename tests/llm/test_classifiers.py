@@ -66,6 +66,26 @@ def test_toxic_spans_are_found_from_document_labels():
     assert_clashes_kept(result)
 
 
+def test_a_stem_is_learnt_from_its_forms_in_a_few_texts():
+    rng = random.Random(16)
+    vocabulary = prose(rng, 300).split()
+
+    def text(insults: list[str]) -> str:
+        words = rng.choices(vocabulary, k=40) + insults
+        return " ".join(rng.sample(words, len(words)))
+
+    def forms() -> list[str]:
+        return [f"xyzzq{ending}" for ending in prose(rng, 4).split()]
+
+    toxic = [text(rng.choices(INSULTS, k=3)) for _ in range(20)] + [text(forms()) for _ in range(2)]
+    rows = list(enumerate(toxic + [text([]) for _ in range(160)]))
+    marks = frame([(i, int(i < len(toxic))) for i, _ in rows], LABELS)
+    model = fit_toxicity_model(documents(rows), marks)
+    unseen = score_toxicity(documents([(0, text(forms())), (1, text([]))]), model)
+    (_, rude), (_, clean) = tuples(unseen, "doc_id", "score")
+    assert rude > 0.7 and clean < 0.1
+
+
 def test_languages_are_told_apart_by_their_whole_text():
     rng = random.Random(15)
     rows = [(i, prose(rng, 60, ALPHABETS[lang]), lang) for i, lang in enumerate([*ALPHABETS] * 20)]
