@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabtrail.functions.tiles import each_between
 from cabtrail.llm.arrays import run_starts
@@ -49,7 +50,8 @@ def build_index(embeddings: DataFrame, shard_rows: int = 8_192) -> VectorIndex:
             trees.append(pa.table(columns | places | {"radius": radii}))
         return pa.concat_tables(trees)
 
-    schema = f"{vectors.schema.toNullable().toDDL()}, tree BIGINT, slot BIGINT, radius DOUBLE"
+    added = StructType.fromDDL("tree BIGINT, slot BIGINT, radius DOUBLE")
+    schema = StructType([*vectors.schema, *added])
     trees = vectors.groupBy("dims", "shard").applyInArrow(plant, schema)
     return VectorIndex(stage(trees), n_shards)
 
