@@ -3,6 +3,9 @@
 Vectors are dealt into shards by a hash of their id, and queries into blocks likewise, so even a
 vector that fills a third of the table is spread evenly. A task searches one shard for one block,
 and only its best few per query go on to be merged.
+
+Every shard travels once per block and every block once per shard, so on a large table both are as
+large as a task can hold.
 """
 
 import math
@@ -22,6 +25,11 @@ from cabtrail.llm.vantage_tree import Tree, TreeSearch, norm_bands, tree_order
 from cabtrail.llm.vectors import as_matrix, one_per_id
 from cabtrail.scratch import short_lived, stage
 
+# The components of all vectors in one shard or block, which are 32 MB as doubles.
+MAX_COMPONENTS = 1 << 22
+_ROWS_OF_LONE_SHARD = 2_048
+_QUERIES_AT_ONCE = 4_096
+
 
 @dataclass(frozen=True)
 class VectorIndex:
@@ -31,13 +39,17 @@ class VectorIndex:
     n_shards: int
 
 
-def build_index(embeddings: DataFrame, shard_rows: int = 8_192) -> VectorIndex:
-    """Index every ``embedding`` under its ``vec_id``, in shards of about ``shard_rows``.
+def build_index(embeddings: DataFrame, shard_rows: int = 65_536) -> VectorIndex:
+    """Index every ``embedding`` under its ``vec_id``.
+
+    Shards grow with the square root of the table, so that a small one keeps several tasks busy too,
+    up to about ``shard_rows`` and ``MAX_COMPONENTS``.
 
     Rows take no part if the id is null, or if the vector is null, zero or has a null or non-finite
     component. A repeated id counts once, with its greatest vector.
     """
-    n_shards = max(math.ceil(embeddings.count() / shard_rows), 1)
+    n_rows, n_shards = _rows_and_parts(embeddings, "embedding", shard_rows)
+    n_shards = max(n_shards, math.ceil(math.sqrt(n_rows / _ROWS_OF_LONE_SHARD)))
     vectors = _usable(embeddings).withColumn("shard", _dealt(n_shards))
 
     def plant(shard: pa.Table) -> pa.Table:
@@ -57,7 +69,11 @@ def build_index(embeddings: DataFrame, shard_rows: int = 8_192) -> VectorIndex:
 
 
 def search(
-    index: VectorIndex, queries: DataFrame, k: int, relaxation: float = 2.0, block_rows: int = 8_192
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int,
+    relaxation: float = 2.0,
+    block_rows: int = 65_536,
 ) -> DataFrame:
     """The ``k`` nearest found for each query: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
@@ -71,32 +87,19 @@ def search(
     if k < 1 or relaxation < 1:
         raise ValueError("Both k and the relaxation must be at least 1")
     queries = stage(_usable(queries))
-    n_blocks = max(math.ceil(queries.count() / block_rows), 1)
+    _, n_blocks = _rows_and_parts(queries, "vector", block_rows)
     visitors = queries.withColumn("block", _dealt(n_blocks))
     visitors = visitors.withColumn("shard", each_between("0L", f"{index.n_shards - 1}L"))
     trees = index.rows.withColumn("block", each_between("0L", f"{n_blocks - 1}L"))
-
-    def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not (len(shard) and len(block)):
-            no_ids = np.empty(0, np.int64)
-            return pa.table({"query_id": no_ids, "vec_id": no_ids, "score": np.empty(0)})
-        query_ids = block["vec_id"].to_numpy()
-        best = TreeSearch(query_ids, as_matrix(block["vector"]), k, relaxation)
-        shard = shard.sort_by([("tree", "ascending"), ("slot", "ascending")])
-        rows = shard["vec_id"].to_numpy(), as_matrix(shard["vector"]), shard["radius"].to_numpy()
-        for start, end in pairwise([*run_starts(shard["tree"].to_numpy()), len(shard)]):
-            best.visit(Tree(*(column[start:end] for column in rows)))
-        hits = np.nonzero(best.scores > -np.inf)
-        return pa.table(
-            {"query_id": query_ids[hits[0]], "vec_id": best.found[hits], "score": best.scores[hits]}
-        )
-
     task = ("dims", "shard", "block")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         trees.groupBy(*task)
         .cogroup(visitors.groupBy(*task))
-        .applyInArrow(search_shard, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
+        .applyInArrow(
+            lambda shard, block: _search_shard(shard, block, k, relaxation),
+            "query_id BIGINT, vec_id BIGINT, score DOUBLE",
+        )
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
@@ -125,6 +128,36 @@ def tuned_relaxation(
     return next((f for f in factors if len(neighbours(f) & exact) >= min_recall * len(exact)), 1.0)
 
 
+def _search_shard(shard: pa.Table, block: pa.Table, k: int, relaxation: float) -> pa.Table:
+    """The ``k`` best of the shard for each query of the block, a few thousand queries at a time."""
+    if not (len(shard) and len(block)):
+        no_ids = np.empty(0, np.int64)
+        return pa.table({"query_id": no_ids, "vec_id": no_ids, "score": np.empty(0)})
+    shard = shard.sort_by([("tree", "ascending"), ("slot", "ascending")])
+    rows = shard["vec_id"].to_numpy(), as_matrix(shard["vector"]), shard["radius"].to_numpy()
+    bounds = pairwise([*run_starts(shard["tree"].to_numpy()), len(shard)])
+    trees = [Tree(*(column[start:end] for column in rows)) for start, end in bounds]
+
+    def answer(queries: pa.Table) -> pa.Table:
+        query_ids = queries["vec_id"].to_numpy()
+        best = TreeSearch(query_ids, as_matrix(queries["vector"]), k, relaxation)
+        for tree in trees:
+            best.visit(tree)
+        hits = np.nonzero(best.scores > -np.inf)
+        return pa.table(
+            {"query_id": query_ids[hits[0]], "vec_id": best.found[hits], "score": best.scores[hits]}
+        )
+
+    starts = range(0, len(block), _QUERIES_AT_ONCE)
+    return pa.concat_tables(answer(block.slice(start, _QUERIES_AT_ONCE)) for start in starts)
+
+
+def _rows_and_parts(rows: DataFrame, vector: str, max_rows: int) -> tuple[int, int]:
+    """The number of rows, and the fewest parts that keep to ``max_rows`` and ``MAX_COMPONENTS``."""
+    n_rows, n_components = rows.agg(F.count("*"), F.sum(F.array_size(vector))).first()
+    return n_rows, math.ceil(max(n_rows / max_rows, (n_components or 0) / MAX_COMPONENTS, 1))
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     return one_per_id(embeddings).where("vector IS NOT NULL")
 

@@ -9,7 +9,7 @@ from support import data_dir, frame, tuples
 
 from cabtrail.llm import queries
 from cabtrail.llm.embedding_dedup import near_duplicate_vectors
-from cabtrail.llm.nearest import build_index, search, tuned_relaxation
+from cabtrail.llm.nearest import MAX_COMPONENTS, build_index, search, tuned_relaxation
 from cabtrail.llm.sketches import KEY_BITS, plan_passes
 from cabtrail.llm.vantage_tree import Tree, TreeSearch, tree_order
 
@@ -84,6 +84,19 @@ def test_a_factor_of_one_finds_exactly_the_largest_products():
     assert tuples(found) == [*expected, (3_000, 1, 3_001, -2.0)]
 
 
+def test_wide_vectors_get_smaller_shards(spark):
+    wide = f"array_repeat(float(id + 1), {MAX_COMPONENTS // 128}) AS embedding"
+    index = build_index(spark.range(130).selectExpr("id AS vec_id", wide))
+    assert index.n_shards == 2 and index.rows.count() == 130
+
+
+def test_every_query_of_a_large_block_is_answered(spark):
+    index = build_index(embeddings([(-1, [1.0, 0.0], None), (-2, [0.0, 1.0], None)]))
+    many = spark.range(9_000).selectExpr("id AS vec_id", "array(float(id), 4500.5F) AS embedding")
+    expected = [(i, 1, -1 if i > 4_500 else -2, max(i, 4_500.5)) for i in range(9_000)]
+    assert tuples(search(index, many, k=1)) == expected
+
+
 def test_a_larger_factor_prunes_more():
     vectors = clusters(10, [(200, 0.15)] * 40)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
