@@ -37,15 +37,22 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The rows of ``docs`` as often as the mixture takes them, numbered in ``copy`` from 0.
 
     Sizes are words; a null or empty text has none. A null ``source`` is a source like any other,
-    and one without words gives nothing. Repeated rows all count, and rows with the same ``doc_id``,
-    or none, toss the same coin. Reruns agree, and an empty table gives an empty one.
+    and one without words gives nothing. Repeated rows all count. Rows with the same ``doc_id`` toss
+    the same coin, as do those with no id and the same text. Reruns agree, and an empty table gives
+    an empty one.
     """
-    return repeat_documents(docs, source_rates(docs, mixture, word_count()))
+    coin = document_coin()
+    return repeat_documents(docs, source_rates(docs, mixture, word_count(), coin), coin)
 
 
-def source_rates(docs: DataFrame, mixture: Mixture, size: Column) -> DataFrame:
+def document_coin() -> Column:
+    """The number that decides a document's toss: its id, or else a hash of its text."""
+    return F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
+
+
+def source_rates(docs: DataFrame, mixture: Mixture, size: Column, coin: Column) -> DataFrame:
     """Each ``source`` with its ``source_size``, ``target``, ``rate`` and its coins' ``seed``."""
-    sized = stage(docs.select("doc_id", "source", size.alias("size")))
+    sized = stage(docs.select("source", size.alias("size"), coin.alias("coin")))
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = numbered(totals, [F.asc_nulls_last("source")], "place")
     sources = sources.withColumn("weight", _weight(mixture.weights))
@@ -59,7 +66,7 @@ def source_rates(docs: DataFrame, mixture: Mixture, size: Column) -> DataFrame:
     )
 
     def outcome(seed: Column) -> Column:
-        taken = F.sum(F.col("size") * _copies(F.col("rate"), seed))
+        taken = F.sum(F.col("size") * _copies(F.col("rate"), F.col("coin"), seed))
         return F.struct(F.abs(taken - F.col("target")).alias("miss"), seed.alias("seed"))
 
     seeds = [F.xxhash64(F.lit(mixture.seed), F.lit(draw)) for draw in range(mixture.draws)]
@@ -71,11 +78,11 @@ def source_rates(docs: DataFrame, mixture: Mixture, size: Column) -> DataFrame:
     return restage(chosen, sized)
 
 
-def repeat_documents(docs: DataFrame, rates: DataFrame) -> DataFrame:
+def repeat_documents(docs: DataFrame, rates: DataFrame, coin: Column) -> DataFrame:
     """Emit every row of ``docs`` by the result of ``source_rates``, numbered in ``copy``."""
     name = unused_name()
     plan = F.col(name)
-    copies = _copies(plan["rate"], plan["seed"])
+    copies = _copies(plan["rate"], coin, plan["seed"])
     is_own = plan["source"].eqNullSafe(F.col("source"))
     return (
         docs.join(rates.select(F.struct("*").alias(name)), is_own)
@@ -84,8 +91,8 @@ def repeat_documents(docs: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def _copies(rate: Column, seed: Column) -> Column:
-    wins_toss = hash_fraction(F.col("doc_id").cast("bigint"), seed) < rate - F.floor(rate)
+def _copies(rate: Column, coin: Column, seed: Column) -> Column:
+    wins_toss = hash_fraction(coin, seed) < rate - F.floor(rate)
     return F.floor(rate).cast("int") + wins_toss.cast("int")
 
 

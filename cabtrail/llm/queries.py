@@ -64,10 +64,11 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mixture takes of each document, beside its source's size and target."""
     docs = read_table(spark, data_dir, "documents")
-    row = F.monotonically_increasing_id().alias("row")
-    sized = stage(docs.select("doc_id", "source", word_count().alias("size"), row))
-    rates = mixing.source_rates(sized, MIXTURE, F.col("size"))
-    taken = mixing.repeat_documents(sized, rates).groupBy("row").agg(F.sum("size").alias("taken"))
+    row, coin = F.monotonically_increasing_id().alias("row"), mixing.document_coin().alias("coin")
+    sized = stage(docs.select("doc_id", "source", word_count().alias("size"), row, coin))
+    rates = mixing.source_rates(sized, MIXTURE, F.col("size"), F.col("coin"))
+    mixed = mixing.repeat_documents(sized, rates, F.col("coin"))
+    taken = mixed.groupBy("row").agg(F.sum("size").alias("taken"))
     return (
         sized.join(taken, "row", "left")
         .join(rates.withColumnRenamed("source", "rated"), F.expr("source <=> rated"))

@@ -9,7 +9,7 @@ from support import data_dir, tuples
 
 from cabtrail.llm import queries
 from cabtrail.llm.documents import word_count
-from cabtrail.llm.mixing import Mixture, mix_sources, source_rates
+from cabtrail.llm.mixing import Mixture, document_coin, mix_sources, source_rates
 
 
 def reshared_targets(sizes: dict, cycle: tuple, budget: float, repeats: int) -> dict:
@@ -35,7 +35,7 @@ def test_targets_equal_plain_resharing():
     sizes = Counter()
     for _, text, _, source in rows:
         sizes[source] += len(words_of(text))
-    rates = source_rates(documents(rows), queries.MIXTURE, word_count()).collect()
+    rates = source_rates(documents(rows), queries.MIXTURE, word_count(), document_coin()).collect()
     assert {row.source: row.source_size for row in rates} == sizes
     assert {row.source: row.target for row in rates} == pytest.approx(
         reshared_targets(sizes, (3, 1, 2), 1.5, 2)
@@ -56,6 +56,11 @@ def test_documents_are_emitted_the_whole_rate_and_a_tossed_copy():
     assert_no_python(mixed)
 
 
+def test_documents_without_ids_toss_coins_of_their_own():
+    docs = documents((None, f"text {i}", None, "web") for i in range(1_000))
+    assert 1_475 < mix_sources(docs, queries.MIXTURE).count() < 1_525
+
+
 def test_odd_rows_are_all_taken_twice_at_the_limit():
     rows = [(None, text) for text in ODD_TEXTS] + [(1, "twice")] * 2
     mixed = mix_sources(documents(rows), Mixture({None: 1}, budget=9, max_repeats=2))
