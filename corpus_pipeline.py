@@ -6,14 +6,20 @@ again, so a lost executor never costs more than part of one stage. Any stage tur
 into an empty one. The operators say what they do with nulls, ties and repeated rows.
 """
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabtrail.files import glob_descending
 from cabtrail.llm import language_id, line_dedup, minhash_dedup, mixing, packing
 from cabtrail.llm.collisions import Similarity
 from cabtrail.llm.documents import WORD, unused_name
 from cabtrail.llm.queries import MIXTURE, SEQUENCE_TOKENS, read_table, training_pieces
-from cabtrail.scratch import release, stage_alone
+from cabtrail.scratch import release, short_lived, stage_alone
+from cabtrail.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.65
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -79,7 +85,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, data_dir: str, output: str) -> str:
+    """Keep every stage's result under ``output``, and return the folder of the last one.
+
+    A stage that finished in an earlier run is skipped, so each corpus needs its own ``output``.
+    Every attempt writes a new folder, whose name starts with the id of the result that it read.
+    Removing one stage's folder therefore has that stage and all later ones done again.
+    """
+    docs, read_id = read_table(spark, data_dir, "documents"), "documents"
+    for name, apply_stage in STAGES:
+        attempts = f"{output}/{name}/{read_id}"
+        if marker := next(glob_descending(spark, f"{attempts}-*/_SUCCESS"), None):
+            folder = marker.removesuffix("/_SUCCESS")
+        else:
+            folder = f"{attempts}-{uuid.uuid4().hex}"
+            with short_lived():
+                apply_stage(spark, docs, data_dir).write.parquet(folder)
+        docs, read_id = spark.read.parquet(folder), folder.rpartition("-")[2]
+    return folder
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print the folder of the packed sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of the table documents")
+    parser.add_argument("--output", required=True, help="folder for the results of all stages")
+    args = parser.parse_args(argv)
+    print(run_resumably(build_session(), args.data, args.output))
+
+
 def _with_extras_aside(docs: DataFrame) -> DataFrame:
     """Rename any further columns, so that no operator's result replaces one."""
     names = [name if name.lower() in DOCUMENT_COLUMNS else unused_name() for name in docs.columns]
     return docs.toDF(*names)
+
+
+if __name__ == "__main__":
+    main()
