@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pytest
 from corpus_support import ODD_TEXTS, assert_clashes_kept, documents, prose, sample_rows
 from pyspark.sql import functions as F
 from support import data_dir, tuples
@@ -49,6 +50,34 @@ def test_every_stage_takes_an_empty_table(spark):
         assert apply_stage(spark, documents([]), "").collect() == []
 
 
+def test_a_rerun_does_only_the_stages_that_are_missing_or_stale(
+    spark, tmp_path, monkeypatch, capsys
+):
+    calls, broken = [], {"b"}
+
+    def appending(letter: str):
+        def apply_stage(spark, docs, data_dir):
+            calls.append(letter)
+            ending = F.raise_error("interrupted") if letter in broken else F.lit(letter)
+            return docs.withColumn("text", F.concat("text", ending))
+
+        return letter, apply_stage
+
+    def texts_after_run() -> list[tuple]:
+        corpus_pipeline.main(["--data", str(tmp_path), "--output", f"{tmp_path}/stages"])
+        return tuples(spark.read.parquet(capsys.readouterr().out.strip()), "text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(appending, "abc")])
+    documents([(1, ">")]).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(Exception, match="interrupted"):
+        texts_after_run()
+    broken.clear()
+    assert texts_after_run() == texts_after_run() == [(">abc",)] and calls == [*"abbc"]
+    [marker] = tmp_path.glob("stages/b/*/_SUCCESS")
+    marker.unlink()
+    assert texts_after_run() == [(">abc",)] and calls == [*"abbcbc"]
+
+
 def test_the_sample_ends_in_full_sequences(spark):
     packed = corpus_pipeline.run(spark, data_dir("sf0.001"))
     totals = ["count(DISTINCT doc_id)", "sum(length) / count(DISTINCT sequence_id)"]
