@@ -96,7 +96,7 @@ def run_resumably(spark: SparkSession, data_dir: str, output: str) -> str:
     for name, apply_stage in STAGES:
         attempts = f"{output}/{name}/{read_id}"
         if marker := next(glob_descending(spark, f"{attempts}-*/_SUCCESS"), None):
-            folder = marker.removesuffix("/_SUCCESS")
+            folder = f"{output}/{name}/{marker.split('/')[-2]}"
         else:
             folder = f"{attempts}-{uuid.uuid4().hex}"
             with short_lived():
