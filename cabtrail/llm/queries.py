@@ -118,7 +118,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in every text, with counts and a digest of those that need no second part."""
-    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    found = secret_scan.find_secrets(docs, whole_assignments=True)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

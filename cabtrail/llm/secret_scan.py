@@ -59,7 +59,7 @@ KINDS = (
 STRONG_KINDS = tuple(kind.name for kind in KINDS if kind.is_strong)
 
 
-def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
+def find_secrets(docs: DataFrame, reach: int = 300, whole_assignments: bool = False) -> DataFrame:
     """Every row of ``docs`` with ``spans``, the credentials in its whole text, by start.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and the kinds of the
@@ -67,10 +67,15 @@ def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
     characters between. Matches of one pattern never overlap; those of different patterns may, but
     a weak one is left out where an earlier kind starts too. Null and empty texts have no spans.
     Null and repeated ids make no difference, and an empty table gives an empty one.
+
+    The span of an ``assign`` is its value. With ``whole_assignments`` it is the whole match, from
+    the keyword on. Links are measured from the value either way.
     """
     parts = stage(_parts(docs))
     span = F.struct("start", "index", "kind", "end", "linked_with")
     reported = _with_partners(parts, reach).where("is_strong OR size(linked_with) > 0")
+    if whole_assignments:
+        reported = reported.withColumn("start", F.expr("IF(kind = 'assign', match_start, start)"))
     found = reported.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     found = found.selectExpr(
         "key", "transform(spans, s -> struct(s.kind, s.start, s.end, s.linked_with)) AS spans"
@@ -103,7 +108,7 @@ def _parts(docs: DataFrame) -> DataFrame:
         .repartition("key")
         .withColumn("end", F.sum("step").over(Window.partitionBy("key", "index").orderBy("number")))
         .where(F.col("length") >= of_kind("min_length"))
-        .selectExpr("key", "index", "end - length AS start", "end")
+        .selectExpr("key", "index", "end - length AS start", "end", "end - whole AS match_start")
         .select(
             "*",
             of_kind("name").alias("kind"),
@@ -120,7 +125,8 @@ def _parts(docs: DataFrame) -> DataFrame:
 def _matches(kind: Kind) -> Column:
     """For each match, its group's ``length`` and the ``step`` from the last match's end to its own.
 
-    Spark has no function for the offsets of all matches, but splitting gives the gaps between them.
+    ``whole`` is the length of the match. Spark has no function for the offsets of all matches, but
+    splitting gives the gaps between them.
     """
     pattern = F.lit(kind.pattern)
     pieces = F.arrays_zip(
@@ -135,6 +141,7 @@ def _matches(kind: Kind) -> Column:
             number.alias("number"),
             (F.length(piece["gap"]) + F.length(piece["match"])).alias("step"),
             F.length(piece["group"]).alias("length"),
+            F.length(piece["match"]).alias("whole"),
         )
 
     return F.when(F.rlike("text", pattern), F.transform(pieces, measure)).otherwise(F.array())

@@ -20,9 +20,9 @@ PLAIN_RULES = [
 ]
 
 
-def strong_spans(text: str | None) -> list[tuple]:
+def strong_spans(text: str | None, whole_matches: bool = False) -> list[tuple]:
     found = [
-        (match.start(group), index, match.end(group))
+        (match.start(0 if whole_matches else group), index, match.end(group))
         for index, (pattern, group, least) in enumerate(PLAIN_RULES)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -80,10 +80,20 @@ def test_an_empty_table_gives_nothing():
     assert find_secrets(documents([])).collect() == []
 
 
+def test_an_assignment_is_listed_from_its_keyword_on(spark, tmp_path):
+    texts = ['\U0001f600 API_KEY = "0123456789abcdef"', "user=ann token=madeUpTokenValue", None]
+    documents(enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    strong = ["assign:2:29,hex:13:29", "assign:9:31", ""]
+    assert [row.spans for row in found] == [strong[0], f"user:5:8,{strong[1]}", ""]
+    digests = [hashlib.sha256(listed.encode()).hexdigest() for listed in strong]
+    assert [row.base_sha256 for row in found] == digests
+
+
 def test_digests_of_the_sample(spark):
     found = {row.doc_id: row for row in queries.secret_spans(spark, data_dir("sf0.01")).collect()}
     for doc in sample_rows("sf0.01", "documents"):
-        spans, row = strong_spans(doc["text"]), found[doc["doc_id"]]
+        spans, row = strong_spans(doc["text"], whole_matches=True), found[doc["doc_id"]]
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert all(row[f"n_{kind}"] == listed.count(kind) for kind in STRONG_KINDS)
