@@ -13,16 +13,22 @@ from cabtrail.operators.percentiles import histogram, percentiles
 from cabtrail.operators.segments import SegmentShape
 from cabtrail.scratch import stage
 
+# A task's hash tables hold this many segments in about 100 MB.
+_SEGMENTS_PER_TASK = 500_000
+_MAX_TASKS = 100_000
+
 
 def segment_sizes(
     pings: DataFrame,
     window_minutes: Sequence[int] = (5, 10, 30, 60, 120),
     cell_lengths: Sequence[int] = (4, 6, 8),
+    segments_per_task: int = _SEGMENTS_PER_TASK,
 ) -> DataFrame:
     """For each window and cell length: how large segments get, and the most pings in one window.
 
-    Pings are counted once at the finest grain and shuffled once by the coarsest. Every combination
-    is then a local regrouping.
+    Pings are shuffled once, by the coarsest grain. Every combination is then a local regrouping.
+    A ping may open a segment in each, so the tasks are as many as it takes to count those in
+    memory, about ``segments_per_task`` at most in one. Adaptive execution sees only the pings.
     """
     tick_minutes, span_minutes = math.gcd(*window_minutes), math.lcm(*window_minutes)
     minute = F.expr(f"utc DIV {tick_minutes * clock.MINUTE_MS} * {tick_minutes}").alias("minute")
@@ -30,20 +36,23 @@ def segment_sizes(
     each_cell = ", ".join(f"{length}, cell_{length}" for length in cell_lengths)
     coarsest = ["taxi_id", f"cell_{min(cell_lengths)}", "span"]
     key = ["window_minutes", "cell_length"]
+    per_tick = stage(pings.groupBy(minute).count())
+    n_pings = per_tick.agg(F.sum("count")).first()[0] or 0
+    most_segments = n_pings * len(window_minutes) * len(cell_lengths)
+    n_tasks = min(most_segments // segments_per_task + 1, _MAX_TASKS)
 
     def in_each_window(counts: DataFrame) -> DataFrame:
         counts = counts.withColumn("window_minutes", F.explode(F.lit(list(window_minutes))))
         return counts.withColumn("window", F.expr("minute DIV window_minutes"))
 
     sizes = (
-        pings.groupBy("taxi_id", minute, *cells)
-        .count()
+        pings.select("taxi_id", minute, *cells)
         .withColumn("span", F.expr(f"minute DIV {span_minutes}"))
-        .repartition(*coarsest)
+        .repartition(n_tasks, *coarsest)
         .selectExpr("*", f"stack({len(cell_lengths)}, {each_cell}) AS (cell_length, cell)")
         .transform(in_each_window)
         .groupBy(*coarsest, *key, "cell", "window")
-        .agg(F.sum("count").alias("size"))
+        .agg(F.count("*").alias("size"))
     )
     spread = percentiles(
         histogram(sizes, key, "size"),
@@ -55,7 +64,7 @@ def segment_sizes(
         max_points=100,
     )
     peaks = (
-        in_each_window(pings.groupBy(minute).count())
+        in_each_window(per_tick)
         .groupBy("window_minutes", "window")
         .agg(F.sum("count").alias("size"))
         .groupBy("window_minutes")
