@@ -1,32 +1,22 @@
 """Telling apart the vehicles whose terminals send the same taxi id."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.functions.geo import distance_m, real_heading, real_speed_mps, to_plane
-from cabtrail.functions.tiles import each_tile, tile_of
 from cabtrail.operators import tracks
-from cabtrail.operators.graphs import chain_heads, greedy_matching
-from cabtrail.operators.joins import join_nearby
+from cabtrail.operators.graphs import chain_heads
+from cabtrail.operators.successors import best_successors
 from cabtrail.operators.winners import first_per_key
-from cabtrail.scratch import stage
+from cabtrail.scratch import release, restage, stage
 
 _FIX = ["taxi_id", "utc", "lon", "lat"]
 
 # A terminal reports every 15 to 60 s, and may miss a report.
-_MIN_STEP_S = 8
 _USUAL_STEP_S = 65
 _MAX_STEP_S = 130
-_TICK_S = 40
-# How far a vehicle may be from where it was heading: GPS noise, and a drift for turns and stops.
-_NOISE_M = 50
-_DRIFT_MPS = 14
-# A link costs its miss in metres, and more for waiting (so that it skips no fix) and for turning.
-_WAIT_COST_MPS = 5
-_TURN_COST_M = 100
-# A terminal keeps its interval to within this many seconds. Breaking it costs at most this much.
-_JITTER_S = 2
-_OFFBEAT_COST_M = 300
 
 # The gate and the longest step of each pass.
 _PASSES = ((100, _USUAL_STEP_S), (400, _USUAL_STEP_S), (1_500, _MAX_STEP_S))
@@ -82,50 +72,27 @@ def _link(fixes: DataFrame) -> DataFrame:
     The search starts with short steps and a narrow gate, which meets few fixes even in a crowd, and
     widens for the loose ends. The passes are fixed, so links depend only on the fixes around them.
     """
-    links = fixes.selectExpr("node AS src", "node AS dst").limit(0)
+    loose = fixes.selectExpr("*", "true AS is_end", "true AS is_start")
+    links = []
     for gate_m, max_step_s in _PASSES:
-        ends = fixes.join(links.selectExpr("src AS node"), "node", "left_anti")
-        starts = fixes.join(links.selectExpr("dst AS node"), "node", "left_anti")
-        offers = _favour_rhythm(_offers(ends, starts, gate_m, max_step_s))
-        links = links.union(greedy_matching(offers))
-    return links
-
-
-def _offers(ends: DataFrame, starts: DataFrame, gate_m: float, max_step_s: int) -> DataFrame:
-    """The possible links with their cost. Both fixes are dead-reckoned to a common tick to meet."""
-
-    def at_tick(fixes: DataFrame) -> DataFrame:
-        return fixes.selectExpr(
-            "*", *[f"{axis} + v{axis} * (tick * {_TICK_S} - t) AS tick_{axis}" for axis in "xy"]
-        )
-
-    ahead = each_tile(f"t + {_MIN_STEP_S}", f"t + {max_step_s}", _TICK_S)
-    pairs = join_nearby(
-        at_tick(ends.withColumn("tick", ahead)),
-        at_tick(starts.withColumn("tick", tile_of("t", _TICK_S))),
-        {"tick_x": gate_m, "tick_y": gate_m},
-        on=["taxi_id", "tick"],
+        if links:
+            loose = _still_loose(loose, links[-1])
+        links.append(best_successors(loose, gate_m, max_step_s))
+    release(loose)
+    return reduce(lambda a, b: a.union(b), links)
+
+
+def _still_loose(fixes: DataFrame, links: DataFrame) -> DataFrame:
+    """The fixes that ``links`` leave without a successor or without a predecessor."""
+    linked = (
+        links.selectExpr("stack(2, src, true, dst, false) AS (node, leaves)")
+        .groupBy("node")
+        .agg(F.expr("bool_or(leaves) AS has_next"), F.expr("bool_or(NOT leaves) AS has_previous"))
     )
-    miss = ", ".join(f"other_{a} - {a} - (v{a} + other_v{a}) / 2 * step_s" for a in "xy")
-    turn = "(1 - coalesce(cos(other_heading - heading), 0))"
-    return (
-        pairs.selectExpr("*", "other_t - t AS step_s", f"hypot({miss}) AS miss_m")
-        .where(f"step_s >= {_MIN_STEP_S} AND step_s <= {max_step_s}")
-        .where(f"miss_m <= {_NOISE_M} + {_DRIFT_MPS} * step_s")
-        .where(f"hypot(other_x - x, other_y - y) < {0.99 * tracks.MAX_SPEED_MPS} * step_s")
-        .withColumn("cost", F.expr(f"miss_m + {_WAIT_COST_MPS} * step_s + {_TURN_COST_M} * {turn}"))
-        .selectExpr("node AS src", "other_node AS dst", "bigint(step_s) AS step_s", "cost")
-    )
-
-
-def _favour_rhythm(offers: DataFrame) -> DataFrame:
-    """Add to each offer's cost that of the best offers with the same interval before and after."""
-    in_step = Window.partitionBy("node").orderBy("step_s").rangeBetween(-_JITTER_S, _JITTER_S)
-    arriving = F.min(F.when(~F.col("leaves"), F.col("cost"))).over(in_step)
-    leaving = F.min(F.when(F.col("leaves"), F.col("cost"))).over(in_step)
-    return (
-        offers.selectExpr("*", "stack(2, src, true, dst, false) AS (node, leaves)")
-        .withColumn("adjoining", F.when(F.col("leaves"), arriving).otherwise(leaving))
-        .groupBy("src", "dst")
-        .agg(F.expr(f"avg(cost + least(adjoining, cost + {_OFFBEAT_COST_M})) AS cost"))
+    loose = (
+        fixes.join(linked, "node", "left")
+        .withColumn("is_end", F.expr("is_end AND has_next IS NOT TRUE"))
+        .withColumn("is_start", F.expr("is_start AND has_previous IS NOT TRUE"))
+        .where("is_end OR is_start")
     )
+    return restage(loose.select(fixes.columns), fixes)
