@@ -17,6 +17,7 @@ from cabtrail.scratch import release, restage, stage
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_SPAN_POINTS = 500_000
+_CHUNK_POINTS = 30_000
 _SPAN = ["traj_id", "first_pos"]
 
 
@@ -106,7 +107,19 @@ def _split_at_farthest(spans: DataFrame, tolerance_m: float) -> DataFrame:
 
 
 def douglas_peucker(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, tolerance: float):
-    """Which points to keep of several lines laid end to end. All open spans split at once."""
+    """Which points to keep of several lines laid end to end.
+
+    Whole lines are taken a chunk at a time. The working arrays, some ten times the size of the
+    points, thus follow the chunk and the longest line, not the number of lines.
+    """
+    starts = np.cumsum(sizes) - sizes
+    cuts = np.flatnonzero(np.diff(starts // _CHUNK_POINTS)) + 1
+    chunks = zip(np.split(x, starts[cuts]), np.split(y, starts[cuts]), np.split(sizes, cuts))
+    return np.concatenate([_kept_in_chunk(*chunk, tolerance) for chunk in chunks])
+
+
+def _kept_in_chunk(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, tolerance: float):
+    """The method on a few lines. All their open spans split at once."""
     ends = np.cumsum(sizes) - 1
     keep = np.zeros(len(x), dtype=bool)
     keep[ends] = keep[ends - sizes + 1] = True

@@ -3,8 +3,10 @@
 import itertools
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from made_up import DAY, MIDNIGHT, MINUTE, SECOND, Ping, grid_drive, pings_frame, place
 from support import assert_same_rows, bisect_geohash, data_dir, duck, haversine, time_text, tuples
@@ -86,6 +88,23 @@ def test_simplification_of_a_lone_point_a_loop_and_a_tie():
     assert tuples(kept, "right(traj_id, 1)", "pos") == [("A", 1), ("L", 1), ("L", 2), ("L", 4)]
 
 
+def test_simplifying_many_lines_takes_less_memory_than_their_points():
+    rng = np.random.default_rng(0)
+    sizes = [1, 2, 310, 1, 97, 600]
+    lines = [(rng.normal(0, 30, n) + 1j * rng.normal(0, 30, n)).cumsum() for n in sizes]
+    kept = [recursive_douglas_peucker(line.tolist(), 0, len(line) - 1) for line in lines]
+    expected = [index in places for places, n in zip(kept, sizes) for index in range(n)]
+    points = np.tile(np.concatenate(lines), 1_000)
+    tracemalloc.start()
+    try:
+        found = simplify.douglas_peucker(points.real, points.imag, np.tile(sizes, 1_000), 50)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.tolist() == expected * 1_000
+    assert peak < points.nbytes
+
+
 def test_similar_trajectories_are_exact_and_nearly_all_found(spark):
     folder = data_dir("sf0.1")
     footprints = {
